@@ -49,7 +49,7 @@ def rows_of(frame):
 
 
 def tuples_of(frame, *columns):
-    return sorted(map(tuple, frame.select(*columns or frame.columns).collect()), key=repr)
+    return sorted(map(tuple, frame.select(*columns or "*").collect()), key=repr)
 
 
 def run_sql(source, statement):

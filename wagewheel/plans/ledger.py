@@ -29,7 +29,7 @@ from wagewheel.schema import (
     MONTH_TOTALS,
     Table,
 )
-from wagewheel.sources.warehouse import Load, Run, Tables, output_warehouse
+from wagewheel.sources.warehouse import Increment, Load, Run, Tables, output_warehouse
 
 COURIER_MONTH_TOTALS = Table(
     "cdm",
@@ -118,14 +118,15 @@ def settle(run: Run, policy: Policy = DEFAULT_POLICY, afresh: bool = False) -> L
     All facts are settled if ``afresh`` is set, on the first call, after facts were rewritten,
     and after a change of policy. Otherwise only the facts added since the last call are read.
     """
-    facts, complete = run.take_unseen(FCT_SALES, "ledger", settings=policy, afresh=afresh)
-    totals = total_facts(screened_facts(run, facts), [*COURIER_MONTH, REJECTION])
-    gained = (run.replace if complete else run.append)(COURIER_MONTH_TOTALS, totals)
+    facts = Increment(run, FCT_SALES, "ledger", policy, afresh)
+    totals = total_facts(screened_facts(run, facts.rows), [*COURIER_MONTH, REJECTION])
+    gained = (run.replace if facts.is_whole else run.append)(COURIER_MONTH_TOTALS, totals)
+    facts.acknowledge()
     if not gained.parts:
         return gained
 
     totals = gained.read()
-    if not complete:
+    if not facts.is_whole:
         every = add_up(run.read(COURIER_MONTH_TOTALS, gained.parts), COURIER_MONTH, MONTH_TOTALS)
         totals = every.join(totals, list(COURIER_MONTH), "left_semi")
     priced = price_months(with_courier_names(run, totals), policy)

@@ -1,4 +1,4 @@
-"""Whole runs: staging, dimensions, orders, facts and the ledger, in dependency order.
+"""Whole runs: staging, dimensions, facts and the ledger, in dependency order.
 
 Every stage is published before the next begins and is safe to repeat. A run that stopped picks
 up after its last published stage.
@@ -14,10 +14,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wagewheel.functions.times import time_literal
-from wagewheel.operators.deliveries import current_deliveries
 from wagewheel.operators.grouping import add_up, stack
-from wagewheel.plans import dimensions
-from wagewheel.plans.facts import load_facts
+from wagewheel.plans.detail import DetailLoad
 from wagewheel.plans.ledger import by_source_id, settle
 from wagewheel.plans.staging import stage_feeds
 from wagewheel.policy import DEFAULT_POLICY, Policy
@@ -31,59 +29,20 @@ from wagewheel.schema import (
     STG_DELIVERIES,
     WAREHOUSE_TABLES,
 )
-from wagewheel.session import checkpoint, side_by_side
 from wagewheel.sources.warehouse import Load, Run, Tables, Warehouse, open_tables, output_warehouse
 
-STAGES = ("staging", "dimensions", "orders", "facts", "ledger")
 PROGRESS = "settlement"
 
 # Called with a stage's name and "written" or "published".
 Listener = Callable[[str, str], None]
 
 
-class Settlement:
-    """The stages after staging. They share one reduction of staging to current deliveries."""
-
-    def __init__(self, run: Run, policy: Policy = DEFAULT_POLICY):
-        self.run = run
-        self.policy = policy
-        self._current: DataFrame | None = None
-
-    def current(self) -> DataFrame:
-        if self._current is None:
-            current = current_deliveries(self.run.read(STG_DELIVERIES))
-            self._current = checkpoint(current.drop("delivery_ts", "loaded_at"))
-        return self._current
-
-    def dimensions(self) -> None:
-        unseen, _ = self.run.take_unseen(STG_DELIVERIES, "order times", self.policy)
-        side_by_side(
-            self.run.spark,
-            self.current,
-            partial(dimensions.load_timestamps, self.run, unseen, self.policy),
-            partial(dimensions.load_couriers, self.run),
-            partial(dimensions.load_restaurants, self.run),
-        )
-
-    def orders(self) -> None:
-        side_by_side(
-            self.run.spark,
-            partial(dimensions.load_orders, self.run, self.current(), self.policy),
-            partial(dimensions.load_deliveries, self.run, self.current(), self.policy),
-        )
-
-    def facts(self) -> Load:
-        return load_facts(self.run, self.current())
-
-    def ledger(self) -> Load:
-        return settle(self.run, self.policy)
-
-    def from_staging(self) -> Load:
-        """All four stages, unpublished. The result holds the totals of the facts added."""
-        self.dimensions()
-        self.orders()
-        self.facts()
-        return self.ledger()
+def settle_staging(run: Run, policy: Policy = DEFAULT_POLICY) -> Load:
+    """Every stage after staging, unpublished. The result holds the totals of the facts added."""
+    detail = DetailLoad(run, policy)
+    detail.load_dimensions()
+    detail.load_facts()
+    return settle(run, policy)
 
 
 def run_settlement(
@@ -100,22 +59,22 @@ def run_settlement(
     """
     label, count = responses.selectExpr("CAST(max(run_ts) AS string)", "count(*)").first()
     with warehouse.run(label or "no responses", strict) as run:
-        stages = Settlement(run, policy)
-        steps = (
-            partial(stage_feeds, run, responses, policy=policy),
-            stages.dimensions,
-            stages.orders,
-            stages.facts,
-            stages.ledger,
-        )
+        detail = DetailLoad(run, policy)
+        stages = {
+            "staging": partial(stage_feeds, run, responses, policy=policy),
+            "dimensions": detail.load_dimensions,
+            "facts": detail.load_facts,
+            "ledger": partial(settle, run, policy),
+        }
         last = run.state.progress.get(PROGRESS, {})
-        resumed = last.get("input") == [label, count] and last["stages_done"] < len(STAGES)
-        for number in range(last["stages_done"] if resumed else 0, len(STAGES)):
-            steps[number]()
-            listener(STAGES[number], "written")
-            run.state.progress[PROGRESS] = {"input": [label, count], "stages_done": number + 1}
+        due = list(last["due"] if last.get("input") == [label, count] and last["due"] else stages)
+        while due:
+            stage, *due = due
+            stages[stage]()
+            listener(stage, "written")
+            run.state.progress[PROGRESS] = {"input": [label, count], "due": due}
             run.publish()
-            listener(STAGES[number], "published")
+            listener(stage, "published")
 
 
 def backfill(
@@ -157,7 +116,7 @@ def ledger_rebuild_from_staging(
     """Build a new detail layer and ledger from the staged history alone. Returns the ledger."""
     warehouse = output_warehouse(spark, root, copy_of=source, only=(STG_COURIERS, STG_DELIVERIES))
     with warehouse.run("rebuild") as run:
-        Settlement(run, policy).from_staging()
+        settle_staging(run, policy)
         return by_source_id(run)
 
 
@@ -179,11 +138,11 @@ def ledger_touched_months(
     warehouse = output_warehouse(spark, root, copy_of=source, only=(STG_COURIERS,))
     with warehouse.run("first load") as run:
         run.append(STG_DELIVERIES, staged.where(is_early))
-        Settlement(run, policy).from_staging()
+        settle_staging(run, policy)
     before = warehouse.published()
     with warehouse.run("second load") as run:
         run.append(STG_DELIVERIES, staged.where(f"NOT {is_early}"))
-        gained = Settlement(run, policy).from_staging()
+        gained = settle_staging(run, policy)
 
     previous = before.read(DM_COURIER_LEDGER, gained.parts).selectExpr(
         *COURIER_MONTH, "orders_count AS previous_count", "courier_reward_sum AS previous_reward_sum"

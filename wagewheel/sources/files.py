@@ -48,8 +48,8 @@ class Folder:
         finally:
             stream.close()
 
-    def rename(self, name: str, new_name: str) -> None:
-        self._system.rename(self._path(name), self._path(new_name))
+    def rename(self, name: str, new_name: str) -> bool:
+        return self._system.rename(self._path(name), self._path(new_name))
 
     def remove_file(self, name: str) -> None:
         self._system.delete(self._path(name), False)

@@ -68,11 +68,10 @@ def newest_publication(folder: Folder) -> Publication | None:
 def publish_next(folder: Folder, state: Publication) -> None:
     """Publish ``state`` under the next number, unless another run has taken it."""
     state.number += 1
-    text = json.dumps(asdict(state))
-    draft = f"{PUBLISHED}/_draft-{unique_name()}"
-    folder.write(f"{draft}/{CONTENTS}", text)
-    folder.rename(draft, _numbered(state.number))
-    if folder.read(_contents(state.number)) != text:
+    draft, target = f"_draft-{unique_name()}", _numbered(state.number)
+    folder.write(f"{PUBLISHED}/{draft}/{CONTENTS}", json.dumps(asdict(state)))
+    # Renaming onto a folder that exists either fails or moves the draft inside it.
+    if not folder.rename(f"{PUBLISHED}/{draft}", target) or folder.exists(f"{target}/{draft}"):
         raise WarehouseBusy(f"another run has published to {folder.root}")
     state.loads = []
 

@@ -92,6 +92,7 @@ class Load:
     run: Run
     table: Table
     folders: list[str]
+    quarantine: list[str]
     row_count: int
     rejected_count: int
 
@@ -102,6 +103,11 @@ class Load:
     def read(self) -> DataFrame:
         return self.run.read_folders(self.table.schema, self.folders)
 
+    def rejected(self, column: str) -> DataFrame:
+        """One text column of the rows that were set aside."""
+        rows = self.run.read_folders(f"{REJECTION} {REJECTED_ROW}", self.quarantine)
+        return rows.selectExpr(f"json_tuple({REJECTION}.content, '{column}') AS {column}")
+
 
 class Run(Tables):
     """The warehouse's one writer. It reads its own writes; others see them after ``publish``.
@@ -115,22 +121,6 @@ class Run(Tables):
         self.strict = strict
         self._published = repr(self.state)
 
-    def take_unseen(
-        self, table: Table, reader: str, settings: object = None, afresh: bool = False
-    ) -> tuple[DataFrame, bool]:
-        """The rows appended since ``reader`` last asked, and whether that is the whole table.
-
-        The reader starts over if the table was rewritten or its ``settings`` have changed.
-        """
-        bookmark = f"{reader} reading {table.name}"
-        folders = self.folders(table)
-        last = self.state.progress.get(bookmark, {})
-        seen = set(last["folders"] if last.get("settings") == repr(settings) else ())
-        if afresh or not seen.issubset(folders):
-            seen = set()
-        self.state.progress[bookmark] = {"folders": list(folders), "settings": repr(settings)}
-        return self.read_folders(table.schema, [f for f in folders if f not in seen]), not seen
-
     def last_id(self, table: Table) -> int:
         """The greatest surrogate key that the table ever had, or 0."""
         if table.name not in self.state.last_ids:
@@ -195,21 +185,20 @@ class Run(Tables):
         counts = dict(observation.get)
         last_id = counts.pop("last_id") or 0
 
-        rejected = f"{target}/part={QUARANTINE}"
         written = [f"{target}/{name}" for name in sorted(self.folder.names(target))]
-        if rejected in written:
-            if self.strict:
-                raise ConstraintViolation(
-                    f"{counts['rejected_count']} rows break a rule of {table.name}; "
-                    f"they are in {self.folder.url(rejected)}"
-                )
-            self.state.quarantine.append(rejected)
+        stored = [name for name in written if _part_of(name) not in (None, QUARANTINE)]
+        rejected = [name for name in written if _part_of(name) == QUARANTINE]
+        if rejected and self.strict:
+            raise ConstraintViolation(
+                f"{counts['rejected_count']} rows break a rule of {table.name}; "
+                f"they are in {self.folder.url(rejected[0])}"
+            )
+        self.state.quarantine.extend(rejected)
         if numbered:
             self.state.last_ids[table.name] = max(self.last_id(table), last_id)
         self.state.loads.append({"run": self.label, "table_name": table.name, **counts})
         log.info("%s: wrote %s %s", self.label, table.name, counts)
-        stored = [name for name in written if _part_of(name) not in (None, QUARANTINE)]
-        return Load(self, table, stored, **counts)
+        return Load(self, table, stored, rejected, **counts)
 
     def _filed(self, table: Table, rows: DataFrame) -> DataFrame:
         typed = {name: f"CAST({name} AS {kind})" for name, kind in table.columns.items()}
@@ -225,6 +214,27 @@ class Run(Tables):
         )
 
 
+class Increment:
+    """The rows appended to a table since ``reader`` last acknowledged it.
+
+    It is the whole table the first time, after the table was rewritten, and when the reader's
+    ``settings`` have changed.
+    """
+
+    def __init__(self, run: Run, table: Table, reader: str, settings: object, afresh: bool = False):
+        self._run = run
+        self._bookmark = f"{reader} reading {table.name}"
+        self._reached = {"folders": list(run.folders(table)), "settings": repr(settings)}
+        last = run.state.progress.get(self._bookmark, {})
+        seen = set(last["folders"] if last.get("settings") == repr(settings) else ())
+        self.is_whole = afresh or not seen or not seen.issubset(run.folders(table))
+        unseen = [name for name in run.folders(table) if self.is_whole or name not in seen]
+        self.rows = run.read_folders(table.schema, unseen)
+
+    def acknowledge(self) -> None:
+        self._run.state.progress[self._bookmark] = self._reached
+
+
 class Warehouse:
     """A warehouse under one root folder, on a file system with atomic rename."""
 
