@@ -6,9 +6,13 @@ from decimal import Decimal
 
 from tests.support import LARGEST_AMOUNT, as_record, responses, time_row
 
-COURIERS = ["ann", "Ann", "ann ", "", "é", "é", "￿", "😀", *(f"c{n}" for n in range(16))]
-NAMES = ["", " x ", 'a,"b"', "two\nlines", "cr\r\nlf\r", "back\\", "Я" * 50, "😀" * 50, "y" * 51, "Z"]
-ADDRESSES = ["", " ", "Main St", "main st", "Кафе\nдвор", "x" * 3000, *(f"a{n}" for n in range(9))]
+COURIERS = ["ann", "Ann", "ann ", "", "\u00e9", "e\u0301", "\uffff", "😀"]
+COURIERS += [f"c{number}" for number in range(16)]
+NAMES = ["", " x ", 'a,"b"', "two\nlines", "cr\r\nlf\r", "back\\"]
+NAMES += ["Я" * 50, "😀" * 50, "y" * 51, "Z"]
+ADDRESSES = ["", " ", "Main St", "main st", "Кафе\nдвор", "x" * 3000]
+ADDRESSES += [f"a{number}" for number in range(9)]
+WITHOUT_RECORDS = [("[]",), ("",), (None, None), ("[{}]", 500), ("{}",)]
 # Month ends, and hours that daylight saving skips or repeats in the session's zone.
 MOMENTS = [
     datetime(2022, 10, 1),
@@ -64,9 +68,11 @@ def odd_tables(seed):
 
     def damaged(record):
         field = pick(list(record))
-        flaws = [None, [1], "{}", record | {field: None}, record | {field: {"a": 1}}]
-        flaws += [record | {field: True}, {k.upper() if k == field else k: v for k, v in record.items()}]
-        return pick(flaws) if dice.random() < 0.1 else dict(dice.sample(list(record.items()), len(record)))
+        flaws = [None, [1], "{}", *(record | {field: value} for value in (None, {"a": 1}, True))]
+        flaws.append({name.upper() if name == field else name: record[name] for name in record})
+        if dice.random() < 0.1:
+            return pick(flaws)
+        return dict(dice.sample(list(record.items()), len(record)))
 
     staged = history(MOMENTS, 300)
     pages = [("other", RUNS[0], []), ("", RUNS[1], "x"), ("a/b=c", RUNS[1], "[")]
@@ -75,7 +81,7 @@ def odd_tables(seed):
         sent += dice.sample(staged, 5) + [max(staged, key=lambda row: row["delivery_ts"])]
         records = [damaged(as_record(row)) for row in sent]
         pages += [("deliveries", run_ts, records[n::3]) for n in (0, 1, 2, 2)]
-        pages += [("deliveries", run_ts, *pick([("[]",), ("",), (None, None), ("[{}]", 500), ("{}",)]))]
+        pages += [("deliveries", run_ts, *pick(WITHOUT_RECORDS))]
         for feed in ("couriers", "couriers", "restaurants"):
             pages.append((feed, run_ts, [damaged(row) for row in dice.sample(listing(), 14)]))
     pages += [("couriers", RUNS[1], '[{"_id": "cut'), ("couriers", RUNS[2], [])]
@@ -94,7 +100,11 @@ def odd_tables(seed):
     def fact():
         return some_id(120), some_id(16), pick([0, 1, 1, 1, 2]), amount(), rate() or 4, amount()
 
-    keys = {(some_id(16), pick([2021, 2022, 2022, 2023]), pick([0, 1, 10, 11, 12, 13])) for _ in range(120)}
+    def stored_delivery():
+        return some_id(60), f"d{dice.randrange(200)}", pick(ADDRESSES)
+
+    years, months = [2021, 2022, 2022, 2023], [0, 1, 10, 11, 12, 13]
+    keys = {(some_id(16), pick(years), pick(months)) for _ in range(120)}
     ledger = [
         (7 * number, courier, pick(NAMES), year, month, 3, pick([amount(), Decimal(2000)]))
         + (Decimal(pick(["3.99", "4.00", "4.50", "4.89", "4.90"])), Decimal(500))
@@ -123,7 +133,7 @@ def odd_tables(seed):
         "dm_courier": numbered(16, lambda: (pick(COURIERS), pick(NAMES))),
         "dm_restaurants": numbered(12, lambda: (pick(COURIERS), pick(NAMES))),
         "dm_timestamps": numbered(60, stored_time),
-        "dm_delivery": numbered(90, lambda: (some_id(60), f"d{dice.randrange(200)}", pick(ADDRESSES))),
+        "dm_delivery": numbered(90, stored_delivery),
         "dm_orders": numbered(120, lambda: (some_id(16), some_id(60), f"o{dice.randrange(150)}")),
         "fct_sales": numbered(150, fact),
         "dm_courier_ledger": ledger,

@@ -65,7 +65,7 @@ def assert_same_rows(found, expected):
 
     def exact_part(row):
         exact = (row[name] for name in sorted(row) if not isinstance(row[name], float))
-        return [repr(value.normalize() + 0 if isinstance(value, Decimal) else value) for value in exact]
+        return [repr(x.normalize() + 0 if isinstance(x, Decimal) else x) for x in exact]
 
     assert len(found) == len(expected)
     for one, other in zip(sorted(found, key=exact_part), sorted(expected, key=exact_part)):

@@ -15,7 +15,8 @@ from wagewheel.sources.warehouse import open_tables
 
 def test_distinct_estimates_are_within_five_percent(spark, source):
     staged = read_rows(source, "stg_deliveries")
-    periods = grouped(staged, lambda row: f"{row['order_ts']:%Y-%m}") | grouped(staged, lambda _: "all")
+    periods = grouped(staged, lambda row: f"{row['order_ts']:%Y-%m}")
+    periods |= grouped(staged, lambda row: "all")
     found = rows_of(estimates.approx_monthly_distincts(spark, source))
 
     assert sorted(row["period"] for row in found) == sorted(periods)
@@ -37,13 +38,13 @@ def test_stored_sketches_merge_into_years_and_count_the_empty_address(spark, tab
 
 def test_quantile_estimates_are_within_half_a_percent_of_rank(spark, source):
     rows = current_rows(read_rows(source, "stg_deliveries"))
-    timed = [row for row in rows if row["delivery_ts"] >= row["order_ts"]]
-    groups = grouped(timed, lambda row: (row["order_ts"].date().replace(day=1), row["order_ts"].hour))
+    spans = [(r["order_ts"], r["delivery_ts"]) for r in rows if r["delivery_ts"] >= r["order_ts"]]
+    groups = grouped(spans, lambda span: (span[0].date().replace(day=1), span[0].hour))
     found = estimates.approx_delivery_quantiles(spark, source).collect()
 
     assert len(found) == len(groups)
     for month, hour, count, *quantiles in found:
-        seconds = sorted((r["delivery_ts"] - r["order_ts"]).total_seconds() for r in groups[month, hour])
+        seconds = sorted((end - start).total_seconds() for start, end in groups[month, hour])
         assert count == len(seconds)
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
             low = max(math.floor((share - 0.005) * count), 1)

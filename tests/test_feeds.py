@@ -94,7 +94,8 @@ def test_only_a_whole_well_formed_array_is_a_page(spark, tables):
 
 def test_quarantine_keeps_the_content_once(spark, tables, root):
     page = [None, '{"_id": "a", "name": "b"}', {"_id": "a", "name": "b"}, {"name": 1}]
-    source = tables(api_responses=responses(("couriers", NOON, page), ("couriers", NOON, "no", 503)))
+    pages = responses(("couriers", NOON, page), ("couriers", NOON, "no", 503))
+    source = tables(api_responses=pages)
     for _ in range(2):
         staging.feed_quarantine(spark, source, root)
     kept = open_tables(spark, root).read(staging.FEED_QUARANTINE)

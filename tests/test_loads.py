@@ -1,15 +1,18 @@
 """Single loads, repairs and checks: their keys, quarantine, settings and reruns."""
 
+import json
 from datetime import datetime
+from operator import itemgetter
 
 import pytest
 
 from tests.support import NOON, delivery, time_row, tuples_of
 from wagewheel.audits import constraints, history
+from wagewheel.audits.reconciliation import ledger_adjustments
 from wagewheel.operators.screening import ConstraintViolation
 from wagewheel.plans import dimensions, facts, repair
 from wagewheel.policy import Policy
-from wagewheel.schema import DETAIL_TABLES, FCT_SALES
+from wagewheel.schema import COURIER_MONTH, DETAIL_TABLES, FCT_SALES, MONTH
 from wagewheel.sources.warehouse import Warehouse, open_tables
 
 
@@ -81,6 +84,34 @@ def test_merging_leaves_unique_keys_no_new_orphans_and_nothing_for_a_rerun(spark
     assert contents(root) == repaired
 
 
+def test_repair_pays_a_courier_with_two_ids_once(spark, tables):
+    def paid(row_id, courier, month):
+        return (row_id, courier, f"Ann {courier}", 2023, month, 1, 1000, 5, 250, 200, 0, 200)
+
+    source = tables(
+        stg_deliveries=[delivery(1, sum=4000)],
+        dm_courier=[(1, "ann", "Ann"), (2, "ann", "Ann")],
+        dm_timestamps=[time_row(1, NOON)],
+        dm_orders=[(1, 1, 1, "order-1"), (2, 2, 1, "order-1"), (3, 2, 1, "order-3")],
+        fct_sales=[(n, n, 1, 1, 1000, 5, 0) for n in (1, 2, 3)],
+        dm_courier_ledger=[paid(1, 1, 4), paid(2, 2, 4), paid(3, 1, 5), paid(4, 2, 5)],
+    )
+    shown = ("settlement_month", "orders_total_sum", "courier_reward_sum", "previous_reward_sum")
+    repaired = repair.ledger_after_repair(spark, source)
+    assert tuples_of(repaired, *shown) == [(4, 2000, 400, 400), (5, 5000, 500, 400)]
+
+
+def test_repaired_ledger_follows_the_facts_except_where_quarantined(spark, sample, root):
+    keys = tuples_of(repair.ledger_after_repair(spark, sample, root), "object_id", *MONTH)
+    assert len(keys) == len(set(keys))
+    assert constraints.business_key_duplicates(spark, root).isEmpty()
+
+    rejected = open_tables(spark, root).quarantine().where("table_name = 'dm_courier_ledger'")
+    held_back = {itemgetter(*COURIER_MONTH)(json.loads(row.content)) for row in rejected.collect()}
+    stale = ledger_adjustments(spark, root).where("status != 'no_facts'")
+    assert set(tuples_of(stale, *COURIER_MONTH)) <= held_back
+
+
 @pytest.mark.parametrize("ids", [(1, 1), (1, None)])
 def test_duplicate_check_stops_on_a_broken_surrogate_key(spark, tables, ids):
     source = tables(dm_courier=[(row_id, name, name) for row_id, name in zip(ids, "ab")])

@@ -119,19 +119,21 @@ def test_target_month_changes_no_forecast(spark, odd, tables):
     ledger = read_rows(odd, "dm_courier_ledger")
     months = grouped(ledger, lambda row: (row["settlement_year"], row["settlement_month"]))
     earlier = [row for month, rows in months.items() if month < (2022, 12) for row in rows]
-    last, actual = ({r["courier_id"]: r["courier_reward_sum"] for r in months[2022, m]} for m in (11, 12))
+    last = {row["courier_id"]: row["courier_reward_sum"] for row in months[2022, 11]}
+    actual = {row["courier_id"]: row["courier_reward_sum"] for row in months[2022, 12]}
+    expected = {(courier, reward, actual.get(courier, 0)) for courier, reward in last.items()}
     found = courier_reward_forecast(spark, odd)
     blind = courier_reward_forecast(spark, tables(dm_courier_ledger=earlier))
 
     assert tuples_of(found.drop("actual_reward")) == tuples_of(blind.drop("actual_reward"))
-    assert {row[:3] for row in found.collect()} == {(c, r, actual.get(c, 0)) for c, r in last.items()}
+    assert {row[:3] for row in found.collect()} == expected
     assert all(0 <= row.forecast_reward < math.inf for row in found.collect())
 
 
 def test_segment_features_equal_those_by_hand(spark, odd):
     expected = []
-    couriers = grouped(current_rows(read_rows(odd, "stg_deliveries")), lambda row: row["courier_id"])
-    for courier, rows in couriers.items():
+    current = current_rows(read_rows(odd, "stg_deliveries"))
+    for courier, rows in grouped(current, lambda row: row["courier_id"]).items():
         rates = [float(row["rate"]) for row in rows if row["rate"] in STARS]
         times = [minutes(row) for row in rows if 0 < minutes(row) <= 240]
         tipped = mean(float(row["tip_sum"] > 0) for row in rows)

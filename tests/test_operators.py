@@ -66,7 +66,8 @@ def test_key_set_is_broadcast_only_if_it_measures_small(hot_rows, plan_of, limit
 
 def test_numbering_is_a_global_sort_done_in_many_tasks(hot_rows):
     numbered = number_rows(hot_rows, ["key", "id"], "n")
-    assert [n for _, _, n in sorted(numbered.select("key", "id", "n").collect())] == [*range(1, 60_001)]
+    in_order = sorted(numbered.select("key", "id", "n").collect())
+    assert [row.n for row in in_order] == [*range(1, 60_001)]
     tasks = summarize(numbered.selectExpr("spark_partition_id() AS task"), ["task"], "count(*)")
     assert max(size for _, size in tasks.collect()) < 6_000
 
@@ -100,8 +101,9 @@ def test_components_of_a_long_chain_a_hub_and_many_small_groups(spark):
     links = spark.createDataFrame([*chain, *hub, *triples, (7, 8), (-1, -1)], "node int, other int")
     found = grouped(connected_components(links).collect(), lambda row: row.component)
 
-    expected = [range(3_000), range(5_000, 6_000), *(range(n, n + 3) for n in range(9_000, 9_300, 3))]
-    assert sorted(sorted(row.node for row in rows) for rows in found.values()) == [*map(list, expected)]
+    expected = [[*range(3_000)], [*range(5_000, 6_000)]]
+    expected += [[n, n + 1, n + 2] for n in range(9_000, 9_300, 3)]
+    assert sorted(sorted(row.node for row in rows) for rows in found.values()) == expected
 
 
 def test_current_rows_are_reduced_before_the_shuffle_from_the_needed_columns(spark, odd, plan_of):
@@ -111,9 +113,9 @@ def test_current_rows_are_reduced_before_the_shuffle_from_the_needed_columns(spa
 
 
 def test_means_are_exact_with_halves_away_from_zero(spark):
-    pairs = spark.range(-2_000, 2_001).selectExpr("id AS s", "explode(array(0L, 2, 3, 8, 400)) AS n")
-    means = pairs.selectExpr("*", numbers.whole_mean("s", "n"), numbers.mean_in_hundredths("s", "n"))
-    for total, count, *found in means.collect():
+    pairs = spark.range(-2_000, 2_001).selectExpr("id", "explode(array(0L, 2, 3, 8, 400)) AS n")
+    means = numbers.whole_mean("id", "n"), numbers.mean_in_hundredths("id", "n")
+    for total, count, *found in pairs.selectExpr("*", *means).collect():
         assert found == [nearest(Fraction(total, count), p) if count else None for p in (0, 2)]
 
 

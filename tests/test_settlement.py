@@ -16,12 +16,12 @@ from tests.support import (
     rows_of,
     tuples_of,
 )
+from wagewheel.operators.screening import ConstraintViolation
 from wagewheel.plans import settlement
 from wagewheel.plans.detail import BACKLOG, DetailLoad
 from wagewheel.plans.ledger import by_source_id
 from wagewheel.plans.settlement import RunStopped, run_settlement, stop_at
 from wagewheel.plans.staging import FEED_QUARANTINE
-from wagewheel.operators.screening import ConstraintViolation
 from wagewheel.policy import DEFAULT_POLICY
 from wagewheel.schema import (
     API_RESPONSES,
@@ -39,7 +39,8 @@ ANN, BOB = {"_id": "ann", "name": "Ann"}, {"_id": "bob", "name": "Bob"}
 
 
 def contents(tables):
-    return {table.name: tuples_of(tables.read(table)) for table in (*WAREHOUSE_TABLES, FEED_QUARANTINE)}
+    stored = (*WAREHOUSE_TABLES, FEED_QUARANTINE)
+    return {table.name: tuples_of(tables.read(table)) for table in stored}
 
 
 def landed(day, couriers, *deliveries):
@@ -52,7 +53,8 @@ def test_backfill_equals_settlement_by_hand(spark, source):
     runs = grouped(read_rows(source, "api_responses"), lambda response: response["run_ts"])
     for run_ts in sorted(runs):
         books.run(runs[run_ts])
-    assert_same_rows(rows_of(settlement.settlement_run_by_run(spark, source)), books.ledger.values())
+    ledger = settlement.settlement_run_by_run(spark, source)
+    assert_same_rows(rows_of(ledger), books.ledger.values())
 
 
 def test_second_load_equals_settlement_by_hand(spark, source):
@@ -126,16 +128,21 @@ def test_backlog_is_retried_and_settled_history_is_left_alone(spark, tables, roo
     warehouse = Warehouse(spark, root)
 
     shown = ("courier_name", "settlement_month", "orders_count", "orders_total_sum")
-    assert tuples_of(ledger, *shown) == [("Ann", 4, 1, 1000), ("Ann", 5, 2, 1200), ("Bob", 5, 1, 1000)]
+    assert tuples_of(ledger, *shown) == [
+        ("Ann", 4, 1, 1000),
+        ("Ann", 5, 2, 1200),
+        ("Bob", 5, 1, 1000),
+    ]
     assert warehouse.published().read(BACKLOG).isEmpty()
     rejected = warehouse.published().quarantine()
     assert tuples_of(rejected, "run", "table_name", "reason") == [
         (str(NOON + DAY), "dm_orders", "unknown_courier"),
         (str(NOON + DAY), "fct_sales", "negative_total_sum"),
     ]
-    assert json.loads(rejected.where("table_name = 'dm_orders'").first().content)["object_id"] == "bob"
-    log = warehouse.load_log().orderBy("publication")
-    assert [(row.row_count, row.watermark) for row in log.collect() if "ledger" in row.table_name] == [
+    order = rejected.where("table_name = 'dm_orders'").first()
+    assert json.loads(order.content)["object_id"] == "bob"
+    log = warehouse.load_log().where("table_name = 'dm_courier_ledger'")
+    assert tuples_of(log, "row_count", "watermark") == [
         (2, datetime(2022, 6, 1)),
         (2, NOON + timedelta(minutes=30)),
     ]
@@ -153,7 +160,7 @@ def test_late_row_that_loses_to_a_settled_one_makes_no_order(spark, tables):
     assert settlement.ledger_touched_months(spark, source).isEmpty()
 
 
-def test_strict_run_stops_at_the_first_offender_and_publishes_nothing_of_it(spark, tables, warehouse):
+def test_strict_run_stops_at_an_offender_without_publishing(spark, tables, warehouse):
     source = tables(api_responses=responses(*landed(1, [ANN], delivery(1), delivery(2, sum=-1))))
     pages = open_tables(spark, source).read(API_RESPONSES)
     with pytest.raises(ConstraintViolation, match="fct_sales"):
@@ -161,4 +168,5 @@ def test_strict_run_stops_at_the_first_offender_and_publishes_nothing_of_it(spar
     assert warehouse.published().read(FCT_SALES).isEmpty()
 
     run_settlement(pages, warehouse)
-    assert tuples_of(by_source_id(warehouse.published()), "object_id", "orders_count") == [("ann", 1)]
+    ledger = by_source_id(warehouse.published())
+    assert tuples_of(ledger, "object_id", "orders_count") == [("ann", 1)]

@@ -47,7 +47,8 @@ class Feed:
     def send(self, *batches):
         for rows in batches:
             write_rows(self.folder / f"{len([*self.folder.iterdir()])}.parquet", self.input, rows)
-        drain(self.writer(landed_files(self.spark, self.input, str(self.folder), 1), self.warehouse))
+        stream = landed_files(self.spark, self.input, str(self.folder), 1)
+        drain(self.writer(stream, self.warehouse))
         return self.warehouse.published().read(self.output)
 
 
@@ -96,6 +97,13 @@ def test_revision_moves_an_order_and_withdraws_the_emptied_row(spark, tables, tm
     assert tuples_of(feed.warehouse.published().quarantine(), "reason") == [("no_rating",)]
 
 
+def test_ledger_stream_books_what_was_staged_before_it_started(spark, tables, tmp_path):
+    source = tables(stg_couriers=[("ann", "Ann")], stg_deliveries=[delivery(1)])
+    feed = Feed(spark, tmp_path, source, ledger.ledger_writer)
+    feed.warehouse = output_warehouse(spark, copy_of=source)
+    assert tuples_of(feed.send([delivery(2)], [delivery(3)]), "orders_count") == [(3,)]
+
+
 def test_late_row_bridges_two_shifts_across_a_month_end(spark, empty, tmp_path):
     feed = Feed(spark, tmp_path, empty, activity.shift_writer)
     midnight = NOON.replace(month=6, day=1, hour=0)

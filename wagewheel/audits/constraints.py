@@ -107,7 +107,7 @@ def stored_constraint_check(
     Loads screen what they add. This is for rows that were taken over or edited from outside.
     """
     tables = open_tables(spark, source)
-    calendar_parts = f"year(ts), month(ts), day(ts), {time_of_day('ts')}, CAST(ts AS date)"
+    parts = f"year(ts), month(ts), day(ts), {time_of_day('ts')}, CAST(ts AS date)"
     extra: dict[Table, Rules] = {
         DM_COURIER: {"name_length": policy.long_name("courier_name")},
         DM_TIMESTAMPS: {
@@ -115,7 +115,7 @@ def stored_constraint_check(
             "year_range": policy.bad_year("year"),
             "month_range": "month NOT BETWEEN 1 AND 12",
             "day_range": "day NOT BETWEEN 1 AND 31",
-            "parts_differ": f"ts IS NOT NULL AND (year, month, day, time, date) != ({calendar_parts})",
+            "parts_differ": f"ts IS NOT NULL AND (year, month, day, time, date) != ({parts})",
         },
         FCT_SALES: not_negative("count", "total_sum", "rate", "tip_sum"),
         DM_COURIER_LEDGER: {
@@ -165,7 +165,9 @@ def foreign_key_orphans(spark: SparkSession, source: str) -> DataFrame:
         children = tables.read(child).selectExpr("id AS row_id", f"{column} AS missing_id")
         parents = tables.read(parent).selectExpr("id AS missing_id")
         missing = lookup(children, parents, "missing_id", how="left_anti")
-        return missing.selectExpr(f"'{child.name}' AS table_name", f"'{column}' AS column_name", "*")
+        return missing.selectExpr(
+            f"'{child.name}' AS table_name", f"'{column}' AS column_name", "row_id", "missing_id"
+        )
 
     return stack(*(orphans(*link) for link in FOREIGN_KEYS))
 

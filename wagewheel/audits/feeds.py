@@ -78,10 +78,9 @@ def name_history(responses: DataFrame, feed: str) -> DataFrame:
     """
     decoded = checkpoint(decode(responses, feed).drop("field", "content"))
     in_order = "OVER (PARTITION BY feed ORDER BY run_ts)"
-    runs = (
-        run_health(decoded)
-        .where("status = 'usable'")
-        .selectExpr("run_ts", f"row_number() {in_order} AS run_no", f"lead(run_ts) {in_order} AS next")
+    usable = run_health(decoded).where("status = 'usable'")
+    runs = usable.selectExpr(
+        "run_ts", f"row_number() {in_order} AS run_no", f"lead(run_ts) {in_order} AS next"
     )
     listed = summarize(valid_records(decoded, feed), ["_id", "run_ts"], "min(name) AS name")
     stretches = lookup(listed, runs, "run_ts", how="inner").selectExpr(

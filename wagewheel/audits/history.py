@@ -14,6 +14,7 @@ from wagewheel.policy import DEFAULT_POLICY, Policy
 from wagewheel.schema import DELIVERY_FIELDS, MONEY_TOTAL, STG_DELIVERIES, TIME, Table
 from wagewheel.sources.warehouse import open_tables, output_warehouse
 
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 LOAD_AUDIT = Table(
     "stg",
     "load_audit",
@@ -33,7 +34,7 @@ LOAD_AUDIT = Table(
 def staging_loads(staged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per load: the watermark it started from, what it brought and how far it reached."""
     # One row per scheduled load goes through this window.
-    reached = "max(max_time) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    reached = f"max(max_time) OVER (ORDER BY loaded_at {EARLIER_ROWS})"
     watermark = f"coalesce({whole_seconds('reached')}, {time_literal(policy.feed_start)})"
     loads = (
         summarize(staged, ["loaded_at"], "max(delivery_ts) AS max_time")
@@ -109,7 +110,7 @@ def source_totals_as_of(spark: SparkSession, source: str) -> DataFrame:
     close = f"add_months({month_start('loaded_at')}, 1) AS as_of"
     monthly = summarize(staged, ["delivery_id", close], f"max(struct({', '.join(RECENCY)})) AS new")
     # At most one row per delivery and month goes through this window.
-    earlier = "PARTITION BY delivery_id ORDER BY as_of ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"PARTITION BY delivery_id ORDER BY as_of {EARLIER_ROWS}"
     bookings = (
         monthly.selectExpr("as_of", "new", f"max(new) OVER ({earlier}) AS old")
         .where("old IS NULL OR new > old")

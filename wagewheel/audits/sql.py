@@ -11,7 +11,7 @@ from wagewheel.plans.sql import (
     linked,
     unstaged,
 )
-from wagewheel.schema import FOREIGN_KEYS, KEYED_TABLES
+from wagewheel.schema import FOREIGN_KEYS, KEYED_TABLES, LEDGER_MEASURES
 from wagewheel.sources.sql import DECODED
 
 RUN_HEALTH = f"""WITH {DECODED}
@@ -127,10 +127,11 @@ SELECT * FROM (
     FROM named)
 WHERE rule IS NOT NULL"""
 
+_FACT_MEASURES = ("count", "total_sum", "rate", "tip_sum")
 _STORED_RULES = [
     *((t.name, f"null_{c}", f"{c} IS NULL") for t in KEYED_TABLES for c in ("id", *t.required)),
-    *(("fct_sales", f"negative_{c}", f"{c} < 0") for c in ("count", "total_sum", "rate", "tip_sum")),
-    *(("dm_courier_ledger", f"negative_{c}", f"{c} < 0") for c in MEASURES.replace(",", "").split()),
+    *(("fct_sales", f"negative_{c}", f"{c} < 0") for c in _FACT_MEASURES),
+    *(("dm_courier_ledger", f"negative_{c}", f"{c} < 0") for c in LEDGER_MEASURES),
     ("dm_courier", "name_length", "length(courier_name) > 50"),
     ("dm_courier_ledger", "name_length", "length(courier_name) > 50"),
     ("dm_timestamps", "null_ts", "ts IS NULL"),

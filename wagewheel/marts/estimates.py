@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wagewheel.functions.times import month_label, month_start
 from wagewheel.operators.deliveries import DURATION_MICROS, current_deliveries
 from wagewheel.operators.grouping import summarize
+from wagewheel.operators.joins import lookup
 from wagewheel.schema import DM_DELIVERY, STG_DELIVERIES, TEXT, Table
-from wagewheel.session import checkpoint_measured
+from wagewheel.session import checkpoint_measured, save
 from wagewheel.sources.warehouse import open_tables, output_warehouse
 
 COUNTED = {"order": "order_id", "courier": "courier_id", "address": "address"}
@@ -43,7 +44,7 @@ def estimate_distincts(sketches: DataFrame, *periods: str) -> DataFrame:
     estimates = (
         f"hll_sketch_estimate(hll_union_agg({name}_sketch)) AS {name}_estimate" for name in COUNTED
     )
-    spans = sketches.selectExpr("* EXCEPT (period)", f"explode(array({', '.join(periods)})) AS span")
+    spans = sketches.selectExpr("*", f"explode(array({', '.join(periods)})) AS span")
     return summarize(spans, ["span AS period"], "sum(row_count) AS row_count", *estimates)
 
 
@@ -63,7 +64,8 @@ def approx_delivery_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile delivery time per month and hour of order."""
     staged = open_tables(spark, source).read(STG_DELIVERIES)
     current = current_deliveries(staged, "delivery_ts", "order_ts")
-    quantiles = f"percentile_approx({DURATION_MICROS} / 1e6, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
+    seconds = f"{DURATION_MICROS} / 1e6"
+    quantiles = f"percentile_approx({seconds}, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
     return summarize(
         current.where("delivery_ts >= order_ts"),
         [f"{month_start('order_ts')} AS order_month", "hour(order_ts) AS order_hour"],
@@ -84,14 +86,14 @@ def approx_frequent_addresses(spark: SparkSession, source: str, share: float = 0
     """
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
-    addresses = open_tables(spark, source).read(DM_DELIVERY)
-    bucket = f"pmod(xxhash64(address), {math.ceil(BUCKETS_PER_FREQUENT_VALUE / share)})"
+    bucket = f"pmod(xxhash64(address), {math.ceil(BUCKETS_PER_FREQUENT_VALUE / share)}) AS bucket"
+    addresses = open_tables(spark, source).read(DM_DELIVERY).selectExpr("address", bucket)
     buckets, measured = checkpoint_measured(
-        summarize(addresses, [f"{bucket} AS bucket"], "count(*) AS row_estimate"),
+        summarize(addresses, ["bucket"], "count(*) AS row_estimate"),
         "coalesce(sum(row_estimate), 0) AS total_rows",
+        keep=save,
     )
     is_frequent = f"row_estimate >= {share!r}BD * {measured['total_rows']}"
-    frequent_buckets = [row.bucket for row in buckets.where(is_frequent).collect()]
-    candidates = addresses.where(f"{bucket} IN ({', '.join(map(str, frequent_buckets or [-1]))})")
+    candidates = lookup(addresses, buckets.where(is_frequent), "bucket", how="left_semi")
     counted = summarize(candidates, ["address"], "count(*) AS row_estimate").where(is_frequent)
     return counted.selectExpr("*", f"{measured['total_rows']}L AS total_rows")

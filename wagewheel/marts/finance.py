@@ -47,7 +47,7 @@ def settlement_totals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def top_couriers_by_month(spark: SparkSession, source: str, places: int = 10) -> DataFrame:
-    """Each month's largest transfers, ties to the lower courier id, and their share of its total."""
+    """Each month's largest transfers, ties to the lower courier id, and their share of it all."""
     ledger = open_tables(spark, source).read(DM_COURIER_LEDGER)
     totals = summarize(ledger, MONTH, "sum(courier_reward_sum) AS payout")
     rewards = ledger.selectExpr("id", *COURIER_MONTH, "courier_name", "courier_reward_sum")
@@ -65,9 +65,9 @@ def statements(ledger: DataFrame) -> DataFrame:
     A window holds one courier's rows, which is one per month.
     """
     dated = ledger.selectExpr("*", f"{month_number(*MONTH)} AS period")
-    month_before = "PARTITION BY courier_id ORDER BY period RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    before = "PARTITION BY courier_id ORDER BY period RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
     year_to_date = "PARTITION BY courier_id, settlement_year ORDER BY settlement_month"
-    previous = f"IF(period IS NULL, NULL, max(courier_reward_sum) OVER ({month_before}))"
+    previous = f"IF(period IS NULL, NULL, max(courier_reward_sum) OVER ({before}))"
     return dated.selectExpr(
         *(*COURIER_MONTH, "courier_name", "orders_count"),
         *("courier_order_sum", "courier_tips_sum", "courier_reward_sum"),

@@ -99,7 +99,7 @@ def ledger_per_order_floor(
         earned = summarize(
             lookup(facts, tiered, *COURIER_MONTH, how="inner"),
             COURIER_MONTH,
-            f"sum(CAST({tariff.pay('tier', 'total_sum')} AS decimal(22,8))) AS earned",
+            f"sum({tariff.pay('tier', 'total_sum')}) AS earned",
         )
         months = with_courier_names(tables, totals.join(earned, list(COURIER_MONTH)))
         priced = price_months(months, policy, pay="earned")
@@ -121,18 +121,20 @@ def price_list(tiers: DataFrame) -> DataFrame:
     return summarize(steps, ["tariff", "step"], band).select("tariff", "step", "band.*")
 
 
-def payout_by_tariff(spark: SparkSession, source: str) -> DataFrame:
+def payout_by_tariff(spark: SparkSession, source: str, tiers_in: str | None = None) -> DataFrame:
     """Every rated courier-month priced under each tariff of ``payout_tiers``.
 
     The minimum is applied once a month in one column and to each order in the other. Where a
-    tariff has no band for the rating, the row stays with null amounts.
+    tariff has no band for the rating, the row stays with null amounts. ``tiers_in`` names the
+    folder of the tier table if that isn't ``source``.
     """
     tables = open_tables(spark, source)
+    prices = price_list(open_tables(spark, tiers_in or source).read(PAYOUT_TIERS))
     facts = checkpoint(monthly_facts(tables).selectExpr(*COURIER_MONTH, *FACT_MEASURES))
     hundredths = "floor(CAST(rate_sum AS decimal(20,0)) * 100 / rated_count)"
     step = f"CAST(greatest({LOWEST_STEP}, least({HIGHEST_STEP}, {hundredths})) AS int) AS step"
     months = total_facts(facts).where("rated_count > 0").selectExpr(*COURIER_MONTH, step)
-    terms = lookup(months, price_list(tables.read(PAYOUT_TIERS)), "step", how="inner")
+    terms = lookup(months, prices, "step", how="inner")
     return summarize(
         lookup(facts, terms, *COURIER_MONTH, how="inner"),
         ["tariff", *COURIER_MONTH, "tier_id", "pay_share", "min_pay"],

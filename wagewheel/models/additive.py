@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wagewheel.functions.numbers import double_literal
 from wagewheel.operators.grouping import summarize
 from wagewheel.operators.joins import lookup
-from wagewheel.session import checkpoint, checkpoint_measured
+from wagewheel.session import checkpoint_measured, save
 from wagewheel.sources.warehouse import output_warehouse
 
 # A level's effect is shrunk as if it had this many more rows, all of them average.
@@ -58,7 +58,7 @@ def fit_additive(
     effects = {}
     for factor in factors:
         levels = summarize(rows, [factor], "sum(residual) AS excess", "count(*) AS support")
-        effects[factor] = checkpoint(levels)
+        effects[factor] = save(levels)
         from_others = f"(excess - residual) / (support - 1 + {PRIOR_ROWS})"
         rows = lookup(rows, effects[factor], factor).selectExpr(
             "* EXCEPT (residual, excess, support)",

@@ -79,7 +79,7 @@ def payout_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
     tables = open_tables(spark, source)
     months, overall = checkpoint_measured(
         count_signs(current_deliveries(tables.read(STG_DELIVERIES))),
-        *(f"coalesce((sum({sign}) + 1) / (sum(delivery_count) + 1), 1) AS {sign}" for sign in SIGNS),
+        *(f"coalesce((sum({sign}) + 1) / sum(delivery_count), 1) AS {sign}" for sign in SIGNS),
     )
 
     def evidence(sign: str) -> str:

@@ -36,16 +36,14 @@ def courier_reward_forecast(
     # One row per courier and month goes through this window, and the level only looks back.
     so_far = "OVER (PARTITION BY courier_id ORDER BY period)"
     weight = f"pow({DECAY}, {last} - period)"
+    level = f"try_divide(sum({weight} * greatest(reward, 0)) {so_far}, sum({weight}) {so_far})"
+    following = f"IF(lead(period) {so_far} = period + 1, lead(reward) {so_far}, 0)"
     history = checkpoint(
-        rewards.selectExpr(
-            "*",
-            f"try_divide(sum({weight} * greatest(reward, 0)) {so_far}, sum({weight}) {so_far}) AS level",
-            f"IF(lead(period) {so_far} = period + 1, lead(reward) {so_far}, 0) AS next_reward",
-        )
+        rewards.selectExpr("*", f"{level} AS level", f"{following} AS next_reward")
     )
-    growth = f"IF(period < {last} AND level > 0, least(next_reward / level, {GREATEST_GROWTH}), NULL)"
+    ratio = f"round(least(greatest(next_reward, 0) / level, {GREATEST_GROWTH}), 3)"
     factor, typical = history.selectExpr(
-        f"coalesce(median(round({growth}, 3)), 1)",
+        f"coalesce(median(IF(period < {last} AND level > 0, {ratio}, NULL)), 1)",
         f"coalesce(percentile_approx(IF(period = {last}, reward, NULL), 0.5), 0)",
     ).first()
     forecasts = history.where(f"period = {last}").selectExpr(
@@ -54,5 +52,6 @@ def courier_reward_forecast(
         "next_reward AS actual_reward",
         f"level * {double_literal(factor)} AS forecast_reward",
     )
-    errors = (f"avg(abs(actual_reward - {x}))" for x in ("forecast_reward", double_literal(typical)))
+    guesses = "forecast_reward", double_literal(typical)
+    errors = (f"avg(abs(actual_reward - {guess}))" for guess in guesses)
     return report_errors(forecasts, "reward_mae", *errors, root)

@@ -19,6 +19,7 @@ from wagewheel.schema import STG_DELIVERIES
 from wagewheel.session import checkpoint_measured
 from wagewheel.sources.warehouse import open_tables
 
+IS_RATED = "rate BETWEEN 1 AND 5"
 MIDDLE_RATING = 3.0
 # All bounded, so that an absurd amount or time can't throw a prediction.
 RATING_FEATURES = (
@@ -42,7 +43,7 @@ def courier_rating_adjusted(
     harsh addresses isn't marked down for them, and few ratings count for little.
     """
     staged = open_tables(spark, source).read(STG_DELIVERIES)
-    rated = current_deliveries(staged, "courier_id", "address", "rate").where("rate BETWEEN 1 AND 5")
+    rated = current_deliveries(staged, "courier_id", "address", "rate").where(IS_RATED)
     couriers, mean = crossed_effects(rated, "courier_id", "address", "rate", penalty, tolerance)
     return couriers.selectExpr(
         "courier_id",
@@ -63,14 +64,13 @@ def missing_rating_model(
     The model learns from the courier, the address, the time taken and the tip. Its root mean
     squared error is reported beside that of always predicting the training mean.
     """
-    is_training = f"(delivery_ts < {time_literal(train_before)} AND rate BETWEEN 1 AND 5) IS TRUE"
+    is_training = f"(delivery_ts < {time_literal(train_before)} AND {IS_RATED}) IS TRUE"
     current, baseline = checkpoint_measured(
         current_deliveries(open_tables(spark, source).read(STG_DELIVERIES)).drop("order_id"),
         f"coalesce(avg(IF({is_training}, rate, NULL)), {MIDDLE_RATING}) AS mean",
     )
-    model = fit_additive(
-        current.where(is_training), "rate", ["courier_id", "address"], RATING_FEATURES, MIDDLE_RATING
-    )
+    training, factors = current.where(is_training), ["courier_id", "address"]
+    model = fit_additive(training, "rate", factors, RATING_FEATURES, MIDDLE_RATING)
     predictions = model.predict(current.where(f"NOT ({is_training})")).selectExpr(
         "delivery_id", "rate AS actual_rate", "least(greatest(prediction, 1), 5) AS predicted_rate"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from wagewheel.operators.grouping import summarize
 from wagewheel.operators.joins import lookup
-from wagewheel.session import checkpoint, save_measured
+from wagewheel.session import checkpoint_measured, save
 
 LEVELS_PER_PLAN = 8
 
@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     levels = []
     for level in count():
-        edges, size = save_measured(edges.where("node != other").distinct(), "count(*) AS n")
+        edges = edges.where("node != other").distinct()
+        edges, size = checkpoint_measured(edges, "count(*) AS n", keep=save)
         if not size["n"]:
             break
         own, theirs = (f"struct(xxhash64({level}, {end}), {end} AS to)" for end in edges.columns)
@@ -43,5 +44,5 @@ def connected_components(links: DataFrame) -> DataFrame:
             "node", f"coalesce(component, struct({level} AS level, target)) AS component"
         )
         if level and level % LEVELS_PER_PLAN == 0:
-            labels = checkpoint(labels)
+            labels = save(labels)
     return labels

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from wagewheel.functions.numbers import double_literal
 from wagewheel.operators.grouping import summarize
 from wagewheel.operators.joins import lookup
-from wagewheel.session import save_measured
+from wagewheel.session import checkpoint_measured, save
 
 MOST_STEPS = 1000
 
@@ -28,7 +28,7 @@ def crossed_effects(
     """
     if penalty <= 0:
         raise ValueError("the penalty must be positive")
-    cells, totals = save_measured(
+    cells, totals = checkpoint_measured(
         summarize(
             rows,
             [f"{factor} AS level", f"unhex(md5({nuisance})) AS other"],
@@ -36,6 +36,7 @@ def crossed_effects(
             f"sum({target}) AS y",
         ),
         "coalesce(sum(y) / sum(n), 0) AS mean",
+        keep=save,
     )
     mean, penalty = double_literal(totals["mean"]), double_literal(penalty)
     others = summarize(
@@ -56,11 +57,12 @@ def crossed_effects(
 
     last_norm, last_step = float("inf"), 1.0
     for _ in range(MOST_STEPS):
-        state, sums = save_measured(
+        state, sums = checkpoint_measured(
             _with_product(state, cells, penalty),
             "sum(residual * scaled) AS norm",
             "sum(product * scaled) AS curvature",
             "coalesce(max(abs(residual) / row_sum), 0) AS error_bound",
+            keep=save,
         )
         if sums["error_bound"] <= tolerance:
             effects = state.selectExpr(f"level AS {factor}", "row_count", "target_sum", "effect")

@@ -86,7 +86,7 @@ def price_months(totals: DataFrame, policy: Policy, pay: str | None = None) -> D
     rules = {
         "no_rating": "rated_count = 0",
         **not_null("courier_name"),
-        **not_negative(*LEDGER_MEASURES),
+        **not_negative("rate_sum", *LEDGER_MEASURES),
         **fits(LEDGER_MEASURES),
         "name_length": policy.long_name("courier_name"),
     }

@@ -6,15 +6,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagewheel.operators.deliveries import current_deliveries
 from wagewheel.operators.grouping import stack, summarize
 from wagewheel.operators.joins import lookup
-from wagewheel.operators.screening import require_unique
+from wagewheel.operators.screening import fits, require_unique, screen
+from wagewheel.plans.facts import restate_facts
+from wagewheel.plans.ledger import by_source_id, settle
+from wagewheel.policy import DEFAULT_POLICY, Policy
 from wagewheel.schema import (
+    COURIER_MONTH,
     DETAIL_TABLES,
     DIMENSIONS,
+    DM_COURIER_LEDGER,
     DM_ORDERS,
     FCT_SALES,
     FOREIGN_KEYS,
+    LEDGER_MEASURES,
+    STG_DELIVERIES,
     TEXT,
     Table,
 )
@@ -69,8 +77,28 @@ def merge_duplicates(run: Run) -> Load:
     return removed_facts
 
 
+def fold_ledger(run: Run) -> Load:
+    """Move the ledger rows of removed couriers to the couriers kept, adding up rows that meet.
+
+    Left alone they would be paid twice, since their orders now count for the courier kept.
+    """
+    rating = "try_divide(sum(rate_avg * orders_count), sum(orders_count))"
+    folded = summarize(
+        redirected(run, DM_COURIER_LEDGER),
+        COURIER_MONTH,
+        "min(id) AS id",
+        "min_by(courier_name, id) AS courier_name",
+        f"coalesce({rating}, avg(rate_avg)) AS rate_avg",
+        *(f"sum({name}) AS {name}" for name in LEDGER_MEASURES if name != "rate_avg"),
+    )
+    return run.replace(DM_COURIER_LEDGER, screen(folded, fits(LEDGER_MEASURES)))
+
+
 def detail_layer_dedup(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
-    """Merge repeated keys in the detail layer; return the facts left and how many each absorbed."""
+    """Merge repeated keys in the detail layer; return the facts left and how many each absorbed.
+
+    The ledger isn't touched and may still name removed couriers; ``ledger_after_repair`` does both.
+    """
     with output_warehouse(spark, root, copy_of=source).run("merge duplicates") as run:
         removed = summarize(merge_duplicates(run).read(), ["kept_id AS id"], "count(*) AS removed")
         orders = run.read(DM_ORDERS).selectExpr("id AS order_id", "timestamp_id")
@@ -79,3 +107,20 @@ def detail_layer_dedup(spark: SparkSession, source: str, root: str | None = None
             *("id", "order_id", "courier_id", "timestamp_id", "total_sum", "rate", "tip_sum"),
             "coalesce(removed, 0) AS facts_removed",
         )
+
+
+def ledger_after_repair(
+    spark: SparkSession, source: str, root: str | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Merge repeated keys, restate the facts and settle again, all in one publication.
+
+    Returns the ledger, now with one row per courier and month. ``previous_reward_sum`` is what
+    had been published for that month under all of the courier's ids, or null.
+    """
+    with output_warehouse(spark, root, copy_of=source).run("repair") as run:
+        merge_duplicates(run)
+        restate_facts(run, current_deliveries(run.read(STG_DELIVERIES)))
+        published = fold_ledger(run).read()
+        settle(run, policy, afresh=True)
+    previous = published.selectExpr("id", "courier_reward_sum AS previous_reward_sum")
+    return by_source_id(run, run.read(DM_COURIER_LEDGER).join(previous, "id", "left"))

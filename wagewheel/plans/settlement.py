@@ -145,7 +145,9 @@ def ledger_touched_months(
         gained = settle_staging(run, policy)
 
     previous = before.read(DM_COURIER_LEDGER, gained.parts).selectExpr(
-        *COURIER_MONTH, "orders_count AS previous_count", "courier_reward_sum AS previous_reward_sum"
+        *COURIER_MONTH,
+        "orders_count AS previous_count",
+        "courier_reward_sum AS previous_reward_sum",
     )
     added = gained.read().selectExpr(*COURIER_MONTH, "CAST(orders_count AS int) AS orders_added")
     # A month that gained facts but kept its count was quarantined, and shows its old row.

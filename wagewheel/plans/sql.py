@@ -47,14 +47,14 @@ staged_orders AS (
         FROM latest GROUP BY order_id) USING (order_id))"""
 
 
-def linked(facts: str = "fct_sales", orders: str = "dm_orders", times: str = "dm_timestamps") -> str:
+def linked(prefix: str = "") -> str:
     """``linked`` facts with courier and time, the ``dated`` ones, and their ``months``."""
     return f"""
 linked AS (
     SELECT f.id AS fact_id, f.count, f.total_sum, f.rate, f.tip_sum, o.order_id, o.courier_id,
            t.ts, t.year AS settlement_year, t.month AS settlement_month, t.day, t.date AS order_date
-    FROM {facts} f LEFT JOIN {orders} o ON o.id = f.order_id
-    LEFT JOIN {times} t ON t.id = o.timestamp_id),
+    FROM {prefix}fct_sales f LEFT JOIN {prefix}dm_orders o ON o.id = f.order_id
+    LEFT JOIN {prefix}dm_timestamps t ON t.id = o.timestamp_id),
 dated AS (SELECT * FROM linked WHERE settlement_year IS NOT NULL AND settlement_month IS NOT NULL),
 months AS (
     SELECT courier_id, settlement_year, settlement_month, sum(count) AS n, sum(total_sum) AS goods,
@@ -159,8 +159,8 @@ SELECT response_id, record_pos, feed, CASE WHEN field IS NULL THEN 'not_object'
 FROM judged ANTI JOIN valid USING (response_id, record_pos)"""
 CURRENT_DELIVERIES = f"""WITH {current_rows()}
 SELECT latest.*, staged_rows FROM latest JOIN (
-    SELECT delivery_id, count(*) AS staged_rows FROM stg_deliveries GROUP BY ALL) USING (delivery_id)
-"""
+    SELECT delivery_id, count(*) AS staged_rows FROM stg_deliveries GROUP BY ALL)
+USING (delivery_id)"""
 
 NEW_COURIERS = _unlisted("stg_couriers", "dm_courier", "object_id", "courier_name")
 NEW_RESTAURANTS = _unlisted("stg_restaurants", "dm_restaurants", "restaurant_id", "restaurant_name")
@@ -186,7 +186,8 @@ JOIN (SELECT * FROM staged_orders WHERE {STORABLE_FACT}) s ON s.order_id = o.ord
 WHERE f.total_sum != s.total_sum OR f.tip_sum != s.tip_sum OR f.rate IS DISTINCT FROM s.rate"""
 MERGED_FACTS = """
 WITH couriers AS (SELECT id, min(id) OVER (PARTITION BY object_id) AS kept FROM dm_courier),
-times AS (SELECT id, min(id) OVER (PARTITION BY ts) AS kept FROM dm_timestamps WHERE ts IS NOT NULL),
+times AS (
+    SELECT id, min(id) OVER (PARTITION BY ts) AS kept FROM dm_timestamps WHERE ts IS NOT NULL),
 order_ids AS (SELECT id, min(id) OVER (PARTITION BY order_id) AS kept FROM dm_orders),
 moved AS (
     SELECT f.* REPLACE (coalesce(o.kept, f.order_id) AS order_id,
@@ -228,7 +229,7 @@ next_dm_timestamps AS ({_extended("dm_timestamps", _new_times("next_stg_deliveri
 next_dm_delivery AS (SELECT * FROM dm_delivery UNION ALL BY NAME {_NEW_DELIVERIES}),
 next_dm_orders AS ({_extended("dm_orders", _RESOLVED_ORDERS)}),
 next_fct_sales AS ({_extended("fct_sales", _new_facts("next_dm_orders"))}),
-{linked("next_fct_sales", "next_dm_orders", "next_dm_timestamps")},
+{linked("next_")},
 {priced("next_dm_courier")}, {_MERGED},
 next_dm_courier_ledger AS (SELECT * FROM merged)"""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +58,19 @@ def compact(run: Run, table: Table) -> Load | None:
     return run.replace(table, run.read(table, parts).hint("rebalance"), parts) if parts else None
 
 
+def unused_folders(tables: Tables) -> list[str]:
+    """The table folders that were replaced since, or were written by a run that stopped.
+
+    The library never removes them. An operator may, once no run is writing and no reader or
+    copy of the warehouse still uses an older publication.
+    """
+    in_use = {*tables.state.quarantine, *chain.from_iterable(tables.state.tables.values())}
+    names = sorted({table.layer for table in WAREHOUSE_TABLES})
+    for _ in ("table", "write", "part"):
+        names = [f"{name}/{inner}" for name in names for inner in tables.folder.names(name)]
+    return [tables.folder.url(name) for name in names if "/part=" in name and name not in in_use]
+
+
 def warehouse_init(
     spark: SparkSession, source: str, root: str | None = None, reset: bool = False
 ) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from datetime import datetime
+from decimal import Decimal
 
-from wagewheel.functions.tariffs import STANDARD_TARIFF, Tariff
+from wagewheel.functions.tariffs import STANDARD_TARIFF, Tariff, Tier
 
 
 @dataclass(frozen=True)
@@ -18,6 +20,17 @@ class Policy:
     name_limit: int = 50
     feed_start: datetime = datetime(2022, 6, 1)
 
+    @classmethod
+    def from_json(cls, text: str) -> Policy:
+        """Read the settings that differ from the defaults. A tier is [rating, share, minimum]."""
+        settings = json.loads(text, parse_float=Decimal)
+        if terms := settings.get("tariff"):
+            tiers = tuple(Tier(*tier) for tier in terms.pop("tiers", STANDARD_TARIFF.tiers))
+            settings["tariff"] = Tariff(tiers, **terms)
+        if start := settings.get("feed_start"):
+            settings["feed_start"] = datetime.fromisoformat(start)
+        return cls(**settings)
+
     def bad_year(self, year: str) -> str:
         return f"{year} NOT BETWEEN {self.first_year} AND {self.last_year}"
 

@@ -18,6 +18,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Backfills and streams repeat a few hundred small plans. These three let Spark compile each
@@ -62,23 +63,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``rows`` and take the named SQL ``aggregates`` over them in the same pass."""
-    observation = Observation()
-    saved = checkpoint(rows.observe(observation, *map(F.expr, aggregates)))
-    return saved, observation.get
+def save(rows: DataFrame) -> DataFrame:
+    """As ``checkpoint``, but into a Parquet table, for lookup tables and the state of loops.
 
+    Spark knows a table's true size when it plans a join. A checkpoint inherits an estimate
+    instead, which the joins of a loop multiply on every pass until planning stalls.
+    """
+    folder = scratch_folder(rows.sparkSession, "state")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-def save_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """As ``checkpoint_measured``, but into a Parquet table. Loops keep their state this way.
 
-    Spark knows a table's true size when it plans the next pass. A checkpoint inherits an
-    estimate instead, which the joins of every pass multiply until planning stalls.
-    """
-    spark, observation = rows.sparkSession, Observation()
-    folder = scratch_folder(spark, "state")
-    rows.observe(observation, *map(F.expr, aggregates)).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), observation.get
+def checkpoint_measured(
+    rows: DataFrame, *aggregates: str, keep: Callable[[DataFrame], DataFrame] = checkpoint
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Keep ``rows`` and take the named SQL ``aggregates`` over them in the same pass."""
+    observation = Observation()
+    kept = keep(rows.observe(observation, *map(F.expr, aggregates)))
+    return kept, observation.get
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagewheel.schema import API_RESPONSES
 from wagewheel.session import scratch_folder
@@ -10,13 +13,15 @@ from wagewheel.sources.files import Folder
 from wagewheel.sources.warehouse import open_tables
 
 # JSON can't hold a body that was cut inside a character, so such a body is kept as bytes.
-ARCHIVE_SCHEMA = f"{API_RESPONSES.schema}, raw_body binary"
+ARCHIVE_SCHEMA = f"{API_RESPONSES.schema}, raw_body binary, feed_name string, run_date date"
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived responses, in the shape in which they landed."""
+def read_archive(spark: SparkSession, folder: str, days: list[date] | None = None) -> DataFrame:
+    """The archived responses of the given run dates, or of all, in the shape they landed in."""
     files = spark.read.options(**JSON_OPTIONS).json(folder, ARCHIVE_SCHEMA)
+    if days is not None:
+        files = files.where(F.col("run_date").isin(days))
     body = "coalesce(body, CAST(raw_body AS string)) AS body"
     return files.selectExpr("response_id", "feed", "run_ts", "http_status", body)
 
@@ -24,11 +29,13 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 def archive_responses(responses: DataFrame, folder: str) -> None:
     """Add the responses that the archive lacks, in folders by feed and run date.
 
-    The files repeat the feed, because a folder name can't hold every text exactly.
+    Only the folders of the responses' own run dates are searched for them. The files repeat the
+    feed, because a folder name can't hold every text exactly.
     """
     spark = responses.sparkSession
     if Folder(spark, folder).exists():
-        responses = responses.join(read_archive(spark, folder), "response_id", "left_anti")
+        days = responses.selectExpr("collect_set(CAST(run_ts AS date))").first()[0]
+        responses = responses.join(read_archive(spark, folder, days), "response_id", "left_anti")
     filed = responses.selectExpr(
         "* EXCEPT (body)",
         "IF(is_valid_utf8(body), body, NULL) AS body",

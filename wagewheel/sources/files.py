@@ -22,8 +22,15 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._path(name))
 
+    def existing(self) -> Folder:
+        if not self.exists():
+            raise FileNotFoundError(f"{self.root} doesn't exist")
+        return self
+
     def names(self, name: str) -> list[str]:
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(name))]
+        """What lies directly in the folder ``name``, if there is one."""
+        entries = self._system.listStatus(self._path(name)) if self.exists(name) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def modified(self, name: str) -> float | None:
         """When the file was last written, in seconds since 1970; ``None`` if it isn't there."""

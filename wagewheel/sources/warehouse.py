@@ -21,7 +21,6 @@ from wagewheel.schema import LANDED_TABLES, WAREHOUSE_TABLES, Table
 from wagewheel.session import scratch_folder
 from wagewheel.sources.files import Folder
 from wagewheel.sources.publications import (
-    CONTENTS,
     PUBLISHED,
     Publication,
     WarehouseBusy,
@@ -48,6 +47,9 @@ class Tables:
         self.state = state
 
     def folders(self, table: Table) -> list[str]:
+        """Where the table's rows lie. A table that no job has written yet is empty."""
+        if table in LANDED_TABLES and table.name not in self.state.tables:
+            raise FileNotFoundError(f"{table.name} is an input and isn't kept in a warehouse")
         return self.state.tables.get(table.name, [])
 
     def addresses(self, tables: Collection[Table]) -> dict[str, list[str]]:
@@ -185,7 +187,7 @@ class Run(Tables):
         counts = dict(observation.get)
         last_id = counts.pop("last_id") or 0
 
-        written = [f"{target}/{name}" for name in sorted(self.folder.names(target))]
+        written = [f"{target}/{name}" for name in self.folder.names(target)]
         stored = [name for name in written if _part_of(name) not in (None, QUARANTINE)]
         rejected = [name for name in written if _part_of(name) == QUARANTINE]
         if rejected and self.strict:
@@ -284,16 +286,17 @@ class Warehouse:
 
     def load_log(self) -> DataFrame:
         """Every published write: its run, table and counts, and the watermark then in force."""
+        generation = self.published().state.generation
         schema = f"number bigint, generation string, watermark string, loads array<{LOGGED_LOAD}>"
-        states = self.spark.read.json(self.folder.url(f"{PUBLISHED}/[0-9]*/{CONTENTS}"), schema)
-        return states.where(f"generation = '{self.published().state.generation}'").selectExpr(
+        states = self.spark.read.json(self.folder.url(PUBLISHED), schema, recursiveFileLookup=True)
+        return states.where(f"generation = '{generation}'").selectExpr(
             "number AS publication", "inline(loads)", "CAST(watermark AS timestamp_ntz)"
         )
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
     """The tables of a warehouse as last published, or of a folder of ``NAME.parquet`` tables."""
-    folder = Folder(spark, location)
+    folder = Folder(spark, location).existing()
     state = newest_publication(folder)
     if state is None:
         names = (table.name for table in (*LANDED_TABLES, *WAREHOUSE_TABLES))

@@ -106,35 +106,42 @@ def shifts_of(sightings: DataFrame, longest_break: timedelta = LONGEST_BREAK) ->
 
 
 def update_shifts(run: Run, batch: DataFrame, longest_break: timedelta = LONGEST_BREAK) -> None:
-    """Work out again, for each courier of the batch, the span of shifts that its rows can reach."""
+    """Work out again, for each courier of the batch, the span of shifts that its rows can reach.
+
+    Sightings are read for the months that the spans cover, and shifts are rewritten for the
+    months in which a changed one can start.
+    """
+
+    def hull(pieces: DataFrame, *keys: str) -> DataFrame:
+        ends = "min(since) AS since", "max(until) AS until"
+        return summarize(pieces, ["courier_id", *keys], *ends)
+
     gap = interval_literal(longest_break)
-    reach = summarize(
-        batch, ["courier_id"], "min(delivery_ts) AS since", "max(delivery_ts) AS until"
+    points = batch.selectExpr("courier_id", "delivery_ts AS since", "delivery_ts AS until")
+    reopened = (
+        lookup(run.read(COURIER_SHIFTS), hull(points), "courier_id", how="inner")
+        .where(f"since - shift_end <= {gap} AND shift_start - until <= {gap}")
+        .selectExpr("courier_id", "shift_start AS since", "shift_end AS until")
     )
-    reached = lookup(run.read(COURIER_SHIFTS), reach, "courier_id", how="inner").where(
-        f"since - shift_end <= {gap} AND shift_start - until <= {gap}"
-    )
-    reopened = reached.selectExpr("courier_id", "shift_start AS since", "shift_end AS until")
-    spans, touched = checkpoint_measured(
-        summarize(
-            stack(reach, reopened), ["courier_id"], "min(since) AS since", "max(until) AS until"
-        ),
-        f"min({month_label('since')}) AS first",
+    pieces, touched = checkpoint_measured(
+        hull(stack(points, reopened), f"{month_label('since')} AS month"),
+        "collect_set(month) AS starts",
         f"max({month_label('until')}) AS last",
     )
-    if touched["first"] is None:
+    if not (starts := list(touched["starts"])):
         return
-    months = [m for m in run.parts(SIGHTINGS) if touched["first"] <= m <= touched["last"]]
+    covered = [month for month in run.parts(SIGHTINGS) if min(starts) <= month <= touched["last"]]
 
-    seen = lookup(run.read(SIGHTINGS, months), spans, "courier_id", how="inner")
+    spans = hull(pieces)
+    seen = lookup(run.read(SIGHTINGS, covered), spans, "courier_id", how="inner")
     seen = seen.where("delivery_ts BETWEEN since AND until")
-    kept = lookup(run.read(COURIER_SHIFTS, months), spans, "courier_id")
+    kept = lookup(run.read(COURIER_SHIFTS, starts), spans, "courier_id")
     kept = kept.where("since IS NULL OR shift_start NOT BETWEEN since AND until")
     shifts = stack(kept, shifts_of(stack(seen, batch), longest_break))
     side_by_side(
         run.spark,
         partial(run.append, SIGHTINGS, batch),
-        partial(run.replace, COURIER_SHIFTS, shifts, months),
+        partial(run.replace, COURIER_SHIFTS, shifts, starts),
     )
 
 

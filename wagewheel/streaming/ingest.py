@@ -64,7 +64,8 @@ def versions_writer(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWr
     settings = deliveries.sparkSession.conf
     settings.set(STATE_STORE, settings.get(STATE_STORE, ON_DISK_STATE))
     digest = f"unhex(sha2(to_json(struct({', '.join(DELIVERY_FIELDS)}), {EXACT_JSON}), 256))"
-    firsts = deliveries.selectExpr(*DELIVERY_FIELDS, f"{digest} AS digest").dropDuplicates(["digest"])
+    digested = deliveries.selectExpr(*DELIVERY_FIELDS, f"{digest} AS digest")
+    firsts = digested.dropDuplicates(["digest"])
     return into_warehouse(
         firsts, warehouse, "versions", lambda run, batch: run.append(DELIVERY_VERSIONS, batch)
     )

@@ -31,7 +31,7 @@ from wagewheel.schema import (
     Table,
 )
 from wagewheel.session import side_by_side
-from wagewheel.sources.warehouse import Load, Run, Tables, Warehouse, output_warehouse
+from wagewheel.sources.warehouse import Increment, Load, Run, Tables, Warehouse, output_warehouse
 from wagewheel.streaming.runner import REPLAY_BATCHES, drain, into_warehouse, replay
 
 LEDGER_KEY = ("object_id", *MONTH)
@@ -59,14 +59,12 @@ def live_facts(tables: Tables) -> DataFrame:
     return netted.where("sign > 0").drop("sign")
 
 
-def book_orders(run: Run, history: DataFrame, batch: DataFrame, policy: Policy) -> Load:
-    """Journal the changes to every order that a delivery of the batch belongs or belonged to.
+def book_orders(run: Run, staged: DataFrame, new: DataFrame, policy: Policy) -> Load:
+    """Journal the changes to every order that a delivery with ``new`` rows is or was part of.
 
-    The history is scanned for the batch's keys rather than regrouped.
+    ``staged`` is the whole history, new rows included. It is scanned for keys, not regrouped.
     """
-    staged = stack(history, batch)
-    versions = KeySet(batch, "delivery_id").pick(history)
-    orders = KeySet(stack(versions, batch), "order_id")
+    orders = KeySet(KeySet(new, "delivery_id").pick(staged), "order_id")
     related = KeySet(orders.pick(staged), "delivery_id").pick(staged)
     facts = attributed_orders(orders.pick(current_deliveries(related)), *ORDER_MEASURES).selectExpr(
         "order_id",
@@ -116,15 +114,20 @@ def ledger_writer(
 ) -> DataStreamWriter:
     """After each batch the live ledger is what a rebuild from all rows so far would give.
 
-    Couriers are looked up in the warehouse's ``stg_couriers``.
+    Rows that other jobs have staged are booked with the next batch. Couriers are looked up in the
+    warehouse's ``stg_couriers``; a change to those, or to the tariff, reaches a month when a
+    batch next touches it.
     """
 
     def apply(run: Run, batch: DataFrame) -> None:
+        unbooked = partial(Increment, run, STG_DELIVERIES, "live ledger", policy)
+        staged, new = stack(run.read(STG_DELIVERIES), batch), stack(unbooked().rows, batch)
         entries, _ = side_by_side(
             run.spark,
-            partial(book_orders, run, run.read(STG_DELIVERIES), batch, policy),
+            partial(book_orders, run, staged, new, policy),
             partial(run.append, STG_DELIVERIES, batch),
         )
+        unbooked().acknowledge()
         if entries.parts:
             restate_months(run, entries, policy)
 
