@@ -29,6 +29,12 @@ SPANS = [timedelta(minutes=m) for m in (-5, 0, 20, 30, 30, 45, 60, 120, 240)] +
 RUNS = [datetime(2023, 7, day, 1) for day in (2, 3, 4, 5)]
 
 
+def text_id(number):
+    """Ids that differ only in case, white space, quoting or script."""
+    endings = ["", " ", "a", "A", '"\\', "\n\x00", "\uffff", "😀"]
+    return f"{number // len(endings) or ''}{endings[number % len(endings)]}"
+
+
 def odd_tables(seed):
     dice = random.Random(seed)
     pick = dice.choice
@@ -44,9 +50,9 @@ def odd_tables(seed):
     def delivery(moments, first_id):
         moment = pick(moments) + pick(SPANS)
         return {
-            "order_id": f"o{first_id + dice.randrange(200)}",
+            "order_id": text_id(first_id + dice.randrange(200)),
             "order_ts": pick(WILD_MOMENTS) if dice.random() < 0.05 else moment,
-            "delivery_id": f"d{first_id + dice.randrange(400)}",
+            "delivery_id": text_id(first_id + dice.randrange(400)),
             "courier_id": pick([*COURIERS, *["ann"] * 10, "nobody", f"lone{dice.randrange(99)}"]),
             "address": pick(ADDRESSES),
             "delivery_ts": moment + pick(SPANS),
@@ -100,8 +106,11 @@ def odd_tables(seed):
     def fact():
         return some_id(120), some_id(16), pick([0, 1, 1, 1, 2]), amount(), rate() or 4, amount()
 
+    def order_id():
+        return text_id(dice.randrange(150))
+
     def stored_delivery():
-        return some_id(60), f"d{dice.randrange(200)}", pick(ADDRESSES)
+        return some_id(60), text_id(dice.randrange(200)), pick(ADDRESSES)
 
     years, months = [2021, 2022, 2022, 2023], [0, 1, 10, 11, 12, 13]
     keys = {(some_id(16), pick(years), pick(months)) for _ in range(120)}
@@ -134,7 +143,7 @@ def odd_tables(seed):
         "dm_restaurants": numbered(12, lambda: (pick(COURIERS), pick(NAMES))),
         "dm_timestamps": numbered(60, stored_time),
         "dm_delivery": numbered(90, stored_delivery),
-        "dm_orders": numbered(120, lambda: (some_id(16), some_id(60), f"o{dice.randrange(150)}")),
+        "dm_orders": numbered(120, lambda: (some_id(16), some_id(60), order_id())),
         "fct_sales": numbered(150, fact),
         "dm_courier_ledger": ledger,
     }

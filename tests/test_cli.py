@@ -36,6 +36,9 @@ def test_init_run_stream_report_and_tidy(spark, tables, root, tmp_path, capsys):
     scattered = open_tables(spark, root).addresses([STG_DELIVERIES])["stg_deliveries"]
     capsys.readouterr()
     assert main(["tidy", root]) == 0
+    assert not capsys.readouterr().out.split(), "merged rows that no run has read yet"
+    assert main(["run", str(landing), root, "--policy", str(policy)]) == 0
+    assert main(["tidy", root]) == 0
     assert sorted(capsys.readouterr().out.split()) == sorted(scattered)
     assert open_tables(spark, root).read(STG_DELIVERIES).count() == 2
 

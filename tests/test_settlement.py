@@ -14,6 +14,7 @@ from tests.support import (
     read_rows,
     responses,
     rows_of,
+    run_sql,
     tuples_of,
 )
 from wagewheel.operators.screening import ConstraintViolation
@@ -21,10 +22,12 @@ from wagewheel.plans import settlement
 from wagewheel.plans.detail import BACKLOG, DetailLoad
 from wagewheel.plans.ledger import by_source_id
 from wagewheel.plans.settlement import RunStopped, run_settlement, stop_at
+from wagewheel.plans.sql import GROWTH_IN_DAILY_RUN, WATERMARK
 from wagewheel.plans.staging import FEED_QUARANTINE
 from wagewheel.policy import DEFAULT_POLICY
 from wagewheel.schema import (
     API_RESPONSES,
+    DETAIL_TABLES,
     DM_COURIER,
     DM_COURIER_LEDGER,
     DM_TIMESTAMPS,
@@ -108,6 +111,31 @@ def test_stopped_run_shows_only_what_it_published_and_resumes(spark, odd, root):
         assert given[table.name] != stopped[table.name] == finished[table.name]
 
 
+def test_rows_staged_while_a_run_is_stopped_are_settled_by_its_restart(spark, tables, warehouse):
+    meanwhile = delivery(2, order_ts=NOON - DAY)
+    landed_rows = responses(*landed(1, [ANN], delivery(1)))
+    given = open_tables(spark, tables(api_responses=landed_rows, stg_deliveries=[meanwhile]))
+    with pytest.raises(RunStopped):
+        run_settlement(given.read(API_RESPONSES), warehouse, listener=stop_at("facts", "written"))
+    with warehouse.run("another job") as run:
+        run.append(STG_DELIVERIES, given.read(STG_DELIVERIES))
+    run_settlement(given.read(API_RESPONSES), warehouse)
+    assert tuples_of(by_source_id(warehouse.published()), "orders_count") == [(2,)]
+
+
+def test_report_accounts_for_every_row_added_or_set_aside(spark, odd, root):
+    report = settlement.settlement_run_report(spark, odd, root).collect()
+    written = {row.table_name: row.row_count for row in report if row.outcome == "written"}
+    growth = {row["table_name"]: row for row in run_sql(odd, GROWTH_IN_DAILY_RUN)}
+    for table in (STG_DELIVERIES, *DETAIL_TABLES):
+        counts = growth[table.name]
+        assert written[table.name] == counts["rows_after"] - counts["rows_before"]
+
+    logged = sum(load.rejected_count for load in Warehouse(spark, root).load_log().collect())
+    assert sum(row.row_count for row in report if row.outcome != "written") == logged > 0
+    assert [{"at": report[0].watermark}] == run_sql(odd, f"SELECT {WATERMARK} AS at")
+
+
 def test_backlog_is_retried_and_settled_history_is_left_alone(spark, tables, root):
     april = NOON - 30 * DAY
     later = {"delivery_ts": NOON + DAY}

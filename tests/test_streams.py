@@ -130,11 +130,16 @@ def test_earlier_page_corrects_the_name_and_keeps_the_id(spark, tables, tmp_path
     assert sorted(final.collect()) == [(5, "old", "Stored"), (new_id, "new", "Zuerst")]
 
 
+def test_repeated_replay_adds_nothing(spark, odd, root):
+    first = tuples_of(ingest.stream_responses_to_staging(spark, odd, root))
+    assert tuples_of(ingest.stream_responses_to_staging(spark, odd, root)) == first
+
+
 @pytest.mark.parametrize("files", [1, 6])
-def test_replay_gives_the_whole_table_in_several_batches(spark, odd, tmp_path, files):
+def test_replay_gives_the_whole_table_in_several_batches(spark, odd, tmp_path, warehouse, files):
     staged = spark.read.parquet(f"{odd}/stg_deliveries.parquet")
     staged.repartition(files).write.parquet(str(tmp_path / "stg_deliveries.parquet"))
     sizes = []
-    stream = replay(spark, str(tmp_path), STG_DELIVERIES, batches=3)
+    stream = replay(str(tmp_path), STG_DELIVERIES, warehouse, batches=3)
     drain(stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())))
     assert (len(sizes), sum(sizes)) == (3, staged.count())

@@ -1,6 +1,7 @@
 """Publishing, the single writer, setting up and tidying."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -46,6 +47,18 @@ def test_second_writer_is_refused(spark, warehouse, root):
         pytest.fail("two runs were writing")
 
 
+def test_waiting_writer_builds_on_what_the_first_published(spark, warehouse):
+    def second():
+        with warehouse.run("second", wait=True) as run:
+            run.append(STG_COURIERS, courier(spark, "b"))
+
+    with ThreadPoolExecutor() as pool, warehouse.run("first") as run:
+        waiting = pool.submit(second)
+        run.append(STG_COURIERS, courier(spark, "a"))
+    waiting.result()
+    assert names(warehouse.published().read(STG_COURIERS)) == ["a", "b"]
+
+
 def test_killed_run_is_waited_out_and_can_no_longer_publish(spark, warehouse, monkeypatch):
     monkeypatch.setattr(publications, "SILENCE_SECONDS", 0.5)
     killed = warehouse.published().state
@@ -82,17 +95,19 @@ def test_id_of_a_removed_row_is_never_given_again(spark, tables):
         assert spark.range(1, numPartitions=1).select(run.new_ids(DM_COURIER)).first()[0] == 10
 
 
-def test_increment_starts_over_after_a_rewrite_or_new_settings(spark, warehouse):
+def test_increment_survives_compaction_but_not_a_rewrite_or_new_settings(spark, warehouse):
     with warehouse.run("read") as run:
-        run.append(STG_COURIERS, courier(spark, "a"))
+        for name in "ab":
+            run.append(STG_COURIERS, courier(spark, name))
         Increment(run, STG_COURIERS, "test", 1).acknowledge()
-        run.append(STG_COURIERS, courier(spark, "b"))
-        assert names(Increment(run, STG_COURIERS, "test", 1).rows) == ["b"]
-        assert names(Increment(run, STG_COURIERS, "test", 2).rows) == ["a", "b"]
-
-        upkeep.compact(run, STG_COURIERS)
-        assert len(run.folders(STG_COURIERS)) == 1
-        assert names(Increment(run, STG_COURIERS, "test", 1).rows) == ["a", "b"]
+        run.append(STG_COURIERS, courier(spark, "c"))
+        run.compact(STG_COURIERS)
+
+        assert len(run.folders(STG_COURIERS)) == 2
+        assert names(Increment(run, STG_COURIERS, "test", 1).rows) == ["c"]
+        assert names(Increment(run, STG_COURIERS, "test", 2).rows) == ["a", "b", "c"]
+        run.replace(STG_COURIERS, run.read(STG_COURIERS))
+        assert names(Increment(run, STG_COURIERS, "test", 1).rows) == ["a", "b", "c"]
 
 
 def test_init_copies_every_row_and_overwrites_only_when_told(spark, odd, empty, root):

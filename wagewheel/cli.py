@@ -165,9 +165,9 @@ def quarantine(arguments: argparse.Namespace) -> DataFrame:
 
 def tidy(arguments: argparse.Namespace) -> None:
     """Merge small files, then list the folders that are no longer used."""
-    with _warehouse(arguments).run("tidy") as writer:
+    with _warehouse(arguments).run("tidy", wait=True) as writer:
         for table in APPENDED_TABLES:
-            upkeep.compact(writer, table)
+            writer.compact(table)
         writer.publish()
         print(*upkeep.unused_folders(writer), sep="\n")
 

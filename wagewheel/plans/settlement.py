@@ -54,8 +54,8 @@ def run_settlement(
 ) -> None:
     """Take landed responses through to the published ledger.
 
-    The run is named after its newest response. If the last run was given the same responses and
-    didn't finish, its published stages aren't repeated.
+    The run is named after its newest response. If the last run had the same responses and didn't
+    finish, and nothing was staged since, its published stages aren't repeated.
     """
     label, count = responses.selectExpr("CAST(max(run_ts) AS string)", "count(*)").first()
     with warehouse.run(label or "no responses", strict) as run:
@@ -66,13 +66,17 @@ def run_settlement(
             "facts": detail.load_facts,
             "ledger": partial(settle, run, policy),
         }
+
+        def inputs() -> dict[str, object]:
+            return {"run": label, "responses": count, "staged": run.folders(STG_DELIVERIES)[-1:]}
+
         last = run.state.progress.get(PROGRESS, {})
-        due = list(last["due"] if last.get("input") == [label, count] and last["due"] else stages)
+        due = last["due"] if last.get("inputs") == inputs() and last["due"] else list(stages)
         while due:
             stage, *due = due
             stages[stage]()
             listener(stage, "written")
-            run.state.progress[PROGRESS] = {"input": [label, count], "due": due}
+            run.state.progress[PROGRESS] = {"inputs": inputs(), "due": due}
             run.publish()
             listener(stage, "published")
 
@@ -85,8 +89,8 @@ def backfill(
 ) -> None:
     """Carry out the landed runs one by one, oldest first, from the last that the warehouse saw."""
     last = warehouse.published().state.progress.get(PROGRESS)
-    if last and last["input"][0]:
-        responses = responses.where(f"run_ts >= TIMESTAMP_NTZ '{last['input'][0]}'")
+    if last and (last_run := last["inputs"]["run"]):
+        responses = responses.where(f"run_ts >= TIMESTAMP_NTZ '{last_run}'")
     for (run_ts,) in sorted(responses.select("run_ts").distinct().collect()):
         landed = responses.where(f"run_ts = {time_literal(run_ts)}")
         run_settlement(landed, warehouse, policy, strict)
@@ -101,6 +105,28 @@ def settlement_daily_run(
     return by_source_id(warehouse.published())
 
 
+def settlement_run_report(
+    spark: SparkSession, source: str, root: str | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Carry out the daily run and count, per table, the rows written and those set aside and why.
+
+    ``outcome`` is ``written`` or the reason for quarantine. Without ``root`` this previews what
+    tonight's run would do.
+    """
+    warehouse = output_warehouse(spark, root, copy_of=source)
+    before = warehouse.published()
+    run_settlement(open_tables(spark, source).read(API_RESPONSES), warehouse, policy)
+    after = warehouse.published()
+    loads = warehouse.load_log().where(f"publication > {before.state.number}")
+    rejects = after.quarantine(since=before)
+    outcomes = stack(
+        loads.selectExpr("table_name", "'written' AS outcome", "row_count"),
+        rejects.selectExpr("table_name", "reason AS outcome", "1 AS row_count"),
+    )
+    counts = add_up(outcomes, ["table_name", "outcome"], {"row_count": "bigint"})
+    return counts.selectExpr("*", f"TIMESTAMP_NTZ '{after.state.watermark}' AS watermark")
+
+
 def settlement_run_by_run(
     spark: SparkSession, source: str, root: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Setting a warehouse up and keeping its files tidy."""
+"""Setting a warehouse up and finding the files that it no longer needs."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagewheel.operators.grouping import stack
 from wagewheel.schema import WAREHOUSE_TABLES, Table
 from wagewheel.session import scratch_folder, side_by_side
-from wagewheel.sources.warehouse import Load, Run, Tables, Warehouse, open_tables
+from wagewheel.sources.warehouse import Tables, Warehouse, open_tables
 
 
 class SchemaMismatch(ValueError):
@@ -52,12 +52,6 @@ def describe(tables: Tables) -> DataFrame:
     )
 
 
-def compact(run: Run, table: Table) -> Load | None:
-    """Merge the many small folders that appends leave, in the parts that have several."""
-    parts = run.scattered_parts(table)
-    return run.replace(table, run.read(table, parts).hint("rebalance"), parts) if parts else None
-
-
 def unused_folders(tables: Tables) -> list[str]:
     """The table folders that were replaced since, or were written by a run that stopped.
 

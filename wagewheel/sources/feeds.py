@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagewheel.functions import json_values
 from wagewheel.operators.grouping import summarize
 from wagewheel.schema import DELIVERY_FIELDS, LISTING_FIELDS, MONEY, TEXT, TIME
+from wagewheel.sources.files import count_files
 
 FEEDS = {"restaurants": LISTING_FIELDS, "couriers": LISTING_FIELDS, "deliveries": DELIVERY_FIELDS}
 READERS = {
@@ -55,7 +56,7 @@ def split_records(responses: DataFrame, *feeds: str) -> DataFrame:
     responses = responses.where(f"feed IN ({', '.join(map(repr, feeds))})")
     # Parsing costs far more than reading, so input from a few files is dealt out first.
     cores = spark.sparkContext.defaultParallelism
-    if len(responses.inputFiles()) < cores:
+    if count_files(responses) < cores:
         responses = responses.repartition(cores, "response_id")
 
     origin = ("response_id", "feed", "run_ts")

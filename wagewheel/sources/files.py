@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def count_files(rows: DataFrame) -> int:
+    """How many files ``rows`` are read from, without fetching their names one by one."""
+    return len(rows._jdf.inputFiles())
 
 
 class Folder:
@@ -32,6 +37,10 @@ class Folder:
         entries = self._system.listStatus(self._path(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all the files below a folder."""
+        return self._system.getContentSummary(self._path(name)).getLength()
+
     def modified(self, name: str) -> float | None:
         """When the file was last written, in seconds since 1970; ``None`` if it isn't there."""
         try:

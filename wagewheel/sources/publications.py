@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
+from wagewheel.schema import Table
 from wagewheel.sources.files import Folder
 
 PUBLISHED = "published"
@@ -37,22 +38,29 @@ class Publication:
     """One state of a warehouse.
 
     ``generation`` changes when the warehouse is reset. ``last_ids`` are the greatest surrogate
-    keys ever given. ``progress`` is where jobs note how far they got, in step with their data.
-    ``loads`` logs the writes that this publication made visible.
+    keys ever given. In ``bookmarks`` and ``progress`` jobs note how far they got, in step with
+    their data. ``loads`` logs the writes that this publication made visible.
     """
 
     number: int = 0
     generation: str = field(default_factory=unique_name)
     writer: str | None = None
     watermark: str | None = None
+    schemas: dict[str, str] = field(default_factory=dict)
     tables: dict[str, list[str]] = field(default_factory=dict)
     exports: dict[str, str] = field(default_factory=dict)
     reports: dict[str, dict[str, float | None]] = field(default_factory=dict)
     quarantine: list[str] = field(default_factory=list)
     last_ids: dict[str, int] = field(default_factory=dict)
+    bookmarks: dict[str, dict[str, dict]] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
     loads: list[dict[str, Any]] = field(default_factory=list)
 
+    def declare(self, table: Table) -> None:
+        """Record a table's layer, columns and types, so that other tools can read it too."""
+        self.schemas[f"{table.layer}.{table.name}"] = table.schema
+        self.tables.setdefault(table.name, [])
+
 
 def newest_publication(folder: Folder) -> Publication | None:
     """Numbers have no gaps, so the last is found in a few probes rather than by listing all."""

@@ -33,6 +33,7 @@ from wagewheel.sources.publications import (
 
 log = logging.getLogger(__name__)
 
+SMALL_FOLDER_BYTES = 128 << 20
 QUARANTINE = "quarantine"
 REJECTED_ROW = "struct<run: string, table_name: string, reason: string, content: string>"
 LOGGED_LOAD = "struct<run: string, table_name: string, row_count: bigint, rejected_count: bigint>"
@@ -60,11 +61,6 @@ class Tables:
         parts = {_part_of(name) for name in self.folders(table)}
         return None if None in parts else sorted(parts)
 
-    def scattered_parts(self, table: Table) -> list[str]:
-        """The parts that lie in more than one folder."""
-        counts = Counter(map(_part_of, self.folders(table)))
-        return sorted(part for part, count in counts.items() if part and count > 1)
-
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the rows of the given parts."""
         if parts is None:
@@ -78,9 +74,10 @@ class Tables:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
         return self.spark.read.schema(schema).parquet(*map(self.folder.url, names))
 
-    def quarantine(self) -> DataFrame:
-        """Every row that a load set aside: its run, table, reason and content as JSON."""
-        rejected = self.read_folders(f"{REJECTION} {REJECTED_ROW}", self.state.quarantine)
+    def quarantine(self, since: Tables | None = None) -> DataFrame:
+        """The rows that loads set aside, each with its run, table, reason and content as JSON."""
+        folders = self.state.quarantine[len(since.state.quarantine) if since else 0 :]
+        rejected = self.read_folders(f"{REJECTION} {REJECTED_ROW}", folders)
         return rejected.select(f"{REJECTION}.*").distinct()
 
     def export_path(self, name: str) -> str:
@@ -155,6 +152,22 @@ class Run(Tables):
         self.state.tables[table.name] = kept + load.folders
         return load
 
+    def compact(self, table: Table, below_bytes: int = SMALL_FOLDER_BYTES) -> None:
+        """Merge the small folders that appends leave, in the parts that have several.
+
+        Only folders that every incremental reader has seen are merged, and the result counts as
+        seen, so no reader has to start over.
+        """
+        readers = self.state.bookmarks.get(table.name, {}).values()
+        seen = [bookmark["folders"] for bookmark in readers if bookmark]
+        settled = set(self.folders(table)).intersection(*seen)
+        small = [name for name in filter(_part_of, settled) if self.folder.size(name) < below_bytes]
+        per_part = Counter(map(_part_of, small))
+        if merged := {name for name in small if per_part[_part_of(name)] > 1}:
+            load = self._write(table, self.read_folders(table.schema, merged).hint("rebalance"))
+            for folders in (self.folders(table), *seen):
+                folders[:] = [name for name in folders if name not in merged] + load.folders
+
     def export(self, name: str, writer: DataFrameWriter) -> str:
         """Save files of any format in the place of the earlier export; give their address."""
         target = f"exports/{name}/{unique_name()}"
@@ -196,6 +209,7 @@ class Run(Tables):
                 f"they are in {self.folder.url(rejected[0])}"
             )
         self.state.quarantine.extend(rejected)
+        self.state.declare(table)
         if numbered:
             self.state.last_ids[table.name] = max(self.last_id(table), last_id)
         self.state.loads.append({"run": self.label, "table_name": table.name, **counts})
@@ -224,17 +238,16 @@ class Increment:
     """
 
     def __init__(self, run: Run, table: Table, reader: str, settings: object, afresh: bool = False):
-        self._run = run
-        self._bookmark = f"{reader} reading {table.name}"
+        self._bookmark = run.state.bookmarks.setdefault(table.name, {}).setdefault(reader, {})
         self._reached = {"folders": list(run.folders(table)), "settings": repr(settings)}
-        last = run.state.progress.get(self._bookmark, {})
-        seen = set(last["folders"] if last.get("settings") == repr(settings) else ())
+        same_settings = self._bookmark.get("settings") == repr(settings)
+        seen = set(self._bookmark["folders"] if same_settings else ())
         self.is_whole = afresh or not seen or not seen.issubset(run.folders(table))
         unseen = [name for name in run.folders(table) if self.is_whole or name not in seen]
         self.rows = run.read_folders(table.schema, unseen)
 
     def acknowledge(self) -> None:
-        self._run.state.progress[self._bookmark] = self._reached
+        self._bookmark.update(self._reached)
 
 
 class Warehouse:
@@ -248,8 +261,10 @@ class Warehouse:
         return newest_publication(self.folder) is not None
 
     def create(self, adopt: dict[str, list[str]] | None = None, reset: bool = False) -> Warehouse:
-        """Start with empty tables, but for those whose files ``adopt`` lists to use in place."""
-        state = Publication(tables={table.name: [] for table in WAREHOUSE_TABLES} | (adopt or {}))
+        """Declare the three layers' tables, empty but for files that ``adopt`` puts in them."""
+        state = Publication(tables=dict(adopt or {}))
+        for table in WAREHOUSE_TABLES:
+            state.declare(table)
         if not self.exists():
             publish_next(self.folder, state)
         elif reset:
@@ -266,16 +281,18 @@ class Warehouse:
         return Tables(self.spark, self.folder, state)
 
     @contextmanager
-    def run(self, label: str, strict: bool = False) -> Iterator[Run]:
-        """Become the writer, or raise ``WarehouseBusy``. A block that ends well is published.
+    def run(self, label: str, strict: bool = False, wait: bool = False) -> Iterator[Run]:
+        """Become the writer. A block that ends well is published.
 
-        A ``strict`` run raises ``ConstraintViolation`` where another would quarantine rows.
+        While another run is writing this raises ``WarehouseBusy``, unless told to ``wait``. A
+        ``strict`` run raises ``ConstraintViolation`` where another would quarantine rows.
         """
         while True:
             tables = self.published()
             if is_writing(self.folder, tables.state.writer):
-                raise WarehouseBusy(f"another run is writing to {self.folder.root}")
-            if self.published().state.number == tables.state.number:
+                if not wait:
+                    raise WarehouseBusy(f"another run is writing to {self.folder.root}")
+            elif self.published().state.number == tables.state.number:
                 break
         with heartbeat(self.folder) as writer:
             tables.state.writer, tables.state.loads = writer, []

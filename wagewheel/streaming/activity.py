@@ -166,22 +166,26 @@ def shift_writer(
 def stream_hourly_activity(
     spark: SparkSession,
     source: str,
+    root: str | None = None,
     batches: int = REPLAY_BATCHES,
     late_after: timedelta = LATE_AFTER,
 ) -> DataFrame:
     """Stream the staged deliveries and return the activity per hour of delivery."""
-    warehouse = output_warehouse(spark)
-    drain(hourly_writer(replay(spark, source, STG_DELIVERIES, batches), warehouse, late_after))
+    warehouse = output_warehouse(spark, root)
+    stream = replay(source, STG_DELIVERIES, warehouse, batches)
+    drain(hourly_writer(stream, warehouse, late_after))
     return warehouse.published().read(HOURLY_ACTIVITY)
 
 
 def stream_courier_shifts(
     spark: SparkSession,
     source: str,
+    root: str | None = None,
     batches: int = REPLAY_BATCHES,
     longest_break: timedelta = LONGEST_BREAK,
 ) -> DataFrame:
     """Stream the staged deliveries and return every courier's working shifts."""
-    warehouse = output_warehouse(spark)
-    drain(shift_writer(replay(spark, source, STG_DELIVERIES, batches), warehouse, longest_break))
+    warehouse = output_warehouse(spark, root)
+    stream = replay(source, STG_DELIVERIES, warehouse, batches)
+    drain(shift_writer(stream, warehouse, longest_break))
     return warehouse.published().read(COURIER_SHIFTS)

@@ -23,7 +23,7 @@ from wagewheel.schema import (
 )
 from wagewheel.session import checkpoint, checkpoint_measured, side_by_side
 from wagewheel.sources.feeds import decode, valid_records
-from wagewheel.sources.warehouse import Run, Warehouse, output_warehouse
+from wagewheel.sources.warehouse import Run, Warehouse, open_tables, output_warehouse
 from wagewheel.streaming.runner import REPLAY_BATCHES, drain, into_warehouse, replay
 
 DELIVERY_VERSIONS = Table("stg", "delivery_versions", DELIVERY_FIELDS, optional=("rate",))
@@ -116,28 +116,31 @@ def courier_writer(responses: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 
 
 def stream_responses_to_staging(
-    spark: SparkSession, source: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession, source: str, root: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Stream the landed delivery pages into an empty staging table and return it."""
-    warehouse = output_warehouse(spark)
-    drain(staging_writer(replay(spark, source, API_RESPONSES, batches), warehouse))
+    warehouse = output_warehouse(spark, root)
+    stream = replay(source, API_RESPONSES, warehouse, batches)
+    drain(staging_writer(stream, warehouse))
     return warehouse.published().read(STG_DELIVERIES)
 
 
 def stream_drop_resent(
-    spark: SparkSession, source: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession, source: str, root: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Stream the staged deliveries, dropping re-sent copies, and return what passed."""
-    warehouse = output_warehouse(spark)
-    drain(versions_writer(replay(spark, source, STG_DELIVERIES, batches), warehouse))
+    warehouse = output_warehouse(spark, root)
+    stream = replay(source, STG_DELIVERIES, warehouse, batches)
+    drain(versions_writer(stream, warehouse))
     return warehouse.published().read(DELIVERY_VERSIONS)
 
 
 def stream_courier_dimension(
-    spark: SparkSession, source: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession, source: str, root: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Stream the landed courier pages into the dimension and return the rows added."""
-    warehouse = output_warehouse(spark, copy_of=source, only=[DM_COURIER])
-    before = warehouse.published().read(DM_COURIER)
-    drain(courier_writer(replay(spark, source, API_RESPONSES, batches), warehouse))
+    warehouse = output_warehouse(spark, root, copy_of=source, only=[DM_COURIER])
+    before = open_tables(spark, source).read(DM_COURIER)
+    stream = replay(source, API_RESPONSES, warehouse, batches)
+    drain(courier_writer(stream, warehouse))
     return absent_from(warehouse.published().read(DM_COURIER), before, "id")

@@ -137,12 +137,14 @@ def ledger_writer(
 def stream_courier_ledger(
     spark: SparkSession,
     source: str,
+    root: str | None = None,
     batches: int = REPLAY_BATCHES,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Stream the staged deliveries into an empty warehouse and return its live ledger."""
-    warehouse = output_warehouse(spark, copy_of=source, only=[STG_COURIERS])
-    drain(ledger_writer(replay(spark, source, STG_DELIVERIES, batches), warehouse, policy))
+    warehouse = output_warehouse(spark, root, copy_of=source, only=[STG_COURIERS])
+    stream = replay(source, STG_DELIVERIES, warehouse, batches)
+    drain(ledger_writer(stream, warehouse, policy))
     return warehouse.published().read(LIVE_LEDGER)
 
 

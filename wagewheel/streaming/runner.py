@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import math
-import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wagewheel.schema import Table
-from wagewheel.session import scratch_folder
-from wagewheel.sources.publications import HEARTBEAT_SECONDS, WarehouseBusy
+from wagewheel.sources.files import count_files
 from wagewheel.sources.warehouse import Run, Warehouse, open_tables
 
 REPLAY_BATCHES = 3
@@ -25,20 +23,25 @@ def landed_files(spark: SparkSession, table: Table, folder: str, files_per_batch
 
 
 def replay(
-    spark: SparkSession, source: str, table: Table, batches: int = REPLAY_BATCHES
+    source: str, table: Table, warehouse: Warehouse, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """A stored table, whole and unchanged, as a stream of about ``batches`` batches.
 
-    A folder with enough files is streamed where it lies. Anything else is first cut into files.
+    A folder with enough files is streamed where it lies. Anything else is cut into files once,
+    which ``warehouse`` keeps, so that a replay that stopped finds the same files again.
     """
+    spark, name = warehouse.spark, f"replay_of_{table.name}"
     tables = open_tables(spark, source)
     rows = tables.read(table)
     folder, *more = tables.addresses([table])[table.name] or [None]
-    if more or len(rows.inputFiles()) < max(batches, 2):
-        folder = scratch_folder(spark, "landing")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        rows = spark.read.schema(table.schema).parquet(folder)
-    return landed_files(spark, table, folder, math.ceil(len(rows.inputFiles()) / batches))
+    if more or count_files(rows) < max(batches, 2):
+        with warehouse.run(name, wait=True) as run:
+            if name not in run.state.exports:
+                size = math.ceil(rows.count() / batches)
+                run.export(name, rows.write.format("parquet").option("maxRecordsPerFile", size))
+        folder = run.export_path(name)
+        rows = run.read_folders(table.schema, [folder])
+    return landed_files(spark, table, folder, math.ceil(count_files(rows) / batches))
 
 
 def into_warehouse(
@@ -52,18 +55,13 @@ def into_warehouse(
     progress = f"stream {name}"
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        while True:
-            try:
-                with warehouse.run(f"{name} batch {number}") as run:
-                    if run.state.progress.get(progress, -1) < number:
-                        apply(run, batch)
-                        run.state.progress[progress] = number
-                    else:
-                        # Operators before the sink save their state only if the batch is read.
-                        batch.write.format("noop").mode("append").save()
-                return
-            except WarehouseBusy:
-                time.sleep(HEARTBEAT_SECONDS)
+        with warehouse.run(f"{name} batch {number}", wait=True) as run:
+            if run.state.progress.get(progress, -1) < number:
+                apply(run, batch)
+                run.state.progress[progress] = number
+            else:
+                # Operators before the sink save their state only if the batch is read.
+                batch.write.format("noop").mode("append").save()
 
     saved = warehouse.folder.url(f"streams/{warehouse.published().state.generation}/{name}")
     return stream.writeStream.option("checkpointLocation", saved).foreachBatch(apply_once)
