@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import NOON, as_record, delivery, responses, tuples_of
 from wagewheel.cli import all_jobs, main
-from wagewheel.schema import DM_COURIER_LEDGER, STG_DELIVERIES
+from wagewheel.schema import DM_COURIER_LEDGER, STG_COURIERS, STG_DELIVERIES
 from wagewheel.session import shared_folder
 from wagewheel.sources.warehouse import open_tables
 
@@ -33,13 +33,13 @@ def test_init_run_stream_report_and_tidy(spark, tables, root, tmp_path, capsys):
     assert tuples_of(spark.read.parquet(out), "place", "payout_share") == [(1, 1.0)]
 
     assert main(["stream", "staging", str(landing), root]) == 0
-    scattered = open_tables(spark, root).addresses([STG_DELIVERIES])["stg_deliveries"]
+    superseded = open_tables(spark, root).addresses([STG_COURIERS, STG_DELIVERIES])
     capsys.readouterr()
     assert main(["tidy", root]) == 0
     assert not capsys.readouterr().out.split(), "merged rows that no run has read yet"
     assert main(["run", str(landing), root, "--policy", str(policy)]) == 0
     assert main(["tidy", root]) == 0
-    assert sorted(capsys.readouterr().out.split()) == sorted(scattered)
+    assert sorted(capsys.readouterr().out.split()) == sorted(sum(superseded.values(), []))
     assert open_tables(spark, root).read(STG_DELIVERIES).count() == 2
 
 

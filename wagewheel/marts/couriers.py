@@ -25,7 +25,7 @@ from wagewheel.schema import STG_DELIVERIES
 from wagewheel.session import checkpoint
 from wagewheel.sources.warehouse import open_tables
 
-SWEEP_BLOCK = timedelta(hours=1)
+SWEEP_BLOCK = timedelta(minutes=15)
 
 
 def rating_rounding_effect(
@@ -117,7 +117,7 @@ def courier_peak_load(
     """The most deliveries each courier account had open at once, and when it first had them.
 
     A high peak betrays an account that several people share. The sweep over starts and ends
-    runs within each hour first, then over the hours, so a fleet's account is no single sort.
+    runs within short blocks first, then over the blocks, so a fleet's account is no single sort.
     """
     staged = open_tables(spark, source).read(STG_DELIVERIES)
     current = current_deliveries(staged, "delivery_ts", "order_ts", "courier_id")

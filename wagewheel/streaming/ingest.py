@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from wagewheel.functions.times import month_label
 from wagewheel.operators.grouping import summarize
-from wagewheel.operators.joins import absent_from
-from wagewheel.operators.screening import EXACT_JSON
+from wagewheel.operators.joins import KeySet, absent_from
 from wagewheel.plans.dimensions import insert
 from wagewheel.plans.staging import FEED_QUARANTINE
 from wagewheel.schema import (
@@ -26,15 +26,14 @@ from wagewheel.sources.feeds import decode, valid_records
 from wagewheel.sources.warehouse import Run, Warehouse, open_tables, output_warehouse
 from wagewheel.streaming.runner import REPLAY_BATCHES, drain, into_warehouse, replay
 
-DELIVERY_VERSIONS = Table("stg", "delivery_versions", DELIVERY_FIELDS, optional=("rate",))
+DELIVERY_VERSIONS = Table(
+    "stg", "delivery_versions", DELIVERY_FIELDS, optional=("rate",), part=month_label("delivery_ts")
+)
 # For couriers that the stream added, each listing that was the earliest when it arrived.
 COURIER_LISTINGS = Table(
     "stg", "courier_listings", {"object_id": TEXT, "run_ts": TIME, "courier_name": TEXT}
 )
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def staging_writer(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append every valid delivery record to staging and quarantine the rest.
@@ -54,21 +53,24 @@ def staging_writer(responses: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     return into_warehouse(responses.where("feed = 'deliveries'"), warehouse, "staging", stage)
 
 
-def versions_writer(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append the first of each set of equal delivery rows, however much later a copy comes.
+def append_new_versions(run: Run, batch: DataFrame) -> None:
+    """Append the batch's distinct rows that were never emitted. A revision differs, and passes.
 
-    A revision differs in some field and passes. No watermark can bound the state without letting
-    copies through, so it holds just a 32-byte digest per version, and on disk: unless the
-    session names a state store, this sets it to RocksDB.
+    A copy may come at any time later, so no watermark could bound a state store, and the table
+    itself is the state. A copy has its original's delivery time: only those months are searched.
     """
-    settings = deliveries.sparkSession.conf
-    settings.set(STATE_STORE, settings.get(STATE_STORE, ON_DISK_STATE))
-    digest = f"unhex(sha2(to_json(struct({', '.join(DELIVERY_FIELDS)}), {EXACT_JSON}), 256))"
-    digested = deliveries.selectExpr(*DELIVERY_FIELDS, f"{digest} AS digest")
-    firsts = digested.dropDuplicates(["digest"])
-    return into_warehouse(
-        firsts, warehouse, "versions", lambda run, batch: run.append(DELIVERY_VERSIONS, batch)
-    )
+    months = batch.selectExpr(f"collect_set({DELIVERY_VERSIONS.part})").first()[0]
+    versions = batch.distinct()
+    if set(months) & set(run.parts(DELIVERY_VERSIONS)):
+        emitted = run.read(DELIVERY_VERSIONS, months)
+        versions = versions.subtract(KeySet(batch, "delivery_id").pick(emitted))
+    run.append(DELIVERY_VERSIONS, versions)
+
+
+def versions_writer(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep the first of each set of equal delivery rows and drop the re-sent copies."""
+    fields = deliveries.select(*DELIVERY_FIELDS)
+    return into_warehouse(fields, warehouse, "versions", append_new_versions)
 
 
 def add_listed_couriers(run: Run, responses: DataFrame) -> None:

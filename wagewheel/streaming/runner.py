@@ -59,9 +59,6 @@ def into_warehouse(
             if run.state.progress.get(progress, -1) < number:
                 apply(run, batch)
                 run.state.progress[progress] = number
-            else:
-                # Operators before the sink save their state only if the batch is read.
-                batch.write.format("noop").mode("append").save()
 
     saved = warehouse.folder.url(f"streams/{warehouse.published().state.generation}/{name}")
     return stream.writeStream.option("checkpointLocation", saved).foreachBatch(apply_once)
