@@ -58,6 +58,7 @@ FIELD_CASES = [
     ("sum", "999999999999.994", LARGEST_AMOUNT),
     ("sum", "999999999999.995", BAD),
     ("sum", "1e400", BAD),
+    ("sum", "9" * 2000, BAD),
     ("sum", '"1e3"', BAD),
     ("sum", '"NaN"', BAD),
     ("sum", "false", BAD),

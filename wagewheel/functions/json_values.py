@@ -6,7 +6,9 @@ time today, and they ignore whatever follows a complete value. Money can't be se
 
 from __future__ import annotations
 
-STRICT_SYNTAX = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# Standard JSON only, with texts and numbers of any length.
+STRICT_SYNTAX = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxStringLen', '2147483647', 'maxNumLen', '2147483647')"""
 PLAIN_DECIMAL = r"^-?\d+(\.\d+)?\z"
 TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 

@@ -21,6 +21,8 @@ from wagewheel.session import checkpoint
 from wagewheel.sources.warehouse import open_tables
 
 UNTRAINED_MINUTES = 40.0
+# The street, an address up to its first comma, speaks for addresses with little history.
+TIME_FACTORS = ("courier_id", "street", "address")
 TIME_FEATURES = (
     *(f"int(order_hour = {hour})" for hour in range(1, 24)),
     "int(sum > 0)",
@@ -46,14 +48,15 @@ def delivery_time_model(
         current_deliveries(staged, "delivery_ts", *known).selectExpr(
             "* EXCEPT (delivery_ts)",
             "hour(order_ts) AS order_hour",
+            "substring_index(address, ',', 1) AS street",
             f"{DURATION_MINUTES} AS actual_minutes",
             f"{plausible_duration()} AS plausible",
         )
     )
     is_early = f"order_ts < {time_literal(train_before)}"
     training = deliveries.where(f"{is_early} AND plausible")
-    factors, default = ["courier_id", "address"], math.log(UNTRAINED_MINUTES)
-    model = fit_additive(training, "ln(actual_minutes)", factors, TIME_FEATURES, default)
+    default = math.log(UNTRAINED_MINUTES)
+    model = fit_additive(training, "ln(actual_minutes)", TIME_FACTORS, TIME_FEATURES, default)
     longest = LONGEST_PLAUSIBLE / timedelta(minutes=1)
     predictions = model.predict(deliveries.where(f"NOT {is_early}")).selectExpr(
         *("delivery_id", "actual_minutes", "plausible"),
