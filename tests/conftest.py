@@ -11,11 +11,13 @@ from wagewheel.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving, so that any dependence on the session's zone shows.
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        # Thousands of short jobs gain nothing from the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

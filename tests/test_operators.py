@@ -59,7 +59,7 @@ def test_lookup_refuses_keys_of_different_types(spark):
 @pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_key_set_is_broadcast_only_if_it_measures_small(hot_rows, plan_of, limit, join):
     rows = hot_rows.selectExpr("CAST(key AS string)")
-    picked = KeySet(rows.where("key IN ('0', '7')"), "key", limit).pick(rows)
+    picked = KeySet(rows.where("key IN ('0', '7')"), "key", broadcast_bytes=limit).pick(rows)
     assert join in plan_of(picked)
     assert picked.count() == 20_001
 

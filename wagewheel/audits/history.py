@@ -12,6 +12,7 @@ from wagewheel.operators.joins import KeySet, lookup
 from wagewheel.operators.ordering import number_rows
 from wagewheel.policy import DEFAULT_POLICY, Policy
 from wagewheel.schema import DELIVERY_FIELDS, MONEY_TOTAL, STG_DELIVERIES, TIME, Table
+from wagewheel.session import save
 from wagewheel.sources.warehouse import open_tables, output_warehouse
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -31,16 +32,27 @@ LOAD_AUDIT = Table(
 )
 
 
-def staging_loads(staged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per load: the watermark it started from, what it brought and how far it reached."""
-    # One row per scheduled load goes through this window.
-    reached = f"max(max_time) OVER (ORDER BY loaded_at {EARLIER_ROWS})"
+def load_watermarks(staged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per load, its latest delivery time and the watermark that the loads before it had set.
+
+    A window takes the loads of one month; earlier months are carried in as one value each.
+    """
+    loads = summarize(staged, ["loaded_at"], "max(delivery_ts) AS max_time")
+    loads = loads.selectExpr("*", f"{month_start('loaded_at')} AS month")
+    months = summarize(loads, ["month"], "max(max_time) AS max_time")
+    carried = "array_max(filter(months, other -> other.month < month).max_time)"
+    within = f"max(max_time) OVER (PARTITION BY month ORDER BY loaded_at {EARLIER_ROWS})"
     watermark = f"coalesce({whole_seconds('reached')}, {time_literal(policy.feed_start)})"
-    loads = (
-        summarize(staged, ["loaded_at"], "max(delivery_ts) AS max_time")
-        .selectExpr("*", f"{reached} AS reached")
+    return (
+        loads.withColumn("months", months.selectExpr("collect_list(struct(*))").scalar())
+        .selectExpr("*", f"greatest({carried}, {within}) AS reached")
         .selectExpr("loaded_at", "max_time", f"{watermark} AS watermark")
     )
+
+
+def staging_loads(staged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per load: the watermark it started from, what it brought and how far it reached."""
+    loads = save(load_watermarks(staged, policy))
     per_delivery = summarize(
         lookup(staged, loads, "loaded_at"),
         ["delivery_id", *loads.columns],

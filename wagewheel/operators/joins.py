@@ -36,17 +36,25 @@ def absent_from(unique_rows: DataFrame, stored: DataFrame, key: str) -> DataFram
 
 
 class KeySet:
-    """The distinct values of a text column, saved and measured, to pick rows from large tables.
+    """The distinct keys of some rows, saved and measured, to search large tables with.
 
     A set that measures at most ``broadcast_bytes`` is broadcast, so the large table is only
     scanned. A larger set is joined by shuffle.
     """
 
-    def __init__(self, rows: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES):
-        size = f"coalesce(sum(octet_length({key}) + {BYTES_PER_ENTRY}), 0) AS bytes"
-        values, measured = checkpoint_measured(rows.select(key).distinct(), size)
-        self._key = key
-        self._values = F.broadcast(values) if measured["bytes"] <= broadcast_bytes else values
+    def __init__(self, rows: DataFrame, *keys: str, broadcast_bytes: int = BROADCAST_BYTES):
+        entry = f"octet_length(concat_ws('', {', '.join(keys)})) + {BYTES_PER_ENTRY}"
+        self._keys = keys
+        self._values, measured = checkpoint_measured(
+            rows.select(*keys).distinct(), f"coalesce(sum({entry}), 0) AS bytes"
+        )
+        self._is_small = measured["bytes"] <= broadcast_bytes
 
     def pick(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self._values, self._key, how="left_semi")
+        """The rows that have one of the keys."""
+        values = F.broadcast(self._values) if self._is_small else self._values
+        return lookup(rows, values, *self._keys, how="left_semi")
+
+    def missing_from(self, unique_rows: DataFrame) -> DataFrame:
+        """The keys that none of the rows has."""
+        return lookup(self._values, self.pick(unique_rows), *self._keys, how="left_anti")

@@ -32,7 +32,8 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Responses from bodies saved as ``FEED/yyyyMMddTHHmmss/ANY_NAME`` below ``folder``.
 
     This is for fetchers that keep files rather than a response table. Each file counts as
-    answered with status 200, so a failed call is recorded by saving its error page.
+    answered with status 200, so a failed call is recorded by saving its error page or message.
+    An empty file won't do: Spark passes over it.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     pages = files.selectExpr("slice(split(path, '/'), -3, 3) AS place", "content")
@@ -52,6 +53,7 @@ def split_records(responses: DataFrame, *feeds: str) -> DataFrame:
     ``failure`` and its ``failed_body``; an empty page with a null ``record_pos``.
     """
     spark = responses.sparkSession
+    # Without this a repeated field name fails its whole page, and no parser option says it.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     responses = responses.where(f"feed IN ({', '.join(map(repr, feeds))})")
     # Parsing costs far more than reading, so input from a few files is dealt out first.

@@ -10,13 +10,14 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wagewheel.functions.times import hour_start, interval_literal, month_label, slot_number
 from wagewheel.operators.grouping import add_up, stack, summarize
-from wagewheel.operators.joins import lookup
+from wagewheel.operators.joins import KeySet, lookup
 from wagewheel.schema import STG_DELIVERIES, TEXT, TIME, Table
-from wagewheel.session import checkpoint_measured, side_by_side
+from wagewheel.session import checkpoint_measured, save, side_by_side
 from wagewheel.sources.warehouse import Run, Warehouse, output_warehouse
 from wagewheel.streaming.runner import REPLAY_BATCHES, drain, into_warehouse, replay
 
@@ -58,23 +59,19 @@ SIGHTINGS = Table(
 def count_hours(run: Run, batch: DataFrame, late_after: timedelta = LATE_AFTER) -> None:
     """Add a batch to the hourly table. A delivery or courier counts when an hour first sees it."""
     rows = batch.selectExpr("*", f"{hour_start('delivery_ts')} AS hour_start")
-    arrivals, touched = checkpoint_measured(
-        summarize(
-            rows,
-            ["hour_start"],
-            "count(*) AS row_count",
-            f"count_if(loaded_at - delivery_ts > {interval_literal(late_after)}) AS late_count",
-        ),
-        f"collect_set({HOURLY_ACTIVITY.part}) AS months",
+    is_late = f"loaded_at - delivery_ts > {interval_literal(late_after)}"
+    arrivals = summarize(
+        rows, ["hour_start"], "count(*) AS row_count", f"count_if({is_late}) AS late_count"
     )
-    months = list(touched["months"])
-    members = rows.selectExpr(
+    seen = rows.selectExpr(
         "hour_start", "stack(2, false, delivery_id, true, courier_id) AS (is_courier, member)"
     )
-    first_seen = run.append(
-        HOURLY_MEMBERS,
-        members.distinct().join(run.read(HOURLY_MEMBERS, months), members.columns, "left_anti"),
+    members, (months,) = side_by_side(
+        run.spark,
+        partial(KeySet, seen, *HOURLY_MEMBERS.columns),
+        rows.selectExpr(f"collect_set({HOURLY_ACTIVITY.part})").first,
     )
+    first_seen = run.append(HOURLY_MEMBERS, members.missing_from(run.read(HOURLY_MEMBERS, months)))
     newcomers = first_seen.read().selectExpr(
         "hour_start", "int(NOT is_courier) AS delivery_count", "int(is_courier) AS courier_count"
     )
@@ -118,8 +115,10 @@ def update_shifts(run: Run, batch: DataFrame, longest_break: timedelta = LONGEST
 
     gap = interval_literal(longest_break)
     points = batch.selectExpr("courier_id", "delivery_ts AS since", "delivery_ts AS until")
+    earliest = points.selectExpr(f"min(since) - {gap}").scalar()
+    recent = run.read(COURIER_SHIFTS).where(F.col("shift_end") >= earliest)
     reopened = (
-        lookup(run.read(COURIER_SHIFTS), hull(points), "courier_id", how="inner")
+        lookup(recent, hull(points), "courier_id", how="inner")
         .where(f"since - shift_end <= {gap} AND shift_start - until <= {gap}")
         .selectExpr("courier_id", "shift_start AS since", "shift_end AS until")
     )
@@ -127,6 +126,7 @@ def update_shifts(run: Run, batch: DataFrame, longest_break: timedelta = LONGEST
         hull(stack(points, reopened), f"{month_label('since')} AS month"),
         "collect_set(month) AS starts",
         f"max({month_label('until')}) AS last",
+        keep=save,
     )
     if not (starts := list(touched["starts"])):
         return
