@@ -60,7 +60,7 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def source(request):
     """Each of the three folders of tables in turn."""
     return request.getfixturevalue(request.param)

@@ -1,5 +1,7 @@
 """Each job whose result SQL can state, against that SQL, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -83,15 +85,25 @@ INSERTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def started(spark, source, request):
+    """The selected jobs, running several at a time, since one alone leaves most cores idle."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(lambda job: rows_of(job(spark, source)), job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", WHOLE_RESULTS)
-def test_result_equals_sql(spark, source, job):
-    assert_same_rows(rows_of(job(spark, source)), run_sql(source, WHOLE_RESULTS[job]))
+def test_result_equals_sql(started, source, job):
+    assert_same_rows(started[job].result(), run_sql(source, WHOLE_RESULTS[job]))
 
 
 @pytest.mark.parametrize("job", INSERTS)
-def test_inserted_rows_equal_sql_and_have_new_ids(spark, source, job):
+def test_inserted_rows_equal_sql_and_have_new_ids(started, source, job):
     statement, target, *links = INSERTS[job]
-    added = rows_of(job(spark, source).drop(*links))
+    added = [{name: row[name] for name in row.keys() - links} for row in started[job].result()]
     ids = {row.pop("id") for row in added}
     (stored,) = run_sql(source, f"SELECT coalesce(max(id), 0) AS last FROM {target}")
 
