@@ -20,7 +20,10 @@ from tests.support import (
 from wagewheel.operators.screening import ConstraintViolation
 from wagewheel.plans import settlement
 from wagewheel.plans.detail import BACKLOG, DetailLoad
+from wagewheel.plans.dimensions import dm_orders_load
+from wagewheel.plans.facts import fct_sales_load
 from wagewheel.plans.ledger import by_source_id
+from wagewheel.plans.repair import detail_layer_dedup
 from wagewheel.plans.settlement import RunStopped, run_settlement, stop_at
 from wagewheel.plans.sql import GROWTH_IN_DAILY_RUN, WATERMARK
 from wagewheel.plans.staging import FEED_QUARANTINE
@@ -178,6 +181,23 @@ def test_backlog_is_retried_and_settled_history_is_left_alone(spark, tables, roo
         assert DetailLoad(run, DEFAULT_POLICY).current.isEmpty()
 
 
+@pytest.mark.parametrize(
+    "jobs", [[dm_orders_load], [dm_orders_load, fct_sales_load], [detail_layer_dedup]]
+)
+def test_single_jobs_between_two_runs_lose_and_double_no_fact(spark, tables, root, jobs):
+    first = [delivery(1), delivery(2, order_id="split", sum=-1)]
+    second = tables(stg_deliveries=[delivery(3), delivery(4, order_id="split")])
+    warehouse = output_warehouse(spark, root, tables(stg_deliveries=first, stg_couriers=[ANN]))
+    with warehouse.run("first") as run:
+        settlement.settle_staging(run)
+        run.append(STG_DELIVERIES, open_tables(spark, second).read(STG_DELIVERIES))
+    for job in jobs:
+        job(spark, root, root)
+    with warehouse.run("second") as run:
+        settlement.settle_staging(run)
+    assert tuples_of(by_source_id(run), "orders_count", "orders_total_sum") == [(3, 2999)]
+
+
 def test_late_row_that_loses_to_a_settled_one_makes_no_order(spark, tables):
     early, late = datetime(2023, 6, 1), datetime(2023, 7, 2)
     staged = [

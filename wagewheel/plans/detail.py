@@ -16,10 +16,13 @@ from wagewheel.operators.grouping import stack
 from wagewheel.operators.joins import lookup
 from wagewheel.plans import dimensions, facts
 from wagewheel.policy import Policy
-from wagewheel.schema import STG_DELIVERIES, Table
+from wagewheel.schema import DM_ORDERS, FCT_SALES, STG_DELIVERIES, Table
 from wagewheel.session import checkpoint, side_by_side
-from wagewheel.sources.warehouse import Increment, Run
+from wagewheel.sources.warehouse import Increment, Load, Run
 
+READER = "detail layer"
+TURNED_DOWN = "orders refused a fact"
+PENDING_ORDER = "source_order_id string, order_id bigint, courier_id bigint"
 BACKLOG = Table(
     "stg", "unsettled_deliveries", STG_DELIVERIES.columns, key=("delivery_id",), optional=("rate",)
 )
@@ -34,7 +37,7 @@ class DetailLoad:
 
     @cached_property
     def staged(self) -> Increment:
-        return Increment(self.run, STG_DELIVERIES, "detail layer", self.policy)
+        return Increment(self.run, STG_DELIVERIES, READER, self.policy)
 
     @cached_property
     def current(self) -> DataFrame:
@@ -68,6 +71,27 @@ class DetailLoad:
 
     def _load_orders_and_facts(self) -> None:
         orders = dimensions.load_orders(self.run, self.current, self.policy)
-        sales = facts.load_facts(self.run, self.current)
-        unsettled = orders.rejected("order_id").union(sales.rejected("source_order_id"))
+        sales = self._load_pending_facts()
+        unsettled = self.run.rejected(orders.quarantine, "order_id string").union(
+            self.run.rejected(sales.quarantine, "source_order_id string")
+        )
         self.run.replace(BACKLOG, lookup(self.current, unsettled, "order_id", how="left_semi"))
+
+    def _load_pending_facts(self) -> Load:
+        """Only the orders added or turned down since the last load can lack a fact."""
+        run = self.run
+        orders = Increment(run, DM_ORDERS, READER, self.policy)
+        sales = Increment(run, FCT_SALES, READER, self.policy)
+        if orders.is_whole or sales.is_whole:
+            pending = facts.pending_orders(run)
+        else:
+            added = orders.rows.selectExpr(
+                "order_id AS source_order_id", "id AS order_id", "courier_id"
+            )
+            turned_down = run.rejected(run.state.progress[TURNED_DOWN], PENDING_ORDER)
+            pending = stack(added, turned_down).join(sales.rows, "order_id", "left_anti")
+        load = facts.load_facts(run, pending, self.current)
+        run.state.progress[TURNED_DOWN] = load.quarantine
+        orders.acknowledge()
+        sales.acknowledge()
+        return load

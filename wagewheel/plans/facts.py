@@ -78,9 +78,9 @@ def pending_orders(tables: Tables) -> DataFrame:
     return orders.where("facts = 0").drop("facts")
 
 
-def load_facts(run: Run, current: DataFrame) -> Load:
+def load_facts(run: Run, pending: DataFrame, current: DataFrame) -> Load:
     """Add a fact for each pending order. An unrated order is added too: its money still counts."""
-    rows = pending_orders(run).join(order_measures(current), "source_order_id", "left")
+    rows = pending.join(order_measures(current), "source_order_id", "left")
     rules = {"no_deliveries": "total_sum IS NULL", **MEASURE_RULES}
     return insert(run, FCT_SALES, rows.selectExpr("*", "1 AS count"), rules)
 
@@ -112,7 +112,8 @@ def restate_facts(run: Run, current: DataFrame) -> Load:
 def fct_sales_load(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Insert a fact for each order that has none and return the added facts."""
     with output_warehouse(spark, root, copy_of=source).run("load facts") as run:
-        return load_facts(run, current_deliveries(run.read(STG_DELIVERIES))).read()
+        current = current_deliveries(run.read(STG_DELIVERIES))
+        return load_facts(run, pending_orders(run), current).read()
 
 
 def fct_sales_restate(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:

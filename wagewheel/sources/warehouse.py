@@ -80,6 +80,11 @@ class Tables:
         rejected = self.read_folders(f"{REJECTION} {REJECTED_ROW}", folders)
         return rejected.select(f"{REJECTION}.*").distinct()
 
+    def rejected(self, folders: Collection[str], schema: str) -> DataFrame:
+        """Some columns of the rows that a load set aside in these quarantine folders."""
+        rows = self.read_folders(f"{REJECTION} {REJECTED_ROW}", folders)
+        return rows.selectExpr(f"inline(array(from_json({REJECTION}.content, '{schema}')))")
+
     def export_path(self, name: str) -> str:
         return self.folder.url(self.state.exports[name])
 
@@ -102,11 +107,6 @@ class Load:
     def read(self) -> DataFrame:
         return self.run.read_folders(self.table.schema, self.folders)
 
-    def rejected(self, column: str) -> DataFrame:
-        """One text column of the rows that were set aside."""
-        rows = self.run.read_folders(f"{REJECTION} {REJECTED_ROW}", self.quarantine)
-        return rows.selectExpr(f"json_tuple({REJECTION}.content, '{column}') AS {column}")
-
 
 class Run(Tables):
     """The warehouse's one writer. It reads its own writes; others see them after ``publish``.
@@ -238,16 +238,17 @@ class Increment:
     """
 
     def __init__(self, run: Run, table: Table, reader: str, settings: object, afresh: bool = False):
+        self._run, self._table, self._settings = run, table, repr(settings)
         self._bookmark = run.state.bookmarks.setdefault(table.name, {}).setdefault(reader, {})
-        self._reached = {"folders": list(run.folders(table)), "settings": repr(settings)}
-        same_settings = self._bookmark.get("settings") == repr(settings)
+        same_settings = self._bookmark.get("settings") == self._settings
         seen = set(self._bookmark["folders"] if same_settings else ())
         self.is_whole = afresh or not seen or not seen.issubset(run.folders(table))
         unseen = [name for name in run.folders(table) if self.is_whole or name not in seen]
         self.rows = run.read_folders(table.schema, unseen)
 
     def acknowledge(self) -> None:
-        self._bookmark.update(self._reached)
+        """Mark the table as seen, together with what the reader has itself appended meanwhile."""
+        self._bookmark.update(folders=list(self._run.folders(self._table)), settings=self._settings)
 
 
 class Warehouse:

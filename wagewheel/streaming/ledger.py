@@ -120,14 +120,14 @@ def ledger_writer(
     """
 
     def apply(run: Run, batch: DataFrame) -> None:
-        unbooked = partial(Increment, run, STG_DELIVERIES, "live ledger", policy)
-        staged, new = stack(run.read(STG_DELIVERIES), batch), stack(unbooked().rows, batch)
+        unbooked = Increment(run, STG_DELIVERIES, "live ledger", policy)
+        staged, new = stack(run.read(STG_DELIVERIES), batch), stack(unbooked.rows, batch)
         entries, _ = side_by_side(
             run.spark,
             partial(book_orders, run, staged, new, policy),
             partial(run.append, STG_DELIVERIES, batch),
         )
-        unbooked().acknowledge()
+        unbooked.acknowledge()
         if entries.parts:
             restate_months(run, entries, policy)
 
