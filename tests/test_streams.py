@@ -17,6 +17,7 @@ from tests.support import (
     tuples_of,
     write_rows,
 )
+from wagewheel.cli import main
 from wagewheel.plans.sql import REBUILT_LEDGER
 from wagewheel.schema import API_RESPONSES, DM_COURIER, STG_COURIERS, STG_DELIVERIES
 from wagewheel.sources.warehouse import Run, output_warehouse
@@ -104,6 +105,19 @@ def test_ledger_stream_books_what_was_staged_before_it_started(spark, tables, tm
     assert tuples_of(feed.send([delivery(2)], [delivery(3)]), "orders_count") == [(3,)]
 
 
+def test_stream_goes_on_after_tidying_and_its_quarantine_is_kept(spark, tables, tmp_path):
+    feed = Feed(spark, tmp_path, tables(stg_couriers=[("ann", "Ann")]), ledger.ledger_writer)
+    feed.send([delivery(1), delivery(2, sum=-1)], [delivery(3), delivery(4, courier_id="nobody")])
+    rejected = tuples_of(feed.warehouse.published().quarantine())
+    assert main(["tidy", feed.warehouse.folder.root]) == 0
+
+    tidied = feed.warehouse.published()
+    assert (len(rejected), len(tidied.state.quarantine)) == (2, 1)
+    assert tuples_of(tidied.quarantine()) == rejected
+    revised = feed.send([delivery(1, sum=5000)])
+    assert tuples_of(revised, "orders_count", "orders_total_sum") == [(2, 6000)]
+
+
 def test_late_row_bridges_two_shifts_across_a_month_end(spark, empty, tmp_path):
     feed = Feed(spark, tmp_path, empty, activity.shift_writer)
     midnight = NOON.replace(month=6, day=1, hour=0)

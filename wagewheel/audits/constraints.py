@@ -178,7 +178,8 @@ def ledger_amount_audit(
     """Each ledger row and each of the ledger's own constraints and formulas that it breaks.
 
     The stored rating has two decimals and may be just above the exact one, so at a tier's lower
-    bound the pay of the tier below passes too. The reward may be a cent off for a like reason.
+    bound the pay of the tier below passes too. The reward is checked against the stored pay and
+    tips, and may be a cent off because it was worked out before the pay was taken to cents.
     """
     tariff = policy.tariff
     possible_pay = ", ".join(

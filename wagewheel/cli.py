@@ -168,6 +168,8 @@ def tidy(arguments: argparse.Namespace) -> None:
     with _warehouse(arguments).run("tidy", wait=True) as writer:
         for table in APPENDED_TABLES:
             writer.compact(table)
+        for table in (ledger.FACT_JOURNAL, ledger.LIVE_LEDGER):
+            writer.compact_quarantine(table)
         writer.publish()
         print(*upkeep.unused_folders(writer), sep="\n")
 

@@ -36,6 +36,7 @@ log = logging.getLogger(__name__)
 SMALL_FOLDER_BYTES = 128 << 20
 QUARANTINE = "quarantine"
 REJECTED_ROW = "struct<run: string, table_name: string, reason: string, content: string>"
+QUARANTINE_SCHEMA = f"{REJECTION} {REJECTED_ROW}"
 LOGGED_LOAD = "struct<run: string, table_name: string, row_count: bigint, rejected_count: bigint>"
 
 
@@ -76,13 +77,13 @@ class Tables:
 
     def quarantine(self, since: Tables | None = None) -> DataFrame:
         """The rows that loads set aside, each with its run, table, reason and content as JSON."""
-        folders = self.state.quarantine[len(since.state.quarantine) if since else 0 :]
-        rejected = self.read_folders(f"{REJECTION} {REJECTED_ROW}", folders)
+        folders = set(self.state.quarantine).difference(since.state.quarantine if since else ())
+        rejected = self.read_folders(QUARANTINE_SCHEMA, folders)
         return rejected.select(f"{REJECTION}.*").distinct()
 
     def rejected(self, folders: Collection[str], schema: str) -> DataFrame:
         """Some columns of the rows that a load set aside in these quarantine folders."""
-        rows = self.read_folders(f"{REJECTION} {REJECTED_ROW}", folders)
+        rows = self.read_folders(QUARANTINE_SCHEMA, folders)
         return rows.selectExpr(f"inline(array(from_json({REJECTION}.content, '{schema}')))")
 
     def export_path(self, name: str) -> str:
@@ -168,11 +169,24 @@ class Run(Tables):
             for folders in (self.folders(table), *seen):
                 folders[:] = [name for name in folders if name not in merged] + load.folders
 
+    def compact_quarantine(self, table: Table, below_bytes: int = SMALL_FOLDER_BYTES) -> None:
+        """Merge the small folders of rejected rows that a stream's batches leave for ``table``."""
+        home = f"{table.layer}/{table.name}/"
+        own = [name for name in self.state.quarantine if name.startswith(home)]
+        small = {name for name in own if self.folder.size(name) < below_bytes}
+        if len(small) > 1:
+            target = f"{home}{unique_name()}/part={QUARANTINE}"
+            rows = self.read_folders(QUARANTINE_SCHEMA, small)
+            rows.hint("rebalance").write.parquet(self.folder.url(target))
+            self.state.quarantine = [name for name in self.state.quarantine if name not in small]
+            self.state.quarantine.append(target)
+
     def export(self, name: str, writer: DataFrameWriter) -> str:
         """Save files of any format in the place of the earlier export; give their address."""
         target = f"exports/{name}/{unique_name()}"
         writer.save(self.folder.url(target))
         self.state.exports[name] = target
+        log.info("%s: exported %s", self.label, self.export_path(name))
         return self.export_path(name)
 
     def report(self, name: str, figures: dict[str, float | None]) -> None:
