@@ -17,7 +17,7 @@ from wagewheel.operators.joins import lookup
 from wagewheel.plans import dimensions, facts
 from wagewheel.policy import Policy
 from wagewheel.schema import DM_ORDERS, FCT_SALES, STG_DELIVERIES, Table
-from wagewheel.session import checkpoint, side_by_side
+from wagewheel.session import checkpoint, save, side_by_side
 from wagewheel.sources.warehouse import Increment, Load, Run
 
 READER = "detail layer"
@@ -65,12 +65,19 @@ class DetailLoad:
 
     def load_facts(self) -> None:
         """Add deliveries, orders and their facts, and renew the backlog."""
-        deliveries = partial(dimensions.load_deliveries, self.run, self.current, self.policy)
-        side_by_side(self.run.spark, self._load_orders_and_facts, deliveries)
+        times = dimensions.time_ids(self.run)
+        if not self.staged.is_whole:
+            needed = self.current.selectExpr("order_ts AS ts").distinct()
+            times = save(times.join(needed, "ts", "left_semi"))
+        side_by_side(
+            self.run.spark,
+            partial(self._load_orders_and_facts, times),
+            partial(dimensions.load_deliveries, self.run, self.current, times, self.policy),
+        )
         self.staged.acknowledge()
 
-    def _load_orders_and_facts(self) -> None:
-        orders = dimensions.load_orders(self.run, self.current, self.policy)
+    def _load_orders_and_facts(self, times: DataFrame) -> None:
+        orders = dimensions.load_orders(self.run, self.current, times, self.policy)
         sales = self._load_pending_facts()
         unsettled = self.run.rejected(orders.quarantine, "order_id string").union(
             self.run.rejected(sales.quarantine, "source_order_id string")

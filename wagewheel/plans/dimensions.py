@@ -71,15 +71,20 @@ def load_timestamps(run: Run, staged: DataFrame, policy: Policy = DEFAULT_POLICY
     return insert(run, DM_TIMESTAMPS, rows, rules)
 
 
-def load_deliveries(run: Run, current: DataFrame, policy: Policy = DEFAULT_POLICY) -> Load:
-    """Add deliveries with their address. The time dimension must be loaded first."""
+def time_ids(tables: Tables) -> DataFrame:
+    """Each stored order time ``ts`` with its ``timestamp_id``. Load the time dimension first."""
+    return lowest_ids(tables, DM_TIMESTAMPS, "timestamp_id")
+
+
+def load_deliveries(run: Run, current: DataFrame, times: DataFrame, policy: Policy) -> Load:
+    """Add deliveries with their address, looking their order time up in ``times``."""
     deliveries = current.selectExpr("delivery_id", "address", "order_ts AS ts")
     new = absent_from(deliveries, run.read(DM_DELIVERY), "delivery_id")
-    rows = lookup(new, lowest_ids(run, DM_TIMESTAMPS, "timestamp_id"), "ts")
+    rows = lookup(new, times, "ts")
     return insert(run, DM_DELIVERY, rows, _time_rules(policy))
 
 
-def load_orders(run: Run, current: DataFrame, policy: Policy = DEFAULT_POLICY) -> Load:
+def load_orders(run: Run, current: DataFrame, times: DataFrame, policy: Policy) -> Load:
     """Add orders under the courier and time of their earliest delivery.
 
     The courier and time dimensions must be loaded first. An order that finds no courier is
@@ -90,7 +95,7 @@ def load_orders(run: Run, current: DataFrame, policy: Policy = DEFAULT_POLICY) -
     )
     rows = absent_from(orders, run.read(DM_ORDERS), "order_id")
     rows = lookup(rows, lowest_ids(run, DM_COURIER, "courier_id"), "object_id")
-    rows = lookup(rows, lowest_ids(run, DM_TIMESTAMPS, "timestamp_id"), "ts")
+    rows = lookup(rows, times, "ts")
     rules = {"unknown_courier": "courier_id IS NULL", **_time_rules(policy)}
     return insert(run, DM_ORDERS, rows, rules)
 
@@ -122,7 +127,8 @@ def dm_delivery_load(
     with output_warehouse(spark, root, copy_of=source).run("load deliveries") as run:
         staged = run.read(STG_DELIVERIES)
         load_timestamps(run, staged, policy)
-        added = load_deliveries(run, current_deliveries(staged, "order_ts", "address"), policy)
+        current = current_deliveries(staged, "order_ts", "address")
+        added = load_deliveries(run, current, time_ids(run), policy)
         return _showing_key(added.read(), "timestamp_id", run, DM_TIMESTAMPS)
 
 
@@ -136,7 +142,7 @@ def dm_orders_load(
             spark, partial(load_couriers, run), partial(load_timestamps, run, staged, policy)
         )
         current = current_deliveries(staged, "order_id", "order_ts", "courier_id")
-        added = load_orders(run, current, policy).read()
+        added = load_orders(run, current, time_ids(run), policy).read()
         added = _showing_key(added, "courier_id", run, DM_COURIER)
         return _showing_key(added, "timestamp_id", run, DM_TIMESTAMPS)
 
