@@ -7,13 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagewheel.llm.extraction import extract_text
+from wagewheel.llm.language_model import ClassModel
 from wagewheel.llm.mixing import Recipe, plan_mix
 from wagewheel.llm.packing import pack_pieces
+from wagewheel.llm.search import PivotIndex, quantize
 from wagewheel.llm.secret_scan import BASE_RULES, scan_secrets
 from wagewheel.llm.sharding import assign_shards, shard_of
 from wagewheel.llm.simhash import near_duplicate_groups
 from wagewheel.llm.tables import read_table
 from wagewheel.llm.tokenizing import cut_pieces
+from wagewheel.llm.toxicity import ToxicityModel
 from wagewheel.llm.words import or_empty
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -24,6 +28,10 @@ SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 SIMHASH_SHINGLE_WORDS = 3
 SIMHASH_RADIUS = 3
+VECTOR_SCALE = 256
+IS_QUERY_VECTOR = "vec_id % 50 = 0"
+NEIGHBOURS = 5
+TOXIC_FROM = 0.3
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,3 +102,57 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_groups(docs, SIMHASH_SHINGLE_WORDS, SIMHASH_RADIUS).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
     )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each page, and its length in code points."""
+    return extract_text(read_table(spark, sf_dir, "pages")).selectExpr(
+        "page_id", "url", "text", "CAST(length(text) AS long) AS n_chars"
+    )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each query vector, the other embeddings with the highest integer inner products."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding", VECTOR_SCALE).alias("vector"))
+    return PivotIndex.build(vectors).search(vectors.where(IS_QUERY_VECTOR), NEIGHBOURS)
+
+
+def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model learned from four fifths of them."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(1, of=5)
+    model = ClassModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, whether that rejects it, and its offending ``start:end`` spans."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = toxicity_model(spark, sf_dir).score(docs)
+    return scored.select(
+        "doc_id",
+        _in_fold(2, of=4).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.expr("array_join(transform(spans, s -> concat(s.start, ':', s.end)), ',') AS spans"),
+    )
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """Learn from the labelled documents, less the quarter that is held out to measure the model."""
+    labels = read_table(spark, sf_dir, "labels").where(~_in_fold(2, of=4))
+    return ToxicityModel.fit(read_table(spark, sf_dir, "documents"), labels)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Folds go by the CRC-32 of ``doc_id`` as text. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

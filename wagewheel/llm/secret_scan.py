@@ -97,6 +97,37 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     All columns are kept, but for an earlier ``secrets``. No rows give no rows. Only the rows with
     candidates are shuffled; the others are read a second time instead.
     """
+    return unwrap(_scan(docs, ownership), "secrets")
+
+
+def redact_secrets(
+    docs: DataFrame,
+    ownership: Ownership = Ownership(),
+    mask: str = "[REDACTED]",
+    length_column: str | None = None,
+) -> DataFrame:
+    """Every row with its columns, and with ``mask`` in place of each live secret in ``text``.
+
+    Overlapping secrets get one mask, and ``length_column``, if there is one, gets the new number of
+    code points. Rows without a live secret, null texts included, stay as they are.
+    """
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array, secrets: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), secrets.to_pylist())
+        return pa.array([text and mask.join(_outside(text, live)) for text, live in pairs], "string")
+
+    live = F.expr("filter(secrets, secret -> secret.verdict = 'live')")
+    mended = masked(F.when(F.size(live) > 0, F.col("row.text")), live)
+    row = F.col("row").withField("text", F.col("mended"))
+    if length_column in docs.columns:
+        length = F.length("mended").cast(docs.schema[length_column].dataType)
+        row = row.withField(f"`{length_column}`", length)
+    rows = _scan(docs, ownership).withColumn("mended", mended)
+    return unwrap(rows.withColumn("row", F.when(F.isnull("mended"), F.col("row")).otherwise(row)))
+
+
+def _scan(docs: DataFrame, ownership: Ownership) -> DataFrame:
     ship_package(docs.sparkSession)
     scanned = wrap(
         docs,
@@ -124,33 +155,7 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
         " struct(kind, start, end, repositories, owners, verdict) AS secret))).secret AS secrets",
     )
     rows = stack(lookup(suspects, secrets, "row_id"), scanned.where("size(candidates) = 0"))
-    return unwrap(rows.withColumn("secrets", F.coalesce("secrets", F.array())), "secrets")
-
-
-def redact_secrets(
-    docs: DataFrame, ownership: Ownership = Ownership(), mask: str = "[REDACTED]"
-) -> DataFrame:
-    """Every row with its columns, and with ``mask`` in place of each live secret in ``text``.
-
-    Overlapping secrets get one mask. Other texts, null included, stay as they are.
-    """
-
-    @F.arrow_udf("string")
-    def masked(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        leaks = pc.greater(pc.list_value_length(secrets), 0)
-        pairs = zip(texts.filter(leaks).to_pylist(), secrets.filter(leaks).to_pylist())
-        mended = pa.array([mask.join(_outside(*pair)) for pair in pairs], texts.type)
-        return pc.replace_with_mask(texts, leaks, mended)
-
-    owned = {name: F.expr(getattr(ownership, name)) for name in ("repository", "owner")}
-    others = F.struct("*").withField("text", F.lit("")).alias("others")
-    rows = docs.select(others, "text", *(value.alias(name) for name, value in owned.items()))
-    limits = ownership.example_repositories, ownership.example_owners
-    scanned = scan_secrets(rows, Ownership(*owned, *limits))
-    text = masked("text", F.expr("filter(secrets, secret -> secret.verdict = 'live')"))
-    return scanned.select(
-        *((text if name == "text" else F.col("others")[name]).alias(name) for name in docs.columns)
-    )
+    return rows.select("row", F.coalesce("secrets", F.array()).alias("secrets"))
 
 
 def _candidates(text: str) -> Column:
