@@ -25,6 +25,7 @@ END_TOKEN, OTHER_TOKEN = "", " "
 END_CLASS, RARE_CLASS, FIXED_CLASSES = 0, 1, 2
 PORTION_BYTES = 6 << 20
 MOST_SWEEPS = 12
+RANDOM_STARTS = 2
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -84,10 +85,21 @@ def exchange(bigrams: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]
     """Move each word in turn to the class that most raises the class-bigram likelihood.
 
     Words come most frequent first, after the fixed ones. Returns their classes and the counts of
-    transitions between the classes.
+    transitions between the classes. Single moves can get stuck, so the best of a few starts wins:
+    the top words in classes of their own, and words dealt out at random.
     """
-    width = FIXED_CLASSES + classes
-    member = np.minimum(np.arange(len(bigrams)), width - 1)
+    width, places = FIXED_CLASSES + classes, np.arange(len(bigrams))
+    dealt = np.random.default_rng(0).integers(FIXED_CLASSES, width, (RANDOM_STARTS, len(places)))
+    starts = [np.minimum(places, width - 1), *np.where(places < FIXED_CLASSES, places, dealt)]
+
+    def likelihood(result: tuple[np.ndarray, np.ndarray]) -> float:
+        _, table = result
+        return _growth(0, table).sum() - 2 * _growth(0, table.sum(axis=1)).sum()
+
+    return max((_settled(bigrams, member, width) for member in starts), key=likelihood)
+
+
+def _settled(bigrams: np.ndarray, member: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     indicator = np.eye(width)[member]
     table, counts = indicator.T @ bigrams @ indicator, bigrams.sum(axis=1)
     sizes = table.sum(axis=1)
@@ -119,7 +131,7 @@ def exchange(bigrams: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]
     return member, table
 
 
-def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+def _growth(counts: np.ndarray | int, added: np.ndarray) -> np.ndarray:
     """How much n log n grows when ``added`` joins the whole numbers ``counts``."""
     grown = counts + added
     return grown * np.log(np.maximum(grown, 1)) - counts * np.log(np.maximum(counts, 1))
