@@ -128,7 +128,7 @@ class PivotIndex:
                 distances = _distances(points, pivots[numbers])
                 wanted = np.arange(len(numbers)) == distances.argsort(kind="stable")[:, :1]
                 if not home:
-                    caps = _caps(points, distances, *extent)
+                    caps = score_caps(points, distances, *extent)
                     wanted = ~wanted & (caps >= batch["floor"].to_numpy()[:, None])
                 for cell in np.flatnonzero(wanted.any(axis=0)):
                     block = batch.filter(wanted[:, cell]).to_struct_array()
@@ -155,7 +155,7 @@ def _expand_annuli(meeting: pa.StructScalar, pivot: np.ndarray, k: int) -> pa.Re
     vectors = _matrix(meeting["vectors"].values, len(pivot))
     starts = np.arange(0, len(ids), ANNULUS_ROWS)
     far, longest = (np.maximum.reduceat(values, starts) for values in (radii, _squares(vectors)))
-    caps = _caps(queries, _distances(queries, pivot[None]), radii[starts], far, longest)
+    caps = score_caps(queries, _distances(queries, pivot[None]), radii[starts], far, longest)
     # Doubles multiply much faster, and are exact while no partial sum can reach 2^53.
     exact = float if _squares(queries).max() * longest.max() < 2.0**104 else np.int64
 
@@ -179,7 +179,7 @@ def _expand_annuli(meeting: pa.StructScalar, pivot: np.ndarray, k: int) -> pa.Re
     return pa.record_batch(list(found), ["row_id", "query_id", "vec_id", "score"])
 
 
-def _caps(
+def score_caps(
     queries: np.ndarray, distances: np.ndarray, near: np.ndarray, far: np.ndarray, longest: np.ndarray
 ) -> np.ndarray:
     """The highest score possible per query and annulus, from the query's distance to the pivot."""
