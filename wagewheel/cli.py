@@ -10,11 +10,11 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from importlib import import_module
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-import wagewheel
 from wagewheel.operators.screening import ConstraintViolation
 from wagewheel.plans import settlement, upkeep
 from wagewheel.policy import DEFAULT_POLICY, Policy
@@ -28,6 +28,7 @@ from wagewheel.sources.warehouse import Warehouse, open_tables
 from wagewheel.streaming import activity, ingest, ledger
 from wagewheel.streaming.runner import drain, landed_files
 
+JOB_PACKAGES = ("audits", "marts", "models", "plans", "sources", "streaming")
 RESPONSE_READERS = {
     "parquet": lambda spark, path: spark.read.schema(API_RESPONSES.schema).parquet(path),
     "pages": read_page_files,
@@ -68,9 +69,11 @@ REFUSALS = (
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The library's public functions that need nothing but ``spark`` and a ``source``."""
+    """The settlement functions that need nothing but ``spark`` and a ``source``."""
     jobs = {}
-    for module in pkgutil.walk_packages(wagewheel.__path__, "wagewheel."):
+    packages = (import_module(f"wagewheel.{name}") for name in JOB_PACKAGES)
+    modules = (pkgutil.iter_modules(each.__path__, f"{each.__name__}.") for each in packages)
+    for module in chain.from_iterable(modules):
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [each.name for each in parameters if each.default is each.empty]
