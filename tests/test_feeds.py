@@ -1,9 +1,12 @@
 """Decoding, staging and archiving. The damaged bodies and records are made up for the tests."""
 
+import hashlib
 import json
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
+import pyarrow as pa
 import pytest
 
 from tests.support import LARGEST_AMOUNT, NOON, as_record, delivery, responses, tuples_of
@@ -13,6 +16,7 @@ from wagewheel.plans import staging
 from wagewheel.schema import API_RESPONSES, STG_COURIERS
 from wagewheel.sources.archive import archive_responses, raw_history_archive, read_archive
 from wagewheel.sources.feeds import decode, read_page_files
+from wagewheel.sources.hard_pages import split_page
 from wagewheel.sources.warehouse import open_tables
 
 DAY = timedelta(days=1)
@@ -45,6 +49,9 @@ FIELD_CASES = [
     ("rate", "2147483647", 2147483647),
     ("rate", "2147483648", BAD),
     ("rate", "4.5", BAD),
+    ("rate", "4.99999999999999999999e0", BAD),
+    ("rate", "5." + "0" * 60 + "1", BAD),
+    ("rate", "50E-1", 5),
     ("rate", "true", BAD),
     ("rate", '" 5"', BAD),
     ("rate", '""', BAD),
@@ -54,6 +61,10 @@ FIELD_CASES = [
     ("sum", '"-0.005"', Decimal("-0.01")),
     ("sum", "0.004999999999999999999999", 0),
     ("sum", "1.5e3", 1500),
+    ("sum", "4.9999999999999999999e-3", 0),
+    ("sum", "0.004" + "9" * 60, 0),
+    ("sum", "-5e-3", Decimal("-0.01")),
+    ("sum", "0e" + "9" * 30, 0),
     ("sum", "1e-400", 0),
     ("sum", "999999999999.994", LARGEST_AMOUNT),
     ("sum", "999999999999.995", BAD),
@@ -71,14 +82,18 @@ def decoded(spark, source):
     return decode(open_tables(spark, source).read(API_RESPONSES))
 
 
-def test_each_field_is_read_strictly(spark, tables):
+@pytest.mark.parametrize("in_one_page", [True, False])
+def test_each_field_is_read_strictly(spark, tables, in_one_page):
+    """Alone, most cases are read by Spark's parser. Together, they make a page too hard for it."""
+
     def element(field, text):
         others = {name: value for name, value in as_record(delivery(1)).items() if name != field}
         return json.dumps(others)[:-1] + ("}" if text is None else f', "{field}": {text}}}')
 
-    body = f" [{', '.join(element(field, text) for field, text, _ in FIELD_CASES)}]\n"
-    source = tables(api_responses=responses(("deliveries", NOON, body)))
-    rows = decoded(spark, source).orderBy("record_pos").collect()
+    elements = [element(field, text) for field, text, _ in FIELD_CASES]
+    bodies = [f" [{page}]\n" for page in ([", ".join(elements)] if in_one_page else elements)]
+    source = tables(api_responses=responses(*(("deliveries", NOON, body) for body in bodies)))
+    rows = decoded(spark, source).orderBy("response_id", "record_pos").collect()
 
     found = [(f, text, row.reason or row[f]) for (f, text, _), row in zip(FIELD_CASES, rows)]
     assert found == FIELD_CASES
@@ -93,6 +108,42 @@ def test_only_a_whole_well_formed_array_is_a_page(spark, tables):
     ]
 
 
+@pytest.mark.parametrize("feed", ["couriers", "restaurants"])
+def test_very_deep_or_long_named_extra_field_costs_no_record(spark, tables, feed):
+    deep, long_name = '[{"a":' * 50_000 + "1" + "}]" * 50_000, "n" * 60_000
+    unnamed = f'{{"_id": "c", "x": {deep}}}'
+    bodies = [
+        f'[{{"_id": "a", "x": {deep}, "name": "A"}}, {deep}, {unnamed}]',
+        f'[{{"_id": "b", "{long_name}": 1, "name": "B"}}]',
+        f'[{{"_id": "d", "name": "D", "x": {deep.replace("1", "1,")}}}]',
+    ]
+    source = tables(api_responses=responses(*((feed, NOON, body) for body in bodies)))
+    rows = decoded(spark, source).orderBy("response_id", "record_pos").collect()
+    assert [(row.reason or row.name, row.content) for row in rows] == [
+        ("A", None),
+        ("not_object", deep),
+        ("missing_field", unnamed),
+        ("B", None),
+        ("not_array", bodies[2]),
+    ]
+    extras = feed_schema_drift(spark, source).where("NOT is_expected")
+    assert tuples_of(extras, "field", "json_type") == [(long_name, "number"), ("x", "array")]
+
+
+def test_hard_pages_are_well_formed_exactly_if_they_are_json(spark):
+    def elements(body):
+        try:
+            return json.loads(body)
+        except ValueError:
+            return None
+
+    parts = ("[", "]", "{", "}", ",", ":", '"a"', "1", '"a":1', "[]")
+    bodies = [f"[{' '.join(some)}]" for n in range(6) for some in product(parts, repeat=n)]
+    frame = spark.createDataFrame(pa.table({"body": bodies}))
+    split = frame.select(split_page(frame.body)["content"]).toArrow().column(0).to_pylist()
+    assert [page and [*map(json.loads, page)] for page in split] == [*map(elements, bodies)]
+
+
 def test_quarantine_keeps_the_content_once(spark, tables, root):
     page = [None, '{"_id": "a", "name": "b"}', {"_id": "a", "name": "b"}, {"name": 1}]
     pages = responses(("couriers", NOON, page), ("couriers", NOON, "no", 503))
@@ -177,3 +228,10 @@ def test_archive_keeps_a_body_cut_inside_a_character(spark, root):
     )
     archive_responses(cut, root)
     assert read_archive(spark, root).selectExpr("hex(body)").first()[0] == "5B22D0"
+
+
+def test_archive_reads_back_a_body_of_any_length(spark, tables):
+    body = "x" * 25_000_000
+    source = tables(api_responses=responses(("restaurants", NOON, body)))
+    found = tuples_of(raw_history_archive(spark, source), "body_bytes", "body_sha256")
+    assert found == [(len(body), hashlib.sha256(body.encode()).hexdigest())]

@@ -10,6 +10,8 @@ from __future__ import annotations
 STRICT_SYNTAX = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'maxStringLen', '2147483647', 'maxNumLen', '2147483647')"""
 PLAIN_DECIMAL = r"^-?\d+(\.\d+)?\z"
+# A field's number that the parser would take through a double: with an exponent, or very long.
+INEXACT_NUMBER = r":\s*+-?\d++(?:\.\d{24}|(?:\.\d++)?[eE])"
 TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
@@ -28,6 +30,11 @@ def sealed_array(parsed: str, text: str) -> str:
     return f"IF({seal} = xxhash64({text}), get({parsed}, 0), NULL)"
 
 
+def parse_list(text: str) -> str:
+    """The elements of a JSON array that is known to be well-formed, as variants."""
+    return f"from_json({text}, 'array<variant>', {STRICT_SYNTAX})"
+
+
 def json_type(value: str) -> str:
     """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``."""
     return f"""CASE substring_index(schema_of_variant({value}), '<', 1)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +34,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_checkpoint_setup = threading.Lock()
+_setup = threading.RLock()
+_supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -46,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None)
-    with _checkpoint_setup:
+    with _setup:
         in_use = context.getCheckpointDir() or ""
         if named and not in_use.startswith(Folder(spark, named).root):
             context.setCheckpointDir(named)
@@ -62,6 +67,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors, once per application.
+
+    A package that was itself imported from an archive came by ``--py-files`` and is there already.
+    """
+    package = Path(__file__).parent
+    with _setup:
+        if spark.sparkContext in _supplied or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.write(module, module.relative_to(package.parent))
+        folder = Folder(spark, scratch_folder(spark, "code"))
+        folder.write("wagewheel-package.zip", content.getvalue())
+        spark.sparkContext.addPyFile(folder.url("wagewheel-package.zip"))
+        _supplied.add(spark.sparkContext)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive a lost executor."""
     shared_folder(rows.sparkSession)

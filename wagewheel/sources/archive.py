@@ -14,7 +14,11 @@ from wagewheel.sources.warehouse import open_tables
 
 # JSON can't hold a body that was cut inside a character, so such a body is kept as bytes.
 ARCHIVE_SCHEMA = f"{API_RESPONSES.schema}, raw_body binary, feed_name string, run_date date"
-JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
+JSON_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "mode": "FAILFAST",
+    "maxStringLen": 2**31 - 1,
+}
 
 
 def read_archive(spark: SparkSession, folder: str, days: list[date] | None = None) -> DataFrame:

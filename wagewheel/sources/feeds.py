@@ -8,13 +8,19 @@ the declared kind; extra fields are ignored, and of a repeated name the last val
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagewheel.functions import json_values
-from wagewheel.operators.grouping import summarize
+from wagewheel.operators.grouping import stack, summarize
 from wagewheel.schema import DELIVERY_FIELDS, LISTING_FIELDS, MONEY, TEXT, TIME
-from wagewheel.sources.files import count_files
+from wagewheel.session import ship_package
+from wagewheel.sources.files import estimated_bytes
+from wagewheel.sources.hard_pages import split_page
 
 FEEDS = {"restaurants": LISTING_FIELDS, "couriers": LISTING_FIELDS, "deliveries": DELIVERY_FIELDS}
+# Feeds that send a whole snapshot as one response, whose records are spread over tasks.
+UNPAGED = ("restaurants",)
+BYTES_PER_READER = 16 << 20
 READERS = {
     TEXT: json_values.as_text,
     TIME: json_values.as_time,
@@ -47,36 +53,32 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_records(responses: DataFrame, *feeds: str) -> DataFrame:
-    """One row per ``record`` of the given feeds, with its ``fields`` if it is an object.
+    """One row per record of the given feeds, with its ``fields`` if it is an object.
 
-    A response without records keeps one row: a failed one with ``record_pos`` -1, its
-    ``failure`` and its ``failed_body``; an empty page with a null ``record_pos``.
+    A response without records keeps one row: a failed one with ``record_pos`` -1 and its
+    ``failure``; an empty page with a null ``record_pos``. What was sent is in the text ``raw``,
+    or else in the variant ``record``.
     """
     spark = responses.sparkSession
+    ship_package(spark)
     # Without this a repeated field name fails its whole page, and no parser option says it.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    responses = responses.where(f"feed IN ({', '.join(map(repr, feeds))})")
-    # Parsing costs far more than reading, so input from a few files is dealt out first.
     cores = spark.sparkContext.defaultParallelism
-    if count_files(responses) < cores:
-        responses = responses.repartition(cores, "response_id")
+    # Parsing costs far more than reading, so input too small to occupy all cores is dealt out.
+    is_small = estimated_bytes(responses) < cores * BYTES_PER_READER
 
-    origin = ("response_id", "feed", "run_ts")
-    failure = """CASE WHEN http_status IS NULL THEN 'no_answer'
-        WHEN http_status != 200 THEN 'http_error' WHEN records IS NULL THEN 'not_array' END"""
-    return (
-        responses.selectExpr(
-            "*", f"IF(http_status = 200, {json_values.parse_sealed('body')}, NULL) AS parsed"
-        )
-        .selectExpr("*", f"{json_values.sealed_array('parsed', 'body')} AS records")
-        .selectExpr("*", f"{failure} AS failure", "IF(records IS NULL, body, NULL) AS failed_body")
-        .selectExpr(*origin, "failure", "failed_body", "posexplode_outer(records) AS (at, record)")
-        .selectExpr(
-            "* EXCEPT (at)",
-            "IF(failure IS NULL, at, -1) AS record_pos",
-            f"{json_values.object_fields('record')} AS fields",
-        )
-    )
+    def records_of(some_feeds: list[str]) -> DataFrame:
+        pages = responses.where(F.col("feed").isin(some_feeds))
+        return _records(pages.repartition(cores, "response_id") if is_small else pages)
+
+    parts = []
+    if paged := [feed for feed in feeds if feed not in UNPAGED]:
+        parts.append(records_of(paged))
+    if unpaged := [feed for feed in feeds if feed in UNPAGED]:
+        parts.append(records_of(unpaged).hint("rebalance", "response_id", "record_pos"))
+    flattened = f"map_from_arrays(names, {json_values.parse_list('flat')})"
+    fields = f"IF(names IS NULL, {json_values.object_fields('record')}, {flattened}) AS fields"
+    return stack(*parts).selectExpr("* EXCEPT (names, flat)", fields)
 
 
 def decode(responses: DataFrame, *feeds: str) -> DataFrame:
@@ -94,8 +96,8 @@ def decode(responses: DataFrame, *feeds: str) -> DataFrame:
         WHEN fields[field] IS NULL THEN 'missing_field'
         WHEN is_variant_null(fields[field]) THEN 'null_field'
         ELSE 'bad_value' END"""
-    content = """CASE WHEN failure IS NOT NULL THEN failed_body
-        WHEN reason IS NOT NULL THEN coalesce(to_json(record), 'null') END"""
+    content = """CASE WHEN failure IS NOT NULL THEN raw
+        WHEN reason IS NOT NULL THEN coalesce(raw, to_json(record), 'null') END"""
     sent = {name: f"fields['{name}']" for name in kinds}
     texts = (f"CAST({value} AS string) AS text_{name}" for name, value in sent.items())
     quotes = (f"{json_values.is_quoted(value)} AS quoted_{name}" for name, value in sent.items())
@@ -134,6 +136,38 @@ def run_health(decoded: DataFrame) -> DataFrame:
     return counted.selectExpr("*", f"{status} AS status")
 
 
+def _records(responses: DataFrame) -> DataFrame:
+    """Spark's parser splits the pages. Only those that it refuses or would blur go to Python."""
+    is_hard = f"records IS NULL OR body RLIKE r'{json_values.INEXACT_NUMBER}'"
+    failure = """CASE WHEN http_status IS NULL THEN 'no_answer'
+        WHEN http_status != 200 THEN 'http_error'
+        WHEN records IS NULL AND elements IS NULL THEN 'not_array' END"""
+    either = """arrays_zip(IF(elements IS NULL, records, array()), coalesce(elements, array()))"""
+    origin = ("response_id", "feed", "run_ts", "failure")
+    return (
+        responses.selectExpr(
+            "*", f"IF(http_status = 200, {json_values.parse_sealed('body')}, NULL) AS parsed"
+        )
+        .selectExpr("*", f"{json_values.sealed_array('parsed', 'body')} AS records")
+        .withColumn("elements", split_page(F.expr(f"IF({is_hard}, body, NULL)")))
+        .selectExpr("*", f"{failure} AS failure")
+        .selectExpr("*", "IF(failure IS NULL, NULL, body) AS failed_body")
+        .selectExpr(
+            *origin,
+            "failed_body",
+            f"posexplode_outer(IF(failure IS NULL, {either}, NULL)) AS (at, sent)",
+        )
+        .selectExpr(
+            *origin,
+            "IF(failure IS NULL, at, -1) AS record_pos",
+            "coalesce(failed_body, sent.`1`.content) AS raw",
+            "sent.`0` AS record",
+            "sent.`1`.names",
+            "sent.`1`.flat",
+        )
+    )
+
+
 def _typed(name: str, kind: str) -> str:
     value = READERS[kind](f"text_{name}", f"quoted_{name}")
     return f"IF(quoted_{name} IS NULL, 0, {value})" if name in ZERO_IF_ABSENT else value

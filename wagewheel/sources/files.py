@@ -11,6 +11,11 @@ def count_files(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark assumes for ``rows``; for a table, that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 class Folder:
     """A folder. The methods take paths below it."""
 
