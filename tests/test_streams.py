@@ -1,6 +1,7 @@
 """Streams that are stopped, replayed and fed out of order."""
 
 import random
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -35,6 +36,14 @@ STREAMS = {
     activity.hourly_writer: (STG_DELIVERIES, activity.HOURLY_ACTIVITY, sql.HOURLY_ACTIVITY),
     activity.shift_writer: (STG_DELIVERIES, activity.COURIER_SHIFTS, sql.SHIFTS),
 }
+REPLAYS = (
+    ingest.stream_responses_to_staging,
+    ingest.stream_courier_dimension,
+    ingest.stream_drop_resent,
+    ledger.stream_courier_ledger,
+    activity.stream_hourly_activity,
+    activity.stream_courier_shifts,
+)
 
 
 class Feed:
@@ -149,6 +158,30 @@ def test_repeated_replay_adds_nothing(spark, odd, root):
     assert tuples_of(ingest.stream_responses_to_staging(spark, odd, root)) == first
 
 
+@pytest.mark.parametrize(("writer", "job"), zip(STREAMS, REPLAYS))
+def test_replay_resumed_as_its_source_grows_equals_a_fresh_one(
+    spark, odd, tmp_path, root, writer, job
+):
+    table, _, statement = STREAMS[writer]
+    source = tmp_path / "source"
+    shutil.copytree(odd, source, ignore=shutil.ignore_patterns(f"{table.name}.parquet"))
+    (growing := source / f"{table.name}.parquet").mkdir()
+    for files in ([0], [1], [2, 3]):
+        for number in files:
+            write_rows(growing / f"{number}.parquet", table, read_rows(odd, table.name)[number::4])
+        final = job(spark, str(source), root, batches=2)
+    expected = sql.FIRST_LISTED_COURIERS if statement is ALL_COURIERS else statement
+    assert_same_rows(rows_of(final.drop("id")), run_sql(odd, expected))
+
+
+def test_replay_of_a_rewritten_file_takes_only_its_new_rows(spark, tables, root):
+    source = tables()
+    for rows in ([], [delivery(1)], [delivery(2), delivery(1), delivery(1)]):
+        write_rows(f"{source}/stg_deliveries.parquet", STG_DELIVERIES, rows)
+        hours = activity.stream_hourly_activity(spark, source, root, batches=1)
+    assert tuples_of(hours, "row_count", "delivery_count") == [(3, 2)]
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_replay_gives_the_whole_table_in_several_batches(spark, odd, tmp_path, warehouse, files):
     staged = spark.read.parquet(f"{odd}/stg_deliveries.parquet")

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wagewheel.operators.grouping import summarize
 from wagewheel.schema import Table
 from wagewheel.sources.files import count_files
+from wagewheel.sources.publications import WarehouseBusy, unique_name
 from wagewheel.sources.warehouse import Run, Warehouse, open_tables
 
 REPLAY_BATCHES = 3
+TAKEN = "_taken.json"
+FILE = """concat_ws(' ', _metadata.file_path, _metadata.file_size,
+    unix_micros(_metadata.file_modification_time))"""
 
 
 def landed_files(spark: SparkSession, table: Table, folder: str, files_per_batch: int) -> DataFrame:
@@ -25,23 +32,34 @@ def landed_files(spark: SparkSession, table: Table, folder: str, files_per_batch
 def replay(
     source: str, table: Table, warehouse: Warehouse, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A stored table, whole and unchanged, as a stream of about ``batches`` batches.
+    """A stored table as a stream, in which the rows added since the last call make ``batches``.
 
-    A folder with enough files is streamed where it lies. Anything else is cut into files once,
-    which ``warehouse`` keeps, so that a replay that stopped finds the same files again.
+    Each call lands the source's new files in a numbered folder of ``warehouse``, together with a
+    list of the files taken so far, so a replay that stopped finds the same files again. If a file
+    that was taken has since been rewritten, the new rows are found by comparing with the landed.
     """
-    spark, name = warehouse.spark, f"replay_of_{table.name}"
-    tables = open_tables(spark, source)
+    spark, tables = warehouse.spark, open_tables(warehouse.spark, source)
     rows = tables.read(table)
-    folder, *more = tables.addresses([table])[table.name] or [None]
-    if more or count_files(rows) < max(batches, 2):
-        with warehouse.run(name, wait=True) as run:
-            if name not in run.state.exports:
-                size = math.ceil(rows.count() / batches)
-                run.export(name, rows.write.format("parquet").option("maxRecordsPerFile", size))
-        folder = run.export_path(name)
-        rows = run.read_folders(table.schema, [folder])
-    return landed_files(spark, table, folder, math.ceil(count_files(rows) / batches))
+    sizes = dict(summarize(rows, [FILE], "count(*)").collect()) if tables.folders(table) else {}
+    with warehouse.run(f"land {table.name}", wait=True) as run:
+        folder, landing = run.folder, f"streams/{run.state.generation}/landed_{table.name}"
+        calls = [name for name in folder.names(landing) if name.isdigit()]
+        taken = set(json.loads(folder.read(f"{landing}/{calls[-1]}/{TAKEN}")) if calls else ())
+        landed = folder.url(f"{landing}/[0-9]*")
+        if taken != sizes.keys() or not calls:
+            if taken - sizes.keys():
+                rows = rows.exceptAll(run.read_folders(table.schema, [landed]))
+            elif taken:
+                rows = rows.where(~F.expr(FILE).isin(taken))
+            per_batch = math.ceil(sum(sizes[name] for name in sizes.keys() - taken) / batches)
+            draft = f"{landing}/draft-{unique_name()}"
+            rows.write.option("maxRecordsPerFile", per_batch).parquet(folder.url(draft))
+            folder.write(f"{draft}/{TAKEN}", json.dumps(sorted(sizes)))
+            calls.append(f"{len(calls):08d}")
+            if not folder.rename(draft, f"{landing}/{calls[-1]}"):
+                raise WarehouseBusy(f"another replay has landed files in {folder.url(landing)}")
+    newest = run.read_folders(table.schema, [f"{landing}/{calls[-1]}"])
+    return landed_files(spark, table, landed, math.ceil(count_files(newest) / batches))
 
 
 def into_warehouse(
