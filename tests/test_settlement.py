@@ -1,6 +1,7 @@
 """Whole runs: against settlement by hand, repeated, stopped midway, and strict."""
 
 import json
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -25,7 +26,7 @@ from wagewheel.plans.facts import fct_sales_load
 from wagewheel.plans.ledger import by_source_id
 from wagewheel.plans.repair import detail_layer_dedup
 from wagewheel.plans.settlement import RunStopped, run_settlement, stop_at
-from wagewheel.plans.sql import GROWTH_IN_DAILY_RUN, WATERMARK
+from wagewheel.plans.sql import FEED_REJECTS, GROWTH_IN_DAILY_RUN, WATERMARK
 from wagewheel.plans.staging import FEED_QUARANTINE
 from wagewheel.policy import DEFAULT_POLICY
 from wagewheel.schema import (
@@ -135,7 +136,10 @@ def test_report_accounts_for_every_row_added_or_set_aside(spark, odd, root):
         assert written[table.name] == counts["rows_after"] - counts["rows_before"]
 
     logged = sum(load.rejected_count for load in Warehouse(spark, root).load_log().collect())
-    assert sum(row.row_count for row in report if row.outcome != "written") == logged > 0
+    rejected = {row[:2]: row.row_count for row in report if row.outcome != "written"}
+    unread = Counter((f"stg_{row['feed']}", row["reason"]) for row in run_sql(odd, FEED_REJECTS))
+    assert unread and unread.items() <= rejected.items()
+    assert sum(rejected.values()) - unread.total() == logged > 0
     assert [{"at": report[0].watermark}] == run_sql(odd, f"SELECT {WATERMARK} AS at")
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import NOON, delivery, tuples_of
+from tests.support import NOON, delivery, tuples_of, write_tables
 from wagewheel.plans import upkeep
 from wagewheel.schema import DM_COURIER, STG_COURIERS, STG_DELIVERIES, WAREHOUSE_TABLES
 from wagewheel.sources import publications
@@ -92,7 +92,28 @@ def test_id_of_a_removed_row_is_never_given_again(spark, tables):
     source = tables(dm_courier=[(1, "a", "A"), (9, "b", "B")])
     with output_warehouse(spark, copy_of=source).run("remove") as run:
         run.replace(DM_COURIER, run.read(DM_COURIER).where("id = 1"))
-        assert spark.range(1, numPartitions=1).select(run.new_ids(DM_COURIER)).first()[0] == 10
+        assert run.numbered(DM_COURIER, courier(spark, "c")).first().id == 10
+
+
+def test_ids_grow_with_the_rows_and_not_with_the_tasks(spark, warehouse):
+    rows = spark.range(500, numPartitions=20).where("id % 50 < 20").toDF("object_id")
+    with warehouse.run("number") as run:
+        ids = [row.id for row in run.numbered(DM_COURIER, rows).collect()]
+    assert sorted(ids) == list(range(1, 201))
+
+
+def test_many_tasks_write_one_file_per_small_month(spark, sample, warehouse):
+    with warehouse.run("write") as run:
+        staged = open_tables(spark, sample).read(STG_DELIVERIES).repartition(16)
+        load = run.append(STG_DELIVERIES, staged)
+    assert len(load.read().inputFiles()) == len(load.parts) > 1
+
+
+def test_lasting_warehouse_reads_the_same_after_its_source_is_replaced(spark, tables, root):
+    source = tables(dm_courier=[(1, "a", "A"), (2, "b", "B")])
+    warehouse = output_warehouse(spark, root, copy_of=source)
+    write_tables(source, dm_courier=[(2, "c", "C")])
+    assert tuples_of(warehouse.published().read(DM_COURIER)) == [(1, "a", "A"), (2, "b", "B")]
 
 
 def test_increment_survives_compaction_but_not_a_rewrite_or_new_settings(spark, warehouse):

@@ -31,6 +31,7 @@ FACT_MEASURES = ("count", "total_sum", "rate", "tip_sum")
 # Band bounds have two decimals and one digit before them, so in hundredths they lie strictly
 # between these two steps, which stand for all lower and all higher ratings.
 LOWEST_STEP, HIGHEST_STEP = -1000, 1000
+UNRATED_STEP = HIGHEST_STEP + 1
 
 
 def courier_month_tiers(
@@ -103,7 +104,7 @@ def ledger_per_order_floor(
         )
         months = with_courier_names(tables, totals.join(earned, list(COURIER_MONTH)))
         priced = price_months(months, policy, pay="earned")
-        numbered = priced.withColumn("id", run.new_ids(PER_ORDER_LEDGER))
+        numbered = run.numbered(PER_ORDER_LEDGER, priced)
         return run.replace(PER_ORDER_LEDGER, numbered).read().drop("id")
 
 
@@ -113,27 +114,30 @@ def price_list(tiers: DataFrame) -> DataFrame:
     Spelling the bands out turns the search for a rating's band into a join on equal keys. Of
     overlapping bands the lowest ``tier_id`` wins.
     """
-    covers = """coalesce(step >= rate_from * 100, true) AND coalesce(step < rate_to * 100, true)"""
+    covers = f"""step != {UNRATED_STEP}
+        AND coalesce(step >= rate_from * 100, true) AND coalesce(step < rate_to * 100, true)"""
     steps = tiers.dropna(subset=["tariff", "pay_share", "min_pay"]).selectExpr(
-        "*", f"explode(sequence({LOWEST_STEP}, {HIGHEST_STEP})) AS step"
+        "*", f"explode(sequence({LOWEST_STEP}, {UNRATED_STEP})) AS step"
     )
     band = f"min(struct(tier_id, pay_share, min_pay)) FILTER (WHERE {covers}) AS band"
     return summarize(steps, ["tariff", "step"], band).select("tariff", "step", "band.*")
 
 
 def payout_by_tariff(spark: SparkSession, source: str, tiers_in: str | None = None) -> DataFrame:
-    """Every rated courier-month priced under each tariff of ``payout_tiers``.
+    """Every courier-month priced under each tariff of ``payout_tiers``.
 
     The minimum is applied once a month in one column and to each order in the other. Where a
-    tariff has no band for the rating, the row stays with null amounts. ``tiers_in`` names the
-    folder of the tier table if that isn't ``source``.
+    tariff has no band for the rating, or the month has no rating, the row stays with null amounts.
+    ``tiers_in`` names the folder of the tier table if that isn't ``source``.
     """
     tables = open_tables(spark, source)
     prices = price_list(open_tables(spark, tiers_in or source).read(PAYOUT_TIERS))
     facts = checkpoint(monthly_facts(tables).selectExpr(*COURIER_MONTH, *FACT_MEASURES))
     hundredths = "floor(CAST(rate_sum AS decimal(20,0)) * 100 / rated_count)"
-    step = f"CAST(greatest({LOWEST_STEP}, least({HIGHEST_STEP}, {hundredths})) AS int) AS step"
-    months = total_facts(facts).where("rated_count > 0").selectExpr(*COURIER_MONTH, step)
+    step = f"CAST(greatest({LOWEST_STEP}, least({HIGHEST_STEP}, {hundredths})) AS int)"
+    months = total_facts(facts).selectExpr(
+        *COURIER_MONTH, f"IF(rated_count > 0, {step}, {UNRATED_STEP}) AS step"
+    )
     terms = lookup(months, prices, "step", how="inner")
     return summarize(
         lookup(facts, terms, *COURIER_MONTH, how="inner"),
@@ -173,12 +177,16 @@ def payout_accrual_by_day(
 def courier_tier_transitions(
     spark: SparkSession, source: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """How many couriers went from each tier to each other, month on month; tier 0 is no work."""
+    """How many couriers went from each tier to each other, month on month.
+
+    Tier 0 is no work. A month of work without any rating has a null tier.
+    """
     totals = total_facts(monthly_facts(open_tables(spark, source)))
+    unrated = len(policy.tariff.tiers) + 1
     tiers = totals.selectExpr(
         "courier_id",
         f"{month_number('settlement_year', 'settlement_month')} AS worked",
-        f"coalesce({policy.tariff.tier()}, 0) AS tier",
+        f"coalesce({policy.tariff.tier()}, {unrated}) AS tier",
     ).where("worked IS NOT NULL")
     ends = tiers.selectExpr(
         "courier_id", "stack(2, worked, 0, tier, worked + 1, tier, 0) AS (period, before, after)"
@@ -193,6 +201,7 @@ def courier_tier_transitions(
         .selectExpr(
             "CAST(floor(period / 12) AS int) AS settlement_year",
             "CAST(pmod(period, 12) + 1 AS int) AS settlement_month",
-            *("from_tier", "to_tier", "courier_count"),
+            *(f"nullif({tier}, {unrated}) AS {tier}" for tier in ("from_tier", "to_tier")),
+            "courier_count",
         )
     )

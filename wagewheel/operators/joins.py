@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagewheel.session import checkpoint_measured
+from wagewheel.sources.files import estimated_bytes
 
 BROADCAST_BYTES = 64 << 20
 BYTES_PER_ENTRY = 48
@@ -30,11 +31,36 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return joined.drop(*renamed.values())
 
 
-def absent_from(unique_rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows, one per key, whose key isn't in ``stored``, where it may be repeated."""
+def absent_from(
+    unique_rows: DataFrame, stored: DataFrame, key: str, few: bool = False
+) -> DataFrame:
+    """The rows, one per key, whose key isn't in ``stored``, where it may be repeated.
+
+    Say that the rows are ``few`` beside the stored ones to have those scanned but not shuffled.
+    """
+    stored = narrowed(stored, unique_rows, key) if few else stored
     return unique_rows.join(stored.select(key).distinct(), key, "left_anti")
 
 
+def narrowed(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """As much of ``table`` as a join with a few ``rows`` needs: every row with one of their keys.
+
+    A table that Spark would broadcast anyway isn't worth the extra job, and stays whole.
+    """
+    return table if _is_small(table) else KeySet(rows, *keys).pick(table)
+
+
+def matching(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """Exactly those rows of ``table`` that share their keys with one of a few ``rows``."""
+    if _is_small(table):
+        return lookup(table, rows.select(*keys), *keys, how="left_semi")
+    return KeySet(rows, *keys).pick(table)
+
+
+def _is_small(table: DataFrame) -> bool:
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 class KeySet:
     """The distinct keys of some rows, saved and measured, to search large tables with.
 

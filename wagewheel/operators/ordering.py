@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 from wagewheel.operators.grouping import summarize
 from wagewheel.operators.joins import lookup
-from wagewheel.session import checkpoint
+from wagewheel.session import checkpoint_measured
 
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
 PLACE_BITS = 33
@@ -17,11 +17,20 @@ PLACE_BITS = 33
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Number all rows 1, 2, 3, ... by ``order``, which must tell every two rows apart.
 
-    The rows are cut into ranges and each range is numbered by itself; only the ranges' sizes are
-    collected. The checkpoint pins the ranges, whose bounds Spark samples anew on every run.
+    The rows are cut into ranges, and each range is sorted and numbered by itself.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = checkpoint(ranged.selectExpr("*", "monotonically_increasing_id() AS _place"))
+    return count_off(rows.repartitionByRange(*order).sortWithinPartitions(*order), name)
+
+
+def count_off(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows 1, 2, 3, ... as they lie; only the partitions' sizes are collected.
+
+    The checkpoint pins the rows in their places, so a retried task gives the same numbers.
+    """
+    places = rows.selectExpr("*", "monotonically_increasing_id() AS _place")
+    placed, found = checkpoint_measured(places, "max(_place) AS last")
+    if not (found["last"] or 0) >> PLACE_BITS:
+        return placed.selectExpr("* EXCEPT (_place)", f"_place + 1 AS {name}")
     own_range = f"CAST(shiftright(_place, {PLACE_BITS}) AS int)"
     sizes = dict(summarize(placed, [own_range], "count(*)").collect())
     starts = [1]

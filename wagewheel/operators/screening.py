@@ -21,6 +21,16 @@ EXACT_JSON = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS', 'ignoreNul
 class ConstraintViolation(ValueError):
     """Rows break a rule in a job that was told to stop rather than set them aside."""
 
+    offenders: Mapping[str, int] = {}
+
+    @classmethod
+    def of(cls, table_name: str, offenders: Mapping[str, int]) -> ConstraintViolation:
+        """A load was stopped by these numbers of rows, each under the first rule it breaks."""
+        rules = ", ".join(f"{rule} ({count})" for rule, count in sorted(offenders.items()))
+        violation = cls(f"rows for {table_name} break rules: {rules}")
+        violation.offenders = dict(offenders)
+        return violation
+
 
 def not_null(*columns: str) -> dict[str, str]:
     return {f"null_{column}": f"{column} IS NULL" for column in columns}

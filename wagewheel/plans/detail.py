@@ -6,18 +6,27 @@ backlog: the current deliveries of the orders that earlier loads had to quaranti
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from wagewheel.functions.times import time_literal
+from wagewheel.functions.times import month_label, time_literal
 from wagewheel.operators.deliveries import current_deliveries
 from wagewheel.operators.grouping import stack
-from wagewheel.operators.joins import lookup
+from wagewheel.operators.joins import KeySet, lookup, narrowed
 from wagewheel.plans import dimensions, facts
 from wagewheel.policy import Policy
-from wagewheel.schema import DM_ORDERS, FCT_SALES, STG_DELIVERIES, Table
-from wagewheel.session import checkpoint, save, side_by_side
+from wagewheel.schema import (
+    DM_ORDERS,
+    DM_TIMESTAMPS,
+    FCT_SALES,
+    STG_COURIERS,
+    STG_DELIVERIES,
+    STG_RESTAURANTS,
+    Table,
+)
+from wagewheel.session import checkpoint, side_by_side
 from wagewheel.sources.warehouse import Increment, Load, Run
 
 READER = "detail layer"
@@ -39,45 +48,66 @@ class DetailLoad:
     def staged(self) -> Increment:
         return Increment(self.run, STG_DELIVERIES, READER, self.policy)
 
+    @cached_property
+    def few(self) -> bool:
+        return not self.staged.is_whole
+
+    @cached_property
+    def reach(self) -> Row:
+        """``since`` when the new rows were delivered, and the order ``months`` in play."""
+        rows = stack(self.staged.rows, self.run.read(BACKLOG).select("order_ts"))
+        months = f"collect_set({month_label('order_ts')}) AS months"
+        return rows.selectExpr("min(delivery_ts) AS since", months).first()
+
     @cached_property
     def current(self) -> DataFrame:
-        """Current rows, among them those of all new deliveries and of all orders without a fact.
+        """The current rows of all deliveries with new rows, and of all orders without a fact.
 
         The delivery time decides first which row is current, so no row delivered before the
-        earliest new one can outrank a new one, and those rows are skipped.
+        earliest new one can outrank a new one. Later ones are scanned for the new rows' ids.
         """
-        rows = self.run.read(STG_DELIVERIES)
-        if not self.staged.is_whole:
-            since = self.staged.rows.selectExpr("min(delivery_ts)").first()[0]
-            recent = rows.where(f"delivery_ts >= {time_literal(since)}" if since else "false")
-            rows = stack(recent, self.run.read(BACKLOG))
+        rows = self.run.read(BACKLOG if self.few else STG_DELIVERIES)
+        if self.few and self.reach.since:
+            recent = f"delivery_ts >= {time_literal(self.reach.since)}"
+            rivals = self.run.read(STG_DELIVERIES).where(recent)
+            rows = stack(rows, KeySet(self.staged.rows, "delivery_id").pick(rivals))
         return checkpoint(current_deliveries(rows))
 
     def load_dimensions(self) -> None:
         """Add couriers, restaurants and order times, and meanwhile find the current rows."""
-        side_by_side(
-            self.run.spark,
-            partial(dimensions.load_timestamps, self.run, self.staged.rows, self.policy),
-            partial(dimensions.load_couriers, self.run),
-            partial(dimensions.load_restaurants, self.run),
+        run, months = self.run, self.reach.months if self.few else None
+        steps = [
+            partial(self._load_listing, STG_COURIERS, dimensions.load_couriers),
+            partial(self._load_listing, STG_RESTAURANTS, dimensions.load_restaurants),
             lambda: self.current,
-        )
+        ]
+        if not self.staged.is_empty:
+            new = self.staged.rows
+            steps.append(partial(dimensions.load_timestamps, run, new, self.policy, months))
+        side_by_side(run.spark, *steps)
 
     def load_facts(self) -> None:
         """Add deliveries, orders and their facts, and renew the backlog."""
-        times = dimensions.time_ids(self.run)
-        if not self.staged.is_whole:
-            needed = self.current.selectExpr("order_ts AS ts").distinct()
-            times = save(times.join(needed, "ts", "left_semi"))
+        run, times = self.run, dimensions.time_ids(self.run)
+        if self.few:
+            needed = self.current.selectExpr("order_ts AS ts")
+            stored = narrowed(run.read(DM_TIMESTAMPS, self.reach.months), needed, "ts")
+            times = dimensions.lowest_ids(stored, "ts", "timestamp_id")
         side_by_side(
-            self.run.spark,
+            run.spark,
             partial(self._load_orders_and_facts, times),
-            partial(dimensions.load_deliveries, self.run, self.current, times, self.policy),
+            partial(dimensions.load_deliveries, run, self.current, times, self.policy, self.few),
         )
         self.staged.acknowledge()
 
+    def _load_listing(self, snapshot: Table, load: Callable[[Run], Load]) -> None:
+        listed = Increment(self.run, snapshot, READER, self.policy)
+        if not listed.is_empty:
+            load(self.run)
+            listed.acknowledge()
+
     def _load_orders_and_facts(self, times: DataFrame) -> None:
-        orders = dimensions.load_orders(self.run, self.current, times, self.policy)
+        orders = dimensions.load_orders(self.run, self.current, times, self.policy, self.few)
         sales = self._load_pending_facts()
         unsettled = self.run.rejected(orders.quarantine, "order_id string").union(
             self.run.rejected(sales.quarantine, "source_order_id string")

@@ -3,10 +3,14 @@
 Each load reduces staging to one row per business key before it looks at the target, and resolves
 a key that is stored more than once to its lowest id. Repeated rows therefore multiply nothing,
 and a rerun adds nothing. Stored rows never change: a renamed courier keeps the first name.
+
+A ``strict`` job raises ``ConstraintViolation``, and publishes nothing, if a row for its own table
+breaks a rule. With ``few``, a load takes its rows for a small addition to a large dimension.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagewheel.functions.times import time_of_day
 from wagewheel.operators.deliveries import attributed_orders, current_deliveries
 from wagewheel.operators.grouping import summarize
-from wagewheel.operators.joins import absent_from, lookup
+from wagewheel.operators.joins import absent_from, lookup, narrowed
 from wagewheel.operators.screening import Rules, not_null, screen
 from wagewheel.policy import DEFAULT_POLICY, Policy
 from wagewheel.schema import (
@@ -35,7 +39,7 @@ from wagewheel.sources.warehouse import Load, Run, Tables, output_warehouse
 def insert(run: Run, table: Table, rows: DataFrame, rules: Rules | None = None) -> Load:
     """Number and append the rows that pass ``rules`` and lack no value; quarantine the others."""
     screened = screen(rows, {**(rules or {}), **not_null(*table.required)})
-    return run.append(table, screened.withColumn("id", run.new_ids(table)))
+    return run.append(table, run.numbered(table, screened))
 
 
 def listed_names(snapshot: DataFrame, id_column: str, name_column: str) -> DataFrame:
@@ -43,9 +47,9 @@ def listed_names(snapshot: DataFrame, id_column: str, name_column: str) -> DataF
     return summarize(snapshot, [f"_id AS {id_column}"], f"min(name) AS {name_column}")
 
 
-def lowest_ids(tables: Tables, dimension: Table, id_column: str) -> DataFrame:
-    """Each business key of a dimension with the surrogate key that stands for it."""
-    return summarize(tables.read(dimension), dimension.key, f"min(id) AS {id_column}")
+def lowest_ids(rows: DataFrame, key: str, id_column: str) -> DataFrame:
+    """Each business key among a dimension's rows with the surrogate key that stands for it."""
+    return summarize(rows, [key], f"min(id) AS {id_column}")
 
 
 def load_couriers(run: Run) -> Load:
@@ -56,10 +60,16 @@ def load_restaurants(run: Run) -> Load:
     return _load_listing(run, STG_RESTAURANTS, DM_RESTAURANTS)
 
 
-def load_timestamps(run: Run, staged: DataFrame, policy: Policy = DEFAULT_POLICY) -> Load:
-    """Add the order times, not the delivery times, of all the staged rows given."""
+def load_timestamps(
+    run: Run, staged: DataFrame, policy: Policy, months: Collection[str] | None = None
+) -> Load:
+    """Add the order times, not the delivery times, of all the staged rows given.
+
+    A small addition names the ``months`` of these times, and no others are searched.
+    """
     times = staged.selectExpr("order_ts AS ts").distinct()
-    rows = absent_from(times, run.read(DM_TIMESTAMPS), "ts").selectExpr(
+    stored = run.read(DM_TIMESTAMPS, months)
+    rows = absent_from(times, stored, "ts", few=months is not None).selectExpr(
         "ts",
         "year(ts) AS year",
         "month(ts) AS month",
@@ -73,18 +83,22 @@ def load_timestamps(run: Run, staged: DataFrame, policy: Policy = DEFAULT_POLICY
 
 def time_ids(tables: Tables) -> DataFrame:
     """Each stored order time ``ts`` with its ``timestamp_id``. Load the time dimension first."""
-    return lowest_ids(tables, DM_TIMESTAMPS, "timestamp_id")
+    return lowest_ids(tables.read(DM_TIMESTAMPS), "ts", "timestamp_id")
 
 
-def load_deliveries(run: Run, current: DataFrame, times: DataFrame, policy: Policy) -> Load:
+def load_deliveries(
+    run: Run, current: DataFrame, times: DataFrame, policy: Policy, few: bool = False
+) -> Load:
     """Add deliveries with their address, looking their order time up in ``times``."""
     deliveries = current.selectExpr("delivery_id", "address", "order_ts AS ts")
-    new = absent_from(deliveries, run.read(DM_DELIVERY), "delivery_id")
+    new = absent_from(deliveries, run.read(DM_DELIVERY), "delivery_id", few)
     rows = lookup(new, times, "ts")
     return insert(run, DM_DELIVERY, rows, _time_rules(policy))
 
 
-def load_orders(run: Run, current: DataFrame, times: DataFrame, policy: Policy) -> Load:
+def load_orders(
+    run: Run, current: DataFrame, times: DataFrame, policy: Policy, few: bool = False
+) -> Load:
     """Add orders under the courier and time of their earliest delivery.
 
     The courier and time dimensions must be loaded first. An order that finds no courier is
@@ -93,54 +107,73 @@ def load_orders(run: Run, current: DataFrame, times: DataFrame, policy: Policy)
     orders = attributed_orders(current).selectExpr(
         "order_id", "courier_id AS object_id", "order_ts AS ts"
     )
-    rows = absent_from(orders, run.read(DM_ORDERS), "order_id")
-    rows = lookup(rows, lowest_ids(run, DM_COURIER, "courier_id"), "object_id")
+    rows = absent_from(orders, run.read(DM_ORDERS), "order_id", few)
+    couriers = narrowed(run.read(DM_COURIER), orders, "object_id") if few else run.read(DM_COURIER)
+    rows = lookup(rows, lowest_ids(couriers, "object_id", "courier_id"), "object_id")
     rows = lookup(rows, times, "ts")
     rules = {"unknown_courier": "courier_id IS NULL", **_time_rules(policy)}
     return insert(run, DM_ORDERS, rows, rules)
 
 
-def dm_courier_load(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def dm_courier_load(
+    spark: SparkSession, source: str, root: str | None = None, strict: bool = False
+) -> DataFrame:
     """Insert the staged couriers that the dimension lacks and return the added rows."""
-    with output_warehouse(spark, root, copy_of=source).run("load couriers") as run:
+    with output_warehouse(spark, root, copy_of=source).run("load couriers", strict) as run:
         return load_couriers(run).read()
 
 
-def dm_restaurants_load(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def dm_restaurants_load(
+    spark: SparkSession, source: str, root: str | None = None, strict: bool = False
+) -> DataFrame:
     """Insert the staged restaurants that the dimension lacks and return the added rows."""
-    with output_warehouse(spark, root, copy_of=source).run("load restaurants") as run:
+    with output_warehouse(spark, root, copy_of=source).run("load restaurants", strict) as run:
         return load_restaurants(run).read()
 
 
 def dm_timestamps_load(
-    spark: SparkSession, source: str, root: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    strict: bool = False,
 ) -> DataFrame:
     """Insert each new order time, split into calendar parts, and return the added rows."""
-    with output_warehouse(spark, root, copy_of=source).run("load order times") as run:
+    with output_warehouse(spark, root, copy_of=source).run("load order times", strict) as run:
         return load_timestamps(run, run.read(STG_DELIVERIES), policy).read()
 
 
 def dm_delivery_load(
-    spark: SparkSession, source: str, root: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    strict: bool = False,
 ) -> DataFrame:
     """Insert new order times and deliveries; return the added deliveries with their order time."""
-    with output_warehouse(spark, root, copy_of=source).run("load deliveries") as run:
+    with output_warehouse(spark, root, copy_of=source).run("load deliveries", strict) as run:
         staged = run.read(STG_DELIVERIES)
-        load_timestamps(run, staged, policy)
+        with run.gathering_offences():
+            load_timestamps(run, staged, policy)
         current = current_deliveries(staged, "order_ts", "address")
         added = load_deliveries(run, current, time_ids(run), policy)
         return _showing_key(added.read(), "timestamp_id", run, DM_TIMESTAMPS)
 
 
 def dm_orders_load(
-    spark: SparkSession, source: str, root: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    strict: bool = False,
 ) -> DataFrame:
     """Insert new couriers, order times and orders; return the added orders with both."""
-    with output_warehouse(spark, root, copy_of=source).run("load orders") as run:
+    with output_warehouse(spark, root, copy_of=source).run("load orders", strict) as run:
         staged = run.read(STG_DELIVERIES)
-        side_by_side(
-            spark, partial(load_couriers, run), partial(load_timestamps, run, staged, policy)
-        )
+        with run.gathering_offences():
+            side_by_side(
+                spark, partial(load_couriers, run), partial(load_timestamps, run, staged, policy)
+            )
         current = current_deliveries(staged, "order_id", "order_ts", "courier_id")
         added = load_orders(run, current, time_ids(run), policy).read()
         added = _showing_key(added, "courier_id", run, DM_COURIER)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagewheel.operators.deliveries import ORDER_MEASURES, current_deliveries
 from wagewheel.operators.grouping import summarize
-from wagewheel.operators.joins import lookup
-from wagewheel.operators.screening import fits, not_negative, screen
+from wagewheel.operators.joins import lookup, narrowed
+from wagewheel.operators.screening import fits, not_negative, not_null, screen
 from wagewheel.plans.dimensions import insert
 from wagewheel.schema import DM_ORDERS, DM_TIMESTAMPS, FCT_SALES, STG_DELIVERIES, Table
 from wagewheel.sources.warehouse import Load, Run, Tables, output_warehouse
@@ -32,13 +32,13 @@ def order_measures(current: DataFrame) -> DataFrame:
     return summarize(current, ["order_id AS source_order_id"], *ORDER_MEASURES)
 
 
-def linked_facts(tables: Tables, facts: DataFrame | None = None, how: str = "left") -> DataFrame:
-    """The given facts, or all, with their order's courier and time.
+def linked_facts(tables: Tables, few: DataFrame | None = None, how: str = "left") -> DataFrame:
+    """All facts, or the given ``few``, with their order's courier and time.
 
     The courier is the order's; the fact's own copy of that key isn't trusted. A link that finds
     no row leaves nulls, or drops the fact if ``how`` is ``inner``.
     """
-    facts = tables.read(FCT_SALES) if facts is None else facts
+    facts = tables.read(FCT_SALES) if few is None else few
     orders = tables.read(DM_ORDERS).selectExpr(
         "id AS order_id", "order_id AS source_order_id", "courier_id", "timestamp_id"
     )
@@ -50,6 +50,9 @@ def linked_facts(tables: Tables, facts: DataFrame | None = None, how: str = "lef
         "day",
         "date AS order_date",
     )
+    if few is not None:
+        orders = narrowed(orders, few, "order_id")
+        times = narrowed(times, lookup(orders, few, "order_id", how="left_semi"), "timestamp_id")
     facts = facts.selectExpr("id AS fact_id", "order_id", "count", *MEASURES)
     return lookup(lookup(facts, orders, "order_id", how=how), times, "timestamp_id", how=how)
 
@@ -79,9 +82,14 @@ def pending_orders(tables: Tables) -> DataFrame:
 
 
 def load_facts(run: Run, pending: DataFrame, current: DataFrame) -> Load:
-    """Add a fact for each pending order. An unrated order is added too: its money still counts."""
+    """Add a fact for each pending order.
+
+    An unrated order is added too, since its money still counts. Only a strict run objects to it.
+    """
     rows = pending.join(order_measures(current), "source_order_id", "left")
     rules = {"no_deliveries": "total_sum IS NULL", **MEASURE_RULES}
+    if run.strict:
+        rules |= not_null("rate")
     return insert(run, FCT_SALES, rows.selectExpr("*", "1 AS count"), rules)
 
 
@@ -109,15 +117,19 @@ def restate_facts(run: Run, current: DataFrame) -> Load:
     return corrections
 
 
-def fct_sales_load(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def fct_sales_load(
+    spark: SparkSession, source: str, root: str | None = None, strict: bool = False
+) -> DataFrame:
     """Insert a fact for each order that has none and return the added facts."""
-    with output_warehouse(spark, root, copy_of=source).run("load facts") as run:
+    with output_warehouse(spark, root, copy_of=source).run("load facts", strict) as run:
         current = current_deliveries(run.read(STG_DELIVERIES))
         return load_facts(run, pending_orders(run), current).read()
 
 
-def fct_sales_restate(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def fct_sales_restate(
+    spark: SparkSession, source: str, root: str | None = None, strict: bool = False
+) -> DataFrame:
     """Correct facts whose orders were revised or inflated; return their old and new values."""
-    with output_warehouse(spark, root, copy_of=source).run("restate facts") as run:
+    with output_warehouse(spark, root, copy_of=source).run("restate facts", strict) as run:
         corrections = restate_facts(run, current_deliveries(run.read(STG_DELIVERIES)))
         return corrections.read().withColumnRenamed("fact_id", "id")

@@ -19,7 +19,7 @@ def surrogate_keys(tables: Tables, dimension: Table, rows: DataFrame) -> DataFra
     (key,) = dimension.key
     last_id = tables.read(dimension).selectExpr("coalesce(max(id), 0)").first()[0]
     keys = rows.select(key).distinct()
-    stored = lowest_ids(tables, dimension, "id")
+    stored = lowest_ids(tables.read(dimension), *dimension.key, "id")
     new = number_rows(keys.join(stored, key, "left_anti"), [key], "place")
     return stack(
         keys.join(stored, key).selectExpr(key, "id", "false AS is_new"),

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from wagewheel.functions.numbers import mean_in_hundredths
 from wagewheel.operators.grouping import add_up, summarize
-from wagewheel.operators.joins import lookup
-from wagewheel.operators.screening import REJECTION, fits, not_negative, not_null, screen
+from wagewheel.operators.joins import lookup, narrowed
+from wagewheel.operators.screening import REJECTION, Rules, fits, not_negative, not_null, screen
 from wagewheel.plans.facts import linked_facts
 from wagewheel.policy import DEFAULT_POLICY, Policy
 from wagewheel.schema import (
@@ -27,6 +27,7 @@ from wagewheel.schema import (
     LEDGER_MEASURES,
     MONTH,
     MONTH_TOTALS,
+    REPLACED_IDS,
     Table,
 )
 from wagewheel.sources.warehouse import Increment, Load, Run, Tables, output_warehouse
@@ -37,6 +38,14 @@ COURIER_MONTH_TOTALS = Table(
     {"courier_id": "bigint", **MONTH, **MONTH_TOTALS},
     part=BY_SETTLEMENT_MONTH,
 )
+# What a fact adds to its month's totals when booked in with ``sign`` 1, or out with -1.
+SIGNED_TOTALS = (
+    "sign AS orders_count",
+    "IF(sign > 0, total_sum, -total_sum) AS orders_total_sum",
+    "IF(sign > 0, tip_sum, -tip_sum) AS courier_tips_sum",
+    "sign * CAST(rate AS bigint) AS rate_sum",
+    "IF(rate IS NULL, 0, sign) AS rated_count",
+)
 FACT_LINK_RULES = {
     "unknown_order": "courier_id IS NULL",
     "unknown_courier": "courier_known IS NULL",
@@ -57,19 +66,23 @@ def total_facts(facts: DataFrame, keys: Iterable[str] = COURIER_MONTH) -> DataFr
     )
 
 
-def screened_facts(tables: Tables, facts: DataFrame | None = None) -> DataFrame:
+def screened_facts(tables: Tables, few: DataFrame | None = None) -> DataFrame:
     """Linked facts, with those rejected that lack an order, a courier or a month."""
     couriers = tables.read(DM_COURIER).selectExpr("id AS courier_id", "true AS courier_known")
-    linked = lookup(linked_facts(tables, facts), couriers, "courier_id")
-    return screen(linked.drop("source_order_id", "order_ts", "day", "order_date"), FACT_LINK_RULES)
+    linked = linked_facts(tables, few).drop("source_order_id", "order_ts", "day", "order_date")
+    if few is not None:
+        couriers = narrowed(couriers, linked, "courier_id")
+    return screen(lookup(linked, couriers, "courier_id"), FACT_LINK_RULES)
 
 
-def with_courier_names(tables: Tables, rows: DataFrame) -> DataFrame:
+def with_courier_names(tables: Tables, rows: DataFrame, few: bool = False) -> DataFrame:
     names = tables.read(DM_COURIER).selectExpr("id AS courier_id", "courier_name")
-    return lookup(rows, names, "courier_id")
+    return lookup(rows, narrowed(names, rows, "courier_id") if few else names, "courier_id")
 
 
-def price_months(totals: DataFrame, policy: Policy, pay: str | None = None) -> DataFrame:
+def price_months(
+    totals: DataFrame, policy: Policy, pay: str | None = None, more_rules: Rules | None = None
+) -> DataFrame:
     """Turn totals with a ``courier_name`` into screened ledger rows.
 
     ``pay`` is the pay for orders; by default the tier's share with one minimum for the month.
@@ -90,7 +103,7 @@ def price_months(totals: DataFrame, policy: Policy, pay: str | None = None) -> D
         **fits(LEDGER_MEASURES),
         "name_length": policy.long_name("courier_name"),
     }
-    return screen(priced, rules)
+    return screen(priced, {**rules, **(more_rules or {})})
 
 
 def merge_ledger(stored: DataFrame, priced: DataFrame) -> DataFrame:
@@ -119,20 +132,17 @@ def settle(run: Run, policy: Policy = DEFAULT_POLICY, afresh: bool = False) -> L
     and after a change of policy. Otherwise only the facts added since the last call are read.
     """
     facts = Increment(run, FCT_SALES, "ledger", policy, afresh)
-    totals = total_facts(screened_facts(run, facts.rows), [*COURIER_MONTH, REJECTION])
-    gained = (run.replace if facts.is_whole else run.append)(COURIER_MONTH_TOTALS, totals)
+    few = not facts.is_whole
+    if few and facts.is_empty:
+        return Load(run, COURIER_MONTH_TOTALS, [], [], 0, 0)
+    screened = screened_facts(run, facts.rows if few else None)
+    totals = total_facts(screened, [*COURIER_MONTH, REJECTION])
+    with run.gathering_offences() as offences:
+        gained = (run.append if few else run.replace)(COURIER_MONTH_TOTALS, totals)
+        if gained.parts:
+            _upsert_months(run, gained, policy, few)
+    run.offended(DM_COURIER_LEDGER, offences)
     facts.acknowledge()
-    if not gained.parts:
-        return gained
-
-    totals = gained.read()
-    if not facts.is_whole:
-        every = add_up(run.read(COURIER_MONTH_TOTALS, gained.parts), COURIER_MONTH, MONTH_TOTALS)
-        totals = every.join(totals, list(COURIER_MONTH), "left_semi")
-    priced = price_months(with_courier_names(run, totals), policy)
-    merged = merge_ledger(run.read(DM_COURIER_LEDGER, gained.parts), priced)
-    numbered = merged.withColumn("id", F.coalesce("id", run.new_ids(DM_COURIER_LEDGER)))
-    run.replace(DM_COURIER_LEDGER, numbered, gained.parts)
     return gained
 
 
@@ -145,11 +155,38 @@ def by_source_id(tables: Tables, ledger: DataFrame | None = None) -> DataFrame:
 
 
 def courier_ledger_upsert(
-    spark: SparkSession, source: str, root: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    strict: bool = False,
 ) -> DataFrame:
     """Settle all facts into the ledger and return it. ``kept_id`` is null for rows just added."""
-    with output_warehouse(spark, root, copy_of=source).run("settle all facts") as run:
+    with output_warehouse(spark, root, copy_of=source).run("settle all facts", strict) as run:
         last_stored = run.last_id(DM_COURIER_LEDGER)
         settle(run, policy, afresh=True)
         kept_id = f"IF(id <= {last_stored}L, id, NULL) AS kept_id"
         return run.read(DM_COURIER_LEDGER).selectExpr(kept_id, "* EXCEPT (id)")
+
+
+def _upsert_months(run: Run, gained: Load, policy: Policy, few: bool) -> None:
+    """Price the courier-months that gained facts, and merge them into the ledger.
+
+    A month that is still published under a replaced id of its courier would be paid twice. It is
+    quarantined until a repair manages to fold its rows.
+    """
+    totals, stored, rules = gained.read(), run.read(DM_COURIER_LEDGER, gained.parts), {}
+    if few:
+        every = narrowed(run.read(COURIER_MONTH_TOTALS, gained.parts), totals, *COURIER_MONTH)
+        touched = every.join(totals, list(COURIER_MONTH), "left_semi")
+        totals = add_up(touched, COURIER_MONTH, MONTH_TOTALS)
+    if DM_COURIER.name in run.parts(REPLACED_IDS):
+        moves = run.read(REPLACED_IDS, [DM_COURIER.name])
+        unfolded = stored.join(moves, F.expr("courier_id = removed_id")).selectExpr(
+            "kept_id AS courier_id", *MONTH, "true AS unfolded"
+        )
+        totals = lookup(totals, unfolded.distinct(), *COURIER_MONTH)
+        rules = {"paid_under_replaced_id": "unfolded"}
+    priced = price_months(with_courier_names(run, totals, few), policy, more_rules=rules)
+    merged = run.numbered(DM_COURIER_LEDGER, merge_ledger(stored, priced))
+    run.replace(DM_COURIER_LEDGER, merged, gained.parts)

@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import suppress
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wagewheel.functions.times import time_literal
+from wagewheel.functions.times import slot_number, time_literal
 from wagewheel.operators.grouping import add_up, stack
 from wagewheel.plans.detail import DetailLoad
 from wagewheel.plans.ledger import by_source_id, settle
-from wagewheel.plans.staging import stage_feeds
+from wagewheel.plans.staging import set_aside, stage_feeds
 from wagewheel.policy import DEFAULT_POLICY, Policy
 from wagewheel.schema import (
     API_RESPONSES,
@@ -29,6 +30,8 @@ from wagewheel.schema import (
     STG_DELIVERIES,
     WAREHOUSE_TABLES,
 )
+from wagewheel.session import scratch_folder
+from wagewheel.sources.files import Folder
 from wagewheel.sources.warehouse import Load, Run, Tables, Warehouse, open_tables, output_warehouse
 
 PROGRESS = "settlement"
@@ -91,17 +94,25 @@ def backfill(
     last = warehouse.published().state.progress.get(PROGRESS)
     if last and (last_run := last["inputs"]["run"]):
         responses = responses.where(f"run_ts >= TIMESTAMP_NTZ '{last_run}'")
-    for (run_ts,) in sorted(responses.select("run_ts").distinct().collect()):
-        landed = responses.where(f"run_ts = {time_literal(run_ts)}")
+    # Filed by run once, the responses needn't all be scanned again for each.
+    filed = Folder(warehouse.spark, scratch_folder(warehouse.spark, "runs"))
+    by_run = responses.withColumn("run", F.expr(slot_number("run_ts", timedelta(microseconds=1))))
+    by_run.hint("rebalance", "run").write.partitionBy("run").parquet(filed.root)
+    for number in sorted(int(name[4:]) for name in filed.names("") if name.startswith("run=")):
+        landed = warehouse.spark.read.schema(responses.schema).parquet(filed.url(f"run={number}"))
         run_settlement(landed, warehouse, policy, strict)
 
 
 def settlement_daily_run(
-    spark: SparkSession, source: str, root: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    strict: bool = False,
 ) -> DataFrame:
     """The scheduled run over all landed responses. Returns the published ledger."""
     warehouse = output_warehouse(spark, root, copy_of=source)
-    run_settlement(open_tables(spark, source).read(API_RESPONSES), warehouse, policy)
+    run_settlement(open_tables(spark, source).read(API_RESPONSES), warehouse, policy, strict)
     return by_source_id(warehouse.published())
 
 
@@ -110,38 +121,46 @@ def settlement_run_report(
 ) -> DataFrame:
     """Carry out the daily run and count, per table, the rows written and those set aside and why.
 
-    ``outcome`` is ``written`` or the reason for quarantine. Without ``root`` this previews what
-    tonight's run would do.
+    ``outcome`` is ``written`` or the reason for quarantine. A feed's failed responses and invalid
+    records count under its staging table. Without ``root`` this previews tonight's run.
     """
     warehouse = output_warehouse(spark, root, copy_of=source)
     before = warehouse.published()
     run_settlement(open_tables(spark, source).read(API_RESPONSES), warehouse, policy)
     after = warehouse.published()
     loads = warehouse.load_log().where(f"publication > {before.state.number}")
-    rejects = after.quarantine(since=before)
+    rejects = set_aside(after, since=before)
     outcomes = stack(
         loads.selectExpr("table_name", "'written' AS outcome", "row_count"),
         rejects.selectExpr("table_name", "reason AS outcome", "1 AS row_count"),
     )
     counts = add_up(outcomes, ["table_name", "outcome"], {"row_count": "bigint"})
-    return counts.selectExpr("*", f"TIMESTAMP_NTZ '{after.state.watermark}' AS watermark")
+    return counts.withColumn("watermark", F.lit(after.state.watermark).cast("timestamp_ntz"))
 
 
 def settlement_run_by_run(
-    spark: SparkSession, source: str, root: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    strict: bool = False,
 ) -> DataFrame:
     """Backfill an empty warehouse from the landed runs in order. Returns the final ledger."""
     warehouse = output_warehouse(spark, root)
-    backfill(open_tables(spark, source).read(API_RESPONSES), warehouse, policy)
+    backfill(open_tables(spark, source).read(API_RESPONSES), warehouse, policy, strict)
     return by_source_id(warehouse.published())
 
 
 def ledger_rebuild_from_staging(
-    spark: SparkSession, source: str, root: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    strict: bool = False,
 ) -> DataFrame:
     """Build a new detail layer and ledger from the staged history alone. Returns the ledger."""
     warehouse = output_warehouse(spark, root, copy_of=source, only=(STG_COURIERS, STG_DELIVERIES))
-    with warehouse.run("rebuild") as run:
+    with warehouse.run("rebuild", strict) as run:
         settle_staging(run, policy)
         return by_source_id(run)
 

@@ -7,15 +7,20 @@ nor a change of format may damage what is staged: whatever can't be read goes to
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from wagewheel.functions.times import time_literal
 from wagewheel.operators.deliveries import RECENCY, unstaged_records
-from wagewheel.operators.grouping import greatest_row
-from wagewheel.operators.screening import ConstraintViolation
+from wagewheel.operators.grouping import greatest_row, stack, summarize
+from wagewheel.operators.joins import narrowed
 from wagewheel.policy import DEFAULT_POLICY, Policy
 from wagewheel.schema import (
     API_RESPONSES,
@@ -32,7 +37,17 @@ from wagewheel.sources.warehouse import Load, Run, Tables, open_tables, output_w
 
 log = logging.getLogger(__name__)
 
-SNAPSHOT_TABLES = {"restaurants": STG_RESTAURANTS, "couriers": STG_COURIERS}
+FEED_TABLES = {
+    "restaurants": STG_RESTAURANTS,
+    "couriers": STG_COURIERS,
+    "deliveries": STG_DELIVERIES,
+}
+STAGED_RUNS = Table(
+    "stg",
+    "staged_runs",
+    {"feed": TEXT, "run_ts": TIME, "checksum": "bigint", "status": TEXT},
+    key=("feed", "run_ts", "checksum"),
+)
 FEED_QUARANTINE = Table(
     "stg",
     "feed_quarantine",
@@ -66,22 +81,54 @@ def watermark_of(tables: Tables, policy: Policy = DEFAULT_POLICY) -> datetime:
 def quarantine_rejects(run: Run, decoded: DataFrame) -> Load:
     """Keep each failed response and invalid record, with its reason and content, once."""
     rejects = decoded.where("reason IS NOT NULL")
-    known = run.read(FEED_QUARANTINE)
+    known = narrowed(run.read(FEED_QUARANTINE), rejects, "response_id")
     load = run.append(FEED_QUARANTINE, rejects.join(known, list(FEED_QUARANTINE.key), "left_anti"))
     if run.strict and load.row_count:
-        raise ConstraintViolation(f"{load.row_count} responses and records can't be read")
+        counts = sorted(summarize(load.read(), ["feed", "reason"], "count(*)").collect())
+        for feed, reasons in groupby(counts, itemgetter(0)):
+            run.offended(FEED_TABLES[feed], {reason: count for _, reason, count in reasons})
     return load
 
 
-def refresh_snapshot(run: Run, decoded: DataFrame, feed: str) -> Load | None:
-    """Replace a snapshot table by the feed's latest usable run. Without one the old rows stay."""
-    usable = run_health(decoded).where(f"feed = '{feed}' AND status = 'usable'")
-    latest = usable.selectExpr("max(run_ts)").first()[0]
-    if latest is None:
+def set_aside(tables: Tables, since: Tables | None = None) -> DataFrame:
+    """``Tables.quarantine`` together with the feeds' rejects, each under its staging table."""
+    earlier = since.folders(FEED_QUARANTINE) if since else ()
+    folders = set(tables.folders(FEED_QUARANTINE)).difference(earlier)
+    rejects = tables.read_folders(FEED_QUARANTINE.schema, folders).selectExpr(
+        "CAST(run_ts AS string) AS run", "'stg_' || feed AS table_name", "reason", "content"
+    )
+    return stack(tables.quarantine(since), rejects)
+
+
+def landed_runs(run: Run, responses: DataFrame, policy: Policy) -> list[Row]:
+    """Each feed's runs, with a ``checksum`` of their responses and, once staged, a ``status``.
+
+    A page that lands late changes its run's checksum, and that run is taken up again. No body is
+    read for this.
+    """
+    checksum = f"bit_xor(xxhash64(response_id, {time_literal(policy.feed_start)})) AS checksum"
+    landed = summarize(responses, ["feed", "run_ts"], checksum)
+    return landed.join(run.read(STAGED_RUNS), list(STAGED_RUNS.key), "left").collect()
+
+
+def refresh_snapshot(
+    run: Run, feed: str, landed: list[Row], records_of: Callable[[Row], DataFrame]
+) -> Load | None:
+    """Replace a snapshot table by the feed's latest usable run, unless it holds that already.
+
+    Without a usable run the old rows stay.
+    """
+    usable = [each for each in landed if (each.feed, each.status) == (feed, "usable")]
+    if not usable:
         log.info("%s: no complete snapshot of %s, keeping the staged one", run.label, feed)
         return None
-    records = valid_records(decoded, feed).where(f"run_ts = {time_literal(latest)}")
-    return run.replace(SNAPSHOT_TABLES[feed], records.hint("rebalance"))
+    latest = max(usable, key=lambda each: each.run_ts)
+    held, version = f"snapshot of {feed}", f"{latest.run_ts} {latest.checksum}"
+    if run.state.progress.get(held) == version:
+        return None
+    run.state.progress[held] = version
+    records = valid_records(records_of(latest), feed)
+    return run.replace(FEED_TABLES[feed], records.hint("rebalance"))
 
 
 def append_deliveries(run: Run, decoded: DataFrame, policy: Policy = DEFAULT_POLICY) -> Load:
@@ -102,33 +149,60 @@ def append_deliveries(run: Run, decoded: DataFrame, policy: Policy = DEFAULT_POL
 def stage_feeds(
     run: Run, responses: DataFrame, *feeds: str, policy: Policy = DEFAULT_POLICY
 ) -> dict[str, Load | None]:
-    """Decode the given feeds, or all, once and load their staging tables."""
-    decoded = checkpoint(decode(responses, *feeds))
-    steps = {
-        feed: partial(refresh_snapshot, run, decoded, feed)
-        if feed in SNAPSHOT_TABLES
-        else partial(append_deliveries, run, decoded, policy)
-        for feed in feeds or FEEDS
-    }
-    *loads, _ = side_by_side(run.spark, *steps.values(), partial(quarantine_rejects, run, decoded))
-    return dict(zip(steps, loads))
-
-
-def stg_restaurants_refresh(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """Load the staging tables of the given feeds, or of all. A table with no news gives ``None``.
+
+    Only runs with responses that no earlier call has seen are decoded, and those once.
+    """
+    feeds = feeds or tuple(FEEDS)
+    landed = landed_runs(run, responses.where(F.col("feed").isin(*feeds)), policy)
+    fresh = [each for each in landed if each.status is None]
+    if not fresh:
+        return dict.fromkeys(feeds)
+    decoded = checkpoint(decode(_of_runs(responses, fresh), *feeds))
+
+    def records_of(one: Row) -> DataFrame:
+        """An old run is needed again when a late failure has spoilt the one after it."""
+        if one in landed:
+            return decode(_of_runs(responses, [one]), one.feed)
+        return _of_runs(decoded, [one])
+
+    def refresh_snapshots() -> dict[str, Load | None]:
+        judged = landed + _record_runs(run, fresh, decoded)
+        snapshots = [feed for feed in feeds if feed != "deliveries"]
+        steps = (partial(refresh_snapshot, run, feed, judged, records_of) for feed in snapshots)
+        return dict(zip(snapshots, side_by_side(run.spark, *steps)))
+
+    def append_increment() -> dict[str, Load]:
+        return {feed: append_deliveries(run, decoded, policy) for feed in {"deliveries"} & {*feeds}}
+
+    snapshots, increment, _ = side_by_side(
+        run.spark, refresh_snapshots, append_increment, partial(quarantine_rejects, run, decoded)
+    )
+    return snapshots | increment
+
+
+def stg_restaurants_refresh(
+    spark: SparkSession, source: str, root: str | None = None, strict: bool = False
+) -> DataFrame:
     """Refresh the staged restaurants from the newest complete snapshot and return them."""
-    return _refreshed(spark, source, root, "restaurants")
+    return _refreshed(spark, source, root, strict, "restaurants")
 
 
-def stg_couriers_refresh(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def stg_couriers_refresh(
+    spark: SparkSession, source: str, root: str | None = None, strict: bool = False
+) -> DataFrame:
     """Refresh the staged couriers from the newest run with no failed page and return them."""
-    return _refreshed(spark, source, root, "couriers")
+    return _refreshed(spark, source, root, strict, "couriers")
 
 
-def stg_deliveries_append(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def stg_deliveries_append(
+    spark: SparkSession, source: str, root: str | None = None, strict: bool = False
+) -> DataFrame:
     """Append the delivery feed's increment to staging and return the appended rows."""
     responses = open_tables(spark, source).read(API_RESPONSES)
-    with output_warehouse(spark, root, copy_of=source).run("stage deliveries") as run:
-        return stage_feeds(run, responses, "deliveries")["deliveries"].read()
+    with output_warehouse(spark, root, copy_of=source).run("stage deliveries", strict) as run:
+        load = stage_feeds(run, responses, "deliveries")["deliveries"]
+        return run.read_folders(STG_DELIVERIES.schema, load.folders if load else [])
 
 
 def delivery_records_decode(spark: SparkSession, source: str) -> DataFrame:
@@ -157,7 +231,26 @@ def _latest_month(tables: Tables) -> DataFrame:
     return tables.read(STG_DELIVERIES, months[-1:] if months else None)
 
 
-def _refreshed(spark: SparkSession, source: str, root: str | None, feed: str) -> DataFrame:
-    with output_warehouse(spark, root, copy_of=source).run(f"stage {feed}") as run:
+def _of_runs(rows: DataFrame, runs: list[Row]) -> DataFrame:
+    def wanted(feed: str) -> str:
+        times = ", ".join(time_literal(each.run_ts) for each in runs if each.feed == feed)
+        return f"feed = '{feed}' AND run_ts IN ({times})"
+
+    return rows.where(" OR ".join(map(wanted, sorted({each.feed for each in runs}))))
+
+
+def _record_runs(run: Run, fresh: list[Row], decoded: DataFrame) -> list[Row]:
+    """Note the runs as staged, and give them back with their ``status``."""
+    statuses = {(each.feed, each.run_ts): each.status for each in run_health(decoded).collect()}
+    judged = [each.asDict() | {"status": statuses[each.feed, each.run_ts]} for each in fresh]
+    rows = run.spark.createDataFrame(pa.Table.from_pylist(judged), STAGED_RUNS.schema)
+    run.append(STAGED_RUNS, rows.coalesce(1))
+    return [Row(**each) for each in judged]
+
+
+def _refreshed(
+    spark: SparkSession, source: str, root: str | None, strict: bool, feed: str
+) -> DataFrame:
+    with output_warehouse(spark, root, copy_of=source).run(f"stage {feed}", strict) as run:
         stage_feeds(run, open_tables(spark, source).read(API_RESPONSES), feed)
-        return run.read(SNAPSHOT_TABLES[feed])
+        return run.read(FEED_TABLES[feed])

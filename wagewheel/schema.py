@@ -16,6 +16,7 @@ TEXT = "string"
 TIME = "timestamp_ntz"
 MONEY = "decimal(14,2)"
 MONEY_TOTAL = "decimal(24,2)"
+ONE_PART = "'all'"
 
 
 @dataclass(frozen=True, eq=False)
@@ -32,7 +33,7 @@ class Table:
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
-    part: str = "'all'"
+    part: str = ONE_PART
 
     @property
     def schema(self) -> str:
@@ -146,6 +147,7 @@ DM_TIMESTAMPS = Table(
     },
     key=("ts",),
     optional=("ts", "year", "month", "day", "time", "date"),
+    part=f"coalesce({month_label('ts')}, 'undated')",
 )
 DM_DELIVERY = Table(
     "dds",
@@ -182,6 +184,14 @@ DM_COURIER_LEDGER = Table(
     key=COURIER_MONTH,
     part=BY_SETTLEMENT_MONTH,
 )
+# Which id took the place of each that a repair removed.
+REPLACED_IDS = Table(
+    "dds",
+    "replaced_ids",
+    {"table_name": TEXT, "removed_id": "bigint", "kept_id": "bigint"},
+    key=("table_name", "removed_id"),
+    part="table_name",
+)
 
 LANDED_TABLES = (API_RESPONSES, PAYOUT_TIERS)
 STAGING_TABLES = (STG_RESTAURANTS, STG_COURIERS, STG_DELIVERIES)

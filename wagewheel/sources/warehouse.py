@@ -8,17 +8,19 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wagewheel.operators.grouping import stack
+from wagewheel.operators.grouping import stack, summarize
+from wagewheel.operators.ordering import count_off
 from wagewheel.operators.screening import REJECTION, ConstraintViolation
-from wagewheel.schema import LANDED_TABLES, WAREHOUSE_TABLES, Table
-from wagewheel.session import scratch_folder
+from wagewheel.schema import LANDED_TABLES, ONE_PART, WAREHOUSE_TABLES, Table
+from wagewheel.session import scratch_folder, side_by_side
 from wagewheel.sources.files import Folder
 from wagewheel.sources.publications import (
     PUBLISHED,
@@ -86,6 +88,13 @@ class Tables:
         rows = self.read_folders(QUARANTINE_SCHEMA, folders)
         return rows.selectExpr(f"inline(array(from_json({REJECTION}.content, '{schema}')))")
 
+    def preferring(self, table: Table, name: str) -> Tables:
+        """The same tables with ``NAME.parquet``, if the folder has it, in place of ``table``."""
+        if not self.folder.exists(files := f"{name}.parquet"):
+            return self
+        swapped = self.state.tables | {table.name: [self.folder.url(files)]}
+        return Tables(self.spark, self.folder, replace(self.state, tables=swapped))
+
     def export_path(self, name: str) -> str:
         return self.folder.url(self.state.exports[name])
 
@@ -119,6 +128,7 @@ class Run(Tables):
         super().__init__(tables.spark, tables.folder, tables.state)
         self.label = label
         self.strict = strict
+        self._offences: Counter[str] | None = None
         self._published = repr(self.state)
 
     def last_id(self, table: Table) -> int:
@@ -128,13 +138,27 @@ class Run(Tables):
             self.state.last_ids[table.name] = max(stored or 0, 0)
         return self.state.last_ids[table.name]
 
-    def new_ids(self, table: Table) -> Column:
-        """Distinct surrogate keys above ``last_id``, with gaps between tasks.
+    def numbered(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Give the rows that lack an ``id`` new ones. Each row uses up one number at most."""
+        new_id = f"{self.last_id(table)}L + _number"
+        kept_or_new = f"coalesce(id, {new_id})" if "id" in rows.columns else new_id
+        return count_off(rows, "_number").withColumn("id", F.expr(kept_or_new)).drop("_number")
 
-        They cost no shuffle. Use them in the last step before a write and read them back from
-        there: a retried task may deal its own numbers out differently.
-        """
-        return F.expr(f"{self.last_id(table)}L + 1 + monotonically_increasing_id()")
+    def offended(self, table: Table, counts: Mapping[str, int]) -> None:
+        """Stop a strict run for the given numbers of offenders per rule, if there are any."""
+        if counts and self._offences is None:
+            raise ConstraintViolation.of(table.name, counts)
+        if counts:
+            self._offences.update(counts)
+
+    @contextmanager
+    def gathering_offences(self) -> Iterator[Counter[str]]:
+        """Inside the block a strict run quarantines offenders, and counts them for the caller."""
+        self._offences = Counter()
+        try:
+            yield self._offences
+        finally:
+            self._offences = None
 
     def append(self, table: Table, rows: DataFrame) -> Load:
         load = self._write(table, rows)
@@ -203,7 +227,11 @@ class Run(Tables):
         """One pass stores the rows, sets the rejected ones aside and counts both."""
         numbered = "id" in table.columns
         observation = Observation()
-        filed = self._filed(table, rows).observe(
+        filed = self._filed(table, rows)
+        if table.part != ONE_PART:
+            # Otherwise every task would write a small file into every month.
+            filed = filed.hint("rebalance", "part")
+        filed = filed.observe(
             observation,
             F.expr(f"count_if(part != '{QUARANTINE}') AS row_count"),
             F.expr(f"count_if(part = '{QUARANTINE}') AS rejected_count"),
@@ -218,10 +246,10 @@ class Run(Tables):
         stored = [name for name in written if _part_of(name) not in (None, QUARANTINE)]
         rejected = [name for name in written if _part_of(name) == QUARANTINE]
         if rejected and self.strict:
-            raise ConstraintViolation(
-                f"{counts['rejected_count']} rows break a rule of {table.name}; "
-                f"they are in {self.folder.url(rejected[0])}"
-            )
+            log.info("%s: the offenders are in %s", self.label, self.folder.url(rejected[0]))
+            offenders = self.read_folders(QUARANTINE_SCHEMA, rejected)
+            by_rule = summarize(offenders, [f"{REJECTION}.reason"], "count(*)")
+            self.offended(table, dict(by_rule.collect()))
         self.state.quarantine.extend(rejected)
         self.state.declare(table)
         if numbered:
@@ -258,6 +286,7 @@ class Increment:
         seen = set(self._bookmark["folders"] if same_settings else ())
         self.is_whole = afresh or not seen or not seen.issubset(run.folders(table))
         unseen = [name for name in run.folders(table) if self.is_whole or name not in seen]
+        self.is_empty = not unseen
         self.rows = run.read_folders(table.schema, unseen)
 
     def acknowledge(self) -> None:
@@ -289,6 +318,15 @@ class Warehouse:
             raise FileExistsError(f"{self.folder.root} holds a warehouse; reset it to start anew")
         return self
 
+    def create_as_copy(self, given: Tables, only: Collection[Table]) -> Warehouse:
+        """Come into being, all at once, with files of its own that hold the ``only`` tables."""
+        run = Run(Tables(self.spark, self.folder, Publication()), "take over", strict=False)
+        for table in WAREHOUSE_TABLES:
+            run.state.declare(table)
+        side_by_side(self.spark, *(partial(run.append, table, given.read(table)) for table in only))
+        run.publish()
+        return self
+
     def published(self) -> Tables:
         state = newest_publication(self.folder)
         if state is None:
@@ -339,18 +377,23 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
 def output_warehouse(
     spark: SparkSession,
     root: str | None = None,
-    copy_of: str | None = None,
+    copy_of: str | Tables | None = None,
     only: Collection[Table] = WAREHOUSE_TABLES,
 ) -> Warehouse:
     """The warehouse that a job writes to: the one at ``root``, or a new one in scratch space.
 
     If there is none yet, it starts empty, or with a copy of the ``only`` tables at ``copy_of``.
-    The copy moves no data, and the original can't be changed through it.
+    A trial in scratch space merely lists the original's files, which it can't change.
     """
     warehouse = Warehouse(spark, root or scratch_folder(spark, "warehouse"))
     if warehouse.exists():
         return warehouse
-    return warehouse.create(open_tables(spark, copy_of).addresses(only) if copy_of else None)
+    if copy_of is None:
+        return warehouse.create()
+    given = copy_of if isinstance(copy_of, Tables) else open_tables(spark, copy_of)
+    if root:
+        return warehouse.create_as_copy(given, only)
+    return warehouse.create(given.addresses(only))
 
 
 def _part_of(folder: str) -> str | None:
