@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wagewheel.operators.deliveries import current_deliveries
 from wagewheel.operators.grouping import stack, summarize
 from wagewheel.operators.joins import lookup
-from wagewheel.operators.screening import fits, require_unique, screen
+from wagewheel.operators.screening import REJECTION, require_unique
 from wagewheel.plans.facts import restate_facts
-from wagewheel.plans.ledger import by_source_id, settle
+from wagewheel.plans.ledger import by_source_id, price_months, settle
 from wagewheel.policy import DEFAULT_POLICY, Policy
 from wagewheel.schema import (
     COURIER_MONTH,
@@ -22,20 +22,13 @@ from wagewheel.schema import (
     FCT_SALES,
     FOREIGN_KEYS,
     LEDGER_MEASURES,
+    MONTH,
+    REPLACED_IDS,
     STG_DELIVERIES,
-    TEXT,
     Table,
 )
-from wagewheel.session import side_by_side
-from wagewheel.sources.warehouse import Load, Run, output_warehouse
-
-REPLACED_IDS = Table(
-    "dds",
-    "replaced_ids",
-    {"table_name": TEXT, "removed_id": "bigint", "kept_id": "bigint"},
-    key=("table_name", "removed_id"),
-    part="table_name",
-)
+from wagewheel.session import checkpoint, side_by_side
+from wagewheel.sources.warehouse import Load, Run, open_tables, output_warehouse
 
 
 def replacements(table: Table, rows: DataFrame) -> DataFrame:
@@ -48,9 +41,9 @@ def replacements(table: Table, rows: DataFrame) -> DataFrame:
     return repeats.selectExpr(f"'{table.name}' AS table_name", "id AS removed_id", "kept_id")
 
 
-def redirected(run: Run, table: Table) -> DataFrame:
-    """The table with each foreign key to a removed row moved to the row kept in its place."""
-    rows = run.read(table)
+def redirected(run: Run, table: Table, rows: DataFrame | None = None) -> DataFrame:
+    """The table's rows with each key to a removed row moved to the row kept in its place."""
+    rows = run.read(table) if rows is None else rows
     for _, column, parent in (link for link in FOREIGN_KEYS if link.child is table):
         moves = run.read(REPLACED_IDS, [parent.name])
         moved = lookup(rows, moves.selectExpr(f"removed_id AS {column}", "kept_id"), column)
@@ -77,30 +70,52 @@ def merge_duplicates(run: Run) -> Load:
     return removed_facts
 
 
-def fold_ledger(run: Run) -> Load:
-    """Move the ledger rows of removed couriers to the couriers kept, adding up rows that meet.
+def fold_ledger(run: Run, policy: Policy) -> DataFrame:
+    """Move the ledger rows of removed couriers to the couriers kept, and fold rows that meet.
 
-    Left alone they would be paid twice, since their orders now count for the courier kept.
+    A folded row keeps the lowest id and its name. Its totals are priced anew, so the monthly
+    minimum is paid once, at the mean of the ratings weighted by orders. A fold that breaks a rule
+    is quarantined and its rows stay as stored. Returns each ``id`` with the reward it replaces.
     """
-    rating = "try_divide(sum(rate_avg * orders_count), sum(orders_count))"
-    folded = summarize(
-        redirected(run, DM_COURIER_LEDGER),
+    stored = run.read(DM_COURIER_LEDGER)
+    moved = redirected(run, DM_COURIER_LEDGER, stored.selectExpr("*", "courier_id AS stored_under"))
+    weight = "CAST(greatest(orders_count, 1) AS bigint) * 100"
+    totals = summarize(
+        moved,
         COURIER_MONTH,
+        "count(*) AS stored_rows",
         "min(id) AS id",
         "min_by(courier_name, id) AS courier_name",
-        f"coalesce({rating}, avg(rate_avg)) AS rate_avg",
-        *(f"sum({name}) AS {name}" for name in LEDGER_MEASURES if name != "rate_avg"),
+        f"sum(rate_avg * {weight}) AS rate_sum",
+        f"sum({weight}) AS rated_count",
+        "sum(courier_reward_sum) AS previous_reward_sum",
+        *(f"sum({m}) AS {m}" for m in ("orders_count", "orders_total_sum", "courier_tips_sum")),
+    )
+    folds = checkpoint(price_months(totals.where("stored_rows > 1"), policy))
+    verdicts = folds.selectExpr(*COURIER_MONTH, f"{REJECTION} IS NOT NULL AS refused")
+    others = lookup(moved, verdicts, *COURIER_MONTH).where("refused IS NOT FALSE")
+    ledger = stack(
+        folds,
+        others.selectExpr(
+            *("id", "courier_name", *MONTH, *LEDGER_MEASURES),
+            "IF(refused, stored_under, courier_id) AS courier_id",
+            "courier_reward_sum AS previous_reward_sum",
+        ),
     )
-    return run.replace(DM_COURIER_LEDGER, screen(folded, fits(LEDGER_MEASURES)))
+    run.replace(DM_COURIER_LEDGER, ledger)
+    return ledger.where(f"{REJECTION} IS NULL").select("id", "previous_reward_sum")
 
 
-def detail_layer_dedup(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def detail_layer_dedup(
+    spark: SparkSession, source: str, root: str | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Merge repeated keys in the detail layer; return the facts left and how many each absorbed.
 
-    The ledger isn't touched and may still name removed couriers; ``ledger_after_repair`` does both.
+    The ledger's rows follow their couriers, but aren't settled again from the facts.
     """
     with output_warehouse(spark, root, copy_of=source).run("merge duplicates") as run:
         removed = summarize(merge_duplicates(run).read(), ["kept_id AS id"], "count(*) AS removed")
+        fold_ledger(run, policy)
         orders = run.read(DM_ORDERS).selectExpr("id AS order_id", "timestamp_id")
         facts = run.read(FCT_SALES).join(removed, "id", "left").join(orders, "order_id", "left")
         return facts.selectExpr(
@@ -110,17 +125,22 @@ def detail_layer_dedup(spark: SparkSession, source: str, root: str | None = None
 
 
 def ledger_after_repair(
-    spark: SparkSession, source: str, root: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    damaged_ledger: str = "dm_courier_ledger_doubled",
 ) -> DataFrame:
     """Merge repeated keys, restate the facts and settle again, all in one publication.
 
-    Returns the ledger, now with one row per courier and month. ``previous_reward_sum`` is what
-    had been published for that month under all of the courier's ids, or null.
+    If ``source`` has a table named ``damaged_ledger``, the repair starts from that ledger. Returns
+    the ledger, with one row per courier and month unless their fold was quarantined.
+    ``previous_reward_sum`` is what had been published under all of the courier's ids, or null.
     """
-    with output_warehouse(spark, root, copy_of=source).run("repair") as run:
+    given = open_tables(spark, source).preferring(DM_COURIER_LEDGER, damaged_ledger)
+    with output_warehouse(spark, root, copy_of=given).run("repair") as run:
         merge_duplicates(run)
         restate_facts(run, current_deliveries(run.read(STG_DELIVERIES)))
-        published = fold_ledger(run).read()
+        previous = fold_ledger(run, policy)
         settle(run, policy, afresh=True)
-    previous = published.selectExpr("id", "courier_reward_sum AS previous_reward_sum")
-    return by_source_id(run, run.read(DM_COURIER_LEDGER).join(previous, "id", "left"))
+    return by_source_id(run, redirected(run, DM_COURIER_LEDGER).join(previous, "id", "left"))
