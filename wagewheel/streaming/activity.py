@@ -15,9 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wagewheel.functions.times import hour_start, interval_literal, month_label, slot_number
 from wagewheel.operators.grouping import add_up, stack, summarize
-from wagewheel.operators.joins import KeySet, lookup
+from wagewheel.operators.joins import KeySet, lookup, matching, narrowed
 from wagewheel.schema import STG_DELIVERIES, TEXT, TIME, Table
-from wagewheel.session import checkpoint_measured, save, side_by_side
+from wagewheel.session import checkpoint_measured, side_by_side
 from wagewheel.sources.warehouse import Run, Warehouse, output_warehouse
 from wagewheel.streaming.runner import REPLAY_BATCHES, drain, into_warehouse, replay
 
@@ -79,69 +79,82 @@ def count_hours(run: Run, batch: DataFrame, late_after: timedelta = LATE_AFTER)
     run.replace(HOURLY_ACTIVITY, add_up(counts, ["hour_start"], HOURLY_COUNTS), months)
 
 
-def shifts_of(sightings: DataFrame, longest_break: timedelta = LONGEST_BREAK) -> DataFrame:
-    """Cut each courier's sightings into shifts wherever more than ``longest_break`` passes.
+def chain_spans(spans: DataFrame, longest_break: timedelta) -> DataFrame:
+    """Chain each courier's spans, ``since`` to ``until``, into shifts with a start and an end.
 
-    No shift can end inside a time slot as long as the break. So sightings are reduced to slots
-    first, and only a courier's slots are sorted, however many rows the account has.
+    A span that has been ``counted`` is a stored shift. Of those in a chain, the one with the most
+    deliveries is its ``base``.
     """
-    slotted = sightings.selectExpr("*", f"{slot_number('delivery_ts', longest_break)} AS slot")
-    slots = summarize(
-        slotted, ["courier_id", "slot"], "min(delivery_ts) AS first", "max(delivery_ts) AS last"
-    )
-    in_order = "OVER (PARTITION BY courier_id ORDER BY slot)"
-    goes_on = f"first - lag(last) {in_order} <= {interval_literal(longest_break)}"
-    starts = slots.selectExpr("*", f"IF({goes_on}, NULL, first) AS start").selectExpr(
-        "courier_id", "slot", f"max(start) {in_order} AS shift_start"
-    )
-    return summarize(
-        lookup(slotted, starts, "courier_id", "slot"),
-        ["courier_id", "shift_start"],
-        "max(delivery_ts) AS shift_end",
-        "count(DISTINCT delivery_id) AS delivery_count",
+    in_order = "PARTITION BY courier_id ORDER BY since, until"
+    reached = f"max(until) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    goes_on = f"since - {reached} <= {interval_literal(longest_break)}"
+    whole_chain = "OVER (PARTITION BY courier_id, shift_start)"
+    return (
+        spans.selectExpr("*", f"IF({goes_on}, NULL, since) AS start")
+        .selectExpr("* EXCEPT (start)", f"max(start) OVER ({in_order}) AS shift_start")
+        .selectExpr(
+            "*",
+            f"max(until) {whole_chain} AS shift_end",
+            f"max(IF(counted > 0, struct(counted, since, until), NULL)) {whole_chain} AS base",
+        )
     )
 
 
 def update_shifts(run: Run, batch: DataFrame, longest_break: timedelta = LONGEST_BREAK) -> None:
-    """Work out again, for each courier of the batch, the span of shifts that its rows can reach.
+    """Extend and join the stored shifts that the batch's rows reach, and start new ones.
 
-    Sightings are read for the months that the spans cover, and shifts are rewritten for the
-    months in which a changed one can start.
+    No shift can end inside a time slot as long as the break. So the batch is reduced to slots, and
+    only a courier's slots and shifts are sorted, however many rows the account has. A shift keeps
+    the count of its base and adds the deliveries that are new to it: those of the batch and of
+    the smaller shifts it absorbed. A long shift is therefore never counted again.
     """
-
-    def hull(pieces: DataFrame, *keys: str) -> DataFrame:
-        ends = "min(since) AS since", "max(until) AS until"
-        return summarize(pieces, ["courier_id", *keys], *ends)
-
     gap = interval_literal(longest_break)
-    points = batch.selectExpr("courier_id", "delivery_ts AS since", "delivery_ts AS until")
-    earliest = points.selectExpr(f"min(since) - {gap}").scalar()
+    slot, first_slot, last_slot = (
+        slot_number(time, longest_break) for time in ("delivery_ts", "since", "until")
+    )
+    ends = "min(delivery_ts) AS since", "max(delivery_ts) AS until"
+    earliest = batch.selectExpr(f"min(delivery_ts) - {gap}").scalar()
     recent = run.read(COURIER_SHIFTS).where(F.col("shift_end") >= earliest)
-    reopened = (
-        lookup(recent, hull(points), "courier_id", how="inner")
+    nearby = (
+        lookup(recent, summarize(batch, ["courier_id"], *ends), "courier_id", how="inner")
         .where(f"since - shift_end <= {gap} AND shift_start - until <= {gap}")
-        .selectExpr("courier_id", "shift_start AS since", "shift_end AS until")
+        .select(*COURIER_SHIFTS.columns)
+        .toDF("courier_id", "since", "until", "counted")
     )
-    pieces, touched = checkpoint_measured(
-        hull(stack(points, reopened), f"{month_label('since')} AS month"),
-        "collect_set(month) AS starts",
+    slots = summarize(batch, ["courier_id", f"{slot} AS slot"], *ends).drop("slot")
+    changed = "bool_or(counted IS NULL) OVER (PARTITION BY courier_id, shift_start) AS changed"
+    spans, months = checkpoint_measured(
+        chain_spans(stack(nearby, slots), longest_break).selectExpr("*", changed).where("changed"),
+        f"collect_set({month_label('since')}) AS starts",
         f"max({month_label('until')}) AS last",
-        keep=save,
     )
-    if not (starts := list(touched["starts"])):
+    if not (starts := list(months["starts"])):
         return
-    covered = [month for month in run.parts(SIGHTINGS) if min(starts) <= month <= touched["last"]]
-
-    spans = hull(pieces)
-    seen = lookup(run.read(SIGHTINGS, covered), spans, "courier_id", how="inner")
-    seen = seen.where("delivery_ts BETWEEN since AND until")
-    kept = lookup(run.read(COURIER_SHIFTS, starts), spans, "courier_id")
-    kept = kept.where("since IS NULL OR shift_start NOT BETWEEN since AND until")
-    shifts = stack(kept, shifts_of(stack(seen, batch), longest_break))
+    covered = [month for month in run.parts(SIGHTINGS) if min(starts) <= month <= months["last"]]
+    seen = run.read(SIGHTINGS, covered).selectExpr("*", f"{slot} AS slot")
+
+    shift = ("courier_id", "shift_start", "shift_end", "base")
+    added = spans.where("struct(counted, since, until) IS DISTINCT FROM base").selectExpr(
+        *shift, "counted", f"explode(sequence({first_slot}, {last_slot})) AS slot"
+    )
+    absorbed = matching(seen, added.where("counted > 0"), "courier_id", "slot")
+    arrivals = stack(batch.selectExpr("*", f"{slot} AS slot"), absorbed)
+    arrivals = lookup(arrivals, added.drop("counted").distinct(), "courier_id", "slot")
+    arrivals = arrivals.select(*shift, "delivery_id").distinct()
+    delivery = ("courier_id", "delivery_id")
+    in_base = "coalesce(bool_or(delivery_ts BETWEEN base.since AND base.until), false) AS in_base"
+    compared = lookup(arrivals, narrowed(seen, arrivals, *delivery), *delivery)
+    grown = summarize(
+        summarize(compared, [*shift, "delivery_id"], in_base),
+        shift,
+        "coalesce(max(base.counted), 0) + count_if(NOT in_base) AS delivery_count",
+    )
+    outgrown = spans.where("counted > 0").selectExpr("courier_id", "since AS shift_start")
+    kept = run.read(COURIER_SHIFTS, starts).join(outgrown, outgrown.columns, "left_anti")
     side_by_side(
         run.spark,
-        partial(run.append, SIGHTINGS, batch),
-        partial(run.replace, COURIER_SHIFTS, shifts, starts),
+        partial(run.append, SIGHTINGS, batch.distinct()),
+        partial(run.replace, COURIER_SHIFTS, stack(kept, grown), starts),
     )
 
 

@@ -14,11 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wagewheel.operators.deliveries import ORDER_MEASURES, attributed_orders, current_deliveries
 from wagewheel.operators.grouping import add_up, stack, summarize
-from wagewheel.operators.joins import KeySet, lookup
+from wagewheel.operators.joins import KeySet, lookup, matching
 from wagewheel.operators.screening import REJECTION, screen
 from wagewheel.plans.dimensions import listed_names
 from wagewheel.plans.facts import MEASURE_RULES, MEASURES
-from wagewheel.plans.ledger import price_months
+from wagewheel.plans.ledger import SIGNED_TOTALS, price_months
 from wagewheel.policy import DEFAULT_POLICY, Policy
 from wagewheel.schema import (
     BY_SETTLEMENT_MONTH,
@@ -30,13 +30,19 @@ from wagewheel.schema import (
     TEXT,
     Table,
 )
-from wagewheel.session import side_by_side
+from wagewheel.session import checkpoint_measured, side_by_side
 from wagewheel.sources.warehouse import Increment, Load, Run, Tables, Warehouse, output_warehouse
 from wagewheel.streaming.runner import REPLAY_BATCHES, drain, into_warehouse, replay
 
 LEDGER_KEY = ("object_id", *MONTH)
 FACT = {"order_id": TEXT, "object_id": TEXT, **MONTH, **MEASURES}
 FACT_JOURNAL = Table("dds", "fact_journal", {**FACT, "sign": "int"}, part=BY_SETTLEMENT_MONTH)
+# For each staged row, the month of staging that holds it and that of the journal it can affect.
+DELIVERY_INDEX = Table(
+    "stg",
+    "delivery_index",
+    {"delivery_id": TEXT, "order_id": TEXT, "staged_in": TEXT, "booked_in": TEXT},
+)
 LIVE_TOTALS = Table(
     "cdm",
     "live_month_totals",
@@ -59,13 +65,27 @@ def live_facts(tables: Tables) -> DataFrame:
     return netted.where("sign > 0").drop("sign")
 
 
-def book_orders(run: Run, staged: DataFrame, new: DataFrame, policy: Policy) -> Load:
-    """Journal the changes to every order that a delivery with ``new`` rows is or was part of.
+def index_entries(staged: DataFrame) -> DataFrame:
+    months = staged.selectExpr(
+        "*", "year(order_ts) AS settlement_year", "month(order_ts) AS settlement_month"
+    )
+    parts = f"{STG_DELIVERIES.part} AS staged_in", f"{FACT_JOURNAL.part} AS booked_in"
+    return months.selectExpr("delivery_id", "order_id", *parts)
+
+
+def book_orders(run: Run, new_entries: DataFrame, policy: Policy) -> Load:
+    """Journal the changes to every order that a delivery with new rows is or was part of.
 
-    ``staged`` is the whole history, new rows included. It is scanned for keys, not regrouped.
+    The new rows are staged and indexed already. The index names the orders, their deliveries and
+    the months they lie in, and no other month of staging or of the journal is read.
     """
-    orders = KeySet(KeySet(new, "delivery_id").pick(staged), "order_id")
-    related = KeySet(orders.pick(staged), "delivery_id").pick(staged)
+    index = run.read(DELIVERY_INDEX)
+    orders = KeySet(matching(index, new_entries, "delivery_id"), "order_id")
+    entries, months = checkpoint_measured(
+        matching(index, orders.pick(index), "delivery_id"),
+        *(f"collect_set({part}) AS {part}" for part in ("staged_in", "booked_in")),
+    )
+    related = matching(run.read(STG_DELIVERIES, list(months["staged_in"])), entries, "delivery_id")
     facts = attributed_orders(orders.pick(current_deliveries(related)), *ORDER_MEASURES).selectExpr(
         "order_id",
         "courier_id AS object_id",
@@ -79,9 +99,10 @@ def book_orders(run: Run, staged: DataFrame, new: DataFrame, policy: Policy) ->
         **MEASURE_RULES,
     }
     booked_in = screen(lookup(facts, _courier_names(run), "object_id"), rules)
-    booked_out = orders.pick(run.read(FACT_JOURNAL)).selectExpr(*FACT, "-sign AS sign")
-    entries = stack(booked_in.selectExpr(*FACT, "1 AS sign", REJECTION), booked_out)
-    netted = summarize(entries, [*FACT, REJECTION], "sum(sign) AS sign")
+    journal = run.read(FACT_JOURNAL, list(months["booked_in"]))
+    booked_out = orders.pick(journal).selectExpr(*FACT, "-sign AS sign")
+    bookings = stack(booked_in.selectExpr(*FACT, "1 AS sign", REJECTION), booked_out)
+    netted = summarize(bookings, [*FACT, REJECTION], "sum(sign) AS sign")
     return run.append(FACT_JOURNAL, netted.where("sign != 0"))
 
 
@@ -90,14 +111,7 @@ def restate_months(run: Run, entries: Load, policy: Policy) -> None:
 
     A ledger row that is left without orders, or now breaks a rule, is withdrawn.
     """
-    changes = entries.read().selectExpr(
-        *LEDGER_KEY,
-        "sign AS orders_count",
-        "IF(sign > 0, total_sum, -total_sum) AS orders_total_sum",
-        "IF(sign > 0, tip_sum, -tip_sum) AS courier_tips_sum",
-        "sign * CAST(rate AS bigint) AS rate_sum",
-        "IF(rate IS NULL, 0, sign) AS rated_count",
-    )
+    changes = entries.read().selectExpr(*LEDGER_KEY, *SIGNED_TOTALS)
     months = entries.parts
     totals = add_up(stack(run.read(LIVE_TOTALS, months), changes), LEDGER_KEY, MONTH_TOTALS)
     totals = totals.where("orders_count > 0")
@@ -121,13 +135,14 @@ def ledger_writer(
 
     def apply(run: Run, batch: DataFrame) -> None:
         unbooked = Increment(run, STG_DELIVERIES, "live ledger", policy)
-        staged, new = stack(run.read(STG_DELIVERIES), batch), stack(unbooked.rows, batch)
-        entries, _ = side_by_side(
+        write_index = run.replace if unbooked.is_whole else run.append
+        indexed, _ = side_by_side(
             run.spark,
-            partial(book_orders, run, staged, new, policy),
+            partial(write_index, DELIVERY_INDEX, index_entries(stack(unbooked.rows, batch))),
             partial(run.append, STG_DELIVERIES, batch),
         )
         unbooked.acknowledge()
+        entries = book_orders(run, indexed.read(), policy)
         if entries.parts:
             restate_months(run, entries, policy)
 
