@@ -7,7 +7,8 @@ import pytest
 
 from tests.support import NOON, as_record, delivery, responses, tuples_of
 from wagewheel.cli import all_jobs, main
-from wagewheel.schema import DM_COURIER_LEDGER, STG_COURIERS, STG_DELIVERIES
+from wagewheel.plans.staging import FEED_QUARANTINE
+from wagewheel.schema import DM_COURIER_LEDGER, STG_DELIVERIES
 from wagewheel.session import shared_folder
 from wagewheel.sources.warehouse import open_tables
 
@@ -15,7 +16,7 @@ from wagewheel.sources.warehouse import open_tables
 def test_init_run_stream_report_and_tidy(spark, tables, root, tmp_path, capsys):
     pages = responses(
         ("couriers", NOON, [{"_id": "ann", "name": "Ann"}]),
-        ("deliveries", NOON, [as_record(delivery(1, tip_sum=100))]),
+        ("deliveries", NOON, [as_record(delivery(1, tip_sum=100)), 7]),
     )
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -28,15 +29,19 @@ def test_init_run_stream_report_and_tidy(spark, tables, root, tmp_path, capsys):
     ledger = open_tables(spark, root).read(DM_COURIER_LEDGER)
     assert tuples_of(ledger, "courier_name", "courier_reward_sum") == [("Ann", 600)]
 
+    assert main(["quarantine", root, "--out", str(tmp_path / "rejects")]) == 0
+    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    assert tuples_of(rejects) == [(str(NOON), "stg_deliveries", "not_object", "7")]
+
     out = str(tmp_path / "top")
     assert main(["job", "top_couriers_by_month", root, "places=1", "--out", out]) == 0
     assert tuples_of(spark.read.parquet(out), "place", "payout_share") == [(1, 1.0)]
 
     assert main(["stream", "staging", str(landing), root]) == 0
-    superseded = open_tables(spark, root).addresses([STG_COURIERS, STG_DELIVERIES])
+    superseded = open_tables(spark, root).addresses([STG_DELIVERIES, FEED_QUARANTINE])
     capsys.readouterr()
     assert main(["tidy", root]) == 0
-    assert not capsys.readouterr().out.split(), "merged rows that no run has read yet"
+    assert "stg_deliveries" not in capsys.readouterr().out, "merged rows that no run has read yet"
     assert main(["run", str(landing), root, "--policy", str(policy)]) == 0
     assert main(["tidy", root]) == 0
     assert sorted(capsys.readouterr().out.split()) == sorted(sum(superseded.values(), []))

@@ -105,17 +105,23 @@ def stored_constraint_check(
     """Each stored dimension, fact or ledger row, with each column constraint that it breaks.
 
     Loads screen what they add. This is for rows that were taken over or edited from outside.
+    ``severity`` is ``violation``, or ``warning`` for a row that its table allows but that will
+    trouble the ledger: a name too long for it, a missing time, or parts that don't fit their time.
     """
     tables = open_tables(spark, source)
     parts = f"year(ts), month(ts), day(ts), {time_of_day('ts')}, CAST(ts AS date)"
-    extra: dict[Table, Rules] = {
+    warnings: dict[Table, Rules] = {
         DM_COURIER: {"name_length": policy.long_name("courier_name")},
         DM_TIMESTAMPS: {
             **not_null("ts"),
+            "parts_differ": f"ts IS NOT NULL AND (year, month, day, time, date) != ({parts})",
+        },
+    }
+    checks: dict[Table, Rules] = {
+        DM_TIMESTAMPS: {
             "year_range": policy.bad_year("year"),
             "month_range": "month NOT BETWEEN 1 AND 12",
             "day_range": "day NOT BETWEEN 1 AND 31",
-            "parts_differ": f"ts IS NOT NULL AND (year, month, day, time, date) != ({parts})",
         },
         FCT_SALES: not_negative("count", "total_sum", "rate", "tip_sum"),
         DM_COURIER_LEDGER: {
@@ -125,9 +131,10 @@ def stored_constraint_check(
     }
 
     def offences(table: Table) -> DataFrame:
-        rules = {**not_null("id", *table.required), **extra.get(table, {})}
-        found = violations(tables.read(table), rules)
-        return found.selectExpr(f"'{table.name}' AS table_name", "id AS row_id", "rule")
+        rules = {**not_null("id", *table.required), **checks.get(table, {})}
+        found = violations(tables.read(table), {**rules, **warnings.get(table, {})})
+        severity = f"IF(rule IN {(*rules,)}, 'violation', 'warning') AS severity"
+        return found.selectExpr(f"'{table.name}' AS table_name", "id AS row_id", "rule", severity)
 
     return stack(*map(offences, KEYED_TABLES))
 

@@ -112,20 +112,22 @@ def ledger_adjustments(
 ) -> DataFrame:
     """What couriers are still owed or were overpaid: rewards from the facts less those published.
 
-    A published row without facts gets no adjustment, since the ledger never drops a row.
+    A published row without facts gets no adjustment, since the ledger never drops a row. Nor does
+    a month whose facts are all ``unrated``, which can't be priced.
     """
     tables = open_tables(spark, source)
     tariff = policy.tariff
     reward = tariff.reward(tariff.pay(tariff.tier(), "orders_total_sum"), "courier_tips_sum")
-    computed = total_facts(monthly_facts(tables)).where("rated_count > 0")
-    computed = computed.selectExpr(*COURIER_MONTH, f"{cents(reward)} AS computed_reward")
+    computed = total_facts(monthly_facts(tables)).selectExpr(
+        *COURIER_MONTH, "rated_count = 0 AS unrated", f"{cents(reward)} AS computed_reward"
+    )
     published = tables.read(DM_COURIER_LEDGER).selectExpr(
         *COURIER_MONTH, "courier_reward_sum AS published_reward"
     )
     both = computed.join(published, list(COURIER_MONTH), "full")
-    return both.where("computed_reward IS DISTINCT FROM published_reward").selectExpr(
+    return both.where("unrated OR computed_reward IS DISTINCT FROM published_reward").selectExpr(
         *COURIER_MONTH,
-        """CASE WHEN published_reward IS NULL THEN 'unpublished'
+        """CASE WHEN unrated THEN 'unrated' WHEN published_reward IS NULL THEN 'unpublished'
            WHEN computed_reward IS NULL THEN 'no_facts' ELSE 'changed' END AS status""",
         "published_reward",
         "computed_reward",

@@ -132,12 +132,14 @@ _STORED_RULES = [
     *((t.name, f"null_{c}", f"{c} IS NULL") for t in KEYED_TABLES for c in ("id", *t.required)),
     *(("fct_sales", f"negative_{c}", f"{c} < 0") for c in _FACT_MEASURES),
     *(("dm_courier_ledger", f"negative_{c}", f"{c} < 0") for c in LEDGER_MEASURES),
-    ("dm_courier", "name_length", "length(courier_name) > 50"),
     ("dm_courier_ledger", "name_length", "length(courier_name) > 50"),
-    ("dm_timestamps", "null_ts", "ts IS NULL"),
     ("dm_timestamps", "year_range", "year < 2022 OR year > 2499"),
     ("dm_timestamps", "month_range", "month < 1 OR month > 12"),
     ("dm_timestamps", "day_range", "day < 1 OR day > 31"),
+]
+_STORED_WARNINGS = [
+    ("dm_courier", "name_length", "length(courier_name) > 50"),
+    ("dm_timestamps", "null_ts", "ts IS NULL"),
     (
         "dm_timestamps",
         "parts_differ",
@@ -146,8 +148,10 @@ _STORED_RULES = [
     ),
 ]
 STORED_OFFENCES = " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, id AS row_id, '{rule}' AS rule FROM {table} WHERE {offends}"
-    for table, rule, offends in _STORED_RULES
+    f"""SELECT '{table}' AS table_name, id AS row_id, '{rule}' AS rule, '{severity}' AS severity
+        FROM {table} WHERE {offends}"""
+    for severity, rules in (("violation", _STORED_RULES), ("warning", _STORED_WARNINGS))
+    for table, rule, offends in rules
 )
 
 REPEATED_KEYS = " UNION ALL ".join(
@@ -205,10 +209,10 @@ FROM layers GROUP BY y, m"""
 
 REWARD_ADJUSTMENTS = f"""WITH {linked()}
 SELECT courier_id, settlement_year, settlement_month,
-       CASE WHEN id IS NULL THEN 'unpublished' WHEN n IS NULL THEN 'no_facts'
-            ELSE 'changed' END AS status,
+       CASE WHEN ratings = 0 THEN 'unrated' WHEN id IS NULL THEN 'unpublished'
+            WHEN n IS NULL THEN 'no_facts' ELSE 'changed' END AS status,
        courier_reward_sum AS published_reward,
        CAST({PAY} + tips * 0.95 AS DECIMAL(24,2)) AS computed_reward,
        CAST(computed_reward - coalesce(published_reward, 0) AS DECIMAL(24,2)) AS adjustment
 FROM months FULL JOIN dm_courier_ledger USING (courier_id, settlement_year, settlement_month)
-WHERE computed_reward IS DISTINCT FROM published_reward"""
+WHERE ratings = 0 OR computed_reward IS DISTINCT FROM published_reward"""

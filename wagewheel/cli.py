@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
 import sys
@@ -12,11 +13,12 @@ from datetime import datetime, timedelta
 from importlib import import_module
 from itertools import chain
 from pathlib import Path
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 
 from wagewheel.operators.screening import ConstraintViolation
-from wagewheel.plans import settlement, upkeep
+from wagewheel.plans import settlement, staging, upkeep
 from wagewheel.policy import DEFAULT_POLICY, Policy
 from wagewheel.schema import API_RESPONSES, STG_DELIVERIES, WAREHOUSE_TABLES
 from wagewheel.session import build_session
@@ -44,10 +46,12 @@ STREAMS = {
 }
 APPENDED_TABLES = (
     *WAREHOUSE_TABLES,
-    ingest.FEED_QUARANTINE,
+    staging.FEED_QUARANTINE,
+    staging.STAGED_RUNS,
     ingest.DELIVERY_VERSIONS,
     ingest.COURIER_LISTINGS,
     ledger.FACT_JOURNAL,
+    ledger.DELIVERY_INDEX,
     activity.HOURLY_MEMBERS,
     activity.SIGHTINGS,
 )
@@ -94,6 +98,7 @@ def read_settings(function: Callable, assignments: Sequence[str]) -> dict[str, o
         datetime: datetime.fromisoformat,
         timedelta: lambda hours: timedelta(hours=float(hours)),
         Policy: read_policy,
+        MappingProxyType: json.loads,
     }
     parameters = inspect.signature(function).parameters.values()
     kinds = {each.name: type(each.default) for each in parameters if each.default is not each.empty}
@@ -162,8 +167,8 @@ def log(arguments: argparse.Namespace) -> DataFrame:
 
 
 def quarantine(arguments: argparse.Namespace) -> DataFrame:
-    """Show the rows that loads set aside."""
-    return _warehouse(arguments).published().quarantine()
+    """Show the responses, records and rows that loads set aside."""
+    return staging.set_aside(_warehouse(arguments).published())
 
 
 def tidy(arguments: argparse.Namespace) -> None:
