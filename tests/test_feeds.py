@@ -9,10 +9,10 @@ from itertools import product
 import pyarrow as pa
 import pytest
 
-from tests.support import LARGEST_AMOUNT, NOON, as_record, delivery, responses, tuples_of
+from tests.support import LARGEST_AMOUNT, NOON, as_record, delivery, responses, rows_of, tuples_of
 from wagewheel.audits.feeds import feed_run_health, feed_schema_drift
 from wagewheel.operators.screening import ConstraintViolation
-from wagewheel.plans import staging
+from wagewheel.plans import recovery, staging
 from wagewheel.schema import API_RESPONSES, STG_COURIERS
 from wagewheel.sources.archive import archive_responses, raw_history_archive, read_archive
 from wagewheel.sources.feeds import decode, read_page_files
@@ -235,3 +235,24 @@ def test_archive_reads_back_a_body_of_any_length(spark, tables):
     source = tables(api_responses=responses(("restaurants", NOON, body)))
     found = tuples_of(raw_history_archive(spark, source), "body_bytes", "body_sha256")
     assert found == [(len(body), hashlib.sha256(body.encode()).hexdigest())]
+
+
+def test_renamed_records_are_recovered_once_whatever_the_watermark(spark, tables, root):
+    def renamed(row, **more):
+        names = {"courier_id": "courierId", "order_id": "ORDER_ID"}
+        return {names.get(name, name): value for name, value in as_record(row).items()} | more
+
+    old, staged = delivery("old", order_ts=NOON - DAY, rate=None), delivery("staged")
+    pages = responses(
+        ("deliveries", NOON + DAY, [renamed(old)]),
+        ("deliveries", NOON, [renamed(staged), renamed(old), renamed(old), 7]),
+        ("deliveries", NOON, [renamed(delivery("both"), courier_id=None)]),
+    )
+    source = tables(api_responses=pages, stg_deliveries=[staged])
+    added = rows_of(recovery.quarantined_deliveries_replay(spark, source, root))
+    assert added == [{"response_id": 2, "record_pos": 1} | old | {"loaded_at": NOON}]
+    assert recovery.quarantined_deliveries_replay(spark, source, root).isEmpty()
+
+    stored = open_tables(spark, root)
+    assert tuples_of(stored.read(recovery.RECOVERED_RECORDS)) == [(1, 0), (2, 0), (2, 1), (2, 2)]
+    assert stored.read(staging.FEED_QUARANTINE).count() == 6

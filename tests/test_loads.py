@@ -1,19 +1,29 @@
 """Single loads, repairs and checks: their keys, quarantine, settings and reruns."""
 
 import json
+from collections import Counter
 from datetime import datetime
 from operator import itemgetter
 
 import pytest
 
-from tests.support import NOON, delivery, time_row, tuples_of
+from tests.support import LARGEST_AMOUNT, NOON, delivery, responses, time_row, tuples_of
 from wagewheel.audits import constraints, history
 from wagewheel.audits.reconciliation import ledger_adjustments
+from wagewheel.audits.strict_loads import loads_stop_at_violation
 from wagewheel.operators.screening import ConstraintViolation
 from wagewheel.plans import dimensions, facts, repair
+from wagewheel.plans.ledger import courier_ledger_upsert
 from wagewheel.policy import Policy
-from wagewheel.schema import COURIER_MONTH, DETAIL_TABLES, FCT_SALES, MONTH
-from wagewheel.sources.warehouse import Warehouse, open_tables
+from wagewheel.schema import (
+    COURIER_MONTH,
+    DETAIL_TABLES,
+    DM_COURIER,
+    DM_COURIER_LEDGER,
+    FCT_SALES,
+    MONTH,
+)
+from wagewheel.sources.warehouse import Warehouse, open_tables, output_warehouse
 
 
 @pytest.mark.parametrize(
@@ -65,51 +75,97 @@ def test_restating_keeps_ids_and_quarantines_a_negative_correction(spark, tables
     assert tuples_of(stored.quarantine(), "reason") == [("negative_tip_sum",)]
 
 
+def held_back(spark, root):
+    rejected = open_tables(spark, root).quarantine().where("table_name = 'dm_courier_ledger'")
+    return {itemgetter(*COURIER_MONTH)(json.loads(row.content)) for row in rejected.collect()}
+
+
 def test_merging_leaves_unique_keys_no_new_orphans_and_nothing_for_a_rerun(spark, odd, root):
-    def in_detail_layer(job, location):
-        return set(tuples_of(job(spark, location).where("table_name != 'dm_courier_ledger'")))
+    def orphans(location):
+        found = constraints.foreign_key_orphans(spark, location)
+        return set(tuples_of(found, "table_name", "column_name", "row_id"))
 
     def contents(location):
-        stored = open_tables(spark, location)
-        return [tuples_of(stored.read(table)) for table in (*DETAIL_TABLES, repair.REPLACED_IDS)]
+        stored, kept = open_tables(spark, location), (*DETAIL_TABLES, repair.REPLACED_IDS)
+        return [tuples_of(stored.read(table)) for table in (DM_COURIER_LEDGER, *kept)]
 
     repair.detail_layer_dedup(spark, odd, root)
     repaired = contents(root)
-    orphans = constraints.foreign_key_orphans
-    assert not in_detail_layer(constraints.business_key_duplicates, root)
-    assert in_detail_layer(orphans, root) <= in_detail_layer(orphans, odd)
-    assert sum(map(len, repaired)) == sum(map(len, contents(odd)))
+    refused = {key[1:] for key in held_back(spark, root)}
+    unfolded = {("dm_courier_ledger", "courier_id", r[0]) for r in repaired[0] if r[3:5] in refused}
+    assert constraints.business_key_duplicates(spark, root).isEmpty()
+    assert orphans(root) <= orphans(odd) | unfolded
+    assert sum(map(len, repaired[1:])) == sum(map(len, contents(odd)[1:]))
 
     repair.detail_layer_dedup(spark, odd, root)
     assert contents(root) == repaired
 
 
-def test_repair_pays_a_courier_with_two_ids_once(spark, tables):
-    def paid(row_id, courier, month):
-        return (row_id, courier, f"Ann {courier}", 2023, month, 1, 1000, 5, 250, 200, 0, 200)
+def paid(row_id, courier, month, goods=1000, rating=5, pay=200):
+    return (row_id, courier, f"Ann {courier}", 2023, month, 1, goods, rating, 250, pay, 0, pay)
+
+
+DOUBLED_ANN = {
+    "dm_courier": [(1, "ann", "Ann"), (2, "ann", "Ann")],
+    "dm_timestamps": [time_row(1, NOON)],
+}
 
+
+def test_repair_pays_a_courier_with_two_ids_once(spark, tables, root):
+    march = [paid(5, 2, 3, rating=3, pay=100), paid(6, 1, 3)]
     source = tables(
+        **DOUBLED_ANN,
         stg_deliveries=[delivery(1, sum=4000)],
-        dm_courier=[(1, "ann", "Ann"), (2, "ann", "Ann")],
-        dm_timestamps=[time_row(1, NOON)],
         dm_orders=[(1, 1, 1, "order-1"), (2, 2, 1, "order-1"), (3, 2, 1, "order-3")],
         fct_sales=[(n, n, 1, 1, 1000, 5, 0) for n in (1, 2, 3)],
-        dm_courier_ledger=[paid(1, 1, 4), paid(2, 2, 4), paid(3, 1, 5), paid(4, 2, 5)],
+        dm_courier_ledger=[*march, paid(1, 1, 4), paid(2, 2, 4), paid(3, 1, 5), paid(4, 2, 5)],
     )
     shown = ("settlement_month", "orders_total_sum", "courier_reward_sum", "previous_reward_sum")
-    repaired = repair.ledger_after_repair(spark, source)
-    assert tuples_of(repaired, *shown) == [(4, 2000, 400, 400), (5, 5000, 500, 400)]
+    assert tuples_of(repair.ledger_after_repair(spark, source, root), *shown) == [
+        (3, 2000, 150, 300),
+        (4, 2000, 200, 400),
+        (5, 5000, 500, 400),
+    ]
+    assert constraints.ledger_amount_audit(spark, root).isEmpty()
+
+
+def test_fold_that_overflows_leaves_the_stored_rows_and_holds_their_month(spark, tables, root):
+    stored = [paid(1, 1, 5, goods=LARGEST_AMOUNT), paid(2, 2, 5)]
+    source = tables(
+        **DOUBLED_ANN,
+        dm_orders=[(1, 2, 1, "order-1")],
+        fct_sales=[(1, 1, 2, 1, 1000, 5, 0)],
+        dm_courier_ledger=stored,
+    )
+    repair.ledger_after_repair(spark, source, root)
+    repaired = open_tables(spark, root)
+    assert tuples_of(repaired.read(DM_COURIER_LEDGER)) == stored
+    assert tuples_of(repaired.quarantine(), "reason") == [
+        ("overflow_orders_total_sum",),
+        ("paid_under_replaced_id",),
+    ]
+
+
+def test_merging_and_then_settling_pays_each_order_once(spark, tables, root):
+    source = tables(
+        **DOUBLED_ANN,
+        dm_orders=[(1, 2, 1, "order-1")],
+        fct_sales=[(1, 1, 2, 1, 1000, 5, 0)],
+        dm_courier_ledger=[paid(7, 2, 5)],
+    )
+    repair.detail_layer_dedup(spark, source, root)
+    settled = courier_ledger_upsert(spark, root, root)
+    assert tuples_of(settled, "kept_id", "courier_id", "courier_reward_sum") == [(7, 1, 200)]
 
 
 def test_repaired_ledger_follows_the_facts_except_where_quarantined(spark, sample, root):
     keys = tuples_of(repair.ledger_after_repair(spark, sample, root), "object_id", *MONTH)
-    assert len(keys) == len(set(keys))
+    ids = dict(tuples_of(open_tables(spark, root).read(DM_COURIER), "object_id", "id"))
+    twice = {(ids[key[0]], *key[1:]) for key, rows in Counter(keys).items() if rows > 1}
     assert constraints.business_key_duplicates(spark, root).isEmpty()
 
-    rejected = open_tables(spark, root).quarantine().where("table_name = 'dm_courier_ledger'")
-    held_back = {itemgetter(*COURIER_MONTH)(json.loads(row.content)) for row in rejected.collect()}
     stale = ledger_adjustments(spark, root).where("status != 'no_facts'")
-    assert set(tuples_of(stale, *COURIER_MONTH)) <= held_back
+    assert twice | set(tuples_of(stale, *COURIER_MONTH)) <= held_back(spark, root)
 
 
 @pytest.mark.parametrize("ids", [(1, 1), (1, None)])
@@ -137,3 +193,39 @@ def test_load_audit_has_one_row_per_load_after_a_rerun(spark, odd, root):
     first = tuples_of(history.load_audit(spark, odd, root))
     history.load_audit(spark, odd, root)
     assert tuples_of(open_tables(spark, root).read(history.LOAD_AUDIT)) == first
+
+
+def test_each_strict_load_stops_at_its_own_offenders_and_publishes_nothing(spark, tables):
+    replaced = delivery(1, order_ts=datetime(2021, 1, 1))
+    source = tables(
+        api_responses=responses(
+            ("restaurants", NOON, [{"_id": "r", "name": "R"}]),
+            ("couriers", NOON, [{"_id": "new", "name": "New"}, 7, {}]),
+            ("deliveries", NOON, None, 500),
+        ),
+        stg_couriers=[("bob", "Bob")],
+        stg_deliveries=[replaced, delivery(1, rate=None), delivery(2, courier_id="nobody")],
+        dm_courier=[(1, "ann", "A" * 51)],
+        dm_timestamps=[time_row(1, NOON)],
+        dm_orders=[(1, 1, 1, "order-1"), (2, 1, 1, "settled")],
+        fct_sales=[(1, 2, 1, 1, 10, 5, 0), (2, 9, 1, 1, 10, 5, 0), (3, 9, 1, 1, 10, 5, 0)],
+    )
+    assert tuples_of(loads_stop_at_violation(spark, source)) == [
+        ("courier_ledger_upsert", "stopped", 3, 0, 0),
+        ("dm_courier_load", "published", 0, 1, 2),
+        ("dm_delivery_load", "published", 0, 0, 2),
+        ("dm_orders_load", "stopped", 1, 2, 2),
+        ("dm_restaurants_load", "published", 0, 0, 0),
+        ("dm_timestamps_load", "stopped", 1, 1, 1),
+        ("fct_sales_load", "stopped", 1, 3, 3),
+        ("stg_couriers_refresh", "stopped", 2, 1, 1),
+        ("stg_deliveries_append", "stopped", 1, 3, 3),
+        ("stg_restaurants_refresh", "published", 0, 0, 1),
+    ]
+
+
+def test_stopped_load_names_its_rules_and_keeps_the_dimensions_it_loaded_first(spark, odd, root):
+    before = output_warehouse(spark, root, copy_of=odd).published().state.tables
+    with pytest.raises(ConstraintViolation, match=r"dm_orders .* unknown_courier .* year_range"):
+        dimensions.dm_orders_load(spark, odd, root, strict=True)
+    assert open_tables(spark, root).state.tables == before

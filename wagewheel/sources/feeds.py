@@ -7,6 +7,8 @@ the declared kind; extra fields are ignored, and of a repeated name the last val
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,11 +83,14 @@ def split_records(responses: DataFrame, *feeds: str) -> DataFrame:
     return stack(*parts).selectExpr("* EXCEPT (names, flat)", fields)
 
 
-def decode(responses: DataFrame, *feeds: str) -> DataFrame:
+def decode(
+    responses: DataFrame, *feeds: str, renames: Mapping[str, str] | None = None
+) -> DataFrame:
     """The rows of ``split_records`` with the typed fields of the given feeds, or of all.
 
     A failed response or invalid record has a ``reason``, its first offending ``field`` if that
-    is the cause, and the rejected ``content``.
+    is the cause, and the rejected ``content``. ``renames`` maps other names to the fields that
+    they stand for in a record that lacks the field's own name.
     """
     feeds = feeds or tuple(FEEDS)
     kinds = {name: kind for feed in feeds for name, kind in FEEDS[feed].items()}
@@ -103,9 +108,13 @@ def decode(responses: DataFrame, *feeds: str) -> DataFrame:
     quotes = (f"{json_values.is_quoted(value)} AS quoted_{name}" for name, value in sent.items())
     # Spark can't push a filter through inline(), which would decode each record several times.
     verdict = f"inline(array(struct(reason, field, {content} AS content, {', '.join(kinds)})))"
+    records = split_records(responses, *feeds)
+    for old, new in (renames or {}).items():
+        applies = F.map_contains_key("fields", old) & ~F.map_contains_key("fields", new)
+        renamed = F.map_concat("fields", F.create_map(F.lit(new), F.col("fields")[old]))
+        records = records.withColumn("fields", F.when(applies, renamed).otherwise(F.col("fields")))
     return (
-        split_records(responses, *feeds)
-        .selectExpr("*", *texts, *quotes)
+        records.selectExpr("*", *texts, *quotes)
         .selectExpr("*", *(f"{_typed(name, kind)} AS {name}" for name, kind in kinds.items()))
         .selectExpr("*", f"IF(fields IS NULL, NULL, CASE feed {offender} END) AS field")
         .selectExpr("*", f"{reason} AS reason")

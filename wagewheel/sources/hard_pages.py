@@ -91,7 +91,7 @@ def _shallow_values(body: str) -> Iterator[tuple[int, bool, str]]:
 
 
 def _flat(value: str) -> str:
-    """A number keeps its leading digits and whether any follow, which is all that rounding needs."""
+    """A number keeps its leading digits and whether any follow, which decides its cents."""
     if value[0] in CLOSER:
         return value[0] + CLOSER[value[0]]
     if not (parts := NUMBER.fullmatch(value)):
