@@ -16,6 +16,7 @@ from wagewheel.llm.extraction import Boilerplate, extract_text, learn_templates
 from wagewheel.llm.html_blocks import read_blocks
 from wagewheel.llm.suffix_array import run_keys, shared_runs
 
+TAGS = "<p> </p> <li> <td> <tr> <div> </div> <a> </a> <b> </b> <br>".split()
 PLUG = "If you liked this story please tell all your friends"
 
 
@@ -42,13 +43,18 @@ def unmarked_page(seed, visit=0):
     return (
         "<body><div class=a>Welcome to the one and only site</div>"
         f"<div class=b><h1>{title}</h1><p>{first}<p>{PLUG}</p><div>{second}</div></div>"
-        f"<div class=c><div class=d><p>{prose(25, seed + 3000)}</div><div class=d><p>{visit}</div></div>"
+        f"<div class=c><div class=d><p>{prose(25, seed + 3000)}</div>"
+        f"<div class=d><p>{visit}</div></div>"
         "<div class=e>All rights reserved by the owners</div>"
     )
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(1, 3), max_size=25), min_size=1), st.integers(1, 7), st.integers(1, 3))
+@given(
+    streams=st.lists(st.lists(st.integers(1, 3), max_size=25), min_size=1),
+    length=st.integers(1, 7),
+    fewest=st.integers(1, 3),
+)
 def test_suffix_array_finds_all_shared_runs(streams, length, fewest):
     tokens = [np.array(stream, np.uint64) for stream in streams]
     counts = Counter(key for page in tokens for key in set(run_keys(page, length).tolist()))
@@ -62,36 +68,38 @@ def test_the_sample_gives_exactly_its_articles(spark, sample, sample_rows):
         blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", inside))
         return "\n".join(filter(None, blocks))
 
-    expected = [(p["page_id"], p["url"], text := article(p["html"]), len(text)) for p in sample_rows("pages")]
+    expected = [
+        (page["page_id"], page["url"], text := article(page["html"]), len(text))
+        for page in sample_rows("pages")
+    ]
     assert sorted(map(tuple, queries.page_texts(spark, sample).collect())) == sorted(expected)
 
 
 def test_repetition_alone_exposes_a_hosts_boilerplate(pages):
     rows = [(f"https://Plain.test:80/{seed}", unmarked_page(seed)) for seed in range(5)]
     rows += [("http://plain.test/copy", unmarked_page(0))] * 20
-    rows += [("http://plain.test/again", unmarked_page(1, visit=2)), ("http://lone.test", unmarked_page(9))]
+    rows += [("http://plain.test/again", unmarked_page(1, visit=2))]
+    rows += [("http://lone.test", unmarked_page(9))]
     *hosted, lone = texts_of(pages(rows))
     assert hosted == ["\n".join(story(seed)) for seed in [*range(5), *[0] * 20, 1]]
     assert PLUG in lone
 
 
 def test_an_article_loses_only_what_nearly_all_of_them_hold(pages):
-    def page(seed, blocks):
-        return f"http://news.test/{seed}", f"<article><h1>{'<p>'.join(blocks)}</article>"
+    def page(title, *blocks):
+        return "http://news.test", f"<article><h1>{title}</h1><p>{'<p>'.join(blocks)}</article>"
 
     kept = [story(seed) + [prose(60, 0)] * (seed < 7) for seed in range(10)]
-    rows = [page(seed, [blocks[0] + "</h1>", PLUG, *blocks[1:]]) for seed, blocks in enumerate(kept)]
+    rows = [page(title, PLUG, *blocks) for title, *blocks in kept]
     assert texts_of(pages(rows)) == list(map("\n".join, kept))
 
 
 def test_splitting_a_host_into_lots_changes_no_template(pages):
     generator = np.random.default_rng(0)
     shares = np.linspace(0.4, 0.6, 150).tolist() + [0.89, 0.91, 1]
-    rows = [
-        ("http://big.test", "".join(f"<p>{prose(6, n)}" for n, s in enumerate(shares) if generator.random() < s))
-        for _ in range(160)
-    ]
-    whole, dealt = (learn_templates(pages(rows * 2), Boilerplate(lot_bytes=n)) for n in (1 << 30, 1))
+    lines = (np.flatnonzero(generator.random(len(shares)) < shares).tolist() for _ in range(160))
+    rows = [("http://big.test", "".join(f"<p>{prose(6, n)}" for n in held)) for held in lines] * 2
+    whole, dealt = (learn_templates(pages(rows), Boilerplate(lot_bytes=n)) for n in (1 << 30, 1))
     assert dealt.collect() == whole.collect() and whole.first().firm_runs
 
 
@@ -106,9 +114,11 @@ def test_odd_pages(pages):
         "<p>a<script>'</p><p>x'</script>b<!-- <p>x --><style>x": "ab",
         "<p>a<span hidden>x</span><button>x</button><svg/>b<form>x</form>": "ab",
         "<header><h1>x</h1></header><article><header><h1>a</h1></header><ul><li>b<li><a>c</a></ul>"
-        "<div class='adSlot'>x</div><section id=comments><article>x x x x x x</article></section>": "a\nb\nc",
+        "<div class='adSlot'>x</div>"
+        "<section id=comments><article>x x x x x x</article></section>": "a\nb\nc",
         "<body class=sidebar><div class=has-sidebar><p>a<p>b</div><aside>x</aside>": "a\nb",
-        "<main><h1>a</h1><section><p>b b b<p>c</section><section><p>d</section></main>": "a\nb b b\nc\nd",
+        "<main><h1>a</h1><section><p>b b b<p>c</section>"
+        "<section><p>d</section></main>": "a\nb b b\nc\nd",
         "<div>" * 5000 + "deep": "deep",
         "<a " * 50_000: "",
         f"<article>{long}": long,
@@ -120,6 +130,6 @@ def test_odd_pages(pages):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <div> </div> <a> </a> <b> </b> <br> w".split())))
+@given(st.lists(st.sampled_from([*TAGS, "w"])))
 def test_no_nesting_loses_a_word(parts):
     assert sum(len(block.words) for block in read_blocks(" ".join(parts))) == parts.count("w")

@@ -92,7 +92,7 @@ def test_no_single_exchange_improves_the_result():
         return sum(n * math.log(n) for n in pairs) - 2 * sum(n * math.log(n) for n in sizes)
 
     member, _ = exchange(bigrams, 3)
-    moved = (np.where(np.arange(14) == word, to, member) for word in range(2, 14) for to in (2, 3, 4))
+    moved = (np.where(np.arange(14) == n, to, member) for n in range(2, 14) for to in (2, 3, 4))
     assert max(map(likelihood, moved)) == pytest.approx(likelihood(member))
 
 

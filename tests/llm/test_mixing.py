@@ -13,7 +13,8 @@ def targets_by_hand(sizes, weights, epochs=3):
     targets, open_sources = {}, set(sizes)
     while True:
         left = sum(sizes.values()) - sum(targets.values())
-        shares = {s: left * weights[s] / sum(weights[o] for o in open_sources) for s in open_sources}
+        level = left / sum(weights[source] for source in open_sources)
+        shares = {source: level * weights[source] for source in open_sources}
         over = {source for source in open_sources if shares[source] > epochs * sizes[source]}
         if not over:
             return targets | shares

@@ -46,7 +46,10 @@ def fewest_bins(lengths, capacity):
         if not left:
             return 0, capacity
         earlier = ((best(left[:i] + left[i + 1 :]), size) for i, size in enumerate(left))
-        return min((n, used + s) if used + s <= capacity else (n + 1, s) for (n, used), s in earlier)
+        return min(
+            (bins, used + size) if used + size <= capacity else (bins + 1, size)
+            for (bins, used), size in earlier
+        )
 
     return best(tuple(sorted(lengths)))[0]
 
@@ -93,7 +96,7 @@ def test_odd_texts_come_back_from_their_sequences(documents, name):
 
 def test_lots_lose_at_most_a_sequence_each(spark):
     lengths = random.Random(0).choices(range(1, 200), k=4000) + [77] * 2000
-    frame = spark.createDataFrame([(n, "x", "x") for n in lengths], "length int, lot string, offset string")
+    frame = spark.createDataFrame([(n, "x", "x") for n in lengths], ["length", "lot", "offset"])
     packed = pack_pieces(frame, 512, lot_size=1000)
     assert packed.columns == ["length", "lot", "sequence_id", "offset"]
     sizes = sequence_sizes(packed.collect())

@@ -41,7 +41,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample):
     assert planted_in(unique) == dict.fromkeys([-3, -4, -5, None], 1)
     assert set(unique) < set(clean) and len({row.text for row in unique}) == len(unique)
     assert Counter(row.doc_id for row in masked) == Counter(row.doc_id for row in unique)
-    assert all("n0tARealOne" not in (r.text or "") and r.n_chars == len(r.text or "") for r in masked)
+    assert all("n0tARealOne" not in (row.text or "") for row in masked)
+    assert all(row.n_chars == len(row.text or "") for row in masked)
     assert set(mixed) < set(masked) and max(Counter(mixed).values()) in (2, 3)
     assert Counter(r.doc_id for r in packed if not r.piece) == Counter(r.doc_id for r in mixed)
 

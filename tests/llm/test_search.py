@@ -17,7 +17,8 @@ def brute_force(rows, asked, k):
 
 
 def searched(spark, rows, asked, k):
-    vectors, wanted = (spark.createDataFrame(r, "vec_id long, vector array<long>") for r in (rows, asked))
+    schema = "vec_id long, vector array<long>"
+    vectors, wanted = spark.createDataFrame(rows, schema), spark.createDataFrame(asked, schema)
     index = PivotIndex.build(vectors.withColumn("pivot", F.lit("mine")))
     return sorted(map(tuple, index.search(wanted.withColumn("floor", F.lit(9)), k).collect()))
 

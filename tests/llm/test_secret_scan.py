@@ -12,7 +12,7 @@ from wagewheel.llm.secret_scan import Ownership, redact_secrets, scan_secrets
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "MADEUP0123456789"
 VENDOR = "ghp_" + "madeUp0123456789abcdefgh"
-ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 
 def base_spans(text):

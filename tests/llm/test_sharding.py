@@ -25,7 +25,8 @@ def assert_gapless(rows):
 
 
 def test_jump_hash_equals_plain_arithmetic(spark):
-    keys = [0, -1, 2**63 - 1, -(2**63), *(random.Random(n).getrandbits(64) - 2**63 for n in range(500))]
+    keys = [0, -1, 2**63 - 1, -(2**63)]
+    keys += [random.Random(seed).getrandbits(64) - 2**63 for seed in range(500)]
     counts = (1, 2, 40, 1000, 2**31 - 1)
     frame = spark.createDataFrame([(key,) for key in keys], "key long")
     found = frame.select(*(jump_hash(F.col("key"), count) for count in counts)).collect()
@@ -51,8 +52,8 @@ def test_appending_shards_moves_only_their_share(spark):
 
 def test_hot_null_and_repeated_keys_with_clashing_columns(spark):
     rows = [(key, None, "old", "mine", 1) for key in [7] * 300 + [None] * 50 + list(range(100))]
-    frame = spark.createDataFrame(rows, "doc_id long, text string, slot string, row string, `a.b` int")
-    placed = assign_shards(frame, 5)
+    schema = "doc_id long, text string, slot string, row string, `a.b` int"
+    placed = assign_shards(spark.createDataFrame(rows, schema), 5)
     assert placed.columns == ["doc_id", "text", "row", "a.b", "shard", "slot"]
     placed = placed.collect()
     assert Counter(row.doc_id for row in placed) == Counter(row[0] for row in rows)

@@ -42,7 +42,8 @@ def test_sketches_hold_every_low_hash_and_merge(spark):
 
 
 def test_short_and_empty_texts_are_alike_only_if_equal(spark):
-    pairs = (None, " "), ("Two  words", "two\nwords"), ("one", "other"), ("", "one"), ("ab c", "a bc")
+    pairs = (None, " "), ("Two  words", "two\nwords")
+    pairs += ("one", "other"), ("", "one"), ("ab c", "a bc")
     assert compare(spark, Sketcher(), *pairs) == [(1, 1), (1, 1), (0, 0), (0, 0), (0, 0)]
 
 
@@ -54,4 +55,4 @@ def test_containment_in_a_whole_corpus(documents):
     shares = sorted((row.containment, row.doc_id or 0) for row in found.collect())
     assert shares == [(0, 0), (0, 2), *[(pytest.approx(1, abs=0.02), 1)] * 2]
     assert Sketcher().containment_in_corpus(documents([]), corpus).collect() == []
-    assert {row[1] for row in Sketcher().containment_in_corpus(docs, documents([])).collect()} == {0}
+    assert Sketcher().containment_in_corpus(docs, documents([])).where("containment > 0").isEmpty()

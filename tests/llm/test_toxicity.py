@@ -21,7 +21,8 @@ def model(spark):
     texts = [(n, prose(60, n)) for n in range(300)]
     texts += [(n, f"{prose(30, n)} {INSULTS[n % 3]} {prose(30, -n * 7)}") for n in range(300, 360)]
     labels = [(n, int(n >= 300)) for n in range(360)] + [(300, 0), (1, None), (None, 1), (999, 1)]
-    docs = spark.createDataFrame([*texts, texts[0], (2, None), (None, "x")], "doc_id long, text string")
+    texts += [texts[0], (2, None), (None, "x")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
     return ToxicityModel.fit(docs, spark.createDataFrame(labels, LABELS))
 
 
@@ -62,7 +63,8 @@ def test_odd_rows(model, documents):
     docs = documents([*rows, (5, f"{prose(40, 888)} grumpkin")]).withColumn("score", F.lit("mine"))
     scored = model.score(docs)
     assert scored.columns == ["doc_id", "text", "source", "score", "spans"]
-    assert [(row.score > 0.5, len(row.spans)) for row in scored.collect()] == [(0, 0)] * 6 + [(1, 1)]
+    verdicts = [(row.score > 0.5, len(row.spans)) for row in scored.collect()]
+    assert verdicts == [(False, 0)] * 6 + [(True, 1)]
     assert model.drop_toxic(docs, 0.3).collect() == docs.collect()[:-1]
     assert model.score(documents([])).collect() == []
 

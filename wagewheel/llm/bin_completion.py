@@ -134,7 +134,7 @@ class Search:
                         yield (length,) * copies + others
 
     def _is_dominated(self, filling: Bin, waste: int) -> bool:
-        """Whether one unused item could join the filling, or replace some of it and fill no less."""
+        """Whether an unused item could join the filling, or replace part and fill no less."""
         singles = groups = 0
         for length in filling:
             groups |= (singles | groups) << length

@@ -59,9 +59,9 @@ class Words:
         for word in self.spelling_features():
             yield word
         for side, shift in enumerate((1, -1), start=1):
-            neighbour = (np.roll(word, shift) * MIXER + side) * (np.roll(self.text, shift) == self.text)
-            neighbour[::shift][:1] = 0
-            yield neighbour
+            adjacent = np.roll(self.text, shift) == self.text
+            adjacent[::shift][:1] = False
+            yield (np.roll(word, shift) * MIXER + side) * adjacent
 
 
 class Posterior(NamedTuple):
@@ -83,7 +83,8 @@ class Tagger:
     @classmethod
     def fit(cls, words: Words, toxic: np.ndarray, ridge: float = 0.1, steps: int = 50) -> Tagger:
         """Maximise the penalised likelihood of the tags ``toxic`` by resilient propagation."""
-        features = np.setdiff1d(np.concatenate([keys[toxic] for keys in words.features()]), np.uint64(0))
+        seen = np.concatenate([keys[toxic] for keys in words.features()])
+        features = np.unique(seen[seen != 0])
         word, feature = map(np.concatenate, zip(*_occurrences(words, features)))
         pairs = np.sum(toxic[1:] & toxic[:-1] & (words.text[1:] == words.text[:-1]))
         values = np.zeros(len(features) + 2)

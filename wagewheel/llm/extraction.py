@@ -11,7 +11,6 @@ So blocks that the markup itself declares to be furniture are dropped as well.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -25,13 +24,16 @@ from xxhash import xxh3_64_intdigest
 from wagewheel.llm.html_blocks import CONTAINERS, Block, Element, read_blocks
 from wagewheel.llm.suffix_array import run_keys, shared_runs
 from wagewheel.llm.tables import spool, unwrap, wrap
-from wagewheel.llm.tasks import ship_package
+from wagewheel.llm.tasks import Batches, one_list
 from wagewheel.llm.words import or_empty
 from wagewheel.operators.grouping import stack, summarize
 from wagewheel.operators.joins import lookup
+from wagewheel.session import ship_package
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 FEWEST_PAGES_PER_LOT = 16
+# How much more a word counts if it follows the headline, and again if it is in an article.
+FAVOUR = 4
 
 
 @dataclass(frozen=True)
@@ -136,9 +138,10 @@ def _digest(stream: bytes) -> int:
 def _lot_reports(hosted: DataFrame, rules: Boilerplate) -> DataFrame:
     """Per lot: ``host``, its distinct ``lot_pages``, and its frequent ``runs`` with their pages."""
     by_size = f"sum(octet_length(html)) div {rules.lot_bytes} + 1"
-    lots = summarize(hosted, ["host"], f"least({by_size}, count(*) div {FEWEST_PAGES_PER_LOT}) AS lots")
+    by_count = f"count(*) div {FEWEST_PAGES_PER_LOT}"
+    lots = summarize(hosted, ["host"], f"least({by_size}, {by_count}) AS lots")
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Batches) -> Batches:
         """Copies go to the same lot, once per batch. Streams are compressed for the shuffle."""
         compressor = zstandard.ZstdCompressor(level=1)
         for batch in batches:
@@ -150,13 +153,12 @@ def _lot_reports(hosted: DataFrame, rules: Boilerplate) -> DataFrame:
                     rows[host, digest] = host, lot, compressor.compress(stream)
             yield pa.record_batch(list(zip(*rows.values())), ["host", "lot", "stream"])
 
-    def report(key: tuple[pa.Scalar, ...], lot: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def report(key: tuple[pa.Scalar, ...], lot: Batches) -> Batches:
         streams = {stream for batch in lot for stream in batch["stream"].to_pylist()}
         tokens = [_tokens(zstandard.decompress(stream)) for stream in streams]
         found = shared_runs(tokens, rules.run_tokens, len(streams) * rules.share / 2)
-        runs = pa.StructArray.from_arrays(found, ["run", "pages"])
-        listed = pa.ListArray.from_arrays([0, len(runs)], runs)
-        yield pa.record_batch({"host": [key[0]], "lot_pages": [len(streams)], "runs": listed})
+        runs = one_list(pa.StructArray.from_arrays(found, ["run", "pages"]))
+        yield pa.record_batch({"host": [key[0]], "lot_pages": [len(streams)], "runs": runs})
 
     dealt = lookup(hosted, spool(lots.where("lots > 1")), "host")
     streams = dealt.mapInArrow(deal, "host string, lot long, stream binary")
@@ -207,49 +209,51 @@ def _covered(
 
 
 def _main_blocks(blocks: list[Block], repeated: set[Block], fixtures: set[Block]) -> list[Block]:
-    """Find the container with the page's own text, and keep its blocks that aren't boilerplate."""
+    """The headline and the blocks of the page's main containers, less the boilerplate."""
     blocks = [block for block in blocks if not block.element.chrome]
     if not blocks:
         return []
-    holders = _holders(blocks)
     own = [block for block in blocks if block not in repeated]
-    titles = [block for block in own + blocks if block.element.tag == "h1"]
+    headline = next((block for block in own if block.element.tag == "h1"), None)
+    holders = _holders(blocks)
+    main = _main_containers(holders, own, headline)
+    if not any(container.article for container in main):
+        prose = (block for block in own if not block.linked or block.element.tag == "p")
+        inside = {block for block in prose if not main.isdisjoint(block.element.lineage())}
+        return [block for block in own if block in inside or block is headline]
+    article = [block for block in blocks if holders[block] in main or block is headline]
+    unique = [block for block in article if block not in fixtures]
+    # If even its title is everywhere, the host holds copies of this one article.
+    is_copy = any(block.element.tag == "h1" for block in fixtures.intersection(article))
+    return unique if unique and not is_copy else article
+
+
+def _main_containers(
+    holders: dict[Block, Element], own: list[Block], headline: Block | None
+) -> set[Element]:
+    """A titled article or else the container with most unique words, and its further sections."""
     weights = Counter(dict.fromkeys(holders.values(), 0))
     for block in own:
         weights[holders[block]] += 0 if block.linked else len(block.words)
-    headline = titles[0] if titles and titles[0] not in repeated else None
-    prose = [block for block in own[own.index(headline) + 1 :] if not block.linked] if headline else []
-    if prose:
-        weights[holders[prose[0]]] *= 4
-    titled_articles = {title.element.article for title in titles}
-    main = max(weights, key=lambda at: (at in titled_articles, weights[at] * (4 if at.article else 1)))
-
-    # Its like-styled siblings are further sections of the same text.
-    under_headline = headline is not None and holders[headline] is main.parent
-    sections = {main} | {
-        other
-        for other in weights
-        if (other.parent, other.look) == (main.parent, main.look)
-        and (main.look != "div" or under_headline)
-    }
-    if main.article:
-        inside = [block for block in blocks if block is headline or holders[block] in sections]
-        is_copy = fixtures.issuperset(inside) or fixtures.intersection(titles, inside)
-        return inside if is_copy else [block for block in inside if block not in fixtures]
-    has_lead_in = under_headline and prose and holders[prose[0]] is main.parent
-    if has_lead_in and main.parent.tag not in ("html", "body"):
-        sections.add(main.parent)
-    return [
-        block
-        for block in own
-        if block is headline
-        or not sections.isdisjoint(block.element.lineage())
-        and not (block.linked and block.element.tag != "p")
-    ]
+    following = own[own.index(headline) + 1 :] if headline else []
+    opening = next((holders[block] for block in following if not block.linked), None)
+    titled = {block.element.article for block in holders if block.element.tag == "h1"}
+
+    def merit(container: Element) -> tuple[bool, int]:
+        favours = (container is opening) + (container.article is not None)
+        return container in titled, weights[container] * FAVOUR**favours
+
+    best = max(weights, key=merit)
+    under_headline = headline is not None and holders[headline] is best.parent
+    if best.look == "div" and not under_headline:
+        return {best}
+    if under_headline and opening is best.parent and opening.tag not in ("html", "body"):
+        return {best, opening}
+    return {other for other in weights if (other.parent, other.look) == (best.parent, best.look)}
 
 
 def _holders(blocks: list[Block]) -> dict[Block, Element]:
-    """Each block's article or else nearest container. One that is just a paragraph doesn't count."""
+    """Each block's article, or else its nearest container that is more than a paragraph."""
     direct = Counter(block.element for block in blocks)
 
     def holder(element: Element) -> Element:

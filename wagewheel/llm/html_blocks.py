@@ -12,8 +12,8 @@ from functools import lru_cache
 # Elements by their part in the HTML standard.
 CONTAINERS = {"article", "body", "center", "div", "form", "html", "main", "section"}
 BLOCKS = CONTAINERS | set(
-    "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer"
-    " h1 h2 h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre summary table td th tr ul".split()
+    "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer h1 h2"
+    " h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre summary table td th tr ul".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("audio button canvas datalist noscript object select svg template video".split())
@@ -130,21 +130,13 @@ class _Reader:
             self._after_break = True
         if tag in VOID or (tag in UNSEEN and attributes.endswith("/")):
             return
-        look, chrome, unseen = _describe(tag, attributes if TELLING_ATTRIBUTE.search(attributes) else "")
         if tag in BLOCKS:
             self.end_block()
             while tag in ENDED_BY.get(enclosing := self._stack[-1].block().tag, ()):
                 self.close(enclosing)
             self._lead.append(f"<{tag}>")
         if len(self._stack) < DEEPEST:
-            parent = self._stack[-1]
-            own_header = tag == "header" and (parent.article or self._open["main"])
-            chrome = tag != "main" and (parent.chrome or (chrome and not own_header))
-            link = parent.link or tag == "a"
-            element = Element(tag, look, parent, parent.article, chrome, parent.unseen or unseen, link)
-            if tag == "article":
-                element.article = element
-            self._stack.append(element)
+            self._stack.append(self._child(tag, attributes))
             self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -168,6 +160,18 @@ class _Reader:
                 self._lead = []
             self._texts, self._linked, self._after_break = [], 0, False
 
+    def _child(self, tag: str, attributes: str) -> Element:
+        parent = self._stack[-1]
+        telling = attributes if TELLING_ATTRIBUTE.search(attributes) else ""
+        look, chrome, unseen = _describe(tag, telling)
+        own_header = tag == "header" and (parent.article or self._open["main"])
+        chrome = tag != "main" and (parent.chrome or (chrome and not own_header))
+        link = parent.link or tag == "a"
+        element = Element(tag, look, parent, parent.article, chrome, parent.unseen or unseen, link)
+        if tag == "article":
+            element.article = element
+        return element
+
 
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
@@ -177,5 +181,6 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     parts = ({part.lower() for part in NAME_PART.findall(name)} for name in names)
     named = any(words & CHROME_NAMES and not words & DESCRIBING_NAMES for words in parts)
     chrome = tag in CHROME or (named and tag in BLOCKS and tag not in ("html", "body"))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
+    style = values.get("style", "").lower().replace(" ", "")
+    hidden = "hidden" in values or "display:none" in style
     return ".".join([tag, *values.get("class", "").split()]), chrome, tag in UNSEEN or hidden

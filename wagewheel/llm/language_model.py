@@ -18,15 +18,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagewheel.llm import word_classes
 from wagewheel.llm.tables import pin, spool
-from wagewheel.llm.tasks import portions, ship_package
-from wagewheel.llm.word_classes import END_CLASS, FIXED_CLASSES, RARE_CLASS, Batches
+from wagewheel.llm.tasks import Batches, in_portions
+from wagewheel.llm.word_classes import END_CLASS, FIXED_CLASSES, RARE_CLASS
 from wagewheel.operators.grouping import summarize
 from wagewheel.operators.joins import lookup
+from wagewheel.session import ship_package
 
 HALF_COUNT = 0.5
 # A history's own counts outweigh the lower order once it has this many per class.
@@ -75,7 +75,7 @@ class Lexicon:
                 missed = np.flatnonzero(entry == len(head)).astype(np.int32)
                 missed_bounds = np.searchsorted(missed, bounds)
                 places = missed - np.repeat(bounds[:-1], np.diff(missed_bounds))
-                pending = pa.StructArray.from_arrays([places, words.take(missed)], ["place", "word"])
+                pending = pc.make_struct(places, words.take(missed), field_names=["place", "word"])
                 by_text = np.split(classes[entry], bounds[1:-1])
                 yield pa.record_batch(
                     {
@@ -145,21 +145,18 @@ class ClassModel:
             tokens[number], types[number] = sums
         shape = (width,) * order
 
-        def count(batches: Batches) -> Batches:
-            counts = np.zeros(math.prod(shape), np.int64)
-            for _, cells, _ in _class_ngrams(batches, shape):
-                counts += np.bincount(cells, minlength=len(counts))
-            yield word_classes.cell_counts(counts)
+        def cells(batches: Batches) -> Iterator[np.ndarray]:
+            return (found for _, found, _ in _class_ngrams(batches, shape))
 
         encoded = lexicon.encode(docs).select("classes", "patches")
-        ngrams = word_classes.total_counts(encoded.mapInArrow(count, "cell long, count long"), shape)
+        ngrams = word_classes.count_cells(encoded, cells, shape)
         masses = tokens + HALF_COUNT * types
         masses[RARE_CLASS] += HALF_COUNT
         masses[END_CLASS] = tokens[END_CLASS] + HALF_COUNT
         return cls(lexicon, _log_factors(ngrams, masses), int(tokens.sum()), int(types.sum()))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """One row per row of ``docs``, whose columns other than ``doc_id`` and ``text`` are ignored.
+        """One row per row of ``docs``; columns other than ``doc_id`` and ``text`` are ignored.
 
         ``n_tokens`` includes the end, and ``n_known`` of them occurred in training. ``score`` is
         the text's log10 probability and ``perplexity`` its inverse per token. ``base_score`` is the
@@ -194,19 +191,18 @@ def _class_ngrams(
 
     A text's history starts out as end classes, which are 0.
     """
-    for batch in batches:
-        for rows in (batch[portion] for portion in portions(batch["classes"], PORTION_TOKENS)):
-            texts = rows["classes"].to_pylist()
-            bounds = np.cumsum([0, *map(len, texts)])
-            classes = np.frombuffer(b"".join(texts), np.uint8).astype(np.int32)
-            places, patched = np.divmod(rows["patches"].flatten().to_numpy(), 256)
-            classes[places + np.repeat(bounds[:-1], rows["patches"].value_lengths())] = patched
-            cells = classes.copy()
-            for back in range(1, len(shape)):
-                classes = np.roll(classes, 1)
-                classes[bounds[:-1]] = END_CLASS
-                cells += classes * shape[0] ** back
-            yield rows, cells, bounds
+    for rows in in_portions(batches, "classes", PORTION_TOKENS):
+        texts = rows["classes"].to_pylist()
+        bounds = np.cumsum([0, *map(len, texts)])
+        classes = np.frombuffer(b"".join(texts), np.uint8).astype(np.int32)
+        places, patched = np.divmod(rows["patches"].flatten().to_numpy(), 256)
+        classes[places + np.repeat(bounds[:-1], rows["patches"].value_lengths())] = patched
+        cells = classes.copy()
+        for back in range(1, len(shape)):
+            classes = np.roll(classes, 1)
+            classes[bounds[:-1]] = END_CLASS
+            cells += classes * shape[0] ** back
+        yield rows, cells, bounds
 
 
 def _log_factors(ngrams: np.ndarray, masses: np.ndarray) -> np.ndarray:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from wagewheel.llm import bin_completion
 from wagewheel.llm.tables import pin, unwrap, wrap
-from wagewheel.llm.tasks import ship_package
 from wagewheel.operators.grouping import summarize
 from wagewheel.operators.joins import lookup
+from wagewheel.session import ship_package
+
+TASKS_PER_CORE = 8
 
 
 def pack_pieces(
@@ -29,7 +31,8 @@ def pack_pieces(
     """
     ship_package(pieces.sparkSession)
     rows = pin(wrap(pieces, length=F.col("length").cast("long")))
-    count, fitting = rows.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
+    fits = F.col("length").between(1, capacity)
+    count, fitting = rows.agg(F.count("*"), F.count_if(fits)).first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces have no length from 1 to {capacity}")
     lots = max(1, -(-count // lot_size))
@@ -49,7 +52,8 @@ def pack_pieces(
 
     dealt = rows.selectExpr("row_id", "length", f"pmod(xxhash64(row_id), {lots}) AS lot")
     # A lot is few bytes but much work, so Spark mustn't merge the tasks by their size.
-    by_lot = dealt.repartition(min(lots, 8 * _cores(rows)), "lot").groupBy("lot")
+    tasks = min(lots, TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    by_lot = dealt.repartition(tasks, "lot").groupBy("lot")
     places = by_lot.applyInArrow(place, "row_id long, sequence_id long, offset long")
     return unwrap(lookup(rows, places, "row_id"), "sequence_id", "offset")
 
@@ -63,7 +67,3 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         "pieces.doc_id AS doc_ids",
         "pieces.offset AS offsets",
     )
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism

@@ -12,7 +12,6 @@ id or vector is null, or if the vector holds a null or is 2^31 long, where score
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,9 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagewheel.llm.tables import pin, spool
-from wagewheel.llm.tasks import run_starts, ship_package
+from wagewheel.llm.tasks import Batches, one_list, run_starts
 from wagewheel.operators.grouping import stack, summarize, top_per_group
 from wagewheel.operators.joins import lookup
+from wagewheel.session import ship_package
 
 ANNULUS_ROWS = 128
 SEGMENT_ROWS = 2048
@@ -33,7 +33,9 @@ NO_SCORE = -(2**63) + 1
 # Caps are widened by this share of the squared lengths involved, far more than rounding can take.
 TOLERANCE = 1e-6
 
-Batches = Iterator[pa.RecordBatch]
+KEYED = "vec_id long, vector array<long>, pivot long, radius double"
+SEGMENT = "pivot long, longest double, ids array<long>, radii array<double>, vectors array<long>"
+BLOCK = "pivot long, block array<struct<row_id:long,vec_id:long,floor:long,vector:array<long>>>"
 
 
 def quantize(embedding: Column | str, scale: int) -> Column:
@@ -78,16 +80,10 @@ class PivotIndex:
                 batch = batch.append_column("pivot", distances.argmin(axis=1))
                 yield batch.append_column("radius", distances.min(axis=1))
 
-        keyed = pin(rows.mapInArrow(key, "vec_id long, vector array<long>, pivot long, radius double"))
+        keyed = pin(rows.mapInArrow(key, KEYED))
         order = "pivot", "radius", "row_id"
-        segments = spool(
-            keyed.repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .mapInArrow(
-                _segments,
-                "pivot long, longest double, ids array<long>, radii array<double>, vectors array<long>",
-            )
-        )
+        in_order = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+        segments = spool(in_order.mapInArrow(_segments, SEGMENT))
         extent = "min(array_min(radii)) AS near", "max(array_max(radii)) AS far"
         cells = summarize(segments, ["pivot"], *extent, "max(longest) AS longest").toArrow()
         return cls(pivots, cells.sort_by("pivot"), segments)
@@ -114,7 +110,8 @@ class PivotIndex:
             "floor", F.coalesce("floor", F.lit(NO_SCORE))
         )
         abroad = self._visit(bounded.repartition(blocks), k, home=False)
-        return best(stack(at_home.drop("rank"), abroad)).select("query_id", "rank", "vec_id", "score")
+        everywhere = best(stack(at_home.drop("rank"), abroad))
+        return everywhere.select("query_id", "rank", "vec_id", "score")
 
     def _visit(self, queries: DataFrame, k: int, home: bool) -> DataFrame:
         """Send blocks of queries to their nearest pivot, or else to the others worth a look."""
@@ -132,16 +129,14 @@ class PivotIndex:
                     wanted = ~wanted & (caps >= batch["floor"].to_numpy()[:, None])
                 for cell in np.flatnonzero(wanted.any(axis=0)):
                     block = batch.filter(wanted[:, cell]).to_struct_array()
-                    yield pa.record_batch({"pivot": [numbers[cell]], "block": _one_list(block)})
+                    yield pa.record_batch({"pivot": [numbers[cell]], "block": one_list(block)})
 
         def compare(batches: Batches) -> Batches:
             for batch in batches:
                 for meeting in batch.to_struct_array():
                     yield _expand_annuli(meeting, pivots[meeting["pivot"].as_py()], k)
 
-        blocks = queries.select("row_id", "vec_id", "floor", "vector").mapInArrow(
-            route, "pivot long, block array<struct<row_id:long,vec_id:long,floor:long,vector:array<long>>>"
-        )
+        blocks = queries.select("row_id", "vec_id", "floor", "vector").mapInArrow(route, BLOCK)
         meetings = lookup(self.segments, blocks, "pivot", how="inner")
         return meetings.mapInArrow(compare, "row_id long, query_id long, vec_id long, score long")
 
@@ -180,7 +175,11 @@ def _expand_annuli(meeting: pa.StructScalar, pivot: np.ndarray, k: int) -> pa.Re
 
 
 def score_caps(
-    queries: np.ndarray, distances: np.ndarray, near: np.ndarray, far: np.ndarray, longest: np.ndarray
+    queries: np.ndarray,
+    distances: np.ndarray,
+    near: np.ndarray,
+    far: np.ndarray,
+    longest: np.ndarray,
 ) -> np.ndarray:
     """The highest score possible per query and annulus, from the query's distance to the pivot."""
     own = _squares(queries)[:, None]
@@ -191,7 +190,7 @@ def score_caps(
 
 def _usable(vectors: DataFrame) -> DataFrame:
     square = "aggregate(vector, 0D, (total, x) -> total + CAST(x AS double) * x)"
-    rows = vectors.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(vector AS array<long>) AS vector")
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     return rows.where(f"vec_id IS NOT NULL AND {square} < pow(2, 62)")
 
 
@@ -221,9 +220,9 @@ def _segments(batches: Batches) -> Batches:
                 {
                     "pivot": rows["pivot"][:1],
                     "longest": [_squares(vectors.to_numpy().reshape(len(rows), -1)).max()],
-                    "ids": _one_list(rows["vec_id"]),
-                    "radii": _one_list(rows["radius"]),
-                    "vectors": _one_list(vectors),
+                    "ids": one_list(rows["vec_id"]),
+                    "radii": one_list(rows["radius"]),
+                    "vectors": one_list(vectors),
                 }
             )
 
@@ -233,10 +232,6 @@ def _at_most(batches: Batches, rows: int) -> Batches:
         yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
 
 
-def _one_list(values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays([0, len(values)], values)
-
-
 def _matrix(components: pa.Array, width: int) -> np.ndarray:
     return components.to_numpy().reshape(-1, width)
 

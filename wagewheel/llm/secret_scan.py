@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wagewheel.llm.tables import pin, unwrap, wrap
-from wagewheel.llm.tasks import ship_package
 from wagewheel.operators.grouping import stack, summarize
 from wagewheel.operators.joins import lookup
+from wagewheel.session import ship_package
 
 
 class Rule(NamedTuple):
@@ -115,7 +115,8 @@ def redact_secrets(
     @F.arrow_udf("string")
     def masked(texts: pa.Array, secrets: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), secrets.to_pylist())
-        return pa.array([text and mask.join(_outside(text, live)) for text, live in pairs], "string")
+        results = [text and mask.join(_outside(text, spans)) for text, spans in pairs]
+        return pa.array(results, pa.string())
 
     live = F.expr("filter(secrets, secret -> secret.verdict = 'live')")
     mended = masked(F.when(F.size(live) > 0, F.col("row.text")), live)

@@ -51,7 +51,7 @@ class Sketcher:
         return docs.withColumn("sketch", self.sketch("text"))
 
     def containment_in_corpus(self, docs: DataFrame, corpus: DataFrame) -> DataFrame:
-        """Per row of ``docs``: ``doc_id`` and the share of its shingles found anywhere in ``corpus``.
+        """Per row of ``docs``: ``doc_id`` and the share of its shingles that ``corpus`` holds.
 
         The corpus's merged sketch stays a table of hashes, so it may be of any size. An empty
         corpus contains nothing. Repeated rows each get their ``containment``.

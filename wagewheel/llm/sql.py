@@ -16,10 +16,12 @@ SELECT query_id,
 FROM scores QUALIFY rank <= 5
 """
 
+# ``folds`` says for each ``doc_id`` whether it is ``held_out``.
 UNIGRAM_SCORES = r"""
 WITH tokens AS (
     SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(translate(coalesce(text, ''),
-        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'), ' ')) AS token
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'), ' ')) AS token
     FROM documents JOIN folds USING (doc_id)
 ), counts AS (
     SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token

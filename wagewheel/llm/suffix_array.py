@@ -15,7 +15,7 @@ RUN_MULTIPLIER = np.uint64(0x100000001B3)
 def shared_runs(
     pages: Sequence[np.ndarray], length: int, fewest_pages: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the runs of ``length`` tokens on ``fewest_pages`` or more, and on how many each is.
+    """The keys and page counts of the runs of ``length`` tokens on ``fewest_pages`` or more.
 
     Suffixes are sorted by prefix doubling (Manber and Myers, 1993). Sorting stops at ``length``,
     since a longer repeat is just its overlapping runs. A range of suffixes that is on too few pages

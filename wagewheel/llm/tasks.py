@@ -1,42 +1,21 @@
-"""What operators need in order to run Python inside Spark tasks with bounded memory."""
+"""Helpers that keep Python work inside Spark tasks within bounded memory."""
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Iterator
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import SparkSession
 
-from wagewheel.session import scratch_folder
-from wagewheel.sources.files import Folder
+Batches = Iterator[pa.RecordBatch]
 
-_supplied: WeakSet[SparkContext] = WeakSet()
 
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once per application.
-
-    A package that was itself imported from an archive came by ``--py-files`` and is there already.
-    """
-    package = Path(__file__).parents[1]
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.write(module, module.relative_to(package.parent))
-    folder = Folder(spark, scratch_folder(spark, "code"))
-    folder.write("wagewheel-tasks.zip", content.getvalue())
-    spark.sparkContext.addPyFile(folder.url("wagewheel-tasks.zip"))
-    _supplied.add(spark.sparkContext)
+def in_portions(batches: Batches, column: str, size: int) -> Batches:
+    """The same rows, in batches cut by the ``portions`` of one column."""
+    for batch in batches:
+        yield from (batch[portion] for portion in portions(batch[column], size))
 
 
 def portions(texts: pa.Array, size: int) -> Iterator[slice]:
@@ -52,3 +31,8 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     begins = np.ones(len(values), bool)
     begins[1:] = values[1:] != values[:-1]
     return np.flatnonzero(begins)
+
+
+def one_list(values: pa.Array) -> pa.ListArray:
+    """A column of one row that holds all the values."""
+    return pa.ListArray.from_arrays([0, len(values)], values)

@@ -15,8 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from wagewheel.llm.tasks import portions, ship_package
+from wagewheel.llm.tasks import Batches, in_portions
 from wagewheel.llm.words import or_empty
+from wagewheel.session import ship_package
 
 ID_BYTES = 4
 PORTION_BYTES = 1 << 20
@@ -39,18 +40,17 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int)
     schema = StructType([docs.schema["doc_id"], *described])
     arrow_schema, end = to_arrow_schema(schema), _packed([end_id])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         encoder = _encoder(definition.value)
-        for batch in batches:
-            for rows in (batch[portion] for portion in portions(batch["text"], PORTION_BYTES)):
-                pieces = []
-                encoded = encoder.encode(rows["text"].to_pylist())
-                for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoded):
-                    ids += end
-                    for piece, start in enumerate(range(0, len(ids) // ID_BYTES, longest)):
-                        held = ids[start * ID_BYTES : (start + longest) * ID_BYTES]
-                        pieces.append((doc_id, piece, start, len(held) // ID_BYTES, held))
-                yield pa.record_batch(list(zip(*pieces)), schema=arrow_schema)
+        for rows in in_portions(batches, "text", PORTION_BYTES):
+            pieces = []
+            encoded = encoder.encode(rows["text"].to_pylist())
+            for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoded):
+                ids += end
+                for piece, start in enumerate(range(0, len(ids) // ID_BYTES, longest)):
+                    held = ids[start * ID_BYTES : (start + longest) * ID_BYTES]
+                    pieces.append((doc_id, piece, start, len(held) // ID_BYTES, held))
+            yield pa.record_batch(list(zip(*pieces)), schema=arrow_schema)
 
     texts = docs.select("doc_id", or_empty("text").cast("binary").alias("text"))
     return texts.mapInArrow(cut, schema)

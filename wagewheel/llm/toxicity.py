@@ -9,7 +9,6 @@ turns its marginals into the probability of a document's label.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,15 +18,17 @@ from pyspark.sql import functions as F
 
 from wagewheel.llm.crf import MIXER, Tagger, Words
 from wagewheel.llm.tables import spool, unwrap, wrap
-from wagewheel.llm.tasks import portions, ship_package
+from wagewheel.llm.tasks import Batches, in_portions, portions
 from wagewheel.llm.words import or_empty, shingle_hashes
 from wagewheel.operators.grouping import stack, summarize
+from wagewheel.session import ship_package
 
 PORTION_BYTES = 2 << 20
 # A cue is this many times more frequent in toxic documents than in clean ones.
 CUE_LIFT = 20
 MOST_LABELS = 1_000_000
 SIGNALS = 3
+ASSESSMENT = "struct<score:double,spans:array<struct<start:long,end:long>>,signals:array<double>>"
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ class ToxicityModel:
     def _assessment(self, spark: SparkSession) -> Column:
         ship_package(spark)
 
-        @F.arrow_udf("struct<score:double,spans:array<struct<start:long,end:long>>,signals:array<double>>")
+        @F.arrow_udf(ASSESSMENT)
         def assess(texts: pa.Array) -> pa.Array:
             parts = (texts[portion].to_pylist() for portion in portions(texts, PORTION_BYTES))
             return pa.concat_arrays([self._assess(Words(part)) for part in parts])
@@ -105,7 +106,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> tuple[Dat
     much-copied toxic text would all pass for cues.
     """
     usable = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-    known = spool(summarize(usable, ["doc_id"], "CAST(max(CAST(toxic AS boolean)) AS int) AS toxic"))
+    known = spool(summarize(usable, ["doc_id"], "int(max(boolean(toxic))) AS toxic"))
     counts = np.array(known.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first())
     shuffled = (known.where(f"toxic = {label}").orderBy(F.xxhash64("doc_id")) for label in (0, 1))
     chosen = F.broadcast(stack(*(rows.limit(most) for rows in shuffled)))
@@ -134,25 +135,24 @@ def _find_cues(sample: DataFrame) -> DataFrame:
     return counts.where(lifted & significant & (F.col("toxic_docs") > 1))
 
 
-def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_uses(batches: Batches) -> Batches:
     """A feature is used once for each different word of a document that has it."""
-    for batch in batches:
-        for rows in (batch[portion] for portion in portions(batch["text"], PORTION_BYTES)):
-            words = Words(rows["text"].to_pylist())
-            features = list(words.spelling_features())
-            by_text = words.text.astype(np.uint64)
-            _, once = np.unique(features[-1] * MIXER + by_text, return_index=True)
-            by_text, toxic = by_text[once], rows["toxic"].to_numpy()[words.text[once]] == 1
-            for keys in (keys[once] for keys in features):
-                feature, which, uses = np.unique(keys, return_inverse=True, return_counts=True)
-                _, per_doc = np.unique(keys[toxic] * MIXER + by_text[toxic], return_index=True)
-                counts = {
-                    "feature": feature.view(np.int64),
-                    "uses": uses,
-                    "toxic": np.bincount(which[toxic], minlength=len(feature)),
-                    "toxic_docs": np.bincount(which[toxic][per_doc], minlength=len(feature)),
-                }
-                yield pa.record_batch(counts).filter(feature != 0)
+    for rows in in_portions(batches, "text", PORTION_BYTES):
+        words = Words(rows["text"].to_pylist())
+        features = list(words.spelling_features())
+        by_text = words.text.astype(np.uint64)
+        _, once = np.unique(features[-1] * MIXER + by_text, return_index=True)
+        by_text, toxic = by_text[once], rows["toxic"].to_numpy()[words.text[once]] == 1
+        for keys in (keys[once] for keys in features):
+            feature, which, uses = np.unique(keys, return_inverse=True, return_counts=True)
+            _, per_doc = np.unique(keys[toxic] * MIXER + by_text[toxic], return_index=True)
+            counts = {
+                "feature": feature.view(np.int64),
+                "uses": uses,
+                "toxic": np.bincount(which[toxic], minlength=len(feature)),
+                "toxic_docs": np.bincount(which[toxic][per_doc], minlength=len(feature)),
+            }
+            yield pa.record_batch(counts).filter(feature != 0)
 
 
 def _fit_tagger(sample: DataFrame, cues: DataFrame, characters: int) -> Tagger:

@@ -8,7 +8,7 @@ counts cover all texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagewheel.llm.tables import spool
-from wagewheel.llm.tasks import portions, run_starts
+from wagewheel.llm.tasks import Batches, in_portions, run_starts
 from wagewheel.operators.grouping import summarize
 
 # No word is empty or holds a space, so these two can stand for the end and for any other word.
@@ -27,29 +27,31 @@ PORTION_BYTES = 6 << 20
 MOST_SWEEPS = 12
 RANDOM_STARTS = 2
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def tokenized(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
     """Rows in bounded portions, with each ``text`` as its words, A-Z lower-cased, and an end."""
-    for batch in batches:
-        for rows in (batch[portion] for portion in portions(batch["text"], PORTION_BYTES)):
-            texts = pc.ascii_lower(rows["text"].cast(pa.string()).fill_null(""))
-            ended = pc.binary_join_element_wise(texts, END_TOKEN, " ")
-            yield rows, pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
+    for rows in in_portions(batches, "text", PORTION_BYTES):
+        texts = pc.ascii_lower(rows["text"].cast(pa.string()).fill_null(""))
+        ended = pc.binary_join_element_wise(texts, END_TOKEN, " ")
+        yield rows, pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
 
 
-def total_counts(partial: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
-    """Add up the tasks' ``cell_counts`` of one table of a fixed ``shape``."""
-    cells = spool(summarize(partial, ["cell"], "sum(count) AS count")).toArrow()
-    totals = np.zeros(shape)
-    totals.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    return totals
+def count_cells(
+    rows: DataFrame, cells_of: Callable[[Batches], Iterator[np.ndarray]], shape: tuple[int, ...]
+) -> np.ndarray:
+    """How often, over all rows, ``cells_of`` names each cell of a table of a fixed ``shape``."""
 
+    def count(batches: Batches) -> Batches:
+        counts = np.zeros(shape, np.int64).ravel()
+        for cells in cells_of(batches):
+            counts += np.bincount(cells, minlength=len(counts))
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-def cell_counts(counts: np.ndarray) -> pa.RecordBatch:
-    cells = np.flatnonzero(counts)
-    return pa.record_batch({"cell": cells, "count": counts[cells]})
+    partial = rows.mapInArrow(count, "cell long, count long")
+    sums = spool(summarize(partial, ["cell"], "sum(count) AS count")).toArrow()
+    totals = np.zeros(shape)
+    totals.flat[sums["cell"].to_numpy()] = sums["count"].to_numpy()
+    return totals
 
 
 def cluster_words(texts: DataFrame, classes: int, core_words: int, min_count: int) -> DataFrame:
@@ -162,14 +164,12 @@ def _core_places(words: pa.Array, core: pa.Array) -> np.ndarray:
 
 
 def _core_bigrams(texts: DataFrame, core: pa.Array) -> np.ndarray:
-    def count(batches: Batches) -> Batches:
-        counts = np.zeros(len(core) ** 2, np.int64)
+    def cells(batches: Batches) -> Iterator[np.ndarray]:
         for _, tokens in tokenized(batches):
             places = _core_places(tokens.flatten(), core)
-            counts += np.bincount(np.roll(places, 1) * len(core) + places, minlength=len(counts))
-        yield cell_counts(counts)
+            yield np.roll(places, 1) * len(core) + places
 
-    return total_counts(texts.mapInArrow(count, "cell long, count long"), (len(core), len(core)))
+    return count_cells(texts, cells, (len(core), len(core)))
 
 
 def _neighbour_classes(
