@@ -158,7 +158,7 @@ def test_repeated_replay_adds_nothing(spark, odd, root):
     assert tuples_of(ingest.stream_responses_to_staging(spark, odd, root)) == first
 
 
-@pytest.mark.parametrize(("writer", "job"), zip(STREAMS, REPLAYS))
+@pytest.mark.parametrize(("writer", "job"), list(zip(STREAMS, REPLAYS)))
 def test_replay_resumed_as_its_source_grows_equals_a_fresh_one(
     spark, odd, tmp_path, root, writer, job
 ):
