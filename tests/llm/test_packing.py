@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.prose import prose
-from wagewheel.llm import bin_completion, queries
+from wagewheel.llm import bin_completion, queries, tokenizing
 from wagewheel.llm.packing import assemble_sequences, pack_pieces
 from wagewheel.llm.tokenizing import cut_pieces
 
@@ -94,6 +95,16 @@ def test_odd_texts_come_back_from_their_sequences(documents, name):
     assert unpacked == Counter((piece[0], piece[4]) for piece in expected)
 
 
+@pytest.mark.parametrize("room", [0, 10_000, 1 << 20])
+def test_remembering_words_changes_no_id(monkeypatch, room):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", room)
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    encoder = tokenizing.Encoder(tokenizer.to_str())
+    for text in (prose(300, 1), prose(300, 1), f"x^2 ^ {prose(9000, 2)}", prose(300, 3)):
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_lots_lose_at_most_a_sequence_each(spark):
     lengths = random.Random(0).choices(range(1, 200), k=4000) + [77] * 2000
     frame = spark.createDataFrame([(n, "x", "x") for n in lengths], ["length", "lot", "offset"])

@@ -24,11 +24,10 @@ from xxhash import xxh3_64_intdigest
 from wagewheel.llm.html_blocks import CONTAINERS, Block, Element, read_blocks
 from wagewheel.llm.suffix_array import run_keys, shared_runs
 from wagewheel.llm.tables import spool, unwrap, wrap
-from wagewheel.llm.tasks import Batches, one_list
+from wagewheel.llm.tasks import Batches, one_list, prepare_tasks
 from wagewheel.llm.words import or_empty
 from wagewheel.operators.grouping import stack, summarize
 from wagewheel.operators.joins import lookup
-from wagewheel.session import ship_package
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 FEWEST_PAGES_PER_LOT = 16
@@ -61,7 +60,7 @@ def extract_text(
     empty text. A page whose ``url`` is null or names no host has no template. Copies of a page
     count once towards the template and all stay. All columns are kept, but for an earlier ``text``.
     """
-    ship_package(pages.sparkSession)
+    prepare_tasks(pages.sparkSession)
     templates = learn_templates(pages, rules) if templates is None else templates
 
     @F.arrow_udf("string")
@@ -85,7 +84,7 @@ def learn_templates(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> Dat
     in it. What a lot leaves out is therefore bounded, which settles nearly every run from the sums.
     The few left in doubt are counted again over all pages, so the result is exact.
     """
-    ship_package(pages.sparkSession)
+    prepare_tasks(pages.sparkSession)
     hosted = pages.select(_host().alias("host"), "html").dropna()
     reports = spool(_lot_reports(hosted, rules))
     hosts = summarize(reports, ["host"], "sum(lot_pages) AS host_pages")

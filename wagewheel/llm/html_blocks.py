@@ -12,8 +12,8 @@ from functools import lru_cache
 # Elements by their part in the HTML standard.
 CONTAINERS = {"article", "body", "center", "div", "form", "html", "main", "section"}
 BLOCKS = CONTAINERS | set(
-    "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer h1 h2"
-    " h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre summary table td th tr ul".split()
+    "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer h1"
+    " h2 h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre summary table td th tr ul".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("audio button canvas datalist noscript object select svg template video".split())

@@ -22,11 +22,10 @@ from pyspark.sql.types import StructType
 
 from wagewheel.llm import word_classes
 from wagewheel.llm.tables import pin, spool
-from wagewheel.llm.tasks import Batches, in_portions
+from wagewheel.llm.tasks import Batches, in_portions, prepare_tasks
 from wagewheel.llm.word_classes import END_CLASS, FIXED_CLASSES, RARE_CLASS
 from wagewheel.operators.grouping import summarize
 from wagewheel.operators.joins import lookup
-from wagewheel.session import ship_package
 
 HALF_COUNT = 0.5
 # A history's own counts outweigh the lower order once it has this many per class.
@@ -137,7 +136,7 @@ class ClassModel:
         width = FIXED_CLASSES + classes
         if min(classes, order) < 1 or width > 256 or max(width**order, core_words**2) > MOST_CELLS:
             raise ValueError(f"use 1 to 254 classes, and tables of {MOST_CELLS} cells at most")
-        ship_package(docs.sparkSession)
+        prepare_tasks(docs.sparkSession)
         table = word_classes.cluster_words(docs.select("text"), classes, core_words, min_count)
         lexicon = Lexicon.of(table, head_words)
         tokens, types = np.zeros((2, width), np.int64)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from wagewheel.llm import bin_completion
 from wagewheel.llm.tables import pin, unwrap, wrap
+from wagewheel.llm.tasks import prepare_tasks
 from wagewheel.operators.grouping import summarize
 from wagewheel.operators.joins import lookup
-from wagewheel.session import ship_package
 
 TASKS_PER_CORE = 8
 
@@ -29,7 +29,7 @@ def pack_pieces(
     are kept, but for earlier ones with the two new names. No rows give no rows. A length that is
     null or out of range is an error.
     """
-    ship_package(pieces.sparkSession)
+    prepare_tasks(pieces.sparkSession)
     rows = pin(wrap(pieces, length=F.col("length").cast("long")))
     fits = F.col("length").between(1, capacity)
     count, fitting = rows.agg(F.count("*"), F.count_if(fits)).first()

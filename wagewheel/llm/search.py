@@ -21,10 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagewheel.llm.tables import pin, spool
-from wagewheel.llm.tasks import Batches, one_list, run_starts
+from wagewheel.llm.tasks import Batches, one_list, prepare_tasks, run_starts
 from wagewheel.operators.grouping import stack, summarize, top_per_group
 from wagewheel.operators.joins import lookup
-from wagewheel.session import ship_package
 
 ANNULUS_ROWS = 128
 SEGMENT_ROWS = 2048
@@ -65,7 +64,7 @@ class PivotIndex:
 
         The pivots are k-means centres of at most ``sample_rows`` vectors. They affect only speed.
         """
-        ship_package(vectors.sparkSession)
+        prepare_tasks(vectors.sparkSession)
         rows = spool(_usable(vectors))
         count, width = rows.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
         rows = _padded(rows, width)

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wagewheel.llm.tables import pin, unwrap, wrap
+from wagewheel.llm.tasks import prepare_tasks
 from wagewheel.operators.grouping import stack, summarize
 from wagewheel.operators.joins import lookup
-from wagewheel.session import ship_package
 
 
 class Rule(NamedTuple):
@@ -129,7 +129,7 @@ def redact_secrets(
 
 
 def _scan(docs: DataFrame, ownership: Ownership) -> DataFrame:
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     scanned = wrap(
         docs,
         repository=F.expr(ownership.repository),

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wagewheel.llm.tables import spool, unwrap, wrap
+from wagewheel.llm.tasks import prepare_tasks
 from wagewheel.llm.words import or_empty
 from wagewheel.operators.components import connected_components
 from wagewheel.operators.grouping import stack, summarize, top_per_group
 from wagewheel.operators.joins import lookup
-from wagewheel.session import ship_package
 
 SEED = 42
 BITS = 64
@@ -125,7 +125,7 @@ def _groups(rows: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Replace ``text`` by ``fingerprint``, an opaque ``component`` label and ``component_id``."""
     if shingle_words < 1 or radius < 0:
         raise ValueError("shingles need a word at least, and the radius can't be negative")
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     prints = spool(rows.withColumn("fingerprint", fingerprint("text", shingle_words)).drop("text"))
     labels = connected_components(hamming_links(prints, radius))
     labelled = lookup(prints, spool(labels.toDF("fingerprint", "component")), "fingerprint")

@@ -8,10 +8,27 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from wagewheel.session import ship_package
+
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6_000_000
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Send this package to the executors, and have texts reach it in small batches.
+
+    Spark's own limit suits narrow rows and costs hundreds of megabytes per core with documents.
+    A limit that the user has set stands.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+
+
 def in_portions(batches: Batches, column: str, size: int) -> Batches:
     """The same rows, in batches cut by the ``portions`` of one column."""
     for batch in batches:
@@ -19,11 +36,15 @@ def in_portions(batches: Batches, column: str, size: int) -> Batches:
 
 
 def portions(texts: pa.Array, size: int) -> Iterator[slice]:
-    """Cut an array into runs of whole texts that hold ``size`` bytes and one more text at most."""
+    """Cut an array into runs of whole texts that hold ``size`` bytes and one more text at most.
+
+    Afterwards Arrow gives back what the work on them has freed, as workers outlive their tasks.
+    """
     lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
     portion = (np.cumsum(lengths) - lengths) // size
     for start, stop in pairwise([*run_starts(portion).tolist(), len(texts)]):
         yield slice(start, stop)
+    pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -3,26 +3,27 @@
 from __future__ import annotations
 
 import os
-import struct
-from collections.abc import Iterator
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import batched, chain, islice
+from itertools import batched
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from wagewheel.llm.tasks import Batches, in_portions
+from wagewheel.llm.tasks import Batches, in_portions, prepare_tasks
 from wagewheel.llm.words import or_empty
-from wagewheel.session import ship_package
 
-ID_BYTES = 4
-PORTION_BYTES = 1 << 20
-REMEMBERED_WORDS = 650_000
-TEXTS_PER_CALL = 1024
+ID_LISTS = pa.list_(pa.uint32())
+PORTION_BYTES = 3 << 20
+REMEMBERED_BYTES = 40 << 20
+WORDS_PER_TEXT = 64
+WORDS_PER_CALL = 2048
+DIVIDER = " ^ "
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int) -> DataFrame:
@@ -34,55 +35,88 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int)
     a ``tokenizers`` JSON file; it is sent to the executors, which needn't have it.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     described = StructType.fromDDL("piece int, start long, length long, ids binary")
-    schema = StructType([docs.schema["doc_id"], *described])
-    arrow_schema, end = to_arrow_schema(schema), _packed([end_id])
 
     def cut(batches: Batches) -> Batches:
         encoder = _encoder(definition.value)
         for rows in in_portions(batches, "text", PORTION_BYTES):
-            pieces = []
-            encoded = encoder.encode(rows["text"].to_pylist())
-            for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoded):
-                ids += end
-                for piece, start in enumerate(range(0, len(ids) // ID_BYTES, longest)):
-                    held = ids[start * ID_BYTES : (start + longest) * ID_BYTES]
-                    pieces.append((doc_id, piece, start, len(held) // ID_BYTES, held))
-            yield pa.record_batch(list(zip(*pieces)), schema=arrow_schema)
-
-    texts = docs.select("doc_id", or_empty("text").cast("binary").alias("text"))
-    return texts.mapInArrow(cut, schema)
+            ids, bounds = encoder.encode(rows["text"])
+            ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
+            bounds = bounds + np.arange(len(bounds))
+            doc = np.repeat(np.arange(len(rows)), -(-np.diff(bounds) // longest))
+            piece = np.arange(len(doc)) - np.searchsorted(doc, doc)
+            edges = np.r_[bounds[doc] + piece * longest, len(ids)]
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"].take(doc),
+                    "piece": piece.astype(np.int32),
+                    "start": piece * longest,
+                    "length": np.diff(edges),
+                    "ids": [held.tobytes() for held in np.split(ids, edges[1:-1])],
+                }
+            )
+
+    texts = docs.select("doc_id", or_empty("text").alias("text"))
+    return texts.mapInArrow(cut, StructType([docs.schema["doc_id"], *described]))
 
 
 class Encoder:
-    """A tokenizer that, if it drops white space, encodes each distinct word only once."""
+    """A tokenizer that, if it drops white space, remembers the ids of the words it has seen."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words: dict[bytes, bytes] = {}
-        probe = b" Two  words,\t. 1 2\n\r\v\fit 's "
-        whole, *parts = self._afresh([probe, *probe.split()])
-        self._drops_space = whole == b"".join(parts)
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+        probe = " Two  words,\t. 1 2\n\r\v\fit 's "
+        self._divider, whole, *parts = self._afresh([DIVIDER, probe, *probe.split()]).to_pylist()
+        self._drops_space = whole == sum(parts, []) and len(self._divider) == 1
+        self._remembered: list[tuple[pa.Array, pa.ListArray]] = []
+        self._room = REMEMBERED_BYTES
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the bounds between the texts."""
         if not self._drops_space:
-            return list(self._afresh(texts))
-        if len(self._words) > REMEMBERED_WORDS:
-            # The words met first tend to be the frequent ones.
-            self._words = dict(islice(self._words.items(), REMEMBERED_WORDS * 3 // 4))
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._words))
-        self._words.update(zip(new, self._afresh(new)))
-        return [b"".join(map(self._words.__getitem__, words)) for words in split]
-
-    def _afresh(self, texts: list[bytes]) -> Iterator[bytes]:
-        for some in batched(map(bytes.decode, texts), TEXTS_PER_CALL):
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield _packed(encoding.ids)
+            encoded = self._afresh(texts.to_pylist())
+            return encoded.values.to_numpy(), encoded.offsets.to_numpy()
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        encoded = self._look_up(words.dictionary).take(words.indices)
+        return encoded.values.to_numpy(), encoded.offsets.take(split.offsets).to_numpy()
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The words met first tend to be the frequent ones, and stay once the room is used up."""
+        seen = pa.chunked_array([known for known, _ in self._remembered], words.type)
+        matches = pc.index_in(seen, words).combine_chunks()
+        places, ids = [matches.drop_null().to_numpy()], []
+        for known, known_ids in self._remembered:
+            ids.append(known_ids.filter(matches[: len(known)].is_valid()))
+            matches = matches[len(known) :]
+        places.append(np.delete(np.arange(len(words)), places[0]))
+        new = words.take(places[1])
+        calls = (new[at : at + WORDS_PER_CALL] for at in range(0, len(new) + 1, WORDS_PER_CALL))
+        ids.append(pa.concat_arrays([self._new_words(some.to_pylist()) for some in calls]))
+        if len(new) and new.nbytes + ids[-1].nbytes <= self._room:
+            self._remembered.append((new, ids[-1]))
+            self._room -= max(new.nbytes + ids[-1].nbytes, REMEMBERED_BYTES // 256)
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate(places)))
+
+    def _new_words(self, words: list[str]) -> pa.ListArray:
+        """Encode many words as one text, which is much faster, and cut at a divider after each.
+
+        If a word holds the divider itself, they are encoded one by one.
+        """
+        texts = (DIVIDER.join([*some, ""]) for some in batched(words, WORDS_PER_TEXT))
+        ids = self._afresh(texts).values.to_numpy()
+        cuts = np.flatnonzero(ids == self._divider[0])
+        if len(cuts) != len(words):
+            return self._afresh(words)
+        return pa.ListArray.from_arrays(np.r_[0, cuts - np.arange(len(cuts))], np.delete(ids, cuts))
+
+    def _afresh(self, texts: Iterable[str]) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 
 
 @lru_cache(maxsize=1)
@@ -90,7 +124,3 @@ def _encoder(definition: str) -> Encoder:
     """The worker's encoder, which keeps its words from task to task and stays on one core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
-
-
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)

@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 
 from wagewheel.llm.crf import MIXER, Tagger, Words
 from wagewheel.llm.tables import spool, unwrap, wrap
-from wagewheel.llm.tasks import Batches, in_portions, portions
+from wagewheel.llm.tasks import Batches, in_portions, portions, prepare_tasks
 from wagewheel.llm.words import or_empty, shingle_hashes
 from wagewheel.operators.grouping import stack, summarize
-from wagewheel.session import ship_package
 
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 1 << 20
 # A cue is this many times more frequent in toxic documents than in clean ones.
 CUE_LIFT = 20
 MOST_LABELS = 1_000_000
@@ -58,7 +57,7 @@ class ToxicityModel:
         """
         if not 0 < docs_per_label <= MOST_LABELS:
             raise ValueError(f"docs_per_label must be from 1 to {MOST_LABELS}")
-        ship_package(docs.sparkSession)
+        prepare_tasks(docs.sparkSession)
         sample, label_counts = _labelled_sample(docs, labels, docs_per_label)
         tagger = _fit_tagger(sample, _find_cues(sample), tagger_characters)
         assessed = cls(tagger, np.zeros(SIGNALS + 1))._assessment(docs.sparkSession)
@@ -81,7 +80,7 @@ class ToxicityModel:
         return docs.where(self._assessment(docs.sparkSession)["score"] < threshold)
 
     def _assessment(self, spark: SparkSession) -> Column:
-        ship_package(spark)
+        prepare_tasks(spark)
 
         @F.arrow_udf(ASSESSMENT)
         def assess(texts: pa.Array) -> pa.Array:
