@@ -71,6 +71,13 @@ def test_search_beats_best_fit_and_falls_back_on_it():
     assert bin_completion.pack(lengths, 10, effort=0) == [(5, 4), (3, 3, 3), (2,)]
 
 
+def test_search_that_is_cut_short_keeps_what_it_gained():
+    lengths = random.Random(0).choices(range(150, 380), k=3000)
+    bins = bin_completion.pack(lengths, 1024, effort=60_000)
+    assert sorted(sum(bins, ())) == sorted(lengths) and max(map(sum, bins)) <= 1024
+    assert len(bins) < len(bin_completion.best_fit(lengths, 1024))
+
+
 def test_the_sample_needs_no_more_sequences_than_its_tokens(spark, sample, sample_rows):
     docs = [(row["doc_id"], row["text"]) for row in sample_rows("documents")]
     expected = [(*p[:4], zlib.crc32(p[4])) for p in pieces_by_hand(docs, tokenizer_file(), 4096)]

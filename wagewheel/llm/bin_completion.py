@@ -19,7 +19,8 @@ def pack(lengths: Sequence[int], capacity: int, effort: int) -> list[Bin]:
     """Put all ``lengths``, each from 1 to ``capacity``, into as few bins as can be found.
 
     Best fit gives the first incumbent, and each search must beat the incumbent by a bin. The result
-    is optimal unless the ``effort``, in search steps, runs out; then the incumbent stands.
+    is optimal unless the ``effort``, in search steps, runs out. Best fit then finishes the branch
+    that the search was on, and the better of that and the incumbent stands.
     """
     incumbent, fewest = best_fit(lengths, capacity), lower_bound(lengths, capacity)
     while len(incumbent) > fewest:
@@ -86,10 +87,14 @@ class Search:
                 slack, branch = slack + self._capacity - sum(undone), branch + 1
             else:
                 return None
-        return None if self._lengths else [held for held, _ in path]
+        packing = [held for held, _ in path] + best_fit(self._stock.elements(), self._capacity)
+        return packing if len(packing) <= bins else None
 
     def _completions(self, room: int, slack: int) -> Iterator[Bin]:
         """The undominated fillings of ``room`` that waste at most ``slack``, fullest first."""
+        if self._stock[room]:
+            yield (room,)
+            return
         sums = self._sums(room)
         totals = sums[-1]
         while totals and (waste := room - totals.bit_length() + 1) <= slack:
