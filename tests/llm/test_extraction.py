@@ -103,6 +103,32 @@ def test_splitting_a_host_into_lots_changes_no_template(pages):
     assert dealt.collect() == whole.collect() and whole.first().firm_runs
 
 
+@pytest.mark.parametrize("pages_per_host", [1, 6])
+def test_common_layouts(pages, pages_per_host):
+    layouts = [
+        "<header><h1>{site}</h1></header><nav>{menu}</nav><main><article>{story}</article>"
+        "<article><p>{other}</article></main><aside>{other}</aside><footer>{site}</footer>",
+        "<div id=header><h1>{site}</h1>{menu}</div><div class=cookie-bar>{other}</div>"
+        "<div id=content>{story}<div class=comments><p>{other}<p>{other}</div></div>",
+        "<table><tr><td colspan=3><h1><a>{site}</a></h1><tr><td>{menu}<td>{story}<td><p>{other}",
+        "<form><div>{site}{menu}</div><div>{story}</div><div class=footer>{site}</div></form>",
+        "<div class='page sidebar-left'><div>{story}</div><div class=sidebar>{other}</div></div>",
+        "<div><h1>{site}</h1>{menu}</div><div>{story}</div><div><div><p>{other}</div></div>",
+    ]
+    body = (
+        "<h1>{}</h1><p>{}</p><div class=ad>Buy</div><h2><a>{}</a></h2><ul><li>{}<li>{}</ul>"
+        "<blockquote><p>{}</blockquote><table><tr><td>{}<td>{}</table><p><a>{}</a>"
+    )
+    menu = "<ul><li><a>Home</a><li><a>About us</a></ul>"
+    rows, expected = [], []
+    for seed, layout in enumerate(layouts * pages_per_host):
+        blocks = [prose(size, 100 * seed + size) for size in (5, 60, 3, 8, 9, 20, 1, 2, 7)]
+        parts = {"story": body.format(*blocks), "other": prose(40, seed), "site": "The Daily Test"}
+        rows.append((f"http://{seed % len(layouts)}.test", layout.format(menu=menu, **parts)))
+        expected.append("\n".join(blocks))
+    assert texts_of(pages(rows)) == expected
+
+
 def test_odd_pages(pages):
     long = prose(150_000, 1)
     cases = {

@@ -33,6 +33,8 @@ HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 FEWEST_PAGES_PER_LOT = 16
 # How much more a word counts if it follows the headline, and again if it is in an article.
 FAVOUR = 4
+# Blocks that belong to a text even if they are all link.
+PROSE = {"blockquote", "h1", "h2", "h3", "h4", "p", "pre"}
 
 
 @dataclass(frozen=True)
@@ -209,24 +211,46 @@ def _covered(
 
 def _main_blocks(blocks: list[Block], repeated: set[Block], fixtures: set[Block]) -> list[Block]:
     """The headline and the blocks of the page's main containers, less the boilerplate."""
-    blocks = [block for block in blocks if not block.element.chrome]
+    blocks = _without_chrome(blocks)
     if not blocks:
         return []
     own = [block for block in blocks if block not in repeated]
-    headline = next((block for block in own if block.element.tag == "h1"), None)
+    headline = _headline(own)
     holders = _holders(blocks)
     main = _main_containers(holders, own, headline)
     if not any(container.article for container in main):
-        prose = (block for block in own if not block.linked or block.element.tag == "p")
+        prose = (block for block in own if not block.linked or block.element.tag in PROSE)
         inside = {block for block in prose if not main.isdisjoint(block.element.lineage())}
         return [block for block in own if block in inside or block is headline]
-    article = [block for block in blocks if holders[block] in main or block is headline]
+    article = [block for block in blocks if holders[block] in main]
+    if all(block.element.tag != "h1" for block in article):
+        article = [block for block in blocks if holders[block] in main or block is headline]
     unique = [block for block in article if block not in fixtures]
     # If even its title is everywhere, the host holds copies of this one article.
     is_copy = any(block.element.tag == "h1" for block in fixtures.intersection(article))
     return unique if unique and not is_copy else article
 
 
+def _without_chrome(blocks: list[Block]) -> list[Block]:
+    """A form or an ill-named container with a title and most of the words just wraps the page."""
+    words = Counter()
+    for block in blocks:
+        words[block.element.chrome] += len(block.words)
+    titled = {block.element.chrome for block in blocks if block.element.tag == "h1"} - {None}
+    half = words.total() / 2
+    wrappers = {each for each in titled if each.tag in CONTAINERS and words[each] > half}
+    return [block for block in blocks if block.element.chrome in (None, *wrappers)]
+
+
+def _headline(blocks: list[Block]) -> Block | None:
+    """The top-level heading with the most words under it. One that is a link names the site."""
+    words, heading = Counter(), None
+    for block in (block for block in blocks if not block.linked):
+        heading = block if block.element.tag == "h1" else heading
+        words[heading] += len(block.words) if heading else 0
+    return max(words, key=words.get, default=None)
+
+
 def _main_containers(
     holders: dict[Block, Element], own: list[Block], headline: Block | None
 ) -> set[Element]:
@@ -244,7 +268,7 @@ def _main_containers(
 
     best = max(weights, key=merit)
     under_headline = headline is not None and holders[headline] is best.parent
-    if best.look == "div" and not under_headline:
+    if best in titled or (best.look in ("div", "td") and not under_headline):
         return {best}
     if under_headline and opening is best.parent and opening.tag not in ("html", "body"):
         return {best, opening}

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 # Elements by their part in the HTML standard.
-CONTAINERS = {"article", "body", "center", "div", "form", "html", "main", "section"}
+CONTAINERS = {"article", "body", "center", "div", "form", "html", "main", "section", "td"}
 BLOCKS = CONTAINERS | set(
     "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer h1"
-    " h2 h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre summary table td th tr ul".split()
+    " h2 h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre summary table th tr ul".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("audio button canvas datalist noscript object select svg template video".split())
@@ -31,11 +31,12 @@ ENDED_BY = {
 # Words in a class, id or role that name page furniture, and words that make it a mere description.
 CHROME_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog disqus footer masthead menu modal nav"
-    " navbar navigation newsletter notice pagination popup promo related replies reply search share"
-    " sidebar social sponsor sponsored subscribe widget".split()
+    " complementary consent contentinfo cookie cookies dialog disqus footer header masthead menu"
+    " modal nav navbar navigation newsletter notice pagination popup promo related replies reply"
+    " search share sidebar social sponsor sponsored subscribe widget".split()
 )
 DESCRIBING_NAMES = {"category", "has", "no", "tag", "with", "without"}
+OWN_HEADER = re.compile(r"(?:article|content|entry|post|story)[-_]*header", re.IGNORECASE)
 
 MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -52,13 +53,16 @@ DEEPEST = 512
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``look`` is the tag and its classes. The flags and ``article`` are inherited."""
+    """``look`` is the tag and its classes. The flags are inherited.
+
+    ``article`` and ``chrome`` are the nearest article and page furniture that it is or lies in.
+    """
 
     tag: str
     look: str
     parent: Element | None = None
     article: Element | None = None
-    chrome: bool = False
+    chrome: Element | None = None
     unseen: bool = False
     link: bool = False
 
@@ -163,24 +167,29 @@ class _Reader:
     def _child(self, tag: str, attributes: str) -> Element:
         parent = self._stack[-1]
         telling = attributes if TELLING_ATTRIBUTE.search(attributes) else ""
-        look, chrome, unseen = _describe(tag, telling)
-        own_header = tag == "header" and (parent.article or self._open["main"])
-        chrome = tag != "main" and (parent.chrome or (chrome and not own_header))
-        link = parent.link or tag == "a"
-        element = Element(tag, look, parent, parent.article, chrome, parent.unseen or unseen, link)
+        look, roles, unseen = _describe(tag, telling)
+        flags = parent.unseen or unseen, parent.link or tag == "a"
+        element = Element(tag, look, parent, parent.article, parent.chrome, *flags)
+        if tag == "main":
+            element.chrome = None
+        elif roles - {"header"} or (roles and not parent.article and not self._open["main"]):
+            element.chrome = element
         if tag == "article":
             element.article = element
         return element
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """An element's look, whether it declares itself page furniture, and whether it is unseen."""
+def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
+    """An element's look, what page furniture it declares itself to be, and whether it is unseen."""
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    parts = ({part.lower() for part in NAME_PART.findall(name)} for name in names)
-    named = any(words & CHROME_NAMES and not words & DESCRIBING_NAMES for words in parts)
-    chrome = tag in CHROME or (named and tag in BLOCKS and tag not in ("html", "body"))
+    roles = CHROME & {tag}
+    for name in names if tag in BLOCKS - {"html", "body"} else ():
+        words = {part.lower() for part in NAME_PART.findall(name)}
+        roles |= set() if words & DESCRIBING_NAMES else words & CHROME_NAMES
+    if OWN_HEADER.search(attributes):
+        roles.discard("header")
     style = values.get("style", "").lower().replace(" ", "")
     hidden = "hidden" in values or "display:none" in style
-    return ".".join([tag, *values.get("class", "").split()]), chrome, tag in UNSEEN or hidden
+    return ".".join([tag, *values.get("class", "").split()]), roles, tag in UNSEEN or hidden
