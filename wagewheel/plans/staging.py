@@ -167,13 +167,16 @@ def stage_feeds(
         return _of_runs(decoded, [one])
 
     def refresh_snapshots() -> dict[str, Load | None]:
-        judged = landed + _record_runs(run, fresh, decoded)
+        judged = _with_status(fresh, decoded)
         snapshots = [feed for feed in feeds if feed != "deliveries"]
-        steps = (partial(refresh_snapshot, run, feed, judged, records_of) for feed in snapshots)
+        refresh = partial(refresh_snapshot, run, landed=landed + judged, records_of=records_of)
+        steps = [*(partial(refresh, feed) for feed in snapshots), partial(_record, run, judged)]
         return dict(zip(snapshots, side_by_side(run.spark, *steps)))
 
     def append_increment() -> dict[str, Load]:
-        return {feed: append_deliveries(run, decoded, policy) for feed in {"deliveries"} & {*feeds}}
+        if "deliveries" not in feeds:
+            return {}
+        return {"deliveries": append_deliveries(run, decoded, policy)}
 
     snapshots, increment, _ = side_by_side(
         run.spark, refresh_snapshots, append_increment, partial(quarantine_rejects, run, decoded)
@@ -239,13 +242,14 @@ def _of_runs(rows: DataFrame, runs: list[Row]) -> DataFrame:
     return rows.where(" OR ".join(map(wanted, sorted({each.feed for each in runs}))))
 
 
-def _record_runs(run: Run, fresh: list[Row], decoded: DataFrame) -> list[Row]:
-    """Note the runs as staged, and give them back with their ``status``."""
+def _with_status(runs: list[Row], decoded: DataFrame) -> list[Row]:
     statuses = {(each.feed, each.run_ts): each.status for each in run_health(decoded).collect()}
-    judged = [each.asDict() | {"status": statuses[each.feed, each.run_ts]} for each in fresh]
-    rows = run.spark.createDataFrame(pa.Table.from_pylist(judged), STAGED_RUNS.schema)
-    run.append(STAGED_RUNS, rows.coalesce(1))
-    return [Row(**each) for each in judged]
+    return [Row(**each.asDict() | {"status": statuses[each.feed, each.run_ts]}) for each in runs]
+
+
+def _record(run: Run, staged: list[Row]) -> None:
+    rows = pa.Table.from_pylist([each.asDict() for each in staged])
+    run.append(STAGED_RUNS, run.spark.createDataFrame(rows, STAGED_RUNS.schema).coalesce(1))
 
 
 def _refreshed(
