@@ -147,6 +147,7 @@ def test_odd_pages(pages):
         "<section><p>d</section></main>": "a\nb b b\nc\nd",
         "<div>" * 5000 + "deep": "deep",
         "<a " * 50_000: "",
+        f"a&#{'9' * 5000};b": "a\N{REPLACEMENT CHARACTER}b",
         f"<article>{long}": long,
     }
     frame = pages([(None, page) for page in cases] + [("no host", "twice")] * 2)

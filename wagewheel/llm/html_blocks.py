@@ -48,6 +48,8 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 TELLING_ATTRIBUTE = re.compile("class|id|role|hidden|style", re.IGNORECASE)
 NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
+# Python refuses to read a number of thousands of digits, which names no character anyway.
+OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 DEEPEST = 512
 
 
@@ -122,7 +124,9 @@ class _Reader:
     def text(self, text: str) -> None:
         element = self._stack[-1]
         if not element.unseen:
-            self._texts.append(text := html.unescape(text))
+            if "&" in text:
+                text = html.unescape(OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
+            self._texts.append(text)
             self._linked += element.link and len(text.strip())
             self._after_break = self._after_break and text.isspace()
 
