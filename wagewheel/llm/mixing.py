@@ -19,8 +19,8 @@ from wagewheel.operators.grouping import summarize
 from wagewheel.operators.joins import lookup
 from wagewheel.operators.ordering import number_rows
 
-# Draws have 63 bits. Dropping this many leaves 16,384 slices per source.
-SLICE_BITS = 49
+# Draws have 63 bits, and each step looks at eight more. The last sees one in 16 million of them.
+IGNORED_BITS = (55, 47, 39, 0)
 
 
 @dataclass(frozen=True)
@@ -115,23 +115,22 @@ def _quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 def _last_draws(sizes: DataFrame, wanted: DataFrame) -> DataFrame:
     """Where to stop taking a source's documents, in order of draw, to come nearest to ``wanted``.
 
-    Totals per slice of the draws show which slice the stop lies in. Only that one is sorted.
+    Totals per slice of the draws show which slice the stop lies in, and that one is sliced again.
+    No task sorts more than a few hundred totals, however large the source.
     """
-    sliced = sizes.selectExpr("*", f"shiftright(draw, {SLICE_BITS}) AS slice")
-    slices = summarize(sliced, ["origin", "slice"], "sum(size) AS words").selectExpr(
-        "*", "sum(words) OVER (PARTITION BY origin ORDER BY slice) - words AS earlier"
-    )
-    last_slices = (
-        lookup(slices, wanted, "origin")
-        .where("earlier < wanted AND wanted <= earlier + words")
-        .selectExpr("origin", "slice", "wanted - earlier AS wanted")
-    )
-    inside = lookup(sliced, spool(last_slices), "origin", "slice", how="inner")
-    draws = summarize(inside, ["origin", "wanted", "draw"], "sum(size) AS words").selectExpr(
-        "*", "sum(words) OVER (PARTITION BY origin ORDER BY draw) - words / 2 AS midpoint"
-    )
-    last = "coalesce(max(draw) FILTER (WHERE midpoint <= wanted), min(draw) - 1) AS last_draw"
-    return summarize(draws, ["origin"], last)
+    rows = lookup(sizes, spool(wanted), "origin").select("origin", "draw", "size", "wanted")
+    for bits in IGNORED_BITS:
+        sliced = rows.withColumn("slice", F.shiftright("draw", bits))
+        stops = (
+            summarize(sliced, ["origin", "wanted", "slice"], "sum(size) AS words")
+            .selectExpr("*", "sum(words) OVER (PARTITION BY origin ORDER BY slice) AS through")
+            .where("through - words < wanted AND wanted <= through")
+            .selectExpr("origin", "slice", "words", "wanted - (through - words) AS wanted")
+        )
+        if bits:
+            narrower = sizes.withColumn("slice", F.shiftright("draw", bits))
+            rows = lookup(narrower, spool(stops.drop("words")), "origin", "slice", how="inner")
+    return stops.selectExpr("origin", "IF(words <= 2 * wanted, slice, slice - 1) AS last_draw")
 
 
 def _with_repeats(rows: DataFrame, quotas: DataFrame) -> DataFrame:
