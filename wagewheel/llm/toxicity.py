@@ -155,12 +155,13 @@ def _count_uses(batches: Batches) -> Batches:
 
 
 def _fit_tagger(sample: DataFrame, cues: DataFrame, characters: int) -> Tagger:
-    sizes = sample.selectExpr("draw", "toxic", "length(text) + 1 AS size")
-    running = sizes.where(f"2 * size <= {characters}").selectExpr(
-        "draw", "sum(size) OVER (PARTITION BY toxic ORDER BY draw) AS so_far"
-    )
-    fitting = F.broadcast(running.where(f"2 * so_far <= {characters}"))
-    chosen = sample.join(fitting, "draw").toArrow().sort_by("draw")
+    """Each label gets half the ``characters``, for the whole texts that fit in order of draw."""
+    room, draws = [characters // 2] * 2, []
+    for draw, toxic, size in sorted(sample.selectExpr("draw", "toxic", "length(text)").collect()):
+        if size < room[toxic]:
+            room[toxic] -= size + 1
+            draws.append(f"{draw}L")
+    chosen = sample.where(f"draw IN ({', '.join(draws) or 'NULL'})").toArrow().sort_by("draw")
     words = Words(chosen["text"].to_pylist())
     wanted = cues.select("feature").toArrow()["feature"].to_numpy().view(np.uint64)
     has_cue = np.any([np.isin(keys, wanted) for keys in words.spelling_features()], axis=0)
