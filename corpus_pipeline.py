@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns they were given. Null texts count as empty, no rows give no
-rows, and the operators' docstrings say what becomes of other nulls and of repeated rows.
+All but the last return the columns they were given, whatever their names. Texts of any length are
+read whole, null texts count as empty, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -17,27 +17,42 @@ from wagewheel.llm.tables import read_table, spool
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learned from the folder's labelled documents rejects."""
+    """Drop what a model learned from the folder's labelled documents rejects.
+
+    Only the text decides, so nulls elsewhere don't matter and repeated rows stay or go together.
+    """
     return queries.toxicity_model(spark, sf_dir).drop_toxic(docs, queries.TOXIC_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each SimHash group."""
+    """Keep the document with the least id of each SimHash group.
+
+    Null ids come last, one of repeated rows stays, and all texts without words are one group.
+    """
     return drop_near_duplicates(docs, queries.SIMHASH_SHINGLE_WORDS, queries.SIMHASH_RADIUS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its live credentials masked and its length brought up to date."""
+    """Keep every document, with its live credentials masked and its length brought up to date.
+
+    Null sources count as one owner. Repeated rows stay, and don't make a secret look widespread.
+    """
     return redact_secrets(docs, length_column="n_chars")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    Repeats keep their id. The null source is a source, and equal rows are taken equally often.
+    """
     return mix_sources(docs, queries.RECIPE)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document, repeats included, in a training sequence."""
+    """Place every piece of every document, repeats included, in a training sequence.
+
+    An empty text is one end token, a null id stays null, and other columns are left behind.
+    """
     return queries.packing_manifest(docs)
 
 

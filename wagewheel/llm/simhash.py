@@ -48,6 +48,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     groups = _groups(rows, shingle_words, radius)
     chosen = spool(summarize(groups, ["component"], "min(identity) AS identity").select("identity"))
     kept = lookup(wrap(docs, identity=identity), chosen, "identity", how="left_semi")
+    # Only rows that agree in both id and text call for a second shuffle of the texts.
     if summarize(groups, ["identity"], "count(*) AS n").where("n > 1").isEmpty():
         return unwrap(kept)
     return unwrap(top_per_group(kept, ["identity"], "xxhash64(to_json(row))", 1, "place"))
