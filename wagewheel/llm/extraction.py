@@ -50,7 +50,7 @@ class Boilerplate:
     fewest_pages: int = 3
     share_in_article: float = 0.9
     fewest_in_article: int = 8
-    lot_bytes: int = 4 << 20
+    lot_bytes: int = 1 << 20
 
 
 def extract_text(
