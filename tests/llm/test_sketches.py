@@ -26,6 +26,10 @@ def test_estimates_follow_the_true_shares(spark):
     assert compare(spark, Sketcher(), (" ".join(book[:200]), whole))[0][0] == 1
 
 
+def test_repeated_shingles_count_once(spark):
+    assert compare(spark, Sketcher(fraction=1), ("a b " * 50, "a b a b a b c")) == [(1, 2 / 3)]
+
+
 def test_sketches_hold_every_low_hash_and_merge(spark):
     coarse, full = Sketcher(fraction=1 / 16), Sketcher(fraction=1)
     frame = spark.createDataFrame([(prose(3000, 1), prose(500, 2))], "a string, b string")

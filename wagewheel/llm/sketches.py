@@ -1,4 +1,4 @@
-"""Threshold-scaled fingerprints (FracMinHash; Irber et al., 2022), in SQL expressions.
+"""Threshold-scaled fingerprints (FracMinHash; Irber et al., 2022).
 
 A sketch keeps every shingle hash in the lowest ``fraction`` of the hash range. It grows with its
 text, so a paragraph and a book are sampled alike, and the share of one inside the other can be
@@ -9,14 +9,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from wagewheel.llm.tables import pin
-from wagewheel.llm.words import let, shingle_hashes
+from wagewheel.llm.tasks import portions, prepare_tasks, run_starts
+from wagewheel.llm.words import let, or_empty
 from wagewheel.operators.grouping import summarize
 from wagewheel.operators.joins import lookup
 
+PORTION_BYTES = 2 << 20
+# The first multiplier of the SplitMix64 generator.
+MIXER = np.uint64(0xBF58476D1CE4E5B9)
+
 
 @dataclass(frozen=True)
 class Sketcher:
@@ -40,7 +49,14 @@ class Sketcher:
         return int(self.fraction * 2**64) - 2**63 - 1
 
     def sketch(self, text: Column | str) -> Column:
-        return let(shingle_hashes(text, self.shingle_words), self._retained)
+        prepare_tasks(SparkSession.active())
+
+        @F.arrow_udf("array<long>")
+        def sketches(texts: pa.Array) -> pa.Array:
+            parts = (texts[portion] for portion in portions(texts, PORTION_BYTES))
+            return pa.concat_arrays([self._sketches(part) for part in parts])
+
+        return sketches(or_empty(text))
 
     def merge(self, *sketches: Column | str) -> Column:
         """The sketch of all the texts' shingles together. It also thins out finer sketches."""
@@ -63,6 +79,14 @@ class Sketcher:
         share = "count(found) / count(*) AS containment"
         return summarize(lookup(own, merged, "hash"), ["row_id", "doc_id"], share).drop("row_id")
 
+    def _sketches(self, texts: pa.Array) -> pa.ListArray:
+        text, hashes = _shingle_hashes(texts, self.shingle_words)
+        limits = np.maximum(np.minimum.reduceat(hashes, run_starts(text)), self.threshold)
+        kept = np.flatnonzero(hashes <= limits[text])
+        kept = kept[np.lexsort((hashes[kept], text[kept]))]
+        kept = kept[np.r_[True, (np.diff(hashes[kept]) != 0) | (np.diff(text[kept]) != 0)]]
+        return pa.ListArray.from_arrays(np.r_[run_starts(text[kept]), len(kept)], hashes[kept])
+
     def _retained(self, hashes: Column) -> Column:
         def up_to(limit: Column) -> Column:
             return F.sort_array(F.array_distinct(F.filter(hashes, lambda value: value <= limit)))
@@ -83,3 +107,19 @@ def resemblance(one: Column | str, other: Column | str) -> Column:
 def as_text(sketch: Column | str) -> Column:
     """A sketch as one string, with 16 lower-case hexadecimal digits per hash."""
     return F.lower(F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
+
+
+def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each shingle, the number of its text and its hash. A shorter text is one shingle."""
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.utf8_lower(texts)))
+    coded, bounds = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    words = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)[coded.indices.to_numpy()]
+    padded = np.insert(words, np.repeat(bounds[1:], width - 1), 0)
+    hashes = np.zeros(len(padded) - width + 1, np.uint64)
+    for offset in range(width):
+        hashes = (hashes ^ (hashes >> 29) ^ padded[offset : offset + len(hashes)]) * MIXER
+    counts = np.maximum(np.diff(bounds) - width + 1, 1)
+    text = np.repeat(np.arange(len(texts)), counts)
+    skipped = bounds[:-1] + np.arange(len(texts)) * (width - 1) - (np.cumsum(counts) - counts)
+    return text, hashes[np.arange(len(text)) + skipped[text]].view(np.int64)
