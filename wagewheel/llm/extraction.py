@@ -33,6 +33,8 @@ HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 FEWEST_PAGES_PER_LOT = 16
 # How much more a word counts if it follows the headline, and again if it is in an article.
 FAVOUR = 4
+# The share of its words that makes a block boilerplate, though it holds a date or a name.
+MOSTLY = 0.6
 # Blocks that belong to a text even if they are all link.
 PROSE = {"blockquote", "h1", "h2", "h3", "h4", "p", "pre"}
 
@@ -206,7 +208,7 @@ def _covered(
         inside = covered.searchsorted(ends) - covered.searchsorted(ends - sizes)
         return {blocks[index] for index in np.flatnonzero(inside >= share * sizes)}
 
-    return covered_by(runs, 0.6), covered_by(firm_runs, 1.0)
+    return covered_by(runs, MOSTLY), covered_by(firm_runs, 1.0)
 
 
 def _main_blocks(blocks: list[Block], repeated: set[Block], fixtures: set[Block]) -> list[Block]:
