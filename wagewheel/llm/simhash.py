@@ -26,7 +26,7 @@ from wagewheel.operators.joins import lookup
 SEED = 42
 BITS = 64
 HASHES_PER_VOTE = 1 << 16
-VARIANTS_PER_TASK = 2_000_000
+VARIANTS_PER_TASK = 1_000_000
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
