@@ -81,21 +81,22 @@ class Tagger:
     coupling: float
 
     @classmethod
-    def fit(cls, words: Words, toxic: np.ndarray, ridge: float = 0.1, steps: int = 50) -> Tagger:
-        """Maximise the penalised likelihood of the tags ``toxic`` by resilient propagation."""
-        seen = np.concatenate([keys[toxic] for keys in words.features()])
+    def fit(
+        cls, tagged: Sequence[tuple[Words, np.ndarray]], ridge: float = 0.1, steps: int = 50
+    ) -> Tagger:
+        """Maximise the penalised likelihood of the tags by resilient propagation.
+
+        ``tagged`` holds portions of words, each with an array that is true for the toxic ones.
+        """
+        seen = np.concatenate([keys[toxic] for words, toxic in tagged for keys in words.features()])
         features = np.unique(seen[seen != 0])
-        word, feature = map(np.concatenate, zip(*_occurrences(words, features)))
-        pairs = np.sum(toxic[1:] & toxic[:-1] & (words.text[1:] == words.text[:-1]))
+        found = [[*map(np.concatenate, zip(*_occurrences(words, features)))] for words, _ in tagged]
+        tags = np.concatenate([toxic for _, toxic in tagged])
         values = np.zeros(len(features) + 2)
-        values[-2] = np.log((toxic.sum() + 1) / (len(words) + 2))
+        values[-2] = np.log((tags.sum() + 1) / (len(tags) + 2))
         strides, direction = np.full_like(values, 0.3), np.zeros_like(values)
         for _ in range(steps):
-            scores = values[-2] + np.bincount(word, values[feature], len(words))
-            expected = forward_backward(scores, words.text, values[-1])
-            missing = toxic - expected.toxic
-            by_feature = np.bincount(feature, missing[word], len(features))
-            slope = np.r_[by_feature, missing.sum(), pairs - expected.toxic_pair.sum()]
+            slope = sum(_slope(values, *portion, *where) for portion, where in zip(tagged, found))
             uphill = np.sign(slope - ridge * values)
             overshot = uphill * direction < 0
             strides = np.minimum(strides * np.where(overshot, 0.5, 1.2 ** (uphill * direction)), 1)
@@ -125,6 +126,18 @@ def forward_backward(scores: np.ndarray, text: np.ndarray, coupling: float) -> P
     return Posterior(toxic, toxic * previous / (1 + previous))
 
 
+def _slope(
+    values: np.ndarray, words: Words, toxic: np.ndarray, word: np.ndarray, feature: np.ndarray
+) -> np.ndarray:
+    """Observed less expected counts: for each feature, then for the bias and the coupling."""
+    scores = values[-2] + np.bincount(word, values[feature], len(words))
+    expected = forward_backward(scores, words.text, values[-1])
+    missing = toxic - expected.toxic
+    pairs = np.sum(toxic[1:] & toxic[:-1] & (words.text[1:] == words.text[:-1]))
+    by_feature = np.bincount(feature, missing[word], len(values) - 2)
+    return np.r_[by_feature, missing.sum(), pairs - expected.toxic_pair.sum()]
+
+
 def _messages(odds: np.ndarray, tie: float) -> np.ndarray:
     """The factor by which all earlier words change each word's odds of being toxic.
 

@@ -162,10 +162,15 @@ def _fit_tagger(sample: DataFrame, cues: DataFrame, characters: int) -> Tagger:
             room[toxic] -= size + 1
             draws.append(f"{draw}L")
     chosen = sample.where(f"draw IN ({', '.join(draws) or 'NULL'})").toArrow().sort_by("draw")
-    words = Words(chosen["text"].to_pylist())
+    texts, labels = chosen["text"].combine_chunks(), chosen["toxic"].to_numpy()
     wanted = cues.select("feature").toArrow()["feature"].to_numpy().view(np.uint64)
-    has_cue = np.any([np.isin(keys, wanted) for keys in words.spelling_features()], axis=0)
-    return Tagger.fit(words, has_cue & (chosen["toxic"].to_numpy()[words.text] == 1))
+
+    def tagged(portion: slice) -> tuple[Words, np.ndarray]:
+        words = Words(texts[portion].to_pylist())
+        has_cue = np.any([np.isin(keys, wanted) for keys in words.spelling_features()], axis=0)
+        return words, has_cue & (labels[portion][words.text] == 1)
+
+    return Tagger.fit([*map(tagged, portions(texts, PORTION_BYTES // 4))] or [tagged(slice(0))])
 
 
 def _signals(words: Words, marginals: np.ndarray) -> np.ndarray:
