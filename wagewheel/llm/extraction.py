@@ -90,6 +90,7 @@ def learn_templates(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> Dat
     """
     prepare_tasks(pages.sparkSession)
     hosted = pages.select(_host().alias("host"), "html").dropna()
+    hosted = hosted.withColumn("html", or_empty("html"))
     reports = spool(_lot_reports(hosted, rules))
     hosts = summarize(reports, ["host"], "sum(lot_pages) AS host_pages")
     reported = summarize(

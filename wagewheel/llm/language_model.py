@@ -24,6 +24,7 @@ from wagewheel.llm import word_classes
 from wagewheel.llm.tables import pin, spool
 from wagewheel.llm.tasks import Batches, in_portions, prepare_tasks
 from wagewheel.llm.word_classes import END_CLASS, FIXED_CLASSES, RARE_CLASS
+from wagewheel.llm.words import or_empty
 from wagewheel.operators.grouping import summarize
 from wagewheel.operators.joins import lookup
 
@@ -87,7 +88,8 @@ class Lexicon:
                 )
 
         schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(ENCODED)])
-        encoded = pin(docs.select("doc_id", "text").mapInArrow(look_up, schema))
+        texts = docs.select("doc_id", or_empty("text").alias("text"))
+        encoded = pin(texts.mapInArrow(look_up, schema))
         pending = encoded.selectExpr("row_id", "inline(pending)")
         found = summarize(
             lookup(pending, self.table, "word", how="inner"),
@@ -137,7 +139,8 @@ class ClassModel:
         if min(classes, order) < 1 or width > 256 or max(width**order, core_words**2) > MOST_CELLS:
             raise ValueError(f"use 1 to 254 classes, and tables of {MOST_CELLS} cells at most")
         prepare_tasks(docs.sparkSession)
-        table = word_classes.cluster_words(docs.select("text"), classes, core_words, min_count)
+        texts = docs.select(or_empty("text").alias("text"))
+        table = word_classes.cluster_words(texts, classes, core_words, min_count)
         lexicon = Lexicon.of(table, head_words)
         tokens, types = np.zeros((2, width), np.int64)
         for number, *sums in summarize(table, ["word_class"], "sum(count)", "count(*)").collect():

@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from wagewheel.llm.tables import pin, unwrap, wrap
 from wagewheel.llm.tasks import prepare_tasks
+from wagewheel.llm.words import or_empty
 from wagewheel.operators.grouping import stack, summarize
 from wagewheel.operators.joins import lookup
 
@@ -119,7 +120,7 @@ def redact_secrets(
         return pa.array(results, pa.string())
 
     live = F.expr("filter(secrets, secret -> secret.verdict = 'live')")
-    mended = masked(F.when(F.size(live) > 0, F.col("row.text")), live)
+    mended = masked(F.when(F.size(live) > 0, or_empty("row.text")), live)
     row = F.col("row").withField("text", F.col("mended"))
     if length_column in docs.columns:
         length = F.length("mended").cast(docs.schema[length_column].dataType)
@@ -167,7 +168,7 @@ def _candidates(text: str) -> Column:
         return pa.array(found, CANDIDATES)
 
     # The marker keeps Spark from scanning a text once for a filter and again for the column.
-    return candidates.asNondeterministic()(text)
+    return candidates.asNondeterministic()(or_empty(text))
 
 
 def _matches(text: str) -> Iterator[tuple]:

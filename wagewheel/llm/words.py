@@ -11,7 +11,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def or_empty(text: Column | str) -> Column:
-    return F.coalesce(text, F.lit(""))
+    """The text as every operator reads it: empty for null, with U+FFFD for broken UTF-8.
+
+    Spark doesn't validate its strings, and one stray byte would otherwise fail a Python task.
+    """
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
