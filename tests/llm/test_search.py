@@ -40,6 +40,24 @@ def test_ties_copies_and_unequal_lengths(spark, spread):
     assert searched(spark, rows, asked, 5) == sorted(brute_force(rows, asked, 5))
 
 
+def test_a_pivot_full_of_copies_is_shared_among_tasks(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    vector = "IF(id % 3 = 0, array(900, 900), array(hash(id) % 500, hash(-id) % 500)) AS vector"
+    vectors = spark.range(150_000).selectExpr("id AS vec_id", vector)
+    index = PivotIndex.build(vectors)
+    met = index.meet(spark.range(len(index.pivots)).toDF("pivot"))
+    loads = met.groupBy("pivot", "stripe").agg(F.sum(F.size("ids")).alias("vectors")).collect()
+    assert sum(load.vectors for load in loads) == 150_000
+    assert max(load.vectors for load in loads) < 15_000
+    found = index.search(vectors.where("vec_id = 3"), 3).orderBy("rank").collect()
+    assert [row.vec_id for row in found] == [0, 6, 9]
+
+
 def test_caps_hold_and_rule_far_annuli_out():
     generator = np.random.default_rng(0)
     pivot = np.array([[100.0, 0]])

@@ -48,8 +48,8 @@ def quantize(embedding: Column | str, scale: int) -> Column:
 class PivotIndex:
     """``segments`` holds all vectors in key order, in rows of a bounded size.
 
-    ``cells`` has, per pivot that has vectors, their least and greatest distance from it and their
-    greatest squared length.
+    ``cells`` has, per pivot that has vectors, their least and greatest distance from it, their
+    greatest squared length and the number of their segments.
     """
 
     pivots: np.ndarray
@@ -82,10 +82,16 @@ class PivotIndex:
         keyed = pin(rows.mapInArrow(key, KEYED))
         order = "pivot", "radius", "row_id"
         in_order = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-        segments = spool(in_order.mapInArrow(_segments, SEGMENT))
-        extent = "min(array_min(radii)) AS near", "max(array_max(radii)) AS far"
-        cells = summarize(segments, ["pivot"], *extent, "max(longest) AS longest").toArrow()
-        return cls(pivots, cells.sort_by("pivot"), segments)
+        segments = pin(in_order.mapInArrow(_segments, SEGMENT))
+        cells = summarize(
+            segments,
+            ["pivot"],
+            "min(array_min(radii)) AS near",
+            "max(array_max(radii)) AS far",
+            "max(longest) AS longest",
+            "count(*) AS segments",
+        )
+        return cls(pivots, cells.toArrow().sort_by("pivot"), segments)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best matches.
@@ -112,6 +118,21 @@ class PivotIndex:
         everywhere = best(stack(at_home.drop("rank"), abroad))
         return everywhere.select("query_id", "rank", "vec_id", "score")
 
+    def meet(self, blocks: DataFrame) -> DataFrame:
+        """Pair each of the ``blocks`` with every segment of its ``pivot``.
+
+        Copies share a pivot, which may so hold a third of all vectors. A pivot with more segments
+        than the average is dealt into stripes of average size, and each stripe gets the pivot's
+        blocks. There are at most twice as many stripes as pivots.
+        """
+        sizes = np.ones(len(self.pivots))
+        sizes[self.cells["pivot"].to_numpy()] = self.cells["segments"].to_numpy()
+        counts = np.ceil(sizes / math.ceil(sizes.mean())).astype(int).tolist()
+        stripes = f"from_json('{counts}', 'array<long>')[int(pivot)]"
+        dealt = self.segments.selectExpr("*", f"pmod(xxhash64(row_id), {stripes}) AS stripe")
+        copied = blocks.selectExpr("*", f"explode(sequence(0L, {stripes} - 1)) AS stripe")
+        return lookup(dealt, copied, "pivot", "stripe", how="inner")
+
     def _visit(self, queries: DataFrame, k: int, home: bool) -> DataFrame:
         """Send blocks of queries to their nearest pivot, or else to the others worth a look."""
         pivots, cells = self.pivots, self.cells
@@ -136,7 +157,7 @@ class PivotIndex:
                     yield _expand_annuli(meeting, pivots[meeting["pivot"].as_py()], k)
 
         blocks = queries.select("row_id", "vec_id", "floor", "vector").mapInArrow(route, BLOCK)
-        meetings = lookup(self.segments, blocks, "pivot", how="inner")
+        meetings = self.meet(blocks)
         return meetings.mapInArrow(compare, "row_id long, query_id long, vec_id long, score long")
 
 
