@@ -60,3 +60,11 @@ def test_containment_in_a_whole_corpus(documents):
     assert shares == [(0, 0), (0, 2), *[(pytest.approx(1, abs=0.02), 1)] * 2]
     assert Sketcher().containment_in_corpus(documents([]), corpus).collect() == []
     assert Sketcher().containment_in_corpus(docs, documents([])).where("containment > 0").isEmpty()
+
+
+def test_a_quotation_is_found_unless_none_of_it_was_sampled(documents):
+    book = words(1000, 1)
+    quotations = documents([(at, " ".join(book[at : at + 10])) for at in range(0, 1000, 10)])
+    found = Sketcher().containment_in_corpus(quotations, documents([(1, " ".join(book))]))
+    outcomes = {(row.sampled > 0, row.containment) for row in found.collect()}
+    assert outcomes == {(True, 1), (False, 0)}

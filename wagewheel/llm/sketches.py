@@ -70,14 +70,17 @@ class Sketcher:
         """Per row of ``docs``: ``doc_id`` and the share of its shingles that ``corpus`` holds.
 
         The corpus's merged sketch stays a table of hashes, so it may be of any size. An empty
-        corpus contains nothing. Repeated rows each get their ``containment``.
+        corpus contains nothing. Repeated rows each get their ``containment``. It rests on
+        ``sampled`` hashes; with none, the text was too short to be found inside a longer one.
         """
         hashes = F.explode(self.sketch("text")).alias("hash")
         merged = corpus.select(hashes).distinct().withColumn("found", F.lit(True))
         sketched = pin(self.fingerprint_documents(docs).select("doc_id", "sketch"))
         own = sketched.selectExpr("row_id", "doc_id", "explode(sketch) AS hash")
         share = "count(found) / count(*) AS containment"
-        return summarize(lookup(own, merged, "hash"), ["row_id", "doc_id"], share).drop("row_id")
+        sampled = f"count_if(hash <= {self.threshold}) AS sampled"
+        looked_up = lookup(own, merged, "hash")
+        return summarize(looked_up, ["row_id", "doc_id"], share, sampled).drop("row_id")
 
     def _sketches(self, texts: pa.Array) -> pa.ListArray:
         text, hashes = _shingle_hashes(texts, self.shingle_words)
@@ -95,7 +98,10 @@ class Sketcher:
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
-    """The estimated share of one text's shingles that the other has too, from their sketches."""
+    """The estimated share of one text's shingles that the other has too, from their sketches.
+
+    A part without a hash under the threshold isn't found in a whole that has one.
+    """
     return F.size(F.array_intersect(part, whole)) / F.size(part)
 
 
