@@ -129,6 +129,23 @@ def test_common_layouts(pages, pages_per_host):
     assert texts_of(pages(rows)) == expected
 
 
+def test_a_text_in_unlike_containers_stays_whole(pages):
+    layouts = [
+        "<div class=post><h1>{}</h1><div class=lead><p>{}</div><div class=text><p>{}<p>{}</div>",
+        "<div><div class=top><h1>{}</h1><p>{}</div><div class=a><p>{}</div><section><p>{}",
+        "<div><h1>{}</h1><div class=lead><p>{}</div><article><p>{}</article><div><p>{}</div>",
+        "<div><article><h1>{}</h1><p>{}<article><p>{}</article><p>{}</article>",
+        "<div><article><h1>{}</h1><p>{}</article><article><h1>{}</h1><p>{}</article>",
+    ]
+    rows, expected = [], []
+    for sizes in (1, 100, 150, 150), (1, 10, 300, 20), (1, 200, 20, 30):
+        blocks = [prose(size, seed) for seed, size in enumerate(sizes)]
+        for layout in layouts:
+            rows.append((None, f"<p>The Daily Test{layout.format(*blocks)}<div class=ad>Buy"))
+            expected.append("\n".join(blocks))
+    assert texts_of(pages(rows)) == expected
+
+
 def test_odd_pages(pages):
     long = prose(150_000, 1)
     cases = {

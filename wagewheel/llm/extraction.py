@@ -2,7 +2,7 @@
 
 A page is a stream of words and block tags. A suffix array over a host's concatenated streams finds
 the runs that many of its distinct pages share, and these are the host's template. Extraction drops
-the blocks that the template covers and keeps the part of the page where the unique text lies.
+the blocks that the template covers and keeps the unique prose around the headline and main text.
 
 Repetition can't expose a rotating advert, a reader's comment or the menu of a host with one page.
 So blocks that the markup itself declares to be furniture are dropped as well.
@@ -11,8 +11,9 @@ So blocks that the markup itself declares to be furniture are dropped as well.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, dropwhile
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ FAVOUR = 4
 MOSTLY = 0.6
 # Blocks that belong to a text even if they are all link.
 PROSE = {"blockquote", "h1", "h2", "h3", "h4", "p", "pre"}
+# Containers that say nothing about where a text ends.
+PLAIN = {"center", "div", "section"}
 
 
 @dataclass(frozen=True)
@@ -213,7 +216,7 @@ def _covered(
 
 
 def _main_blocks(blocks: list[Block], repeated: set[Block], fixtures: set[Block]) -> list[Block]:
-    """The headline and the blocks of the page's main containers, less the boilerplate."""
+    """The page's main containers and all the prose around them, less the boilerplate."""
     blocks = _without_chrome(blocks)
     if not blocks:
         return []
@@ -221,19 +224,45 @@ def _main_blocks(blocks: list[Block], repeated: set[Block], fixtures: set[Block]
     headline = _headline(own)
     holders = _holders(blocks)
     main = _main_containers(holders, own, headline)
+    prose = [block for block in own if not block.linked or block.element.tag in PROSE]
+    if main.isdisjoint(_titled_articles(blocks)):
+        inside = _prose_around(main, prose, headline)
+    else:
+        inside = _under(main | _titled_articles(own), prose)
     if not any(container.article for container in main):
-        prose = (block for block in own if not block.linked or block.element.tag in PROSE)
-        inside = {block for block in prose if not main.isdisjoint(block.element.lineage())}
-        return [block for block in own if block in inside or block is headline]
-    article = [block for block in blocks if holders[block] in main]
-    if all(block.element.tag != "h1" for block in article):
-        article = [block for block in blocks if holders[block] in main or block is headline]
+        return [block for block in own if block in inside]
+    article = [block for block in blocks if holders[block] in main or block in inside]
     unique = [block for block in article if block not in fixtures]
     # If even its title is everywhere, the host holds copies of this one article.
     is_copy = any(block.element.tag == "h1" for block in fixtures.intersection(article))
     return unique if unique and not is_copy else article
 
 
+def _prose_around(main: set[Element], prose: list[Block], headline: Block | None) -> set[Block]:
+    """All under the nearest element that holds the headline, ``main`` and most unique words.
+
+    The text then runs on to the end of the plain containers around that element.
+    """
+    anchors = main | {headline.element} if headline else main
+    held = Counter(up for anchor in anchors for up in anchor.lineage())
+    words = Counter()
+    for block in (block for block in prose if not block.linked):
+        words.update(dict.fromkeys(block.element.lineage(), len(block.words)))
+    *inner, page = (up for up in next(iter(main)).lineage() if held[up] == len(anchors))
+    root = column = next((up for up in inner if 2 * words[up] > words[page]), page)
+    while column.tag in PLAIN and column.parent.tag in (*PLAIN, "main"):
+        column = column.parent
+    return _under({column}, dropwhile(lambda block: root not in block.element.lineage(), prose))
+
+
+def _under(elements: set[Element], blocks: Iterable[Block]) -> set[Block]:
+    return {block for block in blocks if not elements.isdisjoint(block.element.lineage())}
+
+
+def _titled_articles(blocks: Iterable[Block]) -> set[Element]:
+    return {block.element.article for block in blocks if block.element.tag == "h1"} - {None}
+
+
 def _without_chrome(blocks: list[Block]) -> list[Block]:
     """A form or an ill-named container with a title and most of the words just wraps the page."""
     words = Counter()
@@ -263,7 +292,7 @@ def _main_containers(
         weights[holders[block]] += 0 if block.linked else len(block.words)
     following = own[own.index(headline) + 1 :] if headline else []
     opening = next((holders[block] for block in following if not block.linked), None)
-    titled = {block.element.article for block in holders if block.element.tag == "h1"}
+    titled = _titled_articles(holders)
 
     def merit(container: Element) -> tuple[bool, int]:
         favours = (container is opening) + (container.article is not None)
