@@ -103,6 +103,36 @@ def test_splitting_a_host_into_lots_changes_no_template(pages):
     assert dealt.collect() == whole.collect() and whole.first().firm_runs
 
 
+def test_a_notice_of_one_section_goes_and_versions_of_a_text_stay(pages):
+    rows, expected = [], []
+
+    def add(folder, blocks, notices=()):
+        title, *body = blocks
+        page = f"<div><h1>{title}</h1><p>{'<p>'.join([*body, *notices])}</div>"
+        rows.append((f"http://wide.test:80{folder}/{len(rows)}?from=/a/b", page))
+        expected.append("\n".join(blocks))
+
+    for seed in range(40):
+        add("/en", story(seed) + [prose(20, 900)] * (seed < 10))
+    for seed in range(40, 52):
+        add(f"/fr/{seed}", story(seed), [PLUG])
+    for seed in range(52, 60):
+        add("/fr/news/sport", story(seed), [PLUG, f"{prose(20, 901)} {seed}"])
+        add("/en/thread", [*story(99), prose(90, seed + 4000)])
+    assert texts_of(pages(rows)) == expected
+
+
+def test_splitting_a_section_into_lots_changes_no_template(pages):
+    generator = np.random.default_rng(0)
+    shares = np.linspace(0.4, 0.6, 150)
+    lines = (np.flatnonzero(generator.random(len(shares)) < shares).tolist() for _ in range(160))
+    bodies = ("".join(f"<p>{prose(6, n)}<nav>Up</nav>" for n in held) for held in lines)
+    rows = [(f"http://big.test/en/{number % 2}/", body) for number, body in enumerate(bodies)]
+    whole, dealt = (learn_templates(pages(rows), Boilerplate(lot_bytes=n)) for n in (1 << 30, 1))
+    assert sorted(dealt.collect()) == sorted(whole.collect())
+    assert {row.section for row in whole.collect()} == {"", "/en", "/en/0", "/en/1"}
+
+
 @pytest.mark.parametrize("pages_per_host", [1, 6])
 def test_common_layouts(pages, pages_per_host):
     layouts = [

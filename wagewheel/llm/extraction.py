@@ -3,6 +3,8 @@
 A page is a stream of words and block tags. A suffix array over a host's concatenated streams finds
 the runs that many of its distinct pages share, and these are the host's template. Extraction drops
 the blocks that the template covers and keeps the unique prose around the headline and main text.
+Each section of a host, a folder of its URLs at any depth, has a template too. It is learned from
+the text outside articles and furniture, and exposes the notices of one language or department.
 
 Repetition can't expose a rotating advert, a reader's comment or the menu of a host with one page.
 So blocks that the markup itself declares to be furniture are dropped as well.
@@ -31,6 +33,9 @@ from wagewheel.operators.grouping import stack, summarize
 from wagewheel.operators.joins import lookup
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
+FOLDER = HOST + r"[^/?#]*+([^?#]*)/"
+# What a template belongs to. The empty section is the whole host.
+SCOPE = ["host", "section"]
 FEWEST_PAGES_PER_LOT = 16
 # How much more a word counts if it follows the headline, and again if it is in an article.
 FAVOUR = 4
@@ -46,7 +51,8 @@ PLAIN = {"center", "div", "section"}
 class Boilerplate:
     """A template run has ``run_tokens`` and is on ``share`` of a host's distinct pages, and on
     ``fewest_pages`` at least. Articles do repeat each other, so inside an ``article`` element a run
-    must be on ``share_in_article`` of the pages and on ``fewest_in_article``. ``lot_bytes`` of HTML
+    must be on ``share_in_article`` of the pages and on ``fewest_in_article``. A section's run is on
+    ``share`` of the section's distinct texts and on ``fewest_in_section``. ``lot_bytes`` of HTML
     go into one suffix array; that bounds memory and has no effect on the results.
     """
 
@@ -56,6 +62,7 @@ class Boilerplate:
     share_in_article: float = 0.9
     fewest_in_article: int = 8
     lot_bytes: int = 1 << 20
+    fewest_in_section: int = 8
 
 
 def extract_text(
@@ -71,44 +78,50 @@ def extract_text(
     templates = learn_templates(pages, rules) if templates is None else templates
 
     @F.arrow_udf("string")
-    def main_text(html: pa.Array, runs: pa.Array, firm_runs: pa.Array) -> pa.Array:
+    def main_text(html: pa.Array, runs: pa.Array, firm_runs: pa.Array, local: pa.Array) -> pa.Array:
         texts = []
-        for page, *template in zip(html, runs, firm_runs):
+        for page, *template, section_runs in zip(html, runs, firm_runs, local):
             blocks = read_blocks(page.as_py())
-            kept = _main_blocks(blocks, *_covered(blocks, *template, rules.run_tokens))
+            repeated, fixtures = _covered(blocks, *template, rules.run_tokens)
+            repeated |= _notices(blocks, repeated, section_runs, rules.run_tokens)
+            kept = _main_blocks(blocks, repeated, fixtures)
             texts.append("\n".join(" ".join(block.words) for block in kept))
         return pa.array(texts, pa.string())
 
-    hosted = lookup(wrap(pages, host=_host()), templates, "host")
-    text = main_text(or_empty("row.html"), "runs", "firm_runs")
+    placed = wrap(pages, host=_host(), folder=_folder())
+    hosted = lookup(placed, templates.where("section = ''").drop("section"), "host")
+    hosted = lookup(hosted, _section_runs(placed, templates), "host", "folder")
+    text = main_text(or_empty("row.html"), "runs", "firm_runs", "section_runs")
     return unwrap(hosted.withColumn("text", text), "text")
 
 
 def learn_templates(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> DataFrame:
-    """Per ``host``, the sorted keys of its template ``runs`` and of the ``firm_runs`` among them.
+    """Per ``host`` and ``section``, the sorted keys of its ``runs`` and of its ``firm_runs``.
 
+    The empty section is the whole host, and the others are learned in the same way.
     A large host is dealt into lots, and each lot reports the runs that reach half the wanted share
     in it. What a lot leaves out is therefore bounded, which settles nearly every run from the sums.
     The few left in doubt are counted again over all pages, so the result is exact.
     """
     prepare_tasks(pages.sparkSession)
-    hosted = pages.select(_host().alias("host"), "html").dropna()
+    hosted = pages.select(_host().alias("host"), _folder().alias("folder"), "html").dropna()
     hosted = hosted.withColumn("html", or_empty("html"))
     reports = spool(_lot_reports(hosted, rules))
-    hosts = summarize(reports, ["host"], "sum(lot_pages) AS host_pages")
+    totals = summarize(reports, SCOPE, "sum(lot_pages) AS all_pages")
     reported = summarize(
-        reports.selectExpr("host", "lot_pages", "inline(runs)"),
-        ["host", "run"],
+        reports.selectExpr(*SCOPE, "lot_pages", "inline(runs)"),
+        [*SCOPE, "run"],
         "sum(pages) AS pages",
         "sum(lot_pages) AS heard_from",
     )
+    fewest = f"if(section = '', {rules.fewest_pages}, {rules.fewest_in_section})"
     counted = spool(
-        lookup(reported, hosts, "host")
+        lookup(reported, totals, *SCOPE)
         .selectExpr(
             "*",
-            f"pages + (host_pages - heard_from) * {rules.share / 2} AS at_most",
-            f"greatest(host_pages * {rules.share}, {rules.fewest_pages}) AS needed",
-            f"greatest(host_pages * {rules.share_in_article}, {rules.fewest_in_article}) AS firm",
+            f"pages + (all_pages - heard_from) * {rules.share / 2} AS at_most",
+            f"greatest(all_pages * {rules.share}, {fewest}) AS needed",
+            f"greatest(all_pages * {rules.share_in_article}, {rules.fewest_in_article}) AS firm",
         )
         .where("at_most >= needed")
     )
@@ -119,7 +132,7 @@ def learn_templates(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> Dat
     return spool(
         summarize(
             counted.where("pages >= needed"),
-            ["host"],
+            SCOPE,
             "sort_array(collect_list(run)) AS runs",
             "sort_array(collect_list(run) FILTER (WHERE pages >= firm)) AS firm_runs",
         )
@@ -130,6 +143,30 @@ def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit(""))
 
 
+def _folder() -> Column:
+    return F.regexp_extract(or_empty("url"), FOLDER, 2)
+
+
+def _by_section(rows: DataFrame) -> DataFrame:
+    """Each row once per ``section`` that its ``folder`` lies in, the whole host included."""
+    depths = "sequence(1, size(split(folder, '/')))"
+    sections = f"transform({depths}, depth -> substring_index(folder, '/', depth))"
+    return rows.selectExpr("*", f"explode({sections}) AS section")
+
+
+def _section_runs(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Per ``host`` and ``folder``, the sorted ``section_runs`` of all the sections it lies in."""
+    folders = _by_section(pages.select("host", "folder").distinct())
+    found = lookup(folders, templates.where("section != ''"), *SCOPE, how="inner")
+    merged = "sort_array(array_distinct(flatten(collect_list(runs)))) AS section_runs"
+    return spool(summarize(found, ["host", "folder"], merged))
+
+
+def _unmarked(blocks: list[Block]) -> list[Block]:
+    """The blocks that the markup calls neither article nor furniture."""
+    return [block for block in _without_chrome(blocks) if not block.element.article]
+
+
 def _stream(blocks: list[Block]) -> bytes:
     return " ".join(chain.from_iterable(block.lead + block.words for block in blocks)).encode()
 
@@ -143,34 +180,48 @@ def _digest(stream: bytes) -> int:
 
 
 def _lot_reports(hosted: DataFrame, rules: Boilerplate) -> DataFrame:
-    """Per lot: ``host``, its distinct ``lot_pages``, and its frequent ``runs`` with their pages."""
-    by_size = f"sum(octet_length(html)) div {rules.lot_bytes} + 1"
-    by_count = f"count(*) div {FEWEST_PAGES_PER_LOT}"
-    lots = summarize(hosted, ["host"], f"least({by_size}, {by_count}) AS lots")
+    """Per lot: its scope, its distinct ``lot_pages``, and its frequent ``runs`` with pages."""
+    by_size = f"sum(bytes) div {rules.lot_bytes} + 1"
+    by_count = f"sum(pages) div {FEWEST_PAGES_PER_LOT}"
+    sizes = "count(*) AS pages", "sum(octet_length(html)) AS bytes"
+    folders = _by_section(spool(summarize(hosted, ["host", "folder"], *sizes)))
+    lots = summarize(folders, SCOPE, f"least({by_size}, {by_count}) AS lots", "sum(pages) AS held")
+    lots = lots.where(f"if(section = '', lots > 1, held >= {rules.fewest_in_section})")
+    plans = summarize(
+        lookup(folders, lots, *SCOPE, how="inner"),
+        ["host", "folder"],
+        "map_from_entries(collect_list(struct(section, lots))) AS lots",
+    )
 
     def deal(batches: Batches) -> Batches:
         """Copies go to the same lot, once per batch. Streams are compressed for the shuffle."""
         compressor = zstandard.ZstdCompressor(level=1)
         for batch in batches:
             rows = {}
-            for host, page, count in zip(batch["host"].to_pylist(), batch["html"], batch["lots"]):
-                stream = _stream(read_blocks(page.as_py()))
-                if (host, digest := _digest(stream)) not in rows:
-                    lot = digest % (count.as_py() or 1)
-                    rows[host, digest] = host, lot, compressor.compress(stream)
-            yield pa.record_batch(list(zip(*rows.values())), ["host", "lot", "stream"])
+            for host, page, plan in zip(batch["host"].to_pylist(), batch["html"], batch["lots"]):
+                blocks = read_blocks(page.as_py())
+                counts = {"": 1} | dict(plan.as_py() or ())
+                unmarked = len(counts) > 1 and _stream(_unmarked(blocks))
+                for section in counts if unmarked else [""]:
+                    stream = unmarked if section else _stream(blocks)
+                    if (key := (host, section, digest := _digest(stream))) not in rows:
+                        lot = digest % (counts[section] or 1)
+                        rows[key] = host, section, lot, compressor.compress(stream)
+            yield pa.record_batch(list(zip(*rows.values())), [*SCOPE, "lot", "stream"])
 
     def report(key: tuple[pa.Scalar, ...], lot: Batches) -> Batches:
         streams = {stream for batch in lot for stream in batch["stream"].to_pylist()}
         tokens = [_tokens(zstandard.decompress(stream)) for stream in streams]
         found = shared_runs(tokens, rules.run_tokens, len(streams) * rules.share / 2)
         runs = one_list(pa.StructArray.from_arrays(found, ["run", "pages"]))
-        yield pa.record_batch({"host": [key[0]], "lot_pages": [len(streams)], "runs": runs})
-
-    dealt = lookup(hosted, spool(lots.where("lots > 1")), "host")
-    streams = dealt.mapInArrow(deal, "host string, lot long, stream binary")
-    return streams.groupBy("host", "lot").applyInArrow(
-        report, "host string, lot_pages long, runs array<struct<run:long,pages:long>>"
+        scope = {"host": [key[0]], "section": [key[1]]}
+        yield pa.record_batch({**scope, "lot_pages": [len(streams)], "runs": runs})
+
+    dealt = lookup(hosted, spool(plans), "host", "folder")
+    streams = dealt.mapInArrow(deal, "host string, section string, lot long, stream binary")
+    return streams.groupBy(*SCOPE, "lot").applyInArrow(
+        report,
+        "host string, section string, lot_pages long, runs array<struct<run:long,pages:long>>",
     )
 
 
@@ -178,19 +229,20 @@ def _recount(hosted: DataFrame, doubtful: DataFrame, run_tokens: int) -> DataFra
     """The ``doubtful`` runs with the true number of distinct ``pages`` that hold them."""
 
     @F.arrow_udf("array<struct<digest:long,run:long>>")
-    def sightings(html: pa.Array, runs: pa.Array) -> pa.Array:
+    def sightings(html: pa.Array, sections: pa.Array, runs: pa.Array) -> pa.Array:
         found = []
-        for page, wanted in zip(html, runs):
-            stream = _stream(read_blocks(page.as_py()))
+        for page, section, wanted in zip(html, sections.to_pylist(), runs):
+            blocks = read_blocks(page.as_py())
+            stream = _stream(_unmarked(blocks) if section else blocks)
             held = np.intersect1d(run_keys(_tokens(stream), run_tokens), wanted.values)
             found.append(list(zip([_digest(stream)] * len(held), held.tolist())))
         return pa.array(found, pa.list_(pa.struct({"digest": pa.int64(), "run": pa.int64()})))
 
-    wanted = spool(summarize(doubtful, ["host"], "collect_list(run) AS runs"))
-    pages = lookup(hosted, wanted, "host", how="inner")
-    seen = pages.select("host", F.inline(sightings("html", "runs")))
-    counts = summarize(seen, ["host", "run"], "count(DISTINCT digest) AS pages")
-    return doubtful.drop("pages").join(counts, ["host", "run"])
+    wanted = spool(summarize(doubtful, SCOPE, "collect_list(run) AS runs"))
+    pages = lookup(_by_section(hosted), wanted, *SCOPE, how="inner")
+    seen = pages.select(*SCOPE, F.inline(sightings("html", "section", "runs")))
+    counts = summarize(seen, [*SCOPE, "run"], "count(DISTINCT digest) AS pages")
+    return doubtful.drop("pages").join(counts, [*SCOPE, "run"])
 
 
 def _covered(
@@ -215,6 +267,26 @@ def _covered(
     return covered_by(runs, MOSTLY), covered_by(firm_runs, 1.0)
 
 
+def _notices(
+    blocks: list[Block], repeated: set[Block], runs: pa.ListScalar, run_tokens: int
+) -> set[Block]:
+    """The blocks that the page's sections repeat, unless they are the page's very text.
+
+    A section may hold versions of one text. Then the repeats take in the headline or all below it,
+    or most of a page that has no headline.
+    """
+    if not runs.is_valid:
+        return set()
+    shared, _ = _covered(_unmarked(blocks), runs, runs, run_tokens)
+    text = _main_blocks(blocks, repeated, set())
+    left = [block for block in text if block not in shared]
+    if headline := _headline(text):
+        is_version = headline in shared or left == [headline]
+    else:
+        is_version = 2 * sum(len(b.words) for b in left) < sum(len(b.words) for b in text)
+    return set() if is_version else shared
+
+
 def _main_blocks(blocks: list[Block], repeated: set[Block], fixtures: set[Block]) -> list[Block]:
     """The page's main containers and all the prose around them, less the boilerplate."""
     blocks = _without_chrome(blocks)
