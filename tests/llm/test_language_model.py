@@ -96,6 +96,25 @@ def test_no_single_exchange_improves_the_result():
     assert max(map(likelihood, moved)) == pytest.approx(likelihood(member))
 
 
+def test_the_whole_vocabulary_settles_however_the_texts_are_split(documents):
+    generator = np.random.default_rng(0)
+    texts = [[f"w{number}" for number in generator.zipf(1.3, 40) % 150] for _ in range(30)]
+    docs = documents(enumerate(map(" ".join, texts)))
+    tables = (ClassModel.fit(docs.coalesce(n), 4, core_words=3).lexicon.table for n in (1, 3))
+    classes, again = ({row.word: row.word_class for row in table.collect()} for table in tables)
+    assert classes == again
+    stream = [word for text in texts for word in (*text, "")]
+
+    def likelihood(member):
+        chain = [member[word] for word in stream]
+        pairs, sizes = Counter(zip([0, *chain], chain)).values(), Counter(chain).values()
+        return sum(n * math.log(n) for n in pairs) - 2 * sum(n * math.log(n) for n in sizes)
+
+    movable = [word for word, number in classes.items() if number >= 2]
+    best = [max(likelihood(classes | {word: to}) for to in range(2, 6)) for word in movable]
+    assert sum(best) - len(best) * likelihood(classes) <= 1e-4 * len(stream)
+
+
 def test_no_rows(documents):
     model = ClassModel.fit(documents([]))
     assert model.score(documents([])).collect() == []

@@ -147,8 +147,8 @@ class ClassModel:
             tokens[number], types[number] = sums
         shape = (width,) * order
 
-        def cells(batches: Batches) -> Iterator[np.ndarray]:
-            return (found for _, found, _ in _class_ngrams(batches, shape))
+        def cells(batches: Batches) -> Iterator[tuple[np.ndarray, int]]:
+            return ((found, 1) for _, found, _ in _class_ngrams(batches, shape))
 
         encoded = lexicon.encode(docs).select("classes", "patches")
         ngrams = word_classes.count_cells(encoded, cells, shape)

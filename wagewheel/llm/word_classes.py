@@ -1,9 +1,10 @@
 """Word classes by exchange clustering (Kneser and Ney, 1993; Martin, Liermann and Ney, 1998).
 
-Moving a word changes where the next one fits best, but only frequent words change it by much. So
-the core of the vocabulary is exchanged word by word until nothing moves, on its bounded table of
-bigram counts. Then every other word makes its own best move, all at once across the cluster. All
-counts cover all texts.
+The core of the vocabulary is first exchanged word by word, on its bounded table of bigram counts.
+That is only the start. In each sweep across the cluster, every word then finds its best move given
+the classes of all its neighbours, and the transitions are counted anew, until the likelihood
+settles. All counts cover all texts. The bigrams stay spread out; only the classes and the moves, a
+few bytes per word, are held in one place.
 """
 
 from __future__ import annotations
@@ -16,16 +17,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagewheel.llm.tables import spool
+from wagewheel.llm.tables import pin, spool
 from wagewheel.llm.tasks import Batches, in_portions, run_starts
+from wagewheel.llm.word_pairs import PORTION, count_portion, pairs_by_word, read_pairs
 from wagewheel.operators.grouping import summarize
 
-# No word is empty or holds a space, so these two can stand for the end and for any other word.
-END_TOKEN, OTHER_TOKEN = "", " "
+# No word is empty, so this can stand for the end.
+END_TOKEN = ""
 END_CLASS, RARE_CLASS, FIXED_CLASSES = 0, 1, 2
 PORTION_BYTES = 6 << 20
+# This bounds one word-by-word exchange on a small table, not the sweeps over all words.
 MOST_SWEEPS = 12
 RANDOM_STARTS = 2
+# The likelihood has settled when all words' best moves together promise so few nats per token.
+SETTLED = 1e-4
+# A smaller gain, in nats, may be a rounding error.
+LEAST_GAIN = 1e-3
+NUMBERING_GROUPS = 4096
+MOVE = np.dtype([("word", np.uint32), ("to", np.uint8), ("gain", np.float32)])
 
 
 def tokenized(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
@@ -37,14 +46,16 @@ def tokenized(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]
 
 
 def count_cells(
-    rows: DataFrame, cells_of: Callable[[Batches], Iterator[np.ndarray]], shape: tuple[int, ...]
+    rows: DataFrame,
+    cells_of: Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray | int]]],
+    shape: tuple[int, ...],
 ) -> np.ndarray:
-    """How often, over all rows, ``cells_of`` names each cell of a table of a fixed ``shape``."""
+    """A table of a fixed ``shape``, added up from the cells and counts that ``cells_of`` names."""
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(shape, np.int64).ravel()
-        for cells in cells_of(batches):
-            counts += np.bincount(cells, minlength=len(counts))
+        for cells, times in cells_of(batches):
+            np.add.at(counts, cells, times)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     partial = rows.mapInArrow(count, "cell long, count long")
@@ -60,27 +71,27 @@ def cluster_words(texts: DataFrame, classes: int, core_words: int, min_count: in
     Beside the ``classes`` that are learned, the end has a class of its own, and words seen fewer
     than ``min_count`` times share one.
     """
-    counted = texts.mapInArrow(_count_words, "word string, count long")
-    frequent = summarize(counted, ["word"], "sum(count) AS count").where(
-        (F.col("word") != END_TOKEN) & (F.col("count") >= min_count)
-    )
-    top = spool(frequent.orderBy(F.desc("count"), "word").limit(core_words)).toArrow()
-    ranked = top.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_pylist()
-    core = pa.array([END_TOKEN, OTHER_TOKEN, *ranked])
-    core_classes, transitions = exchange(_core_bigrams(texts, core), classes)
-    neighbours = _neighbour_classes(texts, core, core_classes, len(transitions))
-    gains = _gain_per_neighbour(transitions)
-
-    def move(batches: Batches) -> Batches:
-        for words, seen in _totals_per_word(batches, len(gains)):
-            counts = seen.sum(axis=1).astype(np.int64) // 2
-            best = np.where(counts < min_count, RARE_CLASS, (seen @ gains).argmax(axis=1))
-            place = _core_places(words, core)
-            chosen = np.where(place == RARE_CLASS, best, core_classes[place])
-            yield pa.record_batch({"word": words, "count": counts, "word_class": chosen})
-
-    by_word = neighbours.repartition("word").sortWithinPartitions("word")
-    return spool(by_word.mapInArrow(move, "word string, count long, word_class long"))
+    portions = pin(texts.mapInArrow(_count_portions, PORTION))
+    vocabulary = _vocabulary(portions, min_count)
+    last, tokens = vocabulary.selectExpr("nvl(max(number), 0)", "nvl(sum(count), 0)").first()
+    pairs = pairs_by_word(portions, vocabulary, RARE_CLASS, tokens)
+    frequent = vocabulary.where(F.col("number") >= FIXED_CLASSES)
+    top = frequent.orderBy(F.desc("count"), "word").select("number").take(core_words)
+    core = [END_CLASS, RARE_CLASS, *(row.number for row in top)]
+    places = np.full(last + FIXED_CLASSES, RARE_CLASS, np.uint16)
+    places[core] = np.arange(len(core))
+    core_classes, table = exchange(_transitions(pairs, places, len(core)), classes)
+    member = core_classes.astype(np.uint8)[places]
+    moves = _best_moves(pairs, member, table)
+    member[moves["word"]] = moves["to"]
+    member = _exchange_all(pairs, member, len(table), max(core_words, 1))
+    shared = texts.sparkSession.sparkContext.broadcast(member)
+
+    @F.arrow_udf("long")
+    def class_of(numbers: pa.Array) -> pa.Array:
+        return pa.array(shared.value[numbers.to_numpy()], pa.int64())
+
+    return spool(vocabulary.select("word", "count", class_of("number").alias("word_class")))
 
 
 def exchange(bigrams: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,15 +104,17 @@ def exchange(bigrams: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]
     width, places = FIXED_CLASSES + classes, np.arange(len(bigrams))
     dealt = np.random.default_rng(0).integers(FIXED_CLASSES, width, (RANDOM_STARTS, len(places)))
     starts = [np.minimum(places, width - 1), *np.where(places < FIXED_CLASSES, places, dealt)]
+    results = (_settled(bigrams, member, width) for member in starts)
+    return max(results, key=lambda result: _likelihood(result[1]))
 
-    def likelihood(result: tuple[np.ndarray, np.ndarray]) -> float:
-        _, table = result
-        return _growth(0, table).sum() - 2 * _growth(0, table.sum(axis=1)).sum()
 
-    return max((_settled(bigrams, member, width) for member in starts), key=likelihood)
+def _likelihood(table: np.ndarray) -> float:
+    return _growth(0, table).sum() - 2 * _growth(0, table.sum(axis=1)).sum()
 
 
-def _settled(bigrams: np.ndarray, member: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _settled(
+    bigrams: np.ndarray, member: np.ndarray, width: int, fixed: int = FIXED_CLASSES
+) -> tuple[np.ndarray, np.ndarray]:
     indicator = np.eye(width)[member]
     table, counts = indicator.T @ bigrams @ indicator, bigrams.sum(axis=1)
     sizes = table.sum(axis=1)
@@ -114,7 +127,7 @@ def _settled(bigrams: np.ndarray, member: np.ndarray, width: int) -> tuple[np.nd
 
     for _ in range(MOST_SWEEPS):
         earlier = member.copy()
-        for word in range(FIXED_CLASSES, len(bigrams)):
+        for word in range(fixed, len(bigrams)):
             own, twice = member[word], bigrams[word, word]
             after = np.bincount(member, bigrams[word], width)
             before = np.bincount(member, bigrams[:, word], width)
@@ -139,74 +152,138 @@ def _growth(counts: np.ndarray | int, added: np.ndarray) -> np.ndarray:
     return grown * np.log(np.maximum(grown, 1)) - counts * np.log(np.maximum(counts, 1))
 
 
-def _gain_per_neighbour(transitions: np.ndarray) -> np.ndarray:
-    """The exchange gain of a word too light to change the table, per neighbour and target class.
-
-    Rows are the classes before the word, then those after it.
-    """
-    sizes = transitions.sum(axis=1)
-    prior = len(sizes) * (sizes + 1) / (sizes + 1).sum()
-    seen = np.vstack([transitions, transitions.T]) + np.tile(prior, 2)[:, None]
-    gains = np.log(seen / (sizes + len(sizes)))
-    closed = (sizes == 0) | (np.arange(len(sizes)) < FIXED_CLASSES)
-    closed[RARE_CLASS] = not closed.all()
-    gains[:, closed] = 2 * gains.min() - 1
-    return gains
-
-
-def _count_words(batches: Batches) -> Batches:
-    for _, tokens in tokenized(batches):
-        yield pa.record_batch(pc.value_counts(tokens.flatten()).flatten(), ["word", "count"])
-
+def _count_portions(batches: Batches) -> Batches:
+    return (count_portion(tokens.flatten()) for _, tokens in tokenized(batches))
 
-def _core_places(words: pa.Array, core: pa.Array) -> np.ndarray:
-    return pc.index_in(words, core).fill_null(RARE_CLASS).to_numpy().astype(np.int64)
 
+def _vocabulary(portions: DataFrame, min_count: int) -> DataFrame:
+    """Every ``word`` with its ``count`` and a ``number`` that no partitioning affects.
 
-def _core_bigrams(texts: DataFrame, core: pa.Array) -> np.ndarray:
-    def cells(batches: Batches) -> Iterator[np.ndarray]:
-        for _, tokens in tokenized(batches):
-            places = _core_places(tokens.flatten(), core)
-            yield np.roll(places, 1) * len(core) + places
+    The end and the rare words have their classes for numbers. The others leave few gaps.
+    """
+    counted = summarize(portions.selectExpr("inline(words)"), ["word"], "sum(count) AS count")
+    grouped = counted.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(NUMBERING_GROUPS)))
+    rank = "row_number() OVER (PARTITION BY part ORDER BY count DESC, word) - 1L"
+    number = (
+        f"CASE WHEN word = '{END_TOKEN}' THEN {END_CLASS}"
+        f" WHEN count < {min_count} THEN {RARE_CLASS}"
+        f" ELSE ({rank}) * {NUMBERING_GROUPS} + part + {FIXED_CLASSES} END AS number"
+    )
+    return spool(grouped.selectExpr("word", "count", number))
 
-    return count_cells(texts, cells, (len(core), len(core)))
 
+def _exchange_all(pairs: DataFrame, member: np.ndarray, width: int, in_turn: int) -> np.ndarray:
+    """Sweep over all words until their moves promise next to nothing.
 
-def _neighbour_classes(
-    texts: DataFrame, core: pa.Array, core_classes: np.ndarray, width: int
-) -> DataFrame:
-    """Per word and portion of text, its ``tallies``: count * 2 * width + side * width + class."""
+    Moves made at once can spoil each other, so the ``in_turn`` words with most to gain go last,
+    one by one. Unless a sweep brings a quarter of what the others promise, a random half of them
+    waits for a later one. Moves made in turn always gain, so every sweep does.
+    """
+    table, generator = _transitions(pairs, member, width), np.random.default_rng(0)
+    while True:
+        moves = _best_moves(pairs, member, table)
+        if moves["gain"].sum(dtype=float) <= SETTLED * table.sum():
+            return member
+        leaders, others = moves["word"][:in_turn], moves[in_turn:]
+        while True:
+            moved, recounted = _make_moves(pairs, member, width, others, leaders)
+            rise = _likelihood(recounted) - _likelihood(table)
+            if not len(others) or rise > others["gain"].sum(dtype=float) / 4:
+                break
+            others = others[generator.random(len(others)) < 0.5]
+        member, table = moved, recounted
+
+
+def _make_moves(
+    pairs: DataFrame, member: np.ndarray, width: int, moves: np.ndarray, leaders: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The classes and transitions after all ``moves`` and then an exchange of the ``leaders``."""
+    moved = member.copy()
+    moved[moves["word"]] = moves["to"]
+    places = moved.astype(np.uint16)
+    places[leaders] = width + np.arange(len(leaders))
+    bigrams = _transitions(pairs, places, width + len(leaders))
+    settled, table = _settled(bigrams, np.r_[np.arange(width), moved[leaders]], width, fixed=width)
+    moved[leaders] = settled[width:]
+    return moved, table
+
+
+def _transitions(pairs: DataFrame, member: np.ndarray, width: int) -> np.ndarray:
+    """How often each class follows each other one, with the words' classes in ``member``."""
+    shared = pairs.sparkSession.sparkContext.broadcast(member)
+
+    def cells(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        classes = shared.value
+        for batch in batches:
+            for words, neighbours, counts in map(read_pairs, batch["after"]):
+                yield classes[words].astype(np.int64) * width + classes[neighbours], counts
+
+    table = count_cells(pairs.select("after"), cells, (width, width))
+    shared.destroy()
+    return table
+
+
+def _best_moves(pairs: DataFrame, member: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Each word's best move if no other word moved, the greatest gain first.
+
+    A word that still stands among the rare ones moves in any case, and the others only to gain.
+    """
+    shared, width = pairs.sparkSession.sparkContext.broadcast(member), len(table)
+
+    def tally(packed: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words, their other neighbours by class, and how often they stand by themselves."""
+        words, neighbours, counts = read_pairs(packed)
+        starts = run_starts(words)
+        cells = np.repeat(np.arange(len(starts)) * (width + 1), np.diff(starts, append=len(words)))
+        cells += np.where(words == neighbours, np.int16(width), shared.value[neighbours])
+        seen = np.bincount(cells, counts, len(starts) * (width + 1)).reshape(-1, width + 1)
+        return words[starts], seen[:, :width], seen[:, width]
+
+    def propose(batches: Batches) -> Batches:
+        for batch in batches:
+            found = []
+            for sides in zip(batch["after"], batch["before"]):
+                (words, after, twice), (_, before, _) = map(tally, sides)
+                own, each = shared.value[words], np.arange(len(words))
+                gains = _gains(table, own, after, before, twice)
+                best = FIXED_CLASSES + gains[:, FIXED_CLASSES:].argmax(axis=1)
+                gain = gains[each, best] - gains[each, own]
+                moving = (words >= FIXED_CLASSES) & ((gain > LEAST_GAIN) | (own == RARE_CLASS))
+                found.append(np.rec.fromarrays([words, best, gain], MOVE)[moving].tobytes())
+            yield pa.record_batch({"moves": found})
+
+    proposals = pairs.mapInArrow(propose, "moves binary")
+    moves = np.frombuffer(b"".join(row.moves for row in proposals.collect()), MOVE)
+    shared.destroy()
+    return moves[np.lexsort((moves["word"], -moves["gain"]))]
+
+
+def _gains(
+    table: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, twice: np.ndarray
+) -> np.ndarray:
+    """Per word and class, the exact gain of putting the word there once it has left its ``own``.
 
-    def count(batches: Batches) -> Batches:
-        for _, tokens in tokenized(batches):
-            coded = tokens.flatten().dictionary_encode()
-            word = coded.indices.to_numpy().astype(np.int64)
-            classes = core_classes[_core_places(coded.dictionary, core)][word]
-            word *= 2 * width
-            keys = np.r_[word + np.roll(classes, 1), word + width + np.roll(classes, -1)]
-            keys, counts = np.unique(keys, return_counts=True)
-            word, neighbour = np.divmod(keys, 2 * width)
-            offsets = np.r_[run_starts(word), len(word)]
-            tallies = pa.ListArray.from_arrays(offsets, counts * 2 * width + neighbour)
-            yield pa.record_batch({"word": coded.dictionary, "tallies": tallies})
-
-    return texts.mapInArrow(count, "word string, tallies array<long>")
-
-
-def _totals_per_word(batches: Batches, kinds: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Add up tallies that are sorted by word. Only one word is carried from batch to batch."""
-    last_word = last_seen = None
-    for batch in batches:
-        coded = batch["word"].dictionary_encode()
-        words, word = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-        counts, neighbour = np.divmod(batch["tallies"].flatten().to_numpy(), kinds)
-        cells = np.repeat(word, batch["tallies"].value_lengths()) * kinds + neighbour
-        seen = np.bincount(cells, counts, len(words) * kinds).reshape(-1, kinds)
-        if last_word is not None and last_word.equals(words[:1]):
-            seen[:1] += last_seen
-        elif last_word is not None:
-            yield last_word, last_seen
-        yield words[:-1], seen[:-1]
-        last_word, last_seen = words[-1:], seen[-1:]
-    if last_word is not None:
-        yield last_word, last_seen
+    Words that see a class equally often share one computation. The cells between a word's own
+    class and its neighbours' are then put right, as the word's leaving changes them.
+    """
+    sizes, counts, each = table.sum(axis=1), after.sum(axis=1) + twice, np.arange(len(own))
+    distinct, index = np.unique(counts, return_inverse=True)
+    gains = -2 * _growth(sizes, distinct[:, None])[index]
+    for seen, cells in zip([*after.T, *before.T], [*table.T, *table]):
+        words = np.flatnonzero(seen)
+        distinct, index = np.unique(seen[words], return_inverse=True)
+        gains[words] += _growth(cells, distinct[:, None])[index]
+
+    within = after + before + twice[:, None]
+    words, to = np.nonzero((within > 0) & (np.arange(len(table)) != own[:, None]))
+    home, ahead, behind = own[words], after[words, to], before[words, to]
+    out, back, inner = table[home, to], table[to, home], table[to, to]
+    left = _growth(out - ahead, ahead) + _growth(back - behind, behind)
+    mend = left + _growth(inner, within[words, to]) - _growth(inner, ahead) - _growth(inner, behind)
+    mend -= _growth(out - ahead + before[words, home], ahead)
+    mend -= _growth(back - behind + after[words, home], behind)
+    gains[words, to] += mend
+    at_home = within[each, own]
+    gains[each, own] = np.bincount(words, left, len(own)) - 2 * _growth(sizes[own] - counts, counts)
+    gains[each, own] += _growth(table[own, own] - at_home, at_home)
+    return gains
