@@ -58,6 +58,32 @@ def test_a_pivot_full_of_copies_is_shared_among_tasks(spark, configure):
     assert [row.vec_id for row in found] == [0, 6, 9]
 
 
+def test_copies_of_queries_are_neither_broadcast_nor_made_per_pivot(spark, monkeypatch, capsys):
+    vector = "transform(sequence(1, 32), n -> hash(id, n) % 100) AS vector"
+    vectors = spark.range(20_000).selectExpr("id AS vec_id", vector)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    index = PivotIndex.build(vectors)
+    map_in_arrow, mapped = type(vectors).mapInArrow, []
+
+    def noting(*arguments):
+        mapped.append(map_in_arrow(*arguments))
+        return mapped[-1]
+
+    monkeypatch.setattr(type(vectors), "mapInArrow", noting)
+    assert index.search(vectors.where("vec_id < 100"), 5).count() == 500
+    routed = [rows.select(F.explode("block")) for rows in mapped if "block" in rows.columns]
+    assert len(index.pivots) > 30
+    assert sum(rows.count() for rows in routed) <= 100 * (1 + 3)
+    index.meet(spark.range(3).toDF("pivot")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_queries_may_need_wider_integers_than_the_index(spark):
+    rows = [(1, [127, -128]), (2, [-128, 127]), (3, [1, 1])]
+    asked = [(4, [128, 0]), (5, [2**24 + 1, -(2**15) - 1])]
+    assert searched(spark, rows, asked, 3) == sorted(brute_force(rows, asked, 3))
+
+
 def test_caps_hold_and_rule_far_annuli_out():
     generator = np.random.default_rng(0)
     pivot = np.array([[100.0, 0]])

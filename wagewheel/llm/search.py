@@ -5,6 +5,9 @@ an annulus around a pivot. By the triangle inequality nothing in an annulus is n
 than the gap between them, and as 2 q.x = |q|^2 + |x|^2 - |q - x|^2, that caps every score in it.
 An annulus whose cap is below a query's k-th best score is never opened for that query.
 
+Where the caps rule out little, every query needs every pivot. The sorted keys are therefore cut
+into shelves of a bounded size, and a query travels once to a shelf, not once to each pivot on it.
+
 Vectors are arrays of integers, and shorter ones are padded with zeros. A row takes no part if its
 id or vector is null, or if the vector holds a null or is 2^31 long, where scores could overflow.
 """
@@ -13,6 +16,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -28,13 +32,15 @@ from wagewheel.operators.joins import lookup
 ANNULUS_ROWS = 128
 SEGMENT_ROWS = 2048
 BLOCK_QUERIES = 1024
+SHELF_COMPONENTS = 1 << 23
 NO_SCORE = -(2**63) + 1
 # Caps are widened by this share of the squared lengths involved, far more than rounding can take.
 TOLERANCE = 1e-6
 
-KEYED = "vec_id long, vector array<long>, pivot long, radius double"
-SEGMENT = "pivot long, longest double, ids array<long>, radii array<double>, vectors array<long>"
-BLOCK = "pivot long, block array<struct<row_id:long,vec_id:long,floor:long,vector:array<long>>>"
+KEYED = "vec_id long, vector binary, pivot long, radius double"
+SEGMENT = "pivot long, longest double, ids array<long>, radii array<double>, vectors binary"
+BLOCK = "block array<struct<row_id:long,vec_id:long,pivot:long,floor:long,vector:binary>>"
+MATCH = "row_id long, query_id long, vec_id long, score long"
 
 
 def quantize(embedding: Column | str, scale: int) -> Column:
@@ -49,7 +55,8 @@ class PivotIndex:
     """``segments`` holds all vectors in key order, in rows of a bounded size.
 
     ``cells`` has, per pivot that has vectors, their least and greatest distance from it, their
-    greatest squared length and the number of their segments.
+    greatest squared length, the number of their segments and their first and last shelf.
+    Vectors are kept as the bytes of the narrowest integers that hold all components.
     """
 
     pivots: np.ndarray
@@ -66,23 +73,20 @@ class PivotIndex:
         """
         prepare_tasks(vectors.sparkSession)
         rows = spool(_usable(vectors))
-        count, width = rows.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
+        count, width, kind = _measure(rows)
         rows = _padded(rows, width)
         drawn = rows.where(f"pmod(xxhash64(vec_id), {count // (2 * sample_rows) + 1}) = 0")
         sample = drawn.orderBy(F.xxhash64("vector", "vec_id")).limit(sample_rows).toArrow()
         points = _matrix(sample["vector"].combine_chunks().flatten(), width)
         pivots = _centres(points, min(most_pivots, math.isqrt(count) // 4 + 1))
 
-        def key(batches: Batches) -> Batches:
-            for batch in _at_most(batches, SEGMENT_ROWS):
-                distances = _distances(_matrix(batch["vector"].flatten(), width), pivots)
-                batch = batch.append_column("pivot", distances.argmin(axis=1))
-                yield batch.append_column("radius", distances.min(axis=1))
-
-        keyed = pin(rows.mapInArrow(key, KEYED))
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        shelves = max(min(cores, len(pivots)), math.ceil(count * width / SHELF_COMPONENTS))
+        keyed = _keyed(rows, pivots, kind)
         order = "pivot", "radius", "row_id"
-        in_order = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-        segments = pin(in_order.mapInArrow(_segments, SEGMENT))
+        in_order = keyed.repartitionByRange(shelves, *order).sortWithinPartitions(*order)
+        segments = in_order.mapInArrow(partial(_segments, width=width), SEGMENT)
+        segments = pin(segments.withColumn("shelf", F.spark_partition_id()))
         cells = summarize(
             segments,
             ["pivot"],
@@ -90,6 +94,8 @@ class PivotIndex:
             "max(array_max(radii)) AS far",
             "max(longest) AS longest",
             "count(*) AS segments",
+            "min(shelf) AS first_shelf",
+            "max(shelf) AS last_shelf",
         )
         return cls(pivots, cells.toArrow().sort_by("pivot"), segments)
 
@@ -106,15 +112,17 @@ class PivotIndex:
         def best(matches: DataFrame) -> DataFrame:
             return top_per_group(matches, ["row_id"], "score DESC, vec_id", k, "rank")
 
-        asked = pin(_padded(_usable(queries), self.pivots.shape[1]))
-        blocks = asked.count() // BLOCK_QUERIES + 1
+        rows = spool(_padded(_usable(queries), self.pivots.shape[1]))
+        count, _, kind = _measure(rows)
+        asked = _keyed(rows, self.pivots, kind)
+        tasks = count // BLOCK_QUERIES + 1
         unbounded = asked.withColumn("floor", F.lit(NO_SCORE))
-        at_home = spool(best(self._visit(unbounded.repartition(blocks), k, home=True)))
+        at_home = spool(best(self._search_home(_by_pivot(unbounded, tasks), k)))
         floors = at_home.where(f"rank = {k}").selectExpr("row_id", "score AS floor")
         bounded = lookup(asked, floors, "row_id").withColumn(
             "floor", F.coalesce("floor", F.lit(NO_SCORE))
         )
-        abroad = self._visit(bounded.repartition(blocks), k, home=False)
+        abroad = self._search_abroad(_by_pivot(bounded, tasks), k)
         everywhere = best(stack(at_home.drop("rank"), abroad))
         return everywhere.select("query_id", "rank", "vec_id", "score")
 
@@ -131,64 +139,115 @@ class PivotIndex:
         stripes = f"from_json('{counts}', 'array<long>')[int(pivot)]"
         dealt = self.segments.selectExpr("*", f"pmod(xxhash64(row_id), {stripes}) AS stripe")
         copied = blocks.selectExpr("*", f"explode(sequence(0L, {stripes} - 1)) AS stripe")
-        return lookup(dealt, copied, "pivot", "stripe", how="inner")
+        # Spark can't tell the size of what Python returns, and would broadcast it however large.
+        return lookup(dealt, copied.hint("merge"), "pivot", "stripe", how="inner")
 
-    def _visit(self, queries: DataFrame, k: int, home: bool) -> DataFrame:
-        """Send blocks of queries to their nearest pivot, or else to the others worth a look."""
-        pivots, cells = self.pivots, self.cells
+    def _search_home(self, queries: DataFrame, k: int) -> DataFrame:
+        """Matches among the vectors of each query's nearest pivot."""
+        pivots = self.pivots
 
         def route(batches: Batches) -> Batches:
-            numbers = cells["pivot"].to_numpy()
-            extent = [cells[name].to_numpy() for name in ("near", "far", "longest")]
-            for batch in _at_most(batches, BLOCK_QUERIES):
-                points = _matrix(batch["vector"].flatten(), pivots.shape[1])
-                distances = _distances(points, pivots[numbers])
-                wanted = np.arange(len(numbers)) == distances.argsort(kind="stable")[:, :1]
-                if not home:
-                    caps = score_caps(points, distances, *extent)
-                    wanted = ~wanted & (caps >= batch["floor"].to_numpy()[:, None])
-                for cell in np.flatnonzero(wanted.any(axis=0)):
-                    block = batch.filter(wanted[:, cell]).to_struct_array()
-                    yield pa.record_batch({"pivot": [numbers[cell]], "block": one_list(block)})
+            for rows in _pivot_runs(batches, BLOCK_QUERIES):
+                block = one_list(rows.to_struct_array())
+                yield pa.record_batch({"pivot": rows["pivot"][:1], "block": block})
 
         def compare(batches: Batches) -> Batches:
             for batch in batches:
                 for meeting in batch.to_struct_array():
-                    yield _expand_annuli(meeting, pivots[meeting["pivot"].as_py()], k)
-
-        blocks = queries.select("row_id", "vec_id", "floor", "vector").mapInArrow(route, BLOCK)
-        meetings = self.meet(blocks)
-        return meetings.mapInArrow(compare, "row_id long, query_id long, vec_id long, score long")
-
-
-def _expand_annuli(meeting: pa.StructScalar, pivot: np.ndarray, k: int) -> pa.RecordBatch:
-    """The best matches in one segment for a block of queries, most promising annulus first."""
-    block = meeting["block"].values
-    row_ids, own_ids, floors = (block.field(n).to_numpy() for n in ("row_id", "vec_id", "floor"))
-    queries = _matrix(block.field("vector").flatten(), len(pivot))
-    ids, radii = meeting["ids"].values.to_numpy(), meeting["radii"].values.to_numpy()
-    vectors = _matrix(meeting["vectors"].values, len(pivot))
-    starts = np.arange(0, len(ids), ANNULUS_ROWS)
-    far, longest = (np.maximum.reduceat(values, starts) for values in (radii, _squares(vectors)))
-    caps = score_caps(queries, _distances(queries, pivot[None]), radii[starts], far, longest)
-    # Doubles multiply much faster, and are exact while no partial sum can reach 2^53.
-    exact = float if _squares(queries).max() * longest.max() < 2.0**104 else np.int64
-
-    floors = floors.copy()
+                    segments = [_Segment(meeting, pivots)]
+                    yield _expand_annuli(meeting["block"].values, segments, k, home=True)
+
+        blocks = queries.mapInArrow(route, f"pivot long, {BLOCK}")
+        return self.meet(blocks).mapInArrow(compare, MATCH)
+
+    def _search_abroad(self, queries: DataFrame, k: int) -> DataFrame:
+        """Matches at the other pivots. A task holds one shelf while the queries stream past it."""
+        pivots = self.pivots
+        numbers, first, last, *extent = (
+            self.cells[name].to_numpy()
+            for name in ("pivot", "first_shelf", "last_shelf", "near", "far", "longest")
+        )
+        shelves = int(last.max(initial=0)) + 1
+
+        def route(batches: Batches) -> Batches:
+            for batch in _at_most(batches, BLOCK_QUERIES):
+                points = _unpacked(batch["vector"], pivots.shape[1])
+                caps = score_caps(points, _distances(points, pivots[numbers]), *extent)
+                wanted = caps >= batch["floor"].to_numpy()[:, None]
+                wanted &= numbers != batch["pivot"].to_numpy()[:, None]
+                for shelf in range(shelves):
+                    bound_here = wanted[:, (first <= shelf) & (shelf <= last)].any(axis=1)
+                    if bound_here.any():
+                        block = one_list(batch.filter(bound_here).to_struct_array())
+                        yield pa.record_batch({"shelf": np.int32([shelf]), "block": block})
+
+        def compare(batches: Batches) -> Batches:
+            segments = []
+            for batch in batches:
+                for row in batch.to_struct_array():
+                    if not row["block"].is_valid:
+                        segments.append(_Segment(row, pivots))
+                    elif segments:
+                        yield _expand_annuli(row["block"].values, segments, k, home=False)
+
+        blocks = queries.mapInArrow(route, f"shelf int, {BLOCK}")
+        shelved = stack(self.segments, blocks).repartitionById(shelves, "shelf")
+        return shelved.sortWithinPartitions(F.isnotnull("block")).mapInArrow(compare, MATCH)
+
+
+class _Segment:
+    """A row of ``segments`` as arrays, with the ``extent`` of each of its annuli."""
+
+    def __init__(self, row: pa.StructScalar, pivots: np.ndarray):
+        self.pivot = row["pivot"].as_py()
+        self.centre = pivots[[self.pivot]]
+        self.ids = row["ids"].values.to_numpy().copy()
+        self.vectors = _integers(row["vectors"].as_py(), len(self.ids), pivots.shape[1])
+        radii, starts = row["radii"].values.to_numpy(), np.arange(0, len(self.ids), ANNULUS_ROWS)
+        far, longest = (np.maximum.reduceat(x, starts) for x in (radii, _squares(self.vectors)))
+        self.extent = radii[starts], far, longest
+        self.longest = longest.max()
+
+
+def _expand_annuli(
+    block: pa.StructArray, segments: list[_Segment], k: int, home: bool
+) -> pa.RecordBatch:
+    """The best matches for a block of queries, in each segment the most promising annulus first.
+
+    A query looks only at the segments of its own pivot if ``home`` is set, else only at the others.
+    """
+    row_ids, own_ids, homes, floors = (
+        block.field(name).to_numpy() for name in ("row_id", "vec_id", "pivot", "floor")
+    )
+    queries = _unpacked(block.field("vector"), segments[0].centre.size)
+    points = queries.astype(float)
+    # Floats multiply much faster, and are exact while no partial sum can reach 2^24, doubles 2^53.
+    reach = _squares(points).max() * max(segment.longest for segment in segments)
+    exact = np.float32 if reach < 2.0**46 else float if reach < 2.0**104 else np.int64
+    queries = queries.astype(exact)
+
     best, best_ids = np.full((2, len(queries), k), NO_SCORE)
-    for annulus in np.argsort(-caps.mean(axis=0)):
-        open_for = np.flatnonzero(caps[:, annulus] >= floors)
-        rows = slice(starts[annulus], starts[annulus] + ANNULUS_ROWS)
-        scores = (queries[open_for].astype(exact) @ vectors[rows].T.astype(exact)).astype(np.int64)
-        scores[own_ids[open_for, None] == ids[rows]] = NO_SCORE
-        gains = scores.max(axis=1) >= floors[open_for]
-        scores, open_for = scores[gains], open_for[gains]
-        rivals = np.hstack([best_ids[open_for], np.broadcast_to(ids[rows], scores.shape)])
-        scores = np.hstack([best[open_for], scores])
-        first = np.lexsort((rivals, -scores))[:, :k]
-        best[open_for] = np.take_along_axis(scores, first, axis=1)
-        best_ids[open_for] = np.take_along_axis(rivals, first, axis=1)
-        floors = np.maximum(floors, best[:, -1])
+    for segment in segments:
+        caps = score_caps(points, _distances(points, segment.centre), *segment.extent)
+        order = np.argsort(-caps.mean(axis=0))
+        caps[(homes == segment.pivot) != home] = -np.inf
+        vectors = segment.vectors.astype(exact)
+        for annulus in order:
+            open_for = np.flatnonzero(caps[:, annulus] >= floors)
+            rows = slice(annulus * ANNULUS_ROWS, (annulus + 1) * ANNULUS_ROWS)
+            scores = vectors[rows] @ queries[open_for].T
+            gains = scores.max(axis=0).astype(np.int64) >= floors[open_for]
+            if not gains.any():
+                continue
+            scores, open_for = scores.T[gains].astype(np.int64), open_for[gains]
+            ids = np.broadcast_to(segment.ids[rows], scores.shape)
+            scores[own_ids[open_for, None] == ids] = NO_SCORE
+            rivals = np.hstack([best_ids[open_for], ids])
+            scores = np.hstack([best[open_for], scores])
+            first = np.lexsort((rivals, -scores))[:, :k]
+            best[open_for] = np.take_along_axis(scores, first, axis=1)
+            best_ids[open_for] = np.take_along_axis(rivals, first, axis=1)
+            floors = np.maximum(floors, best[:, -1])
     query, place = np.nonzero((best >= floors[:, None]) & (best > NO_SCORE))
     found = row_ids[query], own_ids[query], best_ids[query, place], best[query, place]
     return pa.record_batch(list(found), ["row_id", "query_id", "vec_id", "score"])
@@ -219,6 +278,41 @@ def _padded(rows: DataFrame, width: int) -> DataFrame:
     return rows.withColumn("vector", F.expr(f"slice(concat(vector, {zeros}), 1, {width})"))
 
 
+def _measure(rows: DataFrame) -> tuple[int, int, np.dtype]:
+    """The number of vectors, their greatest size, and the narrowest type for their components."""
+    count, width, least = rows.selectExpr(
+        "count(*)",
+        "greatest(max(size(vector)), 1)",
+        "least(min(array_min(vector)), -max(array_max(vector)) - 1, -1)",
+    ).first()
+    return count, width, np.min_scalar_type(least)
+
+
+def _keyed(rows: DataFrame, pivots: np.ndarray, kind: np.dtype) -> DataFrame:
+    """Pin each vector as bytes, with its nearest ``pivot`` and its ``radius`` from there."""
+
+    def key(batches: Batches) -> Batches:
+        for batch in _at_most(batches, SEGMENT_ROWS):
+            points = _matrix(batch["vector"].flatten(), pivots.shape[1])
+            distances = _distances(points, pivots)
+            yield pa.record_batch(
+                {
+                    "vec_id": batch["vec_id"],
+                    "vector": [point.tobytes() for point in points.astype(kind)],
+                    "pivot": distances.argmin(axis=1),
+                    "radius": distances.min(axis=1),
+                }
+            )
+
+    return pin(rows.mapInArrow(key, KEYED))
+
+
+def _by_pivot(queries: DataFrame, tasks: int) -> DataFrame:
+    """Queries with one pivot side by side, so that they share their blocks."""
+    ranges = queries.repartitionByRange(tasks, "pivot", "row_id").sortWithinPartitions("pivot")
+    return ranges.select("row_id", "vec_id", "pivot", "floor", "vector")
+
+
 def _centres(points: np.ndarray, count: int, passes: int = 5) -> np.ndarray:
     """K-means centres, rounded so that squared distances to them are whole and add up exactly."""
     if not len(points):
@@ -231,20 +325,24 @@ def _centres(points: np.ndarray, count: int, passes: int = 5) -> np.ndarray:
     return np.round(centres)
 
 
-def _segments(batches: Batches) -> Batches:
-    for batch in _at_most(batches, SEGMENT_ROWS):
+def _segments(batches: Batches, width: int) -> Batches:
+    for rows in _pivot_runs(batches, SEGMENT_ROWS):
+        vectors = _unpacked(rows["vector"], width)
+        yield pa.record_batch(
+            {
+                "pivot": rows["pivot"][:1],
+                "longest": [_squares(vectors).max()],
+                "ids": one_list(rows["vec_id"]),
+                "radii": one_list(rows["radius"]),
+                "vectors": [vectors.tobytes()],
+            }
+        )
+
+
+def _pivot_runs(batches: Batches, rows: int) -> Batches:
+    for batch in _at_most(batches, rows):
         for start, stop in pairwise([*run_starts(batch["pivot"].to_numpy()), len(batch)]):
-            rows = batch[start:stop]
-            vectors = rows["vector"].flatten()
-            yield pa.record_batch(
-                {
-                    "pivot": rows["pivot"][:1],
-                    "longest": [_squares(vectors.to_numpy().reshape(len(rows), -1)).max()],
-                    "ids": one_list(rows["vec_id"]),
-                    "radii": one_list(rows["radius"]),
-                    "vectors": one_list(vectors),
-                }
-            )
+            yield batch[start:stop]
 
 
 def _at_most(batches: Batches, rows: int) -> Batches:
@@ -256,6 +354,14 @@ def _matrix(components: pa.Array, width: int) -> np.ndarray:
     return components.to_numpy().reshape(-1, width)
 
 
+def _unpacked(vectors: pa.Array, width: int) -> np.ndarray:
+    return _integers(b"".join(vectors.to_pylist()), len(vectors), width)
+
+
+def _integers(content: bytes, count: int, width: int) -> np.ndarray:
+    return np.frombuffer(content, f"i{len(content) // (count * width)}").reshape(count, width)
+
+
 def _squares(points: np.ndarray) -> np.ndarray:
     return np.square(points, dtype=float).sum(axis=1)
 
