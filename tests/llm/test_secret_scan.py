@@ -1,6 +1,7 @@
 """All credentials here are made up for the tests."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -16,7 +17,8 @@ ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z
 
 
 def base_spans(text):
-    found = [(*m.span(2), 0, 8) for m in re.finditer(ASSIGNED, text, re.IGNORECASE | re.ASCII)]
+    assigned = re.finditer(ASSIGNED, text, re.IGNORECASE | re.ASCII)
+    found = [(*m.span(), 0, 8) for m in assigned if len(m[2]) >= 8]
     found += [(*m.span(), 1, 16) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     found += [(*m.span(), 2, 32) for m in re.finditer("[0-9a-f]+", text)]
     kept = sorted((start, kind, end) for start, end, kind, least in found if end - start >= least)
@@ -34,6 +36,34 @@ def test_base_spans_of_the_sample(spark, sample, sample_rows):
         assert set(spans.split(",")) <= {"", *row.spans.split(",")}
 
 
+def test_reported_assignments_begin_at_their_name(spark, documents, tmp_path):
+    cases = {
+        None: "",
+        "password = seven77": "",
+        f"😀 TOKEN = '{HEX}'": "assign:2:43,hex:11:43",
+        f"{HEX}api_key={ACCESS}": "hex:0:33,assign:32:60,access:40:60",
+        f"{ACCESS}SECRET: madeup99": "access:0:26,assign:20:36",
+    }
+    documents(enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    for row, (text, spans) in zip(rows, cases.items(), strict=True):
+        assert row.spans == spans == base_spans(text or "")
+        assert row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+        assert row[1:4] == tuple(map(spans.count, ("assign", "access", "hex")))
+
+
+def test_base_spans_of_jumbled_pieces(spark, documents, tmp_path):
+    pieces = [HEX, HEX[:16], ACCESS, ACCESS[:12], VENDOR, *"=: '\"\n\0-é😀", " = ", "xxxxxxxx"]
+    pieces += ["Token", "passwd=", "APIKEY:", "api_key", "ſecret=", "apıkey=", "Bearer ", "eyJ"]
+    generator = random.Random(0)
+    texts = ["".join(generator.choices(pieces, k=n % 40)) for n in range(3000)]
+    documents(enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    for row, spans in zip(rows, map(base_spans, texts), strict=True):
+        assert row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+        assert row[1:4] == tuple(map(spans.count, ("assign", "access", "hex")))
+
+
 def test_spans_in_odd_texts(documents):
     cases = {
         None: "",

@@ -12,7 +12,7 @@ from wagewheel.llm.language_model import ClassModel
 from wagewheel.llm.mixing import Recipe, plan_mix
 from wagewheel.llm.packing import pack_pieces
 from wagewheel.llm.search import PivotIndex, quantize
-from wagewheel.llm.secret_scan import BASE_RULES, scan_secrets
+from wagewheel.llm.secret_scan import BASE_RULES, RULES, scan_secrets
 from wagewheel.llm.sharding import assign_shards, shard_of
 from wagewheel.llm.simhash import near_duplicate_groups
 from wagewheel.llm.tables import read_table
@@ -37,20 +37,27 @@ TOXIC_FROM = 0.3
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its secrets as ``kind:start:end``, with counts by base rule and by verdict.
 
-    ``base_sha256`` digests the spans of the base rules alone.
+    ``base_sha256`` digests the spans of the base rules alone. These are whole matches, so that of
+    an assignment begins at its name.
     """
+    kinds = [rule.kind for rule in BASE_RULES]
 
     def having(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
+    def span(secret: Column) -> Column:
+        kind = secret["kind"]
+        start = F.when(kind.isin(kinds), secret["match_start"]).otherwise(secret["start"])
+        place = F.array_position(F.lit([rule.kind for rule in RULES]), kind)
+        text = F.concat_ws(":", kind, start, secret["end"])
+        return F.struct(start.alias("start"), place.alias("rule"), text.alias("text"))
+
     def listed(secrets: Column | str) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, span))["text"], ",")
 
     def counted(field: str, *values: str) -> list[Column]:
         return [F.size(having(field, value)).cast("long").alias(f"n_{value}") for value in values]
 
-    kinds = [rule.kind for rule in BASE_RULES]
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "source")
     return scan_secrets(docs).select(
         "doc_id",
