@@ -1,5 +1,6 @@
 """A small addition to a long history must cost little: counted in rows, not in seconds."""
 
+import random
 from contextlib import contextmanager
 from datetime import timedelta
 from types import SimpleNamespace
@@ -8,6 +9,7 @@ import pytest
 
 from tests.support import NOON, as_record, delivery, responses, tuples_of
 from tests.test_streams import Feed
+from wagewheel.operators.deliveries import current_deliveries
 from wagewheel.plans import settlement, staging
 from wagewheel.plans.detail import DetailLoad
 from wagewheel.policy import DEFAULT_POLICY
@@ -21,6 +23,9 @@ from wagewheel.streaming import activity, ledger
 HOUR, DAY = timedelta(hours=1), timedelta(days=1)
 HISTORY = [delivery(n, order_ts=NOON - n * HOUR / 2) for n in range(6000)]
 ANN = {"_id": "ann", "name": "Ann"}
+# Made-up addresses that outweigh all else, so the bytes shuffled tell how often whole rows moved.
+BULKY = [delivery(n, address=random.Random(n).randbytes(8000).hex()) for n in range(500)]
+BULK = sum(len(row["address"]) for row in BULKY)
 
 
 @pytest.fixture(autouse=True)
@@ -30,7 +35,7 @@ def as_if_the_tables_were_large(configure):
 
 @contextmanager
 def measured(spark):
-    """The rows that Spark's tasks shuffle inside the block."""
+    """The rows and bytes that Spark's tasks shuffle inside the block."""
     context, work = spark.sparkContext._jsc.sc(), SimpleNamespace()
 
     def stages():
@@ -41,13 +46,14 @@ def measured(spark):
         while each.hasNext():
             yield each.next()
 
-    last = next(stages()).stageId()
+    last = next((stage.stageId() for stage in stages()), -1)
     yield work
-    work.shuffled = 0
+    work.shuffled = work.shuffled_bytes = 0
     for stage in stages():
         if stage.stageId() <= last:
             break
         work.shuffled += stage.shuffleWriteRecords()
+        work.shuffled_bytes += stage.shuffleWriteBytes()
 
 
 @pytest.fixture
@@ -129,3 +135,13 @@ def test_long_shift_is_extended_without_a_recount_or_a_folder_left(spark, empty,
     assert tuples_of(shifts, "shift_end", "delivery_count") == [(NOON + 5.5 * HOUR, 6002)]
     assert work.shuffled < 100
     assert saved_tables() == before
+
+
+def test_only_deliveries_with_several_rows_are_shuffled_for_their_current_one(spark, tables):
+    revised = BULKY[0] | {"tip_sum": 7, "loaded_at": NOON + 2 * DAY}
+    given = open_tables(spark, tables(stg_deliveries=[revised, *BULKY, BULKY[1]]))
+    with measured(spark) as work:
+        current = tuples_of(current_deliveries(given.read(STG_DELIVERIES)), *revised)
+    assert set(current) == {tuple(row.values()) for row in [revised, *BULKY[1:]]}
+    assert len(current) == 500
+    assert work.shuffled_bytes < BULK / 10

@@ -13,7 +13,7 @@ from wagewheel.functions import numbers, times
 from wagewheel.operators.components import connected_components
 from wagewheel.operators.deliveries import current_deliveries
 from wagewheel.operators.grouping import summarize, top_per_group
-from wagewheel.operators.joins import KeySet, lookup
+from wagewheel.operators.joins import KeySet, lookup, split_repeats
 from wagewheel.operators.ordering import exact_quantiles, number_rows
 from wagewheel.schema import STG_DELIVERIES
 from wagewheel.sources.warehouse import open_tables
@@ -64,6 +64,17 @@ def test_key_set_is_broadcast_only_if_it_measures_small(hot_rows, plan_of, limit
     assert picked.count() == 20_001
 
 
+@pytest.mark.parametrize(("limit", "most_others"), [(1 << 26, 22_000), (48, 61_000)])
+def test_repeated_keys_are_all_found_however_full_the_filter(
+    hot_rows, monkeypatch, limit, most_others
+):
+    monkeypatch.setattr("wagewheel.operators.joins.BROADCAST_BYTES", limit)
+    rows = hot_rows.union(hot_rows.where("key BETWEEN 1 AND 1500"))
+    single, others = split_repeats(rows.selectExpr("nullif(key, 0) AS key"), "key")
+    assert single.where("key IS NULL OR key <= 1500").isEmpty()
+    assert 61_000 - single.count() == others.count() <= most_others
+
+
 def test_numbering_is_a_global_sort_done_in_many_tasks(hot_rows):
     numbered = number_rows(hot_rows, ["key", "id"], "n")
     in_order = sorted(numbered.select("key", "id", "n").collect())

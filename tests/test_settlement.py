@@ -34,6 +34,8 @@ from wagewheel.schema import (
     DETAIL_TABLES,
     DM_COURIER,
     DM_COURIER_LEDGER,
+    DM_DELIVERY,
+    DM_ORDERS,
     DM_TIMESTAMPS,
     FCT_SALES,
     STG_DELIVERIES,
@@ -115,6 +117,21 @@ def test_stopped_run_shows_only_what_it_published_and_resumes(spark, odd, root):
         assert given[table.name] != stopped[table.name] == finished[table.name]
 
 
+def test_restart_keeps_the_deliveries_orders_and_backlog_of_a_stopped_run(spark, tables, warehouse):
+    landed_rows = responses(*landed(1, [ANN], delivery(1), delivery(2, courier_id="bob")))
+    pages = open_tables(spark, tables(api_responses=landed_rows)).read(API_RESPONSES)
+    with pytest.raises(RunStopped):
+        run_settlement(pages, warehouse, listener=stop_at("facts", "written"))
+    stopped = warehouse.published()
+    run_settlement(pages, warehouse)
+    finished = warehouse.published()
+
+    for table in (DM_DELIVERY, DM_ORDERS):
+        assert stopped.folders(table) == finished.folders(table) != []
+    assert (stopped.read(FCT_SALES).count(), finished.read(FCT_SALES).count()) == (0, 1)
+    assert tuples_of(finished.read(BACKLOG), "delivery_id") == [("2",)]
+
+
 def test_rows_staged_while_a_run_is_stopped_are_settled_by_its_restart(spark, tables, warehouse):
     meanwhile = delivery(2, order_ts=NOON - DAY)
     landed_rows = responses(*landed(1, [ANN], delivery(1)))

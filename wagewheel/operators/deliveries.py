@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from wagewheel.functions.numbers import whole_mean
 from wagewheel.functions.times import micros, micros_between
 from wagewheel.operators.grouping import greatest_row, stack, summarize
+from wagewheel.operators.joins import is_small, split_repeats
 from wagewheel.schema import DELIVERY_FIELDS
+from wagewheel.session import checkpoint
 
 # Of a delivery's staged rows, the greatest by these columns is its current one.
 RECENCY = (
@@ -43,14 +45,23 @@ def plausible_duration(longest: timedelta = LONGEST_PLAUSIBLE) -> str:
     return f"{DURATION_MICROS} BETWEEN 1 AND {micros(longest)}"
 
 
-def current_deliveries(staged: DataFrame, *columns: str) -> DataFrame:
+def current_deliveries(staged: DataFrame, *columns: str, few: bool = False) -> DataFrame:
     """``delivery_id`` and the given columns, or all, of each delivery's current row.
 
-    Columns that rank after the last one asked for can't change it, and aren't read.
+    Columns that rank after the last one asked for can't change it, and aren't read. A delivery's
+    only row is its current one and isn't shuffled, unless the rows are too ``few`` for the search
+    for repeated ids to pay.
     """
     columns = columns or RECENCY
     deciding = RECENCY[: 1 + max(map(RECENCY.index, columns))]
-    return greatest_row(staged, "delivery_id", deciding).selectExpr("delivery_id", *columns)
+
+    def greatest(rows: DataFrame) -> DataFrame:
+        return greatest_row(rows, "delivery_id", deciding).selectExpr("delivery_id", *columns)
+
+    if few or is_small(staged):
+        return greatest(staged)
+    single, contested = split_repeats(staged, "delivery_id")
+    return stack(single.selectExpr("delivery_id", *columns), checkpoint(greatest(contested)))
 
 
 def attributed_orders(current: DataFrame, *aggregates: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagewheel.session import checkpoint_measured
+from wagewheel.operators.grouping import summarize
+from wagewheel.session import checkpoint, checkpoint_measured, save
 from wagewheel.sources.files import estimated_bytes
 
 BROADCAST_BYTES = 64 << 20
@@ -20,10 +23,7 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     shares its partitioning with an aggregate before or after it. Joining on the keys' hash as
     well keeps the partitioning private, so the split is always possible.
     """
-    left_types, right_types = dict(rows.dtypes), dict(table.dtypes)
-    for key in keys:
-        if left_types[key] != right_types[key]:
-            raise TypeError(f"{key} is {left_types[key]} on one side, {right_types[key]} opposite")
+    _require_same_types(rows, table, keys)
     renamed = {key: f"_found_{key}" for key in keys}
     same_hash = f"xxhash64({', '.join(renamed)}) = xxhash64({', '.join(renamed.values())})"
     condition = " AND ".join([same_hash, *(f"{key} = {found}" for key, found in renamed.items())])
@@ -47,20 +47,81 @@ def narrowed(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
 
     A table that Spark would broadcast anyway isn't worth the extra job, and stays whole.
     """
-    return table if _is_small(table) else KeySet(rows, *keys).pick(table)
+    return table if is_small(table) else KeySet(rows, *keys).pick(table)
 
 
 def matching(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     """Exactly those rows of ``table`` that share their keys with one of a few ``rows``."""
-    if _is_small(table):
+    if is_small(table):
         return lookup(table, rows.select(*keys), *keys, how="left_semi")
     return KeySet(rows, *keys).pick(table)
 
 
-def _is_small(table: DataFrame) -> bool:
+def flag_ids(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: true where ``table`` has the row's surrogate ``key``, and otherwise null.
+
+    The table's ids are packed 64 to a word, so that Spark can broadcast those of a large one.
+    """
+    word, bit = f"shiftright({key}, 6) AS _word", f"shiftleft(1L, int({key} & 63))"
+    words = summarize(table, [word], f"bit_or({bit}) AS _bits")
+    found = lookup(rows.selectExpr("*", word), words if is_small(words) else save(words), "_word")
+    return found.selectExpr(*rows.columns, f"IF((_bits & {bit}) != 0, true, NULL) AS {flag}")
+
+
+def split_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows that are sure to be the only one with their key, and all the others.
+
+    Only the keys' hashes are shuffled to tell them apart; ``rows`` are scanned three times.
+    """
+    hashed = rows.selectExpr("*", f"xxhash64({key}) AS _hash")
+    repeated = summarize(hashed, ["_hash"], "count(*) AS copies").where("copies > 1")
+    single, others = KeyFilter(repeated, "_hash").split(hashed)
+    return single.drop("_hash"), others.drop("_hash")
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark would broadcast ``table`` of its own accord."""
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"{key} is {left_types[key]} on one side, {right_types[key]} opposite")
+
+
+class KeyFilter:
+    """A Bloom filter of the keys of some rows, to thin out large tables without shuffling them.
+
+    Each key sets four bits in one word of a table that never outgrows a broadcast. Rows with one
+    of the keys always pass. So do more and more others as the filter fills, so an exact step must
+    follow. Rows with equal keys pass or fail together.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        hashed = f"xxhash64({', '.join(keys)})"
+        bits = (f"int(shiftright({hashed}, {shift}) & 63)" for shift in (40, 46, 52, 58))
+        self._rows, self._keys = rows, keys
+        self._word = f"pmod({hashed}, {BROADCAST_BYTES // BYTES_PER_ENTRY})"
+        self._mask = f"({' | '.join(f'shiftleft(1L, {bit})' for bit in bits)})"
+        words = summarize(rows, [f"{self._word} AS _word"], f"bit_or({self._mask}) AS _bits")
+        self._words = F.broadcast(checkpoint(words))
+
+    def sift(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have one of the keys."""
+        return self._join(rows, "left_semi")
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that are sure to have none of the keys, and those that may have one."""
+        return self._join(rows, "left_anti"), self.sift(rows)
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        _require_same_types(rows, self._rows, self._keys)
+        passes = f"{self._word} = _word AND ({self._mask} & ~_bits) = 0"
+        return rows.join(self._words, F.expr(passes), how)
+
+
 class KeySet:
     """The distinct keys of some rows, saved and measured, to search large tables with.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from wagewheel.functions.times import month_label, time_literal
 from wagewheel.operators.deliveries import current_deliveries
 from wagewheel.operators.grouping import stack
-from wagewheel.operators.joins import KeySet, lookup, narrowed
+from wagewheel.operators.joins import KeySet, matching, narrowed
 from wagewheel.plans import dimensions, facts
 from wagewheel.policy import Policy
 from wagewheel.schema import (
@@ -30,6 +30,7 @@ from wagewheel.session import checkpoint, side_by_side
 from wagewheel.sources.warehouse import Increment, Load, Run
 
 READER = "detail layer"
+KEPT_OUT = "orders refused a dimension row"
 TURNED_DOWN = "orders refused a fact"
 PENDING_ORDER = "source_order_id string, order_id bigint, courier_id bigint"
 BACKLOG = Table(
@@ -66,15 +67,17 @@ class DetailLoad:
         The delivery time decides first which row is current, so no row delivered before the
         earliest new one can outrank a new one. Later ones are scanned for the new rows' ids.
         """
-        rows = self.run.read(BACKLOG if self.few else STG_DELIVERIES)
-        if self.few and self.reach.since:
+        if not self.few:
+            return current_deliveries(self.run.read(STG_DELIVERIES))
+        rows = self.run.read(BACKLOG)
+        if self.reach.since:
             recent = f"delivery_ts >= {time_literal(self.reach.since)}"
             rivals = self.run.read(STG_DELIVERIES).where(recent)
             rows = stack(rows, KeySet(self.staged.rows, "delivery_id").pick(rivals))
-        return checkpoint(current_deliveries(rows))
+        return checkpoint(current_deliveries(rows, few=True))
 
     def load_dimensions(self) -> None:
-        """Add couriers, restaurants and order times, and meanwhile find the current rows."""
+        """Add couriers, restaurants and order times, and then the deliveries and orders."""
         run, months = self.run, self.reach.months if self.few else None
         steps = [
             partial(self._load_listing, STG_COURIERS, dimensions.load_couriers),
@@ -85,19 +88,18 @@ class DetailLoad:
             new = self.staged.rows
             steps.append(partial(dimensions.load_timestamps, run, new, self.policy, months))
         side_by_side(run.spark, *steps)
+        self._load_deliveries_and_orders()
 
     def load_facts(self) -> None:
-        """Add deliveries, orders and their facts, and renew the backlog."""
-        run, times = self.run, dimensions.time_ids(self.run)
-        if self.few:
-            needed = self.current.selectExpr("order_ts AS ts")
-            stored = narrowed(run.read(DM_TIMESTAMPS, self.reach.months), needed, "ts")
-            times = dimensions.lowest_ids(stored, "ts", "timestamp_id")
-        side_by_side(
-            run.spark,
-            partial(self._load_orders_and_facts, times),
-            partial(dimensions.load_deliveries, run, self.current, times, self.policy, self.few),
+        """Add the orders' facts, and renew the backlog."""
+        run = self.run
+        if KEPT_OUT not in run.state.progress:
+            self._load_deliveries_and_orders()
+        sales = self._load_pending_facts()
+        unsettled = run.rejected(run.state.progress.pop(KEPT_OUT), "order_id string").union(
+            run.rejected(sales.quarantine, "source_order_id string")
         )
+        run.replace(BACKLOG, matching(self.current, unsettled, "order_id"))
         self.staged.acknowledge()
 
     def _load_listing(self, snapshot: Table, load: Callable[[Run], Load]) -> None:
@@ -106,13 +108,20 @@ class DetailLoad:
             load(self.run)
             listed.acknowledge()
 
-    def _load_orders_and_facts(self, times: DataFrame) -> None:
-        orders = dimensions.load_orders(self.run, self.current, times, self.policy, self.few)
-        sales = self._load_pending_facts()
-        unsettled = self.run.rejected(orders.quarantine, "order_id string").union(
-            self.run.rejected(sales.quarantine, "source_order_id string")
+    def _load_deliveries_and_orders(self) -> None:
+        run = self.run
+        if self.few:
+            needed = self.current.selectExpr("order_ts AS ts")
+            stored = narrowed(run.read(DM_TIMESTAMPS, self.reach.months), needed, "ts")
+            times = dimensions.lowest_ids(stored, "ts", "timestamp_id")
+        else:
+            times = dimensions.time_ids(run)
+        orders, _ = side_by_side(
+            run.spark,
+            partial(dimensions.load_orders, run, self.current, times, self.policy, self.few),
+            partial(dimensions.load_deliveries, run, self.current, times, self.policy, self.few),
         )
-        self.run.replace(BACKLOG, lookup(self.current, unsettled, "order_id", how="left_semi"))
+        run.state.progress[KEPT_OUT] = orders.quarantine
 
     def _load_pending_facts(self) -> Load:
         """Only the orders added or turned down since the last load can lack a fact."""

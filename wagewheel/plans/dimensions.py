@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagewheel.functions.times import time_of_day
 from wagewheel.operators.deliveries import attributed_orders, current_deliveries
-from wagewheel.operators.grouping import summarize
-from wagewheel.operators.joins import absent_from, lookup, narrowed
+from wagewheel.operators.grouping import stack, summarize
+from wagewheel.operators.joins import absent_from, is_small, lookup, narrowed, split_repeats
 from wagewheel.operators.screening import Rules, not_null, screen
 from wagewheel.policy import DEFAULT_POLICY, Policy
 from wagewheel.schema import (
@@ -83,7 +83,12 @@ def load_timestamps(
 
 def time_ids(tables: Tables) -> DataFrame:
     """Each stored order time ``ts`` with its ``timestamp_id``. Load the time dimension first."""
-    return lowest_ids(tables.read(DM_TIMESTAMPS), "ts", "timestamp_id")
+    stored = tables.read(DM_TIMESTAMPS)
+    if is_small(stored):
+        return lowest_ids(stored, "ts", "timestamp_id")
+    single, others = split_repeats(stored, "ts")
+    repeated = lowest_ids(others, "ts", "timestamp_id")
+    return stack(single.selectExpr("ts", "id AS timestamp_id"), repeated)
 
 
 def load_deliveries(

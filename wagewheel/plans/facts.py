@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagewheel.operators.deliveries import ORDER_MEASURES, current_deliveries
 from wagewheel.operators.grouping import summarize
-from wagewheel.operators.joins import lookup, narrowed
+from wagewheel.operators.joins import flag_ids, lookup, narrowed
 from wagewheel.operators.screening import fits, not_negative, not_null, screen
 from wagewheel.plans.dimensions import insert
 from wagewheel.schema import DM_ORDERS, DM_TIMESTAMPS, FCT_SALES, STG_DELIVERIES, Table
@@ -70,9 +70,9 @@ def daily_facts(tables: Tables) -> DataFrame:
 
 def pending_orders(tables: Tables) -> DataFrame:
     """The orders none of whose dimension rows has a fact, each under its lowest id."""
-    settled = tables.read(FCT_SALES).selectExpr("order_id AS id", "true AS settled").distinct()
+    sold = tables.read(FCT_SALES).selectExpr("order_id AS id")
     orders = summarize(
-        tables.read(DM_ORDERS).join(settled, "id", "left"),
+        flag_ids(tables.read(DM_ORDERS), sold, "id", "settled"),
         ["order_id AS source_order_id"],
         "min(id) AS order_id",
         "min_by(courier_id, id) AS courier_id",

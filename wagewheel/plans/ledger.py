@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wagewheel.functions.numbers import mean_in_hundredths
 from wagewheel.operators.grouping import add_up, summarize
-from wagewheel.operators.joins import lookup, narrowed
+from wagewheel.operators.joins import flag_ids, lookup, narrowed
 from wagewheel.operators.screening import REJECTION, Rules, fits, not_negative, not_null, screen
 from wagewheel.plans.facts import linked_facts
 from wagewheel.policy import DEFAULT_POLICY, Policy
@@ -68,11 +68,11 @@ def total_facts(facts: DataFrame, keys: Iterable[str] = COURIER_MONTH) -> DataFr
 
 def screened_facts(tables: Tables, few: DataFrame | None = None) -> DataFrame:
     """Linked facts, with those rejected that lack an order, a courier or a month."""
-    couriers = tables.read(DM_COURIER).selectExpr("id AS courier_id", "true AS courier_known")
+    couriers = tables.read(DM_COURIER).selectExpr("id AS courier_id")
     linked = linked_facts(tables, few).drop("source_order_id", "order_ts", "day", "order_date")
     if few is not None:
         couriers = narrowed(couriers, linked, "courier_id")
-    return screen(lookup(linked, couriers, "courier_id"), FACT_LINK_RULES)
+    return screen(flag_ids(linked, couriers, "courier_id", "courier_known"), FACT_LINK_RULES)
 
 
 def with_courier_names(tables: Tables, rows: DataFrame, few: bool = False) -> DataFrame:

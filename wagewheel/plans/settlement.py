@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wagewheel.functions.times import slot_number, time_literal
 from wagewheel.operators.grouping import add_up, stack
+from wagewheel.operators.joins import is_small, split_repeats
 from wagewheel.plans.detail import DetailLoad
 from wagewheel.plans.ledger import by_source_id, settle
 from wagewheel.plans.staging import set_aside, stage_feeds
@@ -28,6 +29,7 @@ from wagewheel.schema import (
     MONTH,
     STG_COURIERS,
     STG_DELIVERIES,
+    TEXT,
     WAREHOUSE_TABLES,
 )
 from wagewheel.session import scratch_folder
@@ -243,6 +245,11 @@ def table_growth(before: Tables, after: Tables) -> DataFrame:
         name = f"'{table.name}' AS table_name"
         keys = f"count(DISTINCT {', '.join(table.key)}) AS keys_after"
         counts.append(before.read(table).selectExpr(name, "count(*) AS rows_before"))
-        counts.append(after.read(table).selectExpr(name, "count(*) AS rows_after", keys))
+        rows, (key, *more) = after.read(table), table.key
+        if table.columns[key] == TEXT and not more and not is_small(rows):
+            single, rows = split_repeats(rows, key)
+            single_keys = f"count({key}) AS keys_after"
+            counts.append(single.selectExpr(name, "count(*) AS rows_after", single_keys))
+        counts.append(rows.selectExpr(name, "count(*) AS rows_after", keys))
     measures = dict.fromkeys(("rows_before", "rows_after", "keys_after"), "bigint")
     return add_up(stack(*counts), ["table_name"], measures)
