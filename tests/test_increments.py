@@ -145,3 +145,16 @@ def test_only_deliveries_with_several_rows_are_shuffled_for_their_current_one(sp
     assert set(current) == {tuple(row.values()) for row in [revised, *BULKY[1:]]}
     assert len(current) == 500
     assert work.shuffled_bytes < BULK / 10
+
+
+def test_large_ledger_batches_move_whole_rows_only_to_stage_them(
+    spark, tables, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("wagewheel.operators.joins.BROADCAST_BYTES", 480)
+    feed = Feed(spark, tmp_path, tables(stg_couriers=[ANN]), ledger.ledger_writer)
+    feed.send(BULKY[:100])
+    moved = BULKY[0] | {"order_id": "order-1", "loaded_at": NOON + 2 * DAY}
+    with measured(spark) as work:
+        live = feed.send([*BULKY[100:], moved])
+    assert tuples_of(live, "orders_count", "orders_total_sum") == [(499, 500_000)]
+    assert work.shuffled_bytes < BULK

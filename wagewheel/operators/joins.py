@@ -45,9 +45,10 @@ def absent_from(
 def narrowed(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     """As much of ``table`` as a join with a few ``rows`` needs: every row with one of their keys.
 
-    A table that Spark would broadcast anyway isn't worth the extra job, and stays whole.
+    The table is only scanned, however many the keys, and some other rows may stay. One that Spark
+    would broadcast anyway isn't worth the extra job, and stays whole.
     """
-    return table if is_small(table) else KeySet(rows, *keys).pick(table)
+    return table if is_small(table) else KeyFilter(rows, *keys).sift(table)
 
 
 def matching(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:

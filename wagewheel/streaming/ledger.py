@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wagewheel.operators.deliveries import ORDER_MEASURES, attributed_orders, current_deliveries
 from wagewheel.operators.grouping import add_up, stack, summarize
-from wagewheel.operators.joins import KeySet, lookup, matching
+from wagewheel.operators.joins import KeyFilter, lookup, narrowed
 from wagewheel.operators.screening import REJECTION, screen
 from wagewheel.plans.dimensions import listed_names
 from wagewheel.plans.facts import MEASURE_RULES, MEASURES
@@ -30,7 +30,7 @@ from wagewheel.schema import (
     TEXT,
     Table,
 )
-from wagewheel.session import checkpoint_measured, side_by_side
+from wagewheel.session import checkpoint, side_by_side
 from wagewheel.sources.warehouse import Increment, Load, Run, Tables, Warehouse, output_warehouse
 from wagewheel.streaming.runner import REPLAY_BATCHES, drain, into_warehouse, replay
 
@@ -73,20 +73,31 @@ def index_entries(staged: DataFrame) -> DataFrame:
     return months.selectExpr("delivery_id", "order_id", *parts)
 
 
-def book_orders(run: Run, new_entries: DataFrame, policy: Policy) -> Load:
+def touched_orders(run: Run, indexed: Load) -> DataFrame:
+    """The id of every order that a newly ``indexed`` delivery is or was part of."""
+    entries = indexed.read().where("delivery_id IS NOT NULL")
+    if folders := set(run.folders(DELIVERY_INDEX)).difference(indexed.folders):
+        earlier = narrowed(run.read_folders(DELIVERY_INDEX.schema, folders), entries, "delivery_id")
+        revised = lookup(earlier, entries.select("delivery_id"), "delivery_id", how="left_semi")
+        entries = stack(entries, revised)
+    return checkpoint(entries.select("order_id").dropna().distinct())
+
+
+def book_orders(run: Run, indexed: Load, policy: Policy) -> Load:
     """Journal the changes to every order that a delivery with new rows is or was part of.
 
     The new rows are staged and indexed already. The index names the orders, their deliveries and
-    the months they lie in, and no other month of staging or of the journal is read.
+    the months of staging and of the journal to read. Index and staging are sifted, not shuffled;
+    the orders that slip through with the wanted ones are dropped once they are totalled.
     """
-    index = run.read(DELIVERY_INDEX)
-    orders = KeySet(matching(index, new_entries, "delivery_id"), "order_id")
-    entries, months = checkpoint_measured(
-        matching(index, orders.pick(index), "delivery_id"),
-        *(f"collect_set({part}) AS {part}" for part in ("staged_in", "booked_in")),
-    )
-    related = matching(run.read(STG_DELIVERIES, list(months["staged_in"])), entries, "delivery_id")
-    facts = attributed_orders(orders.pick(current_deliveries(related)), *ORDER_MEASURES).selectExpr(
+    index, orders = run.read(DELIVERY_INDEX), touched_orders(run, indexed)
+    of_orders = KeyFilter(orders, "order_id")
+    of_deliveries = KeyFilter(of_orders.sift(index), "delivery_id")
+    parts = (f"collect_set({part}) AS {part}" for part in ("staged_in", "booked_in"))
+    months = of_deliveries.sift(index).selectExpr(*parts).first()
+    staged = run.read(STG_DELIVERIES, months.staged_in).where("delivery_id IS NOT NULL")
+    totalled = attributed_orders(current_deliveries(of_deliveries.sift(staged)), *ORDER_MEASURES)
+    facts = totalled.join(orders, "order_id", "left_semi").selectExpr(
         "order_id",
         "courier_id AS object_id",
         "year(order_ts) AS settlement_year",
@@ -99,8 +110,9 @@ def book_orders(run: Run, new_entries: DataFrame, policy: Policy) -> Load:
         **MEASURE_RULES,
     }
     booked_in = screen(lookup(facts, _courier_names(run), "object_id"), rules)
-    journal = run.read(FACT_JOURNAL, list(months["booked_in"]))
-    booked_out = orders.pick(journal).selectExpr(*FACT, "-sign AS sign")
+    journal = of_orders.sift(run.read(FACT_JOURNAL, months.booked_in))
+    standing = lookup(journal, orders, "order_id", how="left_semi")
+    booked_out = standing.selectExpr(*FACT, "-sign AS sign")
     bookings = stack(booked_in.selectExpr(*FACT, "1 AS sign", REJECTION), booked_out)
     netted = summarize(bookings, [*FACT, REJECTION], "sum(sign) AS sign")
     return run.append(FACT_JOURNAL, netted.where("sign != 0"))
@@ -142,7 +154,7 @@ def ledger_writer(
             partial(run.append, STG_DELIVERIES, batch),
         )
         unbooked.acknowledge()
-        entries = book_orders(run, indexed.read(), policy)
+        entries = book_orders(run, indexed, policy)
         if entries.parts:
             restate_months(run, entries, policy)
 
