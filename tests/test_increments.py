@@ -10,6 +10,7 @@ import pytest
 from tests.support import NOON, as_record, delivery, responses, tuples_of
 from tests.test_streams import Feed
 from wagewheel.operators.deliveries import current_deliveries
+from wagewheel.operators.joins import KeySet
 from wagewheel.plans import settlement, staging
 from wagewheel.plans.detail import DetailLoad
 from wagewheel.policy import DEFAULT_POLICY
@@ -158,3 +159,11 @@ def test_large_ledger_batches_move_whole_rows_only_to_stage_them(
         live = feed.send([*BULKY[100:], moved])
     assert tuples_of(live, "orders_count", "orders_total_sum") == [(499, 500_000)]
     assert work.shuffled_bytes < BULK
+
+
+def test_keys_too_many_to_broadcast_do_not_shuffle_the_history(spark, tables):
+    staged = open_tables(spark, tables(stg_deliveries=HISTORY)).read(STG_DELIVERIES)
+    keys = KeySet(staged.where("length(delivery_id) = 1"), "delivery_id", broadcast_bytes=10)
+    with measured(spark) as work:
+        assert tuples_of(keys.pick(staged), "delivery_id") == [(str(n),) for n in range(10)]
+    assert work.shuffled < 100

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,7 +128,7 @@ class KeySet:
     """The distinct keys of some rows, saved and measured, to search large tables with.
 
     A set that measures at most ``broadcast_bytes`` is broadcast, so the large table is only
-    scanned. A larger set is joined by shuffle.
+    scanned. A larger set is joined by shuffle, but only to the rows that pass its filter.
     """
 
     def __init__(self, rows: DataFrame, *keys: str, broadcast_bytes: int = BROADCAST_BYTES):
@@ -140,9 +141,14 @@ class KeySet:
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        values = F.broadcast(self._values) if self._is_small else self._values
-        return lookup(rows, values, *self._keys, how="left_semi")
+        if self._is_small:
+            return lookup(rows, F.broadcast(self._values), *self._keys, how="left_semi")
+        return lookup(self._filter.sift(rows), self._values, *self._keys, how="left_semi")
 
     def missing_from(self, unique_rows: DataFrame) -> DataFrame:
         """The keys that none of the rows has."""
         return lookup(self._values, self.pick(unique_rows), *self._keys, how="left_anti")
+
+    @cached_property
+    def _filter(self) -> KeyFilter:
+        return KeyFilter(self._values, *self._keys)

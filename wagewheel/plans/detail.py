@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from wagewheel.functions.times import month_label, time_literal
 from wagewheel.operators.deliveries import current_deliveries
 from wagewheel.operators.grouping import stack
-from wagewheel.operators.joins import KeySet, matching, narrowed
+from wagewheel.operators.joins import matching, narrowed
 from wagewheel.plans import dimensions, facts
 from wagewheel.policy import Policy
 from wagewheel.schema import (
@@ -72,8 +72,9 @@ class DetailLoad:
         rows = self.run.read(BACKLOG)
         if self.reach.since:
             recent = f"delivery_ts >= {time_literal(self.reach.since)}"
-            rivals = self.run.read(STG_DELIVERIES).where(recent)
-            rows = stack(rows, KeySet(self.staged.rows, "delivery_id").pick(rivals))
+            new = self.staged.rows.where("delivery_id IS NOT NULL")
+            rivals = matching(self.staged.earlier_rows().where(recent), new, "delivery_id")
+            rows = stack(rows, new.where(recent), rivals)
         return checkpoint(current_deliveries(rows, few=True))
 
     def load_dimensions(self) -> None:

@@ -288,6 +288,11 @@ class Increment:
         unseen = [name for name in run.folders(table) if self.is_whole or name not in seen]
         self.is_empty = not unseen
         self.rows = run.read_folders(table.schema, unseen)
+        self._seen = () if self.is_whole else seen
+
+    def earlier_rows(self) -> DataFrame:
+        """The rest of the table."""
+        return self._run.read_folders(self._table.schema, self._seen)
 
     def acknowledge(self) -> None:
         """Mark the table as seen, together with what the reader has itself appended meanwhile."""
