@@ -167,3 +167,12 @@ def test_keys_too_many_to_broadcast_do_not_shuffle_the_history(spark, tables):
     with measured(spark) as work:
         assert tuples_of(keys.pick(staged), "delivery_id") == [(str(n),) for n in range(10)]
     assert work.shuffled < 100
+
+
+def test_first_daily_run_moves_each_new_address_once(spark, tables):
+    source = tables(stg_deliveries=BULKY, stg_couriers=[ANN], dm_delivery=[(1, 1, "0", "kept")])
+    with measured(spark) as work:
+        report = settlement.settlement_run_report(spark, source).collect()
+    written = {row.table_name: row.row_count for row in report if row.outcome == "written"}
+    assert (written["dm_delivery"], written["fct_sales"]) == (499, 500)
+    assert work.shuffled_bytes < 1.5 * BULK

@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wagewheel.functions.times import time_of_day
 from wagewheel.operators.deliveries import attributed_orders, current_deliveries
 from wagewheel.operators.grouping import stack, summarize
-from wagewheel.operators.joins import absent_from, is_small, lookup, narrowed, split_repeats
+from wagewheel.operators.joins import (
+    KeyFilter,
+    absent_from,
+    is_small,
+    lookup,
+    narrowed,
+    split_repeats,
+)
 from wagewheel.operators.screening import Rules, not_null, screen
 from wagewheel.policy import DEFAULT_POLICY, Policy
 from wagewheel.schema import (
@@ -96,7 +103,13 @@ def load_deliveries(
 ) -> Load:
     """Add deliveries with their address, looking their order time up in ``times``."""
     deliveries = current.selectExpr("delivery_id", "address", "order_ts AS ts")
-    new = absent_from(deliveries, run.read(DM_DELIVERY), "delivery_id", few)
+    stored = run.read(DM_DELIVERY)
+    if few or not run.folders(DM_DELIVERY) or is_small(stored):
+        new = absent_from(deliveries, stored, "delivery_id", few)
+    else:
+        # Addresses are bulky, and those of clearly new deliveries needn't travel to be compared.
+        unseen, doubtful = KeyFilter(stored, "delivery_id").split(deliveries)
+        new = stack(unseen, absent_from(doubtful, stored, "delivery_id"))
     rows = lookup(new, times, "ts")
     return insert(run, DM_DELIVERY, rows, _time_rules(policy))
 
