@@ -176,3 +176,10 @@ def test_first_daily_run_moves_each_new_address_once(spark, tables):
     written = {row.table_name: row.row_count for row in report if row.outcome == "written"}
     assert (written["dm_delivery"], written["fct_sales"]) == (499, 500)
     assert work.shuffled_bytes < 1.5 * BULK
+
+
+def test_random_ids_are_stored_in_far_less_than_their_length(spark, warehouse):
+    couriers = spark.range(20_000).selectExpr("md5(string(id)) AS _id", "'Ann' AS name")
+    with warehouse.run("list couriers") as run:
+        (folder,) = run.append(STG_COURIERS, couriers.coalesce(1)).folders
+    assert warehouse.folder.size(folder) < 0.7 * 32 * 20_000

@@ -36,6 +36,8 @@ from wagewheel.sources.publications import (
 log = logging.getLogger(__name__)
 
 SMALL_FOLDER_BYTES = 128 << 20
+# Random ids fill most of the tables, and Spark's default codec leaves those at their full size.
+CODEC = "zstd"
 QUARANTINE = "quarantine"
 REJECTED_ROW = "struct<run: string, table_name: string, reason: string, content: string>"
 QUARANTINE_SCHEMA = f"{REJECTION} {REJECTED_ROW}"
@@ -201,7 +203,7 @@ class Run(Tables):
         if len(small) > 1:
             target = f"{home}{unique_name()}/part={QUARANTINE}"
             rows = self.read_folders(QUARANTINE_SCHEMA, small)
-            rows.hint("rebalance").write.parquet(self.folder.url(target))
+            rows.hint("rebalance").write.parquet(self.folder.url(target), compression=CODEC)
             self.state.quarantine = [name for name in self.state.quarantine if name not in small]
             self.state.quarantine.append(target)
 
@@ -238,7 +240,7 @@ class Run(Tables):
             F.expr(f"max({'id' if numbered else 0}) AS last_id"),
         )
         target = f"{table.layer}/{table.name}/{unique_name()}"
-        filed.write.partitionBy("part").parquet(self.folder.url(target))
+        filed.write.partitionBy("part").parquet(self.folder.url(target), compression=CODEC)
         counts = dict(observation.get)
         last_id = counts.pop("last_id") or 0
 

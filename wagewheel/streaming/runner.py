@@ -14,7 +14,7 @@ from wagewheel.operators.grouping import summarize
 from wagewheel.schema import Table
 from wagewheel.sources.files import count_files
 from wagewheel.sources.publications import WarehouseBusy, unique_name
-from wagewheel.sources.warehouse import Run, Warehouse, open_tables
+from wagewheel.sources.warehouse import CODEC, Run, Warehouse, open_tables
 
 REPLAY_BATCHES = 3
 TAKEN = "_taken.json"
@@ -53,7 +53,8 @@ def replay(
                 rows = rows.where(~F.expr(FILE).isin(taken))
             per_batch = math.ceil(sum(sizes[name] for name in sizes.keys() - taken) / batches)
             draft = f"{landing}/draft-{unique_name()}"
-            rows.write.option("maxRecordsPerFile", per_batch).parquet(folder.url(draft))
+            writer = rows.write.option("maxRecordsPerFile", per_batch)
+            writer.parquet(folder.url(draft), compression=CODEC)
             folder.write(f"{draft}/{TAKEN}", json.dumps(sorted(sizes)))
             calls.append(f"{len(calls):08d}")
             if not folder.rename(draft, f"{landing}/{calls[-1]}"):
