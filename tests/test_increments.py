@@ -11,6 +11,7 @@ from tests.support import NOON, as_record, delivery, responses, tuples_of
 from tests.test_streams import Feed
 from wagewheel.operators.deliveries import current_deliveries
 from wagewheel.operators.joins import KeySet
+from wagewheel.operators.ridge import crossed_effects
 from wagewheel.plans import settlement, staging
 from wagewheel.plans.detail import DetailLoad
 from wagewheel.policy import DEFAULT_POLICY
@@ -183,3 +184,14 @@ def test_random_ids_are_stored_in_far_less_than_their_length(spark, warehouse):
     with warehouse.run("list couriers") as run:
         (folder,) = run.append(STG_COURIERS, couriers.coalesce(1)).folders
     assert warehouse.folder.size(folder) < 0.7 * 32 * 20_000
+
+
+def test_ridge_steps_do_not_shuffle_the_cells(spark):
+    rows = spark.range(20_000).selectExpr(
+        "pmod(hash(id), 40) AS courier", "string(id DIV 4) AS address", "hash(-id) % 5 AS rate"
+    )
+    cells = rows.select("courier", "address").distinct().count()
+    with measured(spark) as work:
+        effects, _ = crossed_effects(rows, "courier", "address", "rate", 5.0, 1e-6)
+    assert effects.count() == 40
+    assert work.shuffled < 4 * cells

@@ -3,18 +3,24 @@
 The second factor is eliminated exactly. That leaves one equation per level of the first, solved by
 preconditioned conjugate gradients in the form of Chronopoulos and Gear (1989), which needs one
 pass per step. The matrix is never formed and all vectors stay in tables.
+
+The cells, one per pair of levels that occurs, are laid out by the second factor once. While a
+vector fits a broadcast they stay there, and a step shuffles only sums per level of the first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wagewheel.functions.numbers import double_literal
 from wagewheel.operators.grouping import summarize
-from wagewheel.operators.joins import lookup
+from wagewheel.operators.joins import BROADCAST_BYTES, BYTES_PER_ENTRY, lookup
 from wagewheel.session import checkpoint_measured, save
 
 MOST_STEPS = 1000
+CELLS_PER_TASK = 1_000_000
+PER_OTHER = "OVER (PARTITION BY other)"
 
 
 def crossed_effects(
@@ -36,37 +42,60 @@ def crossed_effects(
             f"sum({target}) AS y",
         ),
         "coalesce(sum(y) / sum(n), 0) AS mean",
+        "count(*) AS cells",
         keep=save,
     )
     mean, penalty = double_literal(totals["mean"]), double_literal(penalty)
-    others = summarize(
-        cells,
-        ["other"],
-        f"sum(n) + {penalty} AS other_weight",
-        f"sum(y - n * {mean}) AS other_excess",
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, totals["cells"] // CELLS_PER_TASK)
+    levels, found = checkpoint_measured(
+        summarize(cells.dropna(subset="level"), ["level"], "sum(y) AS target_sum").withColumn(
+            "code", F.monotonically_increasing_id()
+        ),
+        "count(*) AS levels",
+        keep=save,
     )
-    state = summarize(
-        lookup(cells, others, "other"),
-        ["level"],
-        "sum(n) AS row_count",
-        "sum(y) AS target_sum",
-        f"{penalty} + sum(n - n / other_weight * n) AS diagonal",
-        f"{penalty} * (1 + sum(n / other_weight)) AS row_sum",
-        f"sum(y - n * {mean} - n * other_excess / other_weight) AS residual",
-    ).selectExpr("*", "0D AS effect", "0D AS direction", "0D AS pushed")
+    coded = lookup(cells, levels, "level").select("code", "other", "n", "y")
+    # A cell with no level of the second factor shares nothing with the others that have none.
+    weighed = coded.repartition(tasks, "other").selectExpr(
+        "*",
+        f"IF(other IS NULL, NULL, sum(n) {PER_OTHER} + {penalty}) AS other_weight",
+        f"sum(y - n * {mean}) {PER_OTHER} AS other_excess",
+    )
+    weighed = weighed.where("code IS NOT NULL").persist()
+    try:
+        # Spark relies on the layout of a cached table only once it is filled.
+        weighed.count()
+        state = summarize(
+            weighed,
+            ["code"],
+            "sum(n) AS row_count",
+            f"{penalty} + sum(n - n / other_weight * n) AS diagonal",
+            f"{penalty} * (1 + sum(n / other_weight)) AS row_sum",
+            f"sum(y - n * {mean} - n * other_excess / other_weight) AS residual",
+        ).selectExpr("*", "0D AS effect", "0D AS direction", "0D AS pushed")
+        fits = found["levels"] * BYTES_PER_ENTRY <= BROADCAST_BYTES
+        solved = _solved(save(state), weighed, penalty, tolerance, fits)
+    finally:
+        weighed.unpersist()
+    shown = f"level AS {factor}", "row_count", "target_sum", "effect"
+    return levels.join(solved, "code").selectExpr(*shown), totals["mean"]
+
 
+def _solved(
+    state: DataFrame, cells: DataFrame, penalty: str, tolerance: float, broadcast: bool
+) -> DataFrame:
     last_norm, last_step = float("inf"), 1.0
     for _ in range(MOST_STEPS):
         state, sums = checkpoint_measured(
-            _with_product(state, cells, penalty),
+            _with_product(state, cells, penalty, broadcast),
             "sum(residual * scaled) AS norm",
             "sum(product * scaled) AS curvature",
             "coalesce(max(abs(residual) / row_sum), 0) AS error_bound",
             keep=save,
         )
         if sums["error_bound"] <= tolerance:
-            effects = state.selectExpr(f"level AS {factor}", "row_count", "target_sum", "effect")
-            return effects, totals["mean"]
+            return state
         carry = sums["norm"] / last_norm
         step = sums["norm"] / (sums["curvature"] - carry * sums["norm"] / last_step)
         state = _advanced(state, double_literal(carry), double_literal(step))
@@ -74,16 +103,15 @@ def crossed_effects(
     raise ArithmeticError(f"effects are not within {tolerance} after {MOST_STEPS} steps")
 
 
-def _with_product(state: DataFrame, cells: DataFrame, penalty: str) -> DataFrame:
+def _with_product(state: DataFrame, cells: DataFrame, penalty: str, broadcast: bool) -> DataFrame:
     """Add the preconditioned residual, ``scaled``, and the matrix's ``product`` with it."""
     state = state.selectExpr("*", "residual / diagonal AS scaled")
-    absorbed = summarize(
-        lookup(cells, state.select("level", "scaled"), "level"),
-        ["other"],
-        f"sum(n * scaled) / (sum(n) + {penalty}) AS absorbed",
+    vector = state.select("code", "scaled")
+    absorbed = lookup(cells, F.broadcast(vector) if broadcast else vector, "code").selectExpr(
+        "code", "n", f"sum(n * scaled) {PER_OTHER} / other_weight AS absorbed"
     )
-    returned = summarize(lookup(cells, absorbed, "other"), ["level"], "sum(n * absorbed) AS back")
-    return state.join(returned.hint("merge"), "level").selectExpr(
+    returned = summarize(absorbed, ["code"], "sum(n * absorbed) AS back")
+    return state.join(returned.hint("merge"), "code").selectExpr(
         "* EXCEPT (back)", f"(row_count + {penalty}) * scaled - back AS product"
     )
 
@@ -91,7 +119,7 @@ def _with_product(state: DataFrame, cells: DataFrame, penalty: str) -> DataFrame
 def _advanced(state: DataFrame, carry: str, step: str) -> DataFrame:
     direction, pushed = f"(scaled + {carry} * direction)", f"(product + {carry} * pushed)"
     return state.selectExpr(
-        *("level", "row_count", "target_sum", "diagonal", "row_sum"),
+        *("code", "row_count", "diagonal", "row_sum"),
         f"residual - {step} * {pushed} AS residual",
         f"effect + {step} * {direction} AS effect",
         f"{direction} AS direction",
