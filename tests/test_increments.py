@@ -12,7 +12,7 @@ from tests.test_streams import Feed
 from wagewheel.operators.deliveries import current_deliveries
 from wagewheel.operators.joins import KeySet
 from wagewheel.operators.ridge import crossed_effects
-from wagewheel.plans import settlement, staging
+from wagewheel.plans import dimensions, settlement, staging
 from wagewheel.plans.detail import DetailLoad
 from wagewheel.policy import DEFAULT_POLICY
 from wagewheel.schema import STG_COURIERS, STG_DELIVERIES
@@ -195,3 +195,17 @@ def test_ridge_steps_do_not_shuffle_the_cells(spark):
         effects, _ = crossed_effects(rows, "courier", "address", "rate", 5.0, 1e-6)
     assert effects.count() == 40
     assert work.shuffled < 4 * cells
+
+
+def test_incremental_load_groups_its_orders_once(spark, tables, warehouse):
+    given = open_tables(spark, tables(stg_deliveries=BULKY, stg_couriers=[ANN]))
+    current = given.read(STG_DELIVERIES)
+    with warehouse.run("orders") as run:
+        run.append(STG_COURIERS, given.read(STG_COURIERS))
+        dimensions.load_couriers(run)
+        dimensions.load_timestamps(run, current, DEFAULT_POLICY)
+        times = dimensions.time_ids(run)
+        with measured(spark) as work:
+            added = dimensions.load_orders(run, current, times, DEFAULT_POLICY, few=True)
+    assert added.row_count == 500
+    assert work.shuffled < 4.5 * 500

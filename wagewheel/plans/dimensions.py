@@ -125,8 +125,11 @@ def load_orders(
     orders = attributed_orders(current).selectExpr(
         "order_id", "courier_id AS object_id", "order_ts AS ts"
     )
-    rows = absent_from(orders, run.read(DM_ORDERS), "order_id", few)
-    couriers = narrowed(run.read(DM_COURIER), orders, "object_id") if few else run.read(DM_COURIER)
+    stored, couriers = run.read(DM_ORDERS), run.read(DM_COURIER)
+    if few:
+        stored = narrowed(stored, current, "order_id")
+        couriers = narrowed(couriers, current.selectExpr("courier_id AS object_id"), "object_id")
+    rows = absent_from(orders, stored, "order_id")
     rows = lookup(rows, lowest_ids(couriers, "object_id", "courier_id"), "object_id")
     rows = lookup(rows, times, "ts")
     rules = {"unknown_courier": "courier_id IS NULL", **_time_rules(policy)}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wagewheel.functions.numbers import mean_in_hundredths
 from wagewheel.operators.grouping import add_up, summarize
-from wagewheel.operators.joins import flag_ids, lookup, narrowed
+from wagewheel.operators.joins import flag_ids, is_small, lookup, narrowed
 from wagewheel.operators.screening import REJECTION, Rules, fits, not_negative, not_null, screen
 from wagewheel.plans.facts import linked_facts
 from wagewheel.policy import DEFAULT_POLICY, Policy
@@ -30,6 +30,7 @@ from wagewheel.schema import (
     REPLACED_IDS,
     Table,
 )
+from wagewheel.session import checkpoint
 from wagewheel.sources.warehouse import Increment, Load, Run, Tables, output_warehouse
 
 COURIER_MONTH_TOTALS = Table(
@@ -70,7 +71,8 @@ def screened_facts(tables: Tables, few: DataFrame | None = None) -> DataFrame:
     """Linked facts, with those rejected that lack an order, a courier or a month."""
     couriers = tables.read(DM_COURIER).selectExpr("id AS courier_id")
     linked = linked_facts(tables, few).drop("source_order_id", "order_ts", "day", "order_date")
-    if few is not None:
+    if few is not None and not is_small(couriers):
+        linked = checkpoint(linked)
         couriers = narrowed(couriers, linked, "courier_id")
     return screen(flag_ids(linked, couriers, "courier_id", "courier_known"), FACT_LINK_RULES)
 
